@@ -1 +1 @@
-"""Column expressions made of Spark's built-in functions only."""
+"""Functions from columns to columns."""

@@ -12,9 +12,9 @@ def safe_rate(part: Column | str, total: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, total), F.lit(0.0))
 
 
-def rank_key(name: str, scale: float = RANK_SCALE) -> Column:
-    """A column rounded to whole multiples of `1 / scale`, for ordering."""
-    return F.floor(F.col(name) * scale + 0.5)
+def rank_key(score: Column | str, scale: float = RANK_SCALE) -> Column:
+    """A score rounded to whole multiples of `1 / scale`, for ordering."""
+    return F.floor((F.col(score) if isinstance(score, str) else score) * scale + 0.5)
 
 
 def sigmoid(margin: Column) -> Column:

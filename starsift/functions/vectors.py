@@ -1,41 +1,47 @@
-"""Sparse vectors held as `map<bigint, double>` with ascending keys, and their hand-over to MLlib."""
+"""Sparse vectors held as `map<bigint, double>` with ascending keys, and their hand-over to MLlib.
 
+Spark has no function that builds a sparse vector, and interprets lambdas over maps entry by entry, so these
+work on Arrow batches.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, MapType
+
+from starsift.kernels.vectors import as_ml_vectors, fold, mix, select
+
+VECTOR = MapType(LongType(), DoubleType())
+
+
+def _per_batch(compute: Callable[..., pa.Array], result: DataType, *columns: Column) -> Column:
+    @F.arrow_udf(result)
+    def on_vectors(*batches: pa.Array) -> pa.Array:
+        return compute(*batches)
 
-from starsift.functions.numeric import array_sum
+    return on_vectors(*columns)
 
 
 def interpolate(start: Column, end: Column, gap: Column) -> Column:
     """The vector `(1 - gap) * start + gap * end`, without entries that come to zero."""
-    mixed = F.map_zip_with(start, end, lambda _, a, b: (1 - gap) * F.zeroifnull(a) + gap * F.zeroifnull(b))
-    return F.map_from_entries(F.sort_array(F.filter(F.map_entries(mixed), lambda entry: entry.value != 0)))
+    return _per_batch(mix, VECTOR, start, end, gap)
 
 
 def fold_vector(vector: Column, size: int) -> Column:
     """The vector with its keys taken modulo `size`, and entries that then collide added up."""
-    entries = F.map_entries(vector)
+    return _per_batch(partial(fold, size=size), VECTOR, vector)
 
-    def total(slot: Column) -> Column:
-        return array_sum(F.filter(entries, lambda entry: entry.key % size == slot).value)
 
-    slots = F.sort_array(F.array_distinct(F.transform(F.map_keys(vector), lambda key: key % size)))
-    return F.map_from_arrays(slots, F.transform(slots, total))
+def select_features(vector: Column, features: Sequence[int]) -> Column:
+    """The vector's entries for a short ascending list of `features`, keyed by their position in the list."""
+    return _per_batch(partial(select, wanted=np.array(features, np.int64)), VECTOR, vector)
 
 
 def to_ml_vector(vector: Column, size: int) -> Column:
-    """An MLlib sparse vector of the given size.
-
-    Spark has no function that builds one, so this goes through the vector's JSON form, which stays in the
-    JVM and keeps every double exact.
-    """
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.map_keys(vector).alias("indices"),
-        F.map_values(vector).alias("values"),
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema, {"mode": "FAILFAST"}).vector
+    """An MLlib sparse vector of the given size."""
+    return _per_batch(partial(as_ml_vectors, size=size), VectorUDT(), vector)

@@ -19,6 +19,12 @@ def _positions(values: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(values, known).fill_null(-1).to_numpy()
 
 
+def _slices(lists: pa.ListArray) -> list[slice]:
+    """Where each list lies among the flattened values."""
+    ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+    return [slice(start, end) for start, end in zip([0, *ends], ends)]
+
+
 def best_per_row(scores: np.ndarray, k: int, above: float | np.ndarray, scale: float | None):
     """(row, column, rank) of each row's `k` greatest scores beyond `above`, ties to the first column.
 
@@ -49,8 +55,7 @@ def top_products(
     then a row of zeros for any other via, and a column per entry of the sorted `items`.
     """
     rows, weights = _positions(users["vias"].flatten(), vias), users["weights"].flatten().to_numpy()
-    ends = np.cumsum(users["vias"].value_lengths().to_numpy()).tolist()
-    owned = [slice(start, end) for start, end in zip([0, *ends], ends)]
+    owned = _slices(users["vias"])
     rated, rater = _positions(users["rated"].flatten(), items), pc.list_parent_indices(users["rated"]).to_numpy()
     rated, rater = rated[rated >= 0], rater[rated >= 0]
 
@@ -68,6 +73,50 @@ def top_products(
         )
 
 
+def contenders(users: pa.Table, links: pa.Table, k: int, tolerance: float) -> pa.Table:
+    """(user_id, item_id, score, settled): the unrated items that may be among each user's `k` best.
+
+    `users` is as for `top_products`. `links` holds per via some items and their affinities, and a cutoff that
+    no other item's affinity exceeds. A score is null if it depends on a link beyond a cutoff. A user whose
+    best might include an item outside these links gets just one row, which is not settled.
+    """
+    vias, weights, rated = (users[name].combine_chunks() for name in ("vias", "weights", "rated"))
+    items, affinities = (links[name].combine_chunks() for name in ("items", "affinities"))
+    coded, strengths = items.flatten().dictionary_encode(), affinities.flatten().to_numpy()
+    codes, runs, cutoffs = coded.indices.to_numpy(), [*_slices(items), slice(0)], np.append(links["cutoff"], 0.0)
+    rows, weights = _positions(vias.flatten(), links["via"]), weights.flatten().to_numpy()
+    rated = _positions(rated.flatten(), coded.dictionary)
+
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    sums, accounted = np.zeros((2, len(coded.dictionary) + 1))
+    for user, own in enumerate(_slices(vias)):
+        slack, fresh, sums[rated[own]] = 0.0, [rated[own]], -np.inf
+        for row, weight in zip(rows[own], weights[own]):
+            linked, doubt = codes[runs[row]], weight * cutoffs[row]
+            fresh.append(linked[sums[linked] == 0])
+            sums[linked] += weight * strengths[runs[row]]
+            accounted[linked] += doubt
+            slack += doubt
+        seen = np.concatenate(fresh)
+        lower, missing = sums[seen], slack - accounted[seen]
+        sums[seen] = accounted[seen] = 0
+        bar = max(np.partition(lower, -k)[-k] - tolerance, 0) if len(lower) >= k else 0
+        if slack and slack >= bar:
+            found.append(([user], [-1], [np.nan]))
+        else:
+            kept = lower + missing >= bar
+            found.append((np.full(kept.sum(), user), seen[kept], np.where(missing[kept] > 0, np.nan, lower[kept])))
+    user, item, score = map(np.concatenate, zip(*found))
+    return pa.table(
+        {
+            "user_id": users["user_id"].take(user),
+            "item_id": coded.dictionary.take(pa.array(item, mask=item < 0)),
+            "score": pa.array(score, mask=np.isnan(score)),
+            "settled": item >= 0,
+        }
+    )
+
+
 def nearest_in_tile(tile: pa.Table, k: int, scale: float) -> pa.Table:
     """For each seeking vector of a tile, the `k` offered vectors with the greatest dot product.
 

@@ -1,4 +1,4 @@
-"""Dictionary look-ups for a batch of texts."""
+"""Cleaning one batch of texts, with one dictionary look-up per distinct piece."""
 
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -41,37 +41,9 @@ def clean_piece(
 
 def rewrite_pieces(texts: pa.Array, rewrite: Callable[[str], str | None]) -> pa.Array:
     """Replace or drop the space-separated pieces of each text, calling `rewrite` once per distinct piece."""
-    pieces = pc.split_pattern(texts, " ")
+    pieces = pc.split_pattern(texts.cast(pa.string()), " ")
     coded = pieces.flatten().dictionary_encode()
     words = pa.array([rewrite(piece) for piece in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
     kept_before = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))])
     offsets = pa.array(kept_before[pieces.offsets.to_numpy()], pa.int32())
     return pc.binary_join(pa.ListArray.from_arrays(offsets, words.drop_null()), " ")
-
-
-def weigh_texts(texts: pa.Array, stop_words: Collection[str], terms: pa.Table) -> pa.StructArray:
-    """Apply a table of (term, idf, coef) to cleaned texts.
-
-    Gives each text's `evidence` (its unit TF-IDF vector times the coefficients), its number of `words`,
-    and how many of these are `unknown_words`.
-    """
-    pieces = pc.ascii_split_whitespace(texts)
-    kept = pc.invert(pc.is_in(pieces.flatten(), pa.array(["", *stop_words])))
-    words, word_rows = pieces.flatten().filter(kept), pc.list_parent_indices(pieces).filter(kept).to_numpy()
-    adjacent = word_rows[1:] == word_rows[:-1]
-    pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type)).filter(adjacent)
-
-    found = pc.index_in(pa.concat_arrays([words, pairs]), terms["term"]).fill_null(-1).to_numpy()
-    rows, width = np.concatenate([word_rows, word_rows[1:][adjacent]]), max(len(terms), 1)
-    cells, counts = np.unique((rows * width + found)[found >= 0], return_counts=True)
-    row, term = np.divmod(cells, width)
-
-    products = counts * terms["idf"].to_numpy()[term]
-    length = np.sqrt(np.bincount(row, products * products, len(texts)))
-    total = np.bincount(row, products * terms["coef"].to_numpy()[term], len(texts))
-    columns = {
-        "evidence": np.divide(total, length, out=np.zeros(len(texts)), where=length > 0),
-        "words": np.bincount(word_rows, minlength=len(texts)),
-        "unknown_words": np.bincount(word_rows[found[: len(words)] < 0], minlength=len(texts)),
-    }
-    return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))

@@ -1,58 +1,58 @@
 """Gradient-boosted trees for log loss, fitted by MLlib."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import predicted_label
-from starsift.functions.vectors import to_ml_vector
-from starsift.operators.distribute import number_rows, spread
-from starsift.sources.scratch import enable_checkpoints, materialize
+from starsift.functions.vectors import select_features, to_ml_vector
+from starsift.operators.distribute import iteration_partitions
+from starsift.sources.scratch import enable_checkpoints
+from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
 
 # The smallest share of the train rows that a leaf may hold.
 MIN_LEAF_SHARE = 0.005
+# The share of the words that each split draws and chooses from.
+WORDS_PER_SPLIT = 0.15
 _BINS = 8
 
 
 @dataclass(frozen=True, eq=False)
 class BoostedTrees:
-    """An MLlib model, and the `columns` (feature, column) that say where each word goes in its input."""
+    """An MLlib model, and the ascending `features` that make up its input."""
 
     trees: GBTClassificationModel
-    columns: DataFrame
+    features: Sequence[int]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of class 1 and the `prediction` to reviews with a `vector`."""
-        inputs = _narrowed(rows, self.columns, self.trees.numFeatures, "review_id")
-        scored = self.trees.transform(inputs).select("review_id", vector_to_array("probability")[1].alias("probability"))
-        return rows.join(scored, "review_id").withColumn("prediction", predicted_label(F.col("probability")))
+        scored = self.trees.transform(rows.withColumn("features", _inputs(self.features)))
+        probability = vector_to_array("probability")[1]
+        return scored.select(
+            *rows.columns, probability.alias("probability"), predicted_label(probability).alias("prediction")
+        )
 
     def save(self, folder: Workspace) -> "BoostedTrees":
         """Store the model, and return the stored copy."""
-        folder.save_with_model("boosted_trees", self.columns, self.trees)
+        features = few_rows(folder.spark, [(feature,) for feature in self.features], "feature bigint")
+        folder.save_with_model("boosted_trees", features, self.trees)
         return BoostedTrees.load(folder)
 
     @staticmethod
     def load(folder: Workspace) -> "BoostedTrees":
         """Read a model that `save` stored."""
-        columns, trees = folder.load_with_model("boosted_trees", GBTClassificationModel)
-        return BoostedTrees(trees, columns)
+        features, trees = folder.load_with_model("boosted_trees", GBTClassificationModel)
+        return BoostedTrees(trees, sorted(row.feature for row in features.collect()))
 
 
-def _narrowed(rows: DataFrame, columns: DataFrame, width: int, key: str, *carried: str) -> DataFrame:
-    entries = rows.select(key, *carried, F.explode_outer("vector").alias("feature", "weight"))
-    kept = F.collect_list(F.when(F.col("column").isNotNull(), F.struct("column", "weight")))
-    vectors = (
-        spread(entries.join(columns, "feature", "left"), key)
-        .groupBy(key, *carried)
-        .agg(F.map_from_entries(F.sort_array(kept)).alias("vector"))
-    )
-    return vectors.select(key, *carried, to_ml_vector(F.col("vector"), width).alias("features"))
+def _inputs(features: Sequence[int]) -> Column:
+    return to_ml_vector(select_features(F.col("vector"), features), max(len(features), 1))
 
 
 def fit_boosted_trees(
@@ -61,17 +61,29 @@ def fit_boosted_trees(
     """Boost on (row_key, label, vector).
 
     MLlib expands every row to the full width of its input. A word in fewer rows than a leaf must hold can
-    never be split on, so leaving such words out changes no tree. It bounds the width at the mean number
-    of words per review over `MIN_LEAF_SHARE`, however large the vocabulary grows.
+    never be split on, so such words are left out. That bounds the width at the mean number of words per
+    review over `MIN_LEAF_SHARE`, however large the vocabulary grows.
     """
-    enable_checkpoints(train.sparkSession)
-    min_leaf = math.ceil(MIN_LEAF_SHARE * train.count())
+    spark, n_rows = train.sparkSession, train.count()
+    min_leaf = math.ceil(MIN_LEAF_SHARE * n_rows)
     holders = train.select(F.explode(F.map_keys("vector")).alias("feature")).groupBy("feature").count()
-    usable = materialize(holders.where(F.col("count") >= min_leaf).select("feature"))
-    columns = materialize(number_rows(usable, "feature", "column"))
-
+    features = sorted(row.feature for row in holders.where(F.col("count") >= min_leaf).collect())
+
+    enable_checkpoints(spark)
+    inputs = (
+        train.select("row_key", "label", _inputs(features).alias("features"))
+        .repartition(iteration_partitions(spark, n_rows), "row_key")
+        .sortWithinPartitions("row_key")
+        .drop("row_key")
+        .checkpoint()
+    )
     learner = GBTClassifier(
-        maxIter=n_trees, maxDepth=max_depth, stepSize=step, minInstancesPerNode=min_leaf, maxBins=_BINS, seed=seed
+        maxIter=n_trees,
+        maxDepth=max_depth,
+        stepSize=step,
+        minInstancesPerNode=min_leaf,
+        featureSubsetStrategy=str(WORDS_PER_SPLIT),
+        maxBins=_BINS,
+        seed=seed,
     )
-    inputs = materialize(_narrowed(train, columns, max(columns.count(), 1), "row_key", "label"))
-    return BoostedTrees(learner.fit(inputs), columns)
+    return BoostedTrees(learner.fit(inputs), features)

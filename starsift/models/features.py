@@ -5,11 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from starsift.models.linear import LinearModel
-from starsift.operators.balancing import ClassSizes, smote
+from starsift.operators.balancing import ClassSizes, synthetic_rows, with_synthetic_rows
 from starsift.operators.distribute import number_rows
 from starsift.operators.splits import Split
-from starsift.operators.tfidf import Analyzer, fit_tfidf, tfidf_vectors
+from starsift.operators.terms import Analyzer
+from starsift.operators.tfidf import fit_tfidf, tfidf_vectors
 from starsift.sources.scratch import materialize
 
 
@@ -35,11 +35,6 @@ class FeatureSpace:
         """The documents with their `vector`, computed once."""
         return materialize(tfidf_vectors(docs, self.vocabulary, self.analyzer))
 
-    def linear_model(self, name: str, intercept: float, coefficients: DataFrame) -> LinearModel:
-        """The servable model for (feature, coef). Terms without one still count in a review's length."""
-        terms = self.vocabulary.join(coefficients, "feature", "left").fillna({"coef": 0.0})
-        return LinearModel(name, intercept, terms.select("term", "idf", "coef"), self.analyzer.stop_words)
-
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
@@ -57,7 +52,7 @@ class Dataset:
         `fit_on="train"` keeps them out.
         """
         space = FeatureSpace.fit({"all": docs, "train": split.apply(docs)[0]}[fit_on], analyzer)
-        return cls(space, *split.apply(space.vectorize(docs)))
+        return cls(space, *split.apply(space.vectorize(docs.select("review_id", "label", "clean_text"))))
 
     @cached_property
     def sizes(self) -> ClassSizes:
@@ -66,5 +61,5 @@ class Dataset:
 
     @cached_property
     def balanced(self) -> DataFrame:
-        """The train rows after oversampling, computed once. Test rows play no part in them."""
-        return materialize(smote(self.train, sizes=self.sizes))
+        """The train rows and the synthetic ones, which are computed once. Test rows play no part in them."""
+        return with_synthetic_rows(self.train, materialize(synthetic_rows(self.train, sizes=self.sizes)))

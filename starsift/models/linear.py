@@ -4,23 +4,19 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from starsift.errors import MissingModelError
-from starsift.functions.numeric import array_sum, rank_key, safe_rate, sigmoid
-from starsift.kernels.text import weigh_texts
-from starsift.operators.distribute import collect_bounded, top_k
-from starsift.operators.tfidf import Analyzer, apply_tfidf
+from starsift.functions.numeric import rank_key, sigmoid
+from starsift.kernels.terms import evidence_and_coverage, linear_evidence
+from starsift.operators.terms import Analyzer, TermLookup
+from starsift.operators.tfidf import with_weights
 from starsift.session import run_together
 from starsift.sources.schemas import read_input
 from starsift.sources.workspace import Workspace
 
-# Terms up to which a model is broadcast; a larger one is joined.
-MAX_BROADCAST_TERMS = 1_000_000
-
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
@@ -32,28 +28,33 @@ class LinearModel:
     stop_words: Collection[str]
     model_id: int | None = None
 
+    @cached_property
+    def lookup(self) -> TermLookup:
+        """The terms, ready to be applied to texts."""
+        return TermLookup(self.terms, Analyzer(self.stop_words))
+
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add the `probability` of class 1 and the `prediction` to reviews with a `clean_text`."""
-        return self.inspect(reviews).drop("words", "unknown_words")
+        return self._decide(self.lookup.add_column(reviews, "evidence", DoubleType(), linear_evidence))
 
     def inspect(self, reviews: DataFrame) -> DataFrame:
         """Like `predict`, and also count each review's `words` and the `unknown_words` among them."""
-        weighed = self._weigh_by_join(reviews) if self.broadcast is None else self._weigh_in_place(reviews)
-        margin = self.intercept + F.zeroifnull("_weighed.evidence")
-        results = {
-            "probability": sigmoid(margin),
-            "prediction": (margin > 0).cast("int"),
-            "words": F.zeroifnull("_weighed.words"),
-            "unknown_words": F.zeroifnull("_weighed.unknown_words"),
-        }
-        return weighed.withColumns(results).drop("_weighed")
+        findings = StructType.fromDDL("evidence double, words bigint, unknown_words bigint")
+        inspected = self.lookup.add_column(reviews, "findings", findings, evidence_and_coverage)
+        return self._decide(inspected.select("*", "findings.*").drop("findings"))
 
     def most_negative_terms(self, reviews: DataFrame, k: int) -> DataFrame:
         """(review_id, rank, term, contribution): up to `k` terms that lower each review's margin most."""
-        weights = apply_tfidf(reviews, self.terms, Analyzer(self.stop_words))
-        against = weights.withColumn("contribution", F.expr("weight * coef")).where("contribution < 0")
-        lowest = top_k(against, ["review_id"], [rank_key("contribution"), "term"], k)
-        return lowest.select("review_id", "rank", "term", "contribution")
+
+        def described(entry: Column) -> Column:
+            contribution = entry.weight * entry.coef
+            return F.struct(rank_key(contribution), entry.term.alias("term"), contribution.alias("contribution"))
+
+        against = F.transform(F.filter("weights", lambda entry: entry.weight * entry.coef < 0), described)
+        lowest = with_weights(reviews.select("review_id", "clean_text"), self.lookup).select(
+            "review_id", F.posexplode(F.slice(F.sort_array(against), 1, k))
+        )
+        return lowest.selectExpr("review_id", "pos + 1 AS rank", "col.term", "col.contribution")
 
     def save(self, folder: Workspace) -> "LinearModel":
         """Add this model to a model folder as its newest, and return the stored copy.
@@ -74,41 +75,10 @@ class LinearModel:
         )
         return load_linear_model(folder.spark, folder.folder, self.stop_words)
 
-    @cached_property
-    def broadcast(self) -> Broadcast | None:
-        """The stop words and terms on every executor, or None if there are too many terms."""
-        terms = collect_bounded(self.terms, MAX_BROADCAST_TERMS)
-        if terms is None:
-            return None
-        return self.terms.sparkSession.sparkContext.broadcast((sorted(self.stop_words), terms))
-
-    def _weigh_in_place(self, reviews: DataFrame) -> DataFrame:
-        shared = self.broadcast
-
-        @F.arrow_udf("evidence double, words bigint, unknown_words bigint")
-        def weigh(texts: pa.Array) -> pa.Array:
-            return weigh_texts(texts, *shared.value)
-
-        return reviews.withColumn("_weighed", weigh("clean_text"))
-
-    def _weigh_by_join(self, reviews: DataFrame) -> DataFrame:
-        counts = (
-            Analyzer(self.stop_words)
-            .occurrences(reviews, "review_id")
-            .join(self.terms, "term", "left")
-            .repartition("review_id")
-            .groupBy("review_id", "term", "idf", "coef")
-            .agg(F.count("*").alias("tf"))
-            .withColumn("word_tf", F.when(~F.col("term").contains(" "), F.col("tf")))
-        )
-        per_review = counts.groupBy("review_id").agg(
-            array_sum(F.expr("sort_array(collect_list(tf * idf * coef))")).alias("total"),
-            F.sqrt(array_sum(F.expr("sort_array(collect_list(pow(tf * idf, 2)))"))).alias("length"),
-            F.sum("word_tf").alias("words"),
-            F.expr("sum(word_tf) FILTER (WHERE idf IS NULL)").alias("unknown_words"),
-        )
-        weighed = F.struct(safe_rate("total", "length").alias("evidence"), "words", "unknown_words")
-        return reviews.join(per_review.select("review_id", weighed.alias("_weighed")), "review_id", "left")
+    def _decide(self, weighed: DataFrame) -> DataFrame:
+        margin = self.intercept + F.col("evidence")
+        verdict = {"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")}
+        return weighed.withColumns(verdict).drop("evidence")
 
 
 def saved_models(spark: SparkSession, folder: str, stop_words: Collection[str]) -> list[LinearModel]:

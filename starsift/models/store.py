@@ -10,7 +10,7 @@ from starsift.models.boosting import BoostedTrees
 from starsift.models.features import FeatureSpace
 from starsift.models.forest import Forest
 from starsift.models.linear import LinearModel, load_linear_model
-from starsift.operators.tfidf import Analyzer
+from starsift.operators.terms import Analyzer
 from starsift.session import run_together
 from starsift.sources.workspace import Workspace
 

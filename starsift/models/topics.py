@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import NEGATIVE
 from starsift.operators.distribute import spread
 from starsift.operators.prepare import reviews_with_sentiment
-from starsift.operators.tfidf import Analyzer
+from starsift.operators.terms import Analyzer
 from starsift.sources.scratch import enable_checkpoints
 from starsift.sources.workspace import Workspace
 
@@ -59,10 +59,9 @@ def _word_counts(reviews: DataFrame, analyzer: Analyzer, words: list[str]) -> Da
 def complaint_words(docs: DataFrame, analyzer: Analyzer, limit: int = TOPIC_WORDS) -> list[str]:
     """The words that themes are made of: the most common of those that recur in negative reviews and are
     no rarer there than elsewhere. Without that test, themes would describe products, not complaints."""
-    negative = F.col("sentiment") == NEGATIVE
-    n_negative, n_all = docs.agg(F.count_if(negative), F.count("*")).first()
-    usage = analyzer.presences(docs, "sentiment").groupBy("term")
-    counts = usage.agg(F.count_if(negative).alias("negative"), F.count("*").alias("all"))
+    n_negative, n_all = docs.agg(F.count_if(F.col("sentiment") == NEGATIVE), F.count("*")).first()
+    in_complaints = analyzer.document_frequencies(reviews_with_sentiment(docs, NEGATIVE)).toDF("term", "negative")
+    counts = in_complaints.join(analyzer.document_frequencies(docs).toDF("term", "all"), "term")
     telling = counts.where((F.col("negative") > 1) & (F.col("negative") / F.col("all") >= n_negative / max(n_all, 1)))
     return [row.term for row in telling.orderBy(F.desc("negative"), "term").take(limit)]
 

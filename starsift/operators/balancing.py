@@ -11,6 +11,7 @@ from starsift.functions.vectors import interpolate
 from starsift.operators.distribute import number_rows, top_k
 from starsift.operators.neighbours import nearest_neighbours
 from starsift.operators.profiling import class_counts
+from starsift.session import run_together
 
 NEIGHBOURS = 5
 OVERSAMPLING_SEED = 2
@@ -83,37 +84,49 @@ def nearest_reviews(rows: DataFrame, k: int = NEIGHBOURS, exact: bool = True) ->
     return nearest.select("review_id", "rank", "neighbour_id", "squared_distance")
 
 
-def smote(
+def synthetic_rows(
     train: DataFrame, k: int = NEIGHBOURS, seed: int = OVERSAMPLING_SEED, sizes: ClassSizes | None = None
 ) -> DataFrame:
-    """The rows (review_id, label, vector) plus synthetic minority rows that make the classes equal.
+    """The synthetic minority rows that make the classes of (review_id, label, vector) equal.
 
-    A synthetic row lies a uniform `gap` of the way from a uniformly drawn minority row `base_id` to
-    `neighbour_id`, one of its `k` nearest (Chawla et al., JAIR 2002). It has a `synthetic_id` from 1 up in
-    place of a `review_id`; `row_key` tells all rows apart. Neighbours come from the linear-time search.
+    Each has a `synthetic_id` from 1 up, and lies a uniform `gap` of the way from a uniformly drawn minority
+    row `base_id` to `neighbour_id`, one of its `k` nearest (Chawla et al., JAIR 2002). Neighbours come from
+    the linear-time search.
     """
     sizes = sizes or ClassSizes.of(train)
-    originals = train.select("review_id", "label", "vector")
-    minority = originals.where(F.col("label") == sizes.minority_label)
-
+    minority = train.where(F.col("label") == sizes.minority_label).select("review_id", "vector")
+    nearest, places = run_together(
+        train.sparkSession,
+        lambda: nearest_reviews(minority, k, exact=False),
+        lambda: number_rows(minority.select("review_id"), "review_id", "place"),
+    )
     draws = train.sparkSession.range(1, sizes.shortfall + 1).select(
         F.col("id").alias("synthetic_id"),
         pick(max(sizes.minority, 1), f"{seed}:base", "id").alias("place"),
         (1 + pick(max(min(k, sizes.minority - 1), 1), f"{seed}:neighbour", "id")).alias("rank"),
         draw(f"{seed}:gap", "id").alias("gap"),
     )
-    segments = (
-        nearest_reviews(minority, k, exact=False)
-        .join(number_rows(minority, "review_id", "place", seed), "review_id")
-        .join(minority.selectExpr("review_id AS neighbour_id", "vector AS neighbour"), "neighbour_id")
+    return (
+        draws.join(nearest.join(places, "review_id"), ["place", "rank"])
+        .join(minority.toDF("neighbour_id", "neighbour"), "neighbour_id")
+        .join(minority, "review_id")
+        .select(
+            "synthetic_id",
+            F.lit(sizes.minority_label).alias("label"),
+            F.col("review_id").alias("base_id"),
+            "neighbour_id",
+            "gap",
+            interpolate(F.col("vector"), F.col("neighbour"), F.col("gap")).alias("vector"),
+        )
     )
-    synthetic = draws.join(segments, ["place", "rank"]).select(
-        "synthetic_id",
-        "label",
-        F.col("review_id").alias("base_id"),
-        "neighbour_id",
-        "gap",
-        interpolate(F.col("vector"), F.col("neighbour"), F.col("gap")).alias("vector"),
-    )
-    row_key = F.expr("coalesce('review:' || review_id, 'synthetic:' || synthetic_id)")
-    return originals.unionByName(synthetic, allowMissingColumns=True).withColumn("row_key", row_key)
+
+
+def with_synthetic_rows(train: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """Real and synthetic rows as one table, in which `row_key` tells all rows apart."""
+    rows = train.select("review_id", "label", "vector").unionByName(synthetic, allowMissingColumns=True)
+    return rows.withColumn("row_key", F.expr("coalesce('review:' || review_id, 'synthetic:' || synthetic_id)"))
+
+
+def smote(train: DataFrame, k: int = NEIGHBOURS, seed: int = OVERSAMPLING_SEED) -> DataFrame:
+    """The unchanged rows (review_id, label, vector) plus their `synthetic_rows`."""
+    return with_synthetic_rows(train, synthetic_rows(train, k, seed))

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import RANK_SCALE, rank_key
-from starsift.kernels.ranking import top_products
+from starsift.kernels.ranking import contenders, top_products
 from starsift.operators.collaborative import Scores
-from starsift.operators.distribute import pin, spread, top_k
-from starsift.operators.ratings import CELL, exclude_rated
+from starsift.operators.distribute import Blocks, pin, top_k
 from starsift.session import task_count
 from starsift.sources.scratch import materialize
 
 CANDIDATES = 20
 # The largest affinity that is broadcast: cells of the dense matrix (128 MB), and filled cells among them.
 MAX_BROADCAST_CELLS = 1 << 24
-MAX_BROADCAST_ENTRIES = 1 << 23
+MAX_BROADCAST_ENTRIES = 1 << 22
+# Of a larger affinity: the links per item that are read first, and those that one block of users is sent.
+FIRST_DEPTH = 256
+BLOCK_LINKS = 1 << 23
 # Strongest links per item that the approximate search keeps.
 APPROXIMATE_DEPTH = 512
 
@@ -33,37 +35,34 @@ def top_k_items(scores: DataFrame, k: int = CANDIDATES) -> DataFrame:
     return top_k(scores, ["user_id"], [rank_key("score").desc(), "item_id"], k).select(*_LIST_COLUMNS)
 
 
-def best_unrated(scores: Scores, cells: DataFrame, k: int = CANDIDATES) -> DataFrame:
-    """(user_id, rank, item_id, score): exactly `top_k_items` of the positive scores outside `cells`.
+def best_unrated(scores: Scores, k: int = CANDIDATES) -> DataFrame:
+    """(user_id, rank, item_id, score): exactly `top_k_items(scores.unrated())`, in runs of ascending users.
 
-    An affinity of checked size is broadcast and each task scores its own users. A larger one is searched
-    with joins, strongest links first.
+    An affinity of checked size is broadcast and each task scores its own users. Of a larger one, blocks of
+    users are sent the strongest links of the items that they rated.
     """
-    entries, vias, items = scores.affinity.agg(
-        F.count("*"), F.approx_count_distinct("via"), F.approx_count_distinct("item_id")
-    ).first()
-    if entries > MAX_BROADCAST_ENTRIES or vias * items > MAX_BROADCAST_CELLS:
-        return top_k_items(scores.at(_contenders(scores, cells, k)), k)
-
+    if scores.affinity.count() > MAX_BROADCAST_ENTRIES:
+        return top_k_items(_contenders(scores, k), k)
     links = scores.affinity.toArrow()
-    rows, columns = links["via"].unique(), links["item_id"].unique().sort()
-    matrix = np.zeros((len(rows), len(columns)))
-    filled = pc.index_in(links["via"], rows).to_numpy(), pc.index_in(links["item_id"], columns).to_numpy()
-    matrix[filled] = links["affinity"].to_numpy()
+    vias, items = links["via"].unique(), links["item_id"].unique().sort()
+    if len(vias) * len(items) > MAX_BROADCAST_CELLS:
+        return top_k_items(_contenders(scores, k), k)
 
+    matrix = np.zeros((len(vias), len(items)))
+    filled = pc.index_in(links["via"], vias).to_numpy(), pc.index_in(links["item_id"], items).to_numpy()
+    matrix[filled] = links["affinity"].to_numpy()
     # Ranges of users, so that the stored lists can be looked up by user from Parquet's statistics.
-    facts = scores.weights.unionByName(cells.select(*CELL), allowMissingColumns=True)
-    users = (
-        facts.repartitionByRange(task_count(cells.sparkSession), "user_id")
-        .groupBy("user_id")
-        .agg(
-            F.collect_list(F.when(F.col("via").isNotNull(), F.struct("via", "weight"))).alias("steps"),
-            F.collect_list("item_id").alias("rated"),
-        )
-        .where("size(steps) > 0")
-        .selectExpr("user_id", "steps.via AS vias", "steps.weight AS weights", "rated")
-    )
-    return multiply_and_rank(users, rows, columns, matrix, k)
+    ranges = scores.weights.repartitionByRange(task_count(scores.weights.sparkSession), "user_id")
+    return multiply_and_rank(_by_user(ranges).sortWithinPartitions("user_id"), vias, items, matrix, k)
+
+
+def _by_user(weights: DataFrame) -> DataFrame:
+    lists = weights.groupBy("user_id").agg(F.collect_list(F.struct("via", "weight", "rated")).alias("steps"))
+    return lists.selectExpr("user_id", "steps.via AS vias", "steps.weight AS weights", "steps.rated AS rated")
+
+
+def _users_with_more_steps(scores: Scores, limit: int) -> DataFrame:
+    return pin(scores.weights.groupBy("user_id").count().where(F.col("count") > limit).select("user_id"))
 
 
 def multiply_and_rank(
@@ -87,50 +86,53 @@ def multiply_and_rank(
     return users.mapInArrow(rank, f"user_id {types['user_id']}, rank int, item_id {types['item_id']}, score double")
 
 
-def _contenders(scores: Scores, cells: DataFrame, k: int) -> DataFrame:
-    """A few unrated cells per user that are sure to include the `k` best (Cao and Wang, PODC 2004).
+def _strongest_links(affinity: DataFrame, depth: int) -> DataFrame:
+    """Per via: the `items` and `affinities` of its first `depth` links, and the next affinity as `cutoff`."""
+    head, beyond = top_k(affinity, ["via"], [F.desc("affinity"), "item_id"], depth + 1), F.col("rank") > depth
+    lists = head.groupBy("via").agg(
+        F.collect_list(F.when(~beyond, F.struct("item_id", "affinity"))).alias("links"),
+        F.max(F.when(beyond, F.col("affinity")).otherwise(0.0)).alias("cutoff"),
+    )
+    return lists.selectExpr("via", "links.item_id AS items", "links.affinity AS affinities", "cutoff")
+
 
-    Only each via's strongest links are read. They give a lower bound of every score seen, and the next
-    link bounds what may be missing: the user's `slack`. Once the k-th lower bound exceeds the slack, no
-    unseen item can rank. Users for whom it does not are searched again, four times as deep.
+def _contenders(scores: Scores, k: int) -> DataFrame:
+    """A few scored, unrated cells per user that are sure to include the `k` best (Cao and Wang, PODC 2004).
+
+    Only each via's strongest links are read. They give a lower bound of every score seen, and the cutoffs
+    bound what may be missing. Once a user's k-th lower bound exceeds that, no unseen item can rank; other
+    users are searched again, four times as deep. A user whose links alone would fill a block is scored by joins.
     """
-    weights, depth, settled = scores.weights, 3 * k, []
-    while True:
-        head = materialize(top_k(scores.affinity, ["via"], [F.desc("affinity"), "item_id"], depth + 1))
-        cutoffs = head.where(F.col("rank") > depth).selectExpr("via", "affinity AS cutoff")
-        steps = weights.join(cutoffs, "via", "left").fillna({"cutoff": 0.0})
-        slack = steps.groupBy("user_id").agg(F.expr("sum(weight * cutoff)").alias("slack"))
-
-        paths = spread(steps, "user_id").join(head.where(F.col("rank") <= depth), "via")
-        bounds = paths.groupBy(*CELL).agg(
-            F.expr("sum(weight * affinity)").alias("lower"), F.expr("sum(weight * cutoff)").alias("slack_used")
-        )
-        seen = materialize(exclude_rated(bounds, cells))
-        kth = top_k(seen, ["user_id"], [F.desc("lower")], k).where(F.col("rank") == k)
-        bars = kth.select("user_id", (F.col("lower") - 2 / RANK_SCALE).alias("bar"))
-        verdicts = materialize(slack.join(bars, "user_id", "left").fillna({"bar": 0.0}))
-
-        is_settled = F.expr("slack = 0 OR slack < bar")
-        in_reach = seen.join(verdicts.where(is_settled), "user_id").where("lower + slack - slack_used >= bar")
-        settled.append(in_reach.select(*CELL))
-        waiting = verdicts.where(~is_settled)
-        if waiting.isEmpty():
-            return materialize(reduce(DataFrame.union, settled))
-        weights, depth = scores.weights.join(waiting, "user_id", "left_semi"), 4 * depth
-
-
-def nearly_best_unrated(
-    scores: Scores, cells: DataFrame, k: int = CANDIDATES, depth: int = APPROXIMATE_DEPTH
-) -> DataFrame:
+    spark, tolerance = scores.weights.sparkSession, 2 / RANK_SCALE
+    schema = scores.expand().withColumn("settled", F.lit(True)).schema.toNullable()
+
+    def search(users: pa.Table, links: pa.Table) -> pa.Table:
+        return contenders(users, links, k, tolerance)
+
+    waiting, depth, in_full, seen = scores, max(FIRST_DEPTH, 2 * k), [], []
+    while not seen or not seen[-1].where("NOT settled").isEmpty():
+        prolific = _users_with_more_steps(waiting, BLOCK_LINKS // depth)
+        in_full.append(scores.for_users(prolific).unrated())
+        weights = waiting.without_users(prolific).weights
+
+        blocks = Blocks.for_load(spark, weights.count() * depth, BLOCK_LINKS)
+        needed = blocks.deal(weights, "user_id").select("_block", "via").distinct()
+        links = blocks.group(needed.join(_strongest_links(scores.affinity, depth), "via"))
+        users = blocks.group(blocks.deal(_by_user(weights), "user_id"))
+        seen.append(materialize(users.cogroup(links).applyInArrow(search, schema)))
+        waiting, depth = scores.for_users(seen[-1].where("NOT settled")), 4 * depth
+
+    settled = reduce(DataFrame.union, seen).where("settled").drop("settled")
+    return reduce(DataFrame.unionByName, [settled.dropna(), scores.at(settled.where("score IS NULL")), *in_full])
+
+
+def nearly_best_unrated(scores: Scores, k: int = CANDIDATES, depth: int = APPROXIMATE_DEPTH) -> DataFrame:
     """`best_unrated` over each via's `depth` strongest links, so the work per rating is bounded.
 
     Scores come out slightly low. Users who rated so much that the kept links might not leave them `k`
     unrated items are scored exactly, so every list is as long as the exact one.
     """
     strongest = top_k(scores.affinity, ["via"], [rank_key("affinity").desc(), "item_id"], depth).drop("rank")
-    prolific = pin(cells.groupBy("user_id").count().where(F.col("count") > depth - k).select("user_id"))
-    pruned = replace(
-        scores, weights=scores.weights.join(prolific, "user_id", "left_anti"), affinity=materialize(strongest)
-    )
-    in_full = top_k_items(exclude_rated(scores.for_users(prolific).expand(), cells), k)
-    return best_unrated(pruned, cells, k).unionByName(in_full)
+    prolific = _users_with_more_steps(scores, depth - k)
+    pruned = replace(scores.without_users(prolific), affinity=materialize(strongest))
+    return best_unrated(pruned, k).unionByName(top_k_items(scores.for_users(prolific).unrated(), k))

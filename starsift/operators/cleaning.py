@@ -1,7 +1,7 @@
 """From a review's title and body to the cleaned text that every model reads."""
 
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Collection, Iterator
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -13,6 +13,8 @@ from starsift.kernels.text import clean_piece, rewrite_pieces
 from starsift.operators.lemmas import Lexicon, lemmatize, tag_tokens
 from starsift.sources.scratch import materialize
 
+_REMEMBERED_PIECES = 1 << 18
+
 
 def clean_text(reviews: DataFrame, stop_words: Collection[str], lexicon: Lexicon | None = None) -> DataFrame:
     """Add `full_text` and `clean_text`, which is empty rather than null when nothing is left.
@@ -37,8 +39,10 @@ def _sentence(words: Column) -> Column:
 
 def _clean_in_place(stop_words: frozenset[str], dictionaries: Broadcast) -> Column:
     @F.arrow_udf("string")
-    def clean(texts: pa.Array) -> pa.Array:
-        return rewrite_pieces(texts, partial(clean_piece, stop_words, *dictionaries.value))
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rewrite = lru_cache(_REMEMBERED_PIECES)(partial(clean_piece, stop_words, *dictionaries.value))
+        for texts in batches:
+            yield rewrite_pieces(texts, rewrite)
 
     return clean("full_text")
 

@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import rank_key
 from starsift.operators.distribute import crowded_groups, pair_up, pin, top_k
-from starsift.operators.ratings import CELL, keep_rated, with_unit_ratings
-from starsift.sources.scratch import materialize
+from starsift.operators.ratings import CELL, exclude_rated, keep_rated, with_unit_ratings
+from starsift.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True, eq=False)
 class Scores:
-    """All users' scores for all items, as `weights` (user_id, via, weight) times `affinity`
-    (via, item_id, affinity). A via stands for an item or for one of the `hubs` (user_id)."""
+    """All users' scores for all items, as `weights` times `affinity` (via, item_id, affinity).
+
+    `weights` holds (user_id, via, weight, rated). A via stands for an item that the user has `rated`, or
+    else for one of the `hubs` (user_id).
+    """
 
     weights: DataFrame
     affinity: DataFrame
@@ -35,10 +38,18 @@ class Scores:
         """The scores of the listed users only; everyone still counts as a peer."""
         return replace(self, weights=self.weights.join(users.select("user_id").distinct(), "user_id", "left_semi"))
 
+    def without_users(self, users: DataFrame) -> "Scores":
+        """The scores of all but the listed users."""
+        return replace(self, weights=self.weights.join(users, "user_id", "left_anti"))
+
     def expand(self) -> DataFrame:
         """Every non-zero (user_id, item_id, score). That is nearly users times items, so choose users first."""
         return _add_up(self.weights.join(self.affinity, "via"))
 
+    def unrated(self) -> DataFrame:
+        """`expand` without the items that each user has rated."""
+        return exclude_rated(self.expand(), self.weights.selectExpr("user_id", "rated AS item_id"))
+
     def at(self, cells: DataFrame) -> DataFrame:
         """(user_id, item_id, score) for those of the distinct `cells` that some path reaches."""
         wanted = cells.select(*CELL)
@@ -77,7 +88,7 @@ def path_scores(own: DataFrame, peer: DataFrame, vote: DataFrame) -> Scores:
         .agg(F.expr("sum(peer_value * value)").alias("affinity"))
         .select(_via_item("shared_item"), "item_id", "affinity")
     )
-    weights = own.select("user_id", _via_item("item_id"), F.col("value").alias("weight"))
+    weights = own.select("user_id", _via_item("item_id"), F.col("value").alias("weight"), F.col("item_id").alias("rated"))
     if hubs.isEmpty():
         return Scores(weights, materialize(between_items), hubs)
 
@@ -88,7 +99,8 @@ def path_scores(own: DataFrame, peer: DataFrame, vote: DataFrame) -> Scores:
         .groupBy("user_id", _via_hub("hub"))
         .agg(F.expr("sum(value * peer_value)").alias("weight"))
     )
-    return Scores(weights.union(materialize(to_hubs)), materialize(between_items.union(from_hubs)), hubs)
+    to_hubs, affinity = materialize_all(to_hubs, between_items.union(from_hubs))
+    return Scores(weights.unionByName(to_hubs, allowMissingColumns=True), affinity, hubs)
 
 
 def user_based_scores(cells: DataFrame) -> Scores:

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.sampling import digest
@@ -15,6 +16,8 @@ from starsift.sources.scratch import materialize
 MAX_PINNED_ROWS = 50_000
 # Rows per side of one tile of `pair_up`.
 PAIR_TILE = 512
+# Rows below which a task of an iterative learner is mostly overhead.
+MIN_ITERATION_ROWS = 25_000
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -22,6 +25,32 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
+def iteration_partitions(spark: SparkSession, n_rows: int, min_rows: int = 0) -> int:
+    """Partitions for a learner that passes over its rows hundreds of times; each task must be worth starting."""
+    return max(1, min(task_count(spark), n_rows // max(min_rows, MIN_ITERATION_ROWS)))
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """An even division of rows into blocks that each fit in one task's memory."""
+
+    count: int
+
+    @classmethod
+    def for_load(cls, spark: SparkSession, load: int, per_block: int) -> "Blocks":
+        """Enough blocks to keep each under `per_block`, in whole waves of the cluster's cores."""
+        cores = spark.sparkContext.defaultParallelism
+        return cls(cores * max(1, math.ceil(load / per_block / cores)))
+
+    def deal(self, df: DataFrame, key: str) -> DataFrame:
+        """Add the `_block` that each row's `key` falls into."""
+        return df.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int"))
+
+    def group(self, df: DataFrame) -> GroupedData:
+        """Rows grouped by their `_block`, with a task for each block."""
+        return df.repartitionById(self.count, "_block").groupBy("_block")
+
+
 def collect_bounded(df: DataFrame, max_rows: int) -> pa.Table | None:
     """All of `df` in memory if it has at most `max_rows` rows, and None otherwise."""
     head = df.limit(max_rows + 1).toArrow()
@@ -71,15 +100,20 @@ def leaderboard(df: DataFrame, order: Sequence[Column | str], k: int, rank: str
     return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(df: DataFrame, key: str, name: str, seed: int = 0, by: Sequence[str] = ()) -> DataFrame:
-    """Number rows 0, 1, 2, ... in the order of `digest(seed, key)`, starting again for each value of `by`.
+def number_rows(df: DataFrame, key: str, name: str, seed: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Number rows 0, 1, 2, ... in the order of their key's hash, starting again for each value of `by`.
 
-    Leading digits of the digest cut the rows into even buckets, which are numbered in parallel; only the
-    bucket sizes are gathered. `by` must have few values and no nulls. `df` is read twice.
+    With a `seed` that hash is `digest(seed, key)`. Its leading digits cut the rows into even buckets, which
+    are numbered in parallel; only the bucket sizes are gathered. `by` must have few values and no nulls.
+    `df` is read twice.
     """
     spark = df.sparkSession
     digits = 1 + math.ceil(math.log(task_count(spark), 16))
-    keyed = df.withColumn("_digest", digest(seed, key)).withColumn("_bucket", F.substring("_digest", 1, digits))
+    if seed is None:
+        hashed, leading = F.xxhash64(key), F.shiftright("_digest", 64 - 4 * digits)
+    else:
+        hashed, leading = digest(seed, key), F.substring("_digest", 1, digits)
+    keyed = df.withColumn("_digest", hashed).withColumn("_bucket", leading)
     bucket = [*by, "_bucket"]
 
     counted = keyed.groupBy(*bucket).agg(F.count("*").alias("_first"))

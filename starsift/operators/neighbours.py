@@ -28,9 +28,12 @@ from starsift.sources.scratch import materialize
 # Vectors offered in one tile, which is also the number of leaders per feature, and vectors seeking in it.
 TILE_OFFERS = 512
 TILE_SEEKERS = 4096
-# A vector is copied to a tile for each of its features. Between these numbers of features it is matched
-# by a plain join instead if that moves less data; beyond them it always is.
+# A vector is copied to a tile for each of its features. Between these numbers of features, the exact search
+# matches it by a plain join instead if that moves less data; beyond them, every search does.
 WIDE_FEATURES = (256, 16_384)
+# The approximate search copies a vector only for its rarest features: this many entries, or this many times.
+APPROXIMATE_ENTRIES = 1536
+APPROXIMATE_COPIES = 8
 
 _WEIGHT_SCALE = 1e10
 _MAX_BANDS = 8
@@ -45,36 +48,45 @@ def nearest_neighbours(
     in multiples of `1 / scale`, ties to the smaller id. Pairs that share no feature, or that are less
     similar than `floor`, are not wanted; a higher floor makes the search cheaper.
 
-    Without `exact` the second pass is left out. Similarities are still true and each vector still gets as
-    many neighbours, but a closer one may be missed.
+    Without `exact` the second pass is left out, and long vectors meet others only at their rarest features.
+    Similarities are still true and, without a floor, each vector still gets as many neighbours, but a closer
+    one may be missed.
     """
-    search = _Search(materialize(_with_reach(entries)), k, floor, scale)
-    found, leaders = search.meet_leaders()
+    search = _Search(materialize(_with_reach(entries, exact)), k, floor, scale)
+    found, leaders, all_seated = search.meet_leaders()
     if exact:
-        found = materialize(found)
-        found = search.best(found, search.meet_the_rest(found, leaders))
-    return found.select("id", "rank", "neighbour_id", "similarity")
+        found = materialize(search.best(found) if all_seated else search.best(found, search.match_wide()))
+        return search.best(found, search.meet_the_rest(found, leaders))
+    found = search.best(found)
+    return found if all_seated or floor else search.complete(materialize(found))
 
 
-def _with_reach(entries: DataFrame) -> DataFrame:
-    """Entries of shared features, with `holders`, `wide`, `reach`, `rest` (the reach after this feature)
-    and `tail`, a hash of the vector from this feature on."""
+def _with_reach(entries: DataFrame, exact: bool) -> DataFrame:
+    """Entries of shared features, with what the search must know about each.
+
+    That is the feature's number of `holders`; whether the vector is too `wide` for any tile, and whether it
+    is `seated` in this feature's; its `reach` here, and the `rest` of that after this feature; and `tail`, a
+    hash of the vector from this feature on.
+    """
     shared = with_group_totals(entries, "feature", holders=F.count("weight")).where("holders > 1")
-    width, (narrow, widest) = F.count("weight").cast("double"), WIDE_FEATURES
-    wide = (width > widest) | ((width > narrow) & (width * width > F.sum("holders")))
+    sized = with_group_totals(shared, "id", width=F.count("weight").cast("double"), pairs=F.sum("holders"))
+    width, (narrow, widest) = F.col("width"), WIDE_FEATURES
+    wide = (width > widest) | (F.lit(exact) & (width > narrow) & (width * width > F.col("pairs")))
     from_here = (
-        Window.partitionBy("id", F.when(F.col("wide"), F.col("feature")))
+        Window.partitionBy("id", F.when(wide, F.col("feature")))
         .orderBy(F.desc("holders"), F.desc("feature"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     square = F.col("weight") * F.col("weight")
-    mass = F.sum(square).over(from_here)
-    return with_group_totals(shared, "id", wide=wide).withColumns(
-        {
-            "reach": F.sqrt(mass),
-            "rest": F.sqrt(F.greatest(mass - square, F.lit(0.0))),
-            "tail": F.bit_xor(F.xxhash64("feature", rank_key("weight", _WEIGHT_SCALE))).over(from_here),
-        }
+    mass, rarer = F.sum(square).over(from_here), width - F.count("weight").over(from_here)
+    within_budget = (rarer < APPROXIMATE_COPIES) | (rarer * width < APPROXIMATE_ENTRIES)
+    return sized.select(
+        *shared.columns,
+        wide.alias("wide"),
+        (~wide & (F.lit(exact) | within_budget)).alias("seated"),
+        F.sqrt(mass).alias("reach"),
+        F.sqrt(F.greatest(mass - square, F.lit(0.0))).alias("rest"),
+        F.bit_xor(F.xxhash64("feature", rank_key("weight", _WEIGHT_SCALE))).over(from_here).alias("tail"),
     )
 
 
@@ -103,28 +115,29 @@ class _Search:
     @property
     def members(self) -> DataFrame:
         """The entries at which a pair that reaches the floor can first meet."""
-        return self.entries.where(~F.col("wide") & (F.col("reach") > self.floor - self.slack))
+        return self.entries.where(F.col("seated") & (F.col("reach") > self.floor - self.slack))
 
     def offers(self, members: DataFrame) -> DataFrame:
         """Of the holders with one tail, only the first `k + 1` can be anyone's neighbour through it."""
         return top_k(members, ["feature", "tail"], ["id"], self.k + 1).drop("rank")
 
     def best(self, *findings: DataFrame) -> DataFrame:
+        """The ranked neighbours among pairs that may have been found several times."""
         pairs = findings[0].select("id", "neighbour_id", "similarity")
         for more in findings[1:]:
             pairs = pairs.union(more.select(*pairs.columns))
         distinct = pairs.repartition("id").groupBy("id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
         return self._first_k(distinct)
 
-    def meet_leaders(self) -> tuple[DataFrame, DataFrame]:
-        """The first pass: the best neighbours found, and the (feature, id) of the leaders."""
+    def meet_leaders(self) -> tuple[DataFrame, DataFrame, bool]:
+        """The first pass: the pairs found, the (feature, id) of the leaders, and whether all entries had a seat."""
         heaviest = [rank_key("weight", _WEIGHT_SCALE).desc(), "id"]
         chosen = top_k(self.offers(self.members), ["feature"], heaviest, max(TILE_OFFERS, self.k + 1))
-        leaders, n_members, all_narrow = run_together(
+        leaders, n_members, all_seated = run_together(
             self.entries.sparkSession,
             lambda: materialize(chosen.select("feature", "id", "holders")),
             self.members.where(F.col("holders") <= TILE_OFFERS).count,
-            self.entries.where("wide").isEmpty,
+            self.entries.where("NOT seated").isEmpty,
         )
         # Rare features are packed together, since a tile apiece would be mostly overhead.
         pack = F.pmod(F.xxhash64("feature"), F.lit(1 + math.ceil(2 * n_members / TILE_OFFERS)))
@@ -132,8 +145,7 @@ class _Search:
         slices = F.ceil(F.col("holders") / TILE_SEEKERS)
         seeking = self.members.withColumns({"slice": _share(slices), "bar": F.lit(self.floor - self.slack)})
         offered = leaders.withColumn("slices", slices).withColumn("slice", _each("slices"))
-        found = self._meet(seeking, offered, tile)
-        return (self.best(found) if all_narrow else self.best(found, self._match_wide())), leaders
+        return self._meet(seeking, offered, tile), leaders, all_seated
 
     def meet_the_rest(self, found: DataFrame, leaders: DataFrame) -> DataFrame:
         """The second pass: pairs with holders that are not leaders, where such a pair could matter."""
@@ -165,8 +177,20 @@ class _Search:
             F.xxhash64("feature", "band", "chunk", "slice"),
         )
 
+    def match_wide(self) -> DataFrame:
+        """The best pairs of the few very long vectors with all others, in both directions."""
+        both_ways = "slice(array(array(id, neighbour_id), array(neighbour_id, id)), 1, if(wide, 1, 2))"
+        pairs = self._match(self.entries.where("wide")).selectExpr(f"explode({both_ways}) AS pair", "similarity")
+        return self._first_k(pairs.selectExpr("pair[0] AS id", "pair[1] AS neighbour_id", "similarity"))
+
+    def complete(self, found: DataFrame) -> DataFrame:
+        """`found`, with exact lists for the vectors that it gives fewer than `k` neighbours."""
+        short = materialize(self.entries.join(found.where(F.col("rank") == self.k), "id", "left_anti"))
+        return found.join(short.select("id").distinct(), "id", "left_anti").union(self._first_k(self._match(short)))
+
     def _first_k(self, pairs: DataFrame) -> DataFrame:
-        return top_k(pairs, ["id"], [rank_key("similarity", self.scale).desc(), "neighbour_id"], self.k)
+        ranked = top_k(pairs, ["id"], [rank_key("similarity", self.scale).desc(), "neighbour_id"], self.k)
+        return ranked.select("id", "rank", "neighbour_id", "similarity")
 
     def _meet(self, seeking: DataFrame, offered: DataFrame, tile: Column) -> DataFrame:
         seekers = seeking.select(tile.alias("tile"), "id", "bar", F.lit(False).alias("offered"))
@@ -190,17 +214,13 @@ class _Search:
         tiles = spread(seats.join(vectors, "id"), "tile").groupBy("tile")
         return tiles.applyInArrow(compare, f"id {id_type}, neighbour_id {id_type}, similarity double")
 
-    def _match_wide(self) -> DataFrame:
-        """Exact similarities of the few very long vectors with all others, in both directions."""
-        wide = self.entries.where("wide").select("feature", "id", "weight")
+    def _match(self, entries: DataFrame) -> DataFrame:
+        """The similarities of some whole vectors with all others, and whether the other one is `wide`."""
         everyone = self.entries.selectExpr("feature", "id AS neighbour_id", "weight AS other_weight", "wide")
-        products = (
-            pair_up(wide, everyone, "feature", ("id", "neighbour_id"))
+        return (
+            pair_up(entries.select("feature", "id", "weight"), everyone, "feature", ("id", "neighbour_id"))
             .where("id <> neighbour_id")
             .groupBy("id", "neighbour_id", "wide")
             .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
             .where(F.col("similarity") > self.floor - self.slack)
         )
-        both_ways = "slice(array(array(id, neighbour_id), array(neighbour_id, id)), 1, if(wide, 1, 2))"
-        pairs = products.selectExpr(f"explode({both_ways}) AS pair", "similarity")
-        return self._first_k(pairs.selectExpr("pair[0] AS id", "pair[1] AS neighbour_id", "similarity"))

@@ -1,12 +1,16 @@
 """Summaries for exploring a review set before anything is fitted to it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import safe_rate
+from starsift.kernels.terms import heavy_terms
 from starsift.operators.distribute import leaderboard, pin, top_k
+from starsift.operators.terms import Analyzer
 from starsift.sources.tables import no_rows
 
 
@@ -101,18 +105,23 @@ def top_terms(reviews: DataFrame, by: str = "sentiment", k: int = 100) -> DataFr
     return top_k(counts, [by], [F.desc("n"), "word"], k).select(by, "rank", "word", "n")
 
 
-def frequent_terms(occurrences: DataFrame, by: str, k: int = 100, error: float = 1e-4) -> DataFrame:
-    """(by, rank, term, approx_count, total): about the `k` most frequent terms of each of a few groups.
+def frequent_terms(docs: DataFrame, analyzer: Analyzer, k: int = 100, error: float = 1e-4) -> DataFrame:
+    """(label, rank, term, approx_count, total): about the `k` most frequent terms of each class.
 
-    Tasks keep mergeable frequent-item sketches, so the vocabulary is never shuffled and counts are off by
-    at most `error * total`. A sketch names only terms that stand out from its error; a group so flat that
-    fewer than `k` do is counted exactly.
+    Each batch of documents reports only the terms that make up `error` of its occurrences, and at least its
+    first `k`. So the vocabulary is never shuffled, and a count is too low by less than `error * total`.
     """
-    counters = max(k, int(3.5 / error))
-    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(counters))
-    sketches = pin(occurrences.groupBy(by).agg(sketch.alias("top"), F.count("*").alias("total")))
-    estimated = sketches.where(F.size("top") == k).select(by, "total", F.inline("top").alias("term", "approx_count"))
-    flat = pin(sketches.where(F.size("top") < k).select(by, "total"))
-    counted = occurrences.join(flat, by).groupBy(by, "total", "term").agg(F.count("*").alias("approx_count"))
-    ranked = top_k(estimated.unionByName(counted), [by], [F.desc("approx_count"), "term"], k)
-    return ranked.select(by, "rank", "term", "approx_count", "total")
+    find = analyzer.finder()
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in batch["label"].unique():
+                heavy = heavy_terms(find(batch["clean_text"].filter(pc.equal(batch["label"], label))), error, k)
+                yield heavy.append_column("label", pa.repeat(label, len(heavy)))
+
+    summaries = docs.select("label", "clean_text").mapInArrow(summarize, "term string, n bigint, label int")
+    counts = summaries.groupBy("label", "term").agg(F.sum("n").alias("approx_count"))
+    # A class's total travels under the null term, and ranks first.
+    ranked = top_k(counts, ["label"], [F.desc("approx_count"), F.asc_nulls_first("term")], k + 1)
+    total = F.max("approx_count").over(Window.partitionBy("label"))
+    return ranked.select("label", (F.col("rank") - 1).alias("rank"), "term", "approx_count", total.alias("total")).dropna()

@@ -4,34 +4,13 @@ MLlib's `CountVectorizer` and `IDF` would cap the vocabulary, gather it in one p
 that is in every document no weight at all.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from starsift.functions.numeric import array_sum, safe_rate
-from starsift.functions.text import WORDS_AND_PAIRS, extract_terms
-
-
-@dataclass(frozen=True)
-class Analyzer:
-    """How `clean_text` becomes terms: which words to skip, and how many adjacent words form a term."""
-
-    stop_words: Collection[str]
-    ngram_range: tuple[int, int] = WORDS_AND_PAIRS
-
-    def terms(self) -> Column:
-        """A row's terms, with repeats."""
-        return extract_terms(F.col("clean_text"), self.stop_words, self.ngram_range)
-
-    def occurrences(self, docs: DataFrame, *carried: str) -> DataFrame:
-        """One row per occurrence of a `term` in a document."""
-        return docs.select(*carried, F.explode(self.terms()).alias("term"))
-
-    def presences(self, docs: DataFrame, *carried: str) -> DataFrame:
-        """One row per document and distinct `term` of it."""
-        return docs.select(*carried, F.explode(F.array_distinct(self.terms())).alias("term"))
+from starsift.functions.vectors import VECTOR
+from starsift.kernels.terms import weight_lists, weight_vectors
+from starsift.operators.terms import Analyzer, TermLookup
 
 
 def with_idf(frequencies: DataFrame, n_docs: int) -> DataFrame:
@@ -41,25 +20,25 @@ def with_idf(frequencies: DataFrame, n_docs: int) -> DataFrame:
 
 def fit_tfidf(docs: DataFrame, analyzer: Analyzer, min_df: int = 1) -> DataFrame:
     """The vocabulary (term, df, idf) of `docs`. Documents without terms count towards `n`."""
-    frequencies = analyzer.presences(docs).groupBy("term").agg(F.count("*").alias("df"))
-    return with_idf(frequencies.where(F.col("df") >= min_df), docs.count())
+    return with_idf(analyzer.document_frequencies(docs).where(F.col("df") >= min_df), docs.count())
 
 
-def _term_counts(docs: DataFrame, vocabulary: DataFrame, analyzer: Analyzer, *carried: str) -> DataFrame:
-    """Known terms with their `tf`, partitioned by review so that per-review steps need no further shuffle."""
-    known = analyzer.occurrences(docs, "review_id", *carried).join(vocabulary, "term").repartition("review_id")
-    return known.groupBy("review_id", *carried, *vocabulary.columns).agg(F.count("*").cast("int").alias("tf"))
-
-
-def apply_tfidf(docs: DataFrame, vocabulary: DataFrame, analyzer: Analyzer, *carried: str) -> DataFrame:
-    """One row per review and known term, with the vocabulary's columns, `tf` and `weight`.
+def with_weights(docs: DataFrame, vocabulary: TermLookup) -> DataFrame:
+    """Add `weights`, an array of the review's known terms with their vocabulary columns, `tf` and `weight`.
 
     Weights are `tf * idf`, scaled to unit length within the review. Unknown terms are ignored, also in
-    the length, and a review without known terms has no rows.
+    the length.
     """
-    product = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(product * product).over(Window.partitionBy("review_id")))
-    return _term_counts(docs, vocabulary, analyzer, *carried).withColumn("weight", safe_rate(product, length))
+    entry = StructType([*vocabulary.table.drop("idf").schema.toNullable()]).add("tf", "integer").add("weight", "double")
+    return vocabulary.add_column(docs, "weights", ArrayType(entry), weight_lists)
+
+
+def apply_tfidf(docs: DataFrame, vocabulary: DataFrame, analyzer: Analyzer, *carried: str) -> DataFrame:
+    """(review_id, term, tf, weight) per review and known term; a review without any has no rows."""
+    lookup = TermLookup(vocabulary.select("term", "idf"), analyzer)
+    weighed = with_weights(docs.select("review_id", *carried, "clean_text"), lookup)
+    # A plain `inline` makes Spark filter on the array's size first, for which it would weigh every text twice.
+    return weighed.select("review_id", *carried, F.inline_outer("weights")).where("term IS NOT NULL")
 
 
 def tfidf_vectors(docs: DataFrame, vocabulary: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -67,16 +46,5 @@ def tfidf_vectors(docs: DataFrame, vocabulary: DataFrame, analyzer: Analyzer) ->
 
     Equal texts get vectors that are equal to the last bit; a review without known terms gets an empty one.
     """
-    known = analyzer.occurrences(docs, "review_id").join(vocabulary, "term").select("review_id", "feature", "idf")
-    entries = (
-        known.repartition("review_id")
-        .groupBy("review_id", "feature")
-        .agg((F.count("*") * F.max("idf")).alias("product"))
-        .groupBy("review_id")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "product"))).alias("entries"))
-        .withColumn("length", F.sqrt(array_sum(F.transform("entries.product", lambda product: product * product))))
-    )
-    weights = F.transform("entries.product", lambda product: product / F.col("length"))
-    vectors = entries.select("review_id", F.map_from_arrays("entries.feature", weights).alias("vector"))
-    empty = F.create_map().cast("map<bigint, double>")
-    return docs.join(vectors, "review_id", "left").withColumn("vector", F.coalesce("vector", empty))
+    lookup = TermLookup(vocabulary.select("feature", "term", "idf"), analyzer)
+    return lookup.add_column(docs, "vector", VECTOR, weight_vectors)

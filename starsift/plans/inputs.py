@@ -15,7 +15,7 @@ from starsift.operators.lemmas import Lexicon
 from starsift.operators.prepare import drop_unlabelled, with_label
 from starsift.operators.ratings import rating_matrix
 from starsift.operators.splits import RATING_SPLIT, Split
-from starsift.operators.tfidf import Analyzer
+from starsift.operators.terms import Analyzer
 from starsift.session import run_together
 from starsift.sources.schemas import REVIEW_TIMES, read_input, require_columns
 from starsift.sources.scratch import materialize
@@ -25,6 +25,7 @@ from starsift.sources.workspace import fingerprint
 LEXICON_TABLES = ("word_tags", "word_lemmas", "word_exceptions")
 DICTIONARY_TABLES = ("stop_words", *LEXICON_TABLES)
 MODEL_TABLES = ("saved_models", "model_terms")
+RAW_TEXT = ("title", "text", "full_text")
 # Stop words are embedded in query plans. A list of this length is a mistake, not a stop list.
 MAX_STOP_WORDS = 100_000
 
@@ -113,9 +114,9 @@ class Inputs:
         return cleaned.withColumn("n_words", word_count(F.col("clean_text")))
 
     def classify(self, reviews: DataFrame) -> DataFrame:
-        """Any reviews, cleaned and with the live model's `probability` and `prediction`."""
-        run_together(self.spark, lambda: self.model.broadcast, lambda: self.lexicon.broadcast)
-        return self.model.predict(self.clean(reviews))
+        """Any reviews with `clean_text` for their raw text, and the live model's `probability` and `prediction`."""
+        run_together(self.spark, lambda: self.model.lookup.broadcast, lambda: self.lexicon.broadcast)
+        return self.model.predict(self.clean(reviews).drop(*RAW_TEXT))
 
     @cached_property
     def documents(self) -> DataFrame:

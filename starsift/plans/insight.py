@@ -23,7 +23,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str, model_dir: str |
     scores, sentiment = run_together(
         spark, lambda: user_based_scores(inputs.train_cells), lambda: predicted_sentiment(inputs)
     )
-    lists = rerank_by_sentiment(best_unrated(scores, inputs.train_cells), sentiment)
+    lists = rerank_by_sentiment(best_unrated(scores), sentiment)
     return strongest_reasons(materialize(lists.select("user_id", "rank", "item_id", "score")), inputs.train_cells, scores)
 
 

@@ -84,14 +84,14 @@ def matrix_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report size and density of the train and test rating matrices and of the review-term matrix."""
     inputs = Inputs(spark, data_dir)
     train, test = inputs.train_and_test_cells()
-    terms = inputs.words_and_pairs.presences(inputs.clean(inputs.labelled)).groupBy("term").count()
+    terms = inputs.words_and_pairs.document_frequencies(inputs.clean(inputs.labelled))
     shapes = {
         "train_ratings": profiling.matrix_shape(train, "user_id", "item_id"),
         "test_ratings": profiling.matrix_shape(test, "user_id", "item_id"),
         "review_terms": terms.agg(
             F.lit(inputs.labelled.count()).cast("bigint").alias("n_rows"),
             F.count("*").alias("n_columns"),
-            F.zeroifnull(F.sum("count")).alias("n_cells"),
+            F.zeroifnull(F.sum("df")).alias("n_cells"),
         ),
     }
     return profiling.with_density(stack(shapes, "matrix"))
@@ -123,4 +123,4 @@ def approx_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Find about the most frequent words and word pairs of each class, without shuffling the vocabulary."""
     inputs = Inputs(spark, data_dir)
-    return profiling.frequent_terms(inputs.words_and_pairs.occurrences(inputs.clean(inputs.labelled), "label"), "label", k)
+    return profiling.frequent_terms(inputs.clean(inputs.labelled), inputs.words_and_pairs, k)

@@ -31,7 +31,7 @@ SCORERS = {"user": user_based_scores, "item": item_based_scores}
 def candidates(inputs: Inputs, users: DataFrame | None = None, method: str = "user", k: int = CANDIDATES) -> DataFrame:
     """The `k` best unrated products of all users or of some, learned from everyone's train cells."""
     scores = SCORERS[method](inputs.train_cells)
-    return best_unrated(scores if users is None else scores.for_users(users), inputs.train_cells, k)
+    return best_unrated(scores if users is None else scores.for_users(users), k)
 
 
 def top_five(inputs: Inputs, users: DataFrame | None = None, n: int = RECOMMENDATIONS) -> DataFrame:
@@ -40,11 +40,6 @@ def top_five(inputs: Inputs, users: DataFrame | None = None, n: int = RECOMMENDA
     return rerank_by_sentiment(found, sentiment, n)
 
 
-def by_user(lists: DataFrame) -> DataFrame:
-    """Lists in the order in which they are stored, so that a look-up skips other users' row groups."""
-    return lists.sortWithinPartitions("user_id", "rank")
-
-
 def _named(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     return attach_item_names(lists, catalog).select("user_id", "rank", "item_id", "item_name", "score")
 
@@ -54,7 +49,7 @@ def build_user_recommender(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
     stored, catalog = run_together(
         spark,
-        lambda: out.save("candidates", by_user(candidates(inputs))),
+        lambda: out.save("candidates", candidates(inputs)),
         lambda: out.save("catalog", item_catalog(inputs.reviews)),
     )
     return _named(stored, catalog)
@@ -71,8 +66,7 @@ def build_item_recommender(spark: SparkSession, data_dir: str, k: int = RECOMMEN
 
 def approx_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user nearly their 20 user-based candidates, at a cost per rating that the catalogue doesn't raise."""
-    cells = Inputs(spark, data_dir).train_cells
-    return nearly_best_unrated(user_based_scores(cells), cells)
+    return nearly_best_unrated(user_based_scores(Inputs(spark, data_dir).train_cells))
 
 
 def requested_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +79,7 @@ def requested_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rank(method: str) -> tuple[Scores, DataFrame]:
         scores = SCORERS[method](cells).for_users(users)
-        return scores, best_unrated(scores, cells).select(*CELL, F.col("rank").alias(f"{method}_rank"))
+        return scores, best_unrated(scores).select(*CELL, F.col("rank").alias(f"{method}_rank"))
 
     (by_users, user_ranks), (by_items, item_ranks) = run_together(spark, *(partial(rank, method) for method in SCORERS))
     listed = materialize(user_ranks.join(item_ranks, CELL, "full"))

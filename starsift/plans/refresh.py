@@ -13,7 +13,7 @@ from starsift.operators.prepare import drop_unlabelled
 from starsift.operators.ratings import CELL, rating_matrix, usable_ratings
 from starsift.operators.reranking import item_sentiment, rerank_by_sentiment, with_positive_rate
 from starsift.operators.similarity import ITEM_PAIR, item_similarity, updated_pairs
-from starsift.operators.tfidf import fit_tfidf, with_idf
+from starsift.operators.tfidf import with_idf
 from starsift.plans.inputs import DICTIONARY_TABLES, MODEL_TABLES, Inputs
 from starsift.plans.recommenders import candidates
 from starsift.session import run_together
@@ -104,12 +104,16 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | Non
     docs = drop_unlabelled(ledger.start(inputs.reviews, baseline))
     old, _ = run_together(
         spark,
-        lambda: frequencies.replace(fit_tfidf(docs, inputs.words_and_pairs).drop("idf"), baseline),
+        lambda: frequencies.replace(inputs.words_and_pairs.document_frequencies(docs), baseline),
         lambda: size.replace(docs.agg(F.count("*").alias("n")), baseline),
     )
 
     def count_terms(moves: DataFrame) -> None:
-        steps = inputs.words_and_pairs.presences(drop_unlabelled(moves), "sign").selectExpr("term", "sign AS df")
+        gained, lost = (
+            inputs.words_and_pairs.partial_counts(drop_unlabelled(moves).where(side), once_per_text=True)
+            for side in ("sign > 0", "sign < 0")
+        )
+        steps = gained.toDF("term", "df").union(lost.selectExpr("term", "-n"))
         accumulate(frequencies, steps, feed, delete_when=F.col("df") == 0)
 
     def count_reviews(moves: DataFrame) -> None:

@@ -96,7 +96,8 @@ def rating_sentiment_agreement(spark: SparkSession, data_dir: str, model_dir: st
 def monthly_model_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tell when to retrain: the live model's accuracy, positive rate and share of unknown words by UTC month."""
     inputs = Inputs(spark, data_dir, model_dir)
-    inspected = inputs.model.inspect(inputs.clean(with_label(inputs.dated_reviews)))
+    cleaned = inputs.clean(with_label(inputs.dated_reviews))
+    inspected = inputs.model.inspect(cleaned.select("review_id", "reviewed_at", "sentiment", "label", "clean_text"))
     month = F.coalesce(utc_month(F.col("reviewed_at")), F.lit("unknown"))
     return inspected.groupBy(month.alias("month")).agg(
         F.count("*").alias("n_reviews"),

@@ -14,7 +14,7 @@ from starsift.models.boosting import fit_boosted_trees
 from starsift.models.features import Dataset, FeatureSpace
 from starsift.models.forest import DEFAULT_FOREST, TUNED_FOREST, ForestSettings, fit_forests, fit_random_forest
 from starsift.models.linear import LinearModel
-from starsift.models.logistic import fit_logistic
+from starsift.models.logistic import OVERSAMPLED_TOLERANCE, fit_logistic
 from starsift.models.naive_bayes import fit_naive_bayes, word_likelihoods
 from starsift.models.store import Classifier, save_model
 from starsift.models.tuning import FOREST_GRID, best_point, cross_validate_forests, grid_search, rank_settings
@@ -70,11 +70,15 @@ def assess(classifier: Classifier, data: Dataset, out: Workspace) -> DataFrame:
     return scored
 
 
+def _fit_oversampled_logistic(data: Dataset) -> LinearModel:
+    return fit_logistic(data.balanced, data.space, tolerance=OVERSAMPLED_TOLERANCE, name="logistic_oversampled")
+
+
 def train_production_model(data: Dataset, out: Workspace) -> tuple[LinearModel, DataFrame]:
     """Oversample, fit and save; return the reloaded classifier and its test predictions."""
     fitted, _ = run_together(
         out.spark,
-        lambda: fit_logistic(data.balanced, data.space, name="logistic_oversampled"),
+        lambda: _fit_oversampled_logistic(data),
         lambda: out.save("class_balance", balance_report(data.train, data.test)),
     )
     reloaded = save_model(fitted, data.space, out).classifier
@@ -161,7 +165,7 @@ def select_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str |
     fitted = run_together(
         spark,
         lambda: {"logistic_unbalanced": fit_logistic(data.train, space, name="logistic_unbalanced")},
-        lambda: {"logistic": fit_logistic(balanced, space)},
+        lambda: {"logistic": _fit_oversampled_logistic(data)},
         lambda: {"naive_bayes": fit_naive_bayes(balanced, space)},
         lambda: {"boosted_trees": fit_boosted_trees(balanced)},
         lambda: _fit_forests(data),

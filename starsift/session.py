@@ -27,8 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for a stage that computes much more than its input size suggests."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Number of tasks for a stage that computes much more than its input size suggests.
+
+    That is one per core, or `spark.sql.shuffle.partitions` if it has been set higher.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

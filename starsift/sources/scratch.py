@@ -6,10 +6,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import ConfigurationError
+from starsift.session import run_together
 from starsift.sources import filesystem
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -53,6 +55,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables at the same time."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, df) for df in tables))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what `materialize` writes inside this block when it ends, so that a stream leaves nothing behind."""
