@@ -49,6 +49,15 @@ _OPTION_HELP = {
 }
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    about = _OPTION_HELP.get(parameter.name, "default: %(default)s")
+    if default is False:
+        command.add_argument(flag, action="store_true", help=about)
+    else:
+        command.add_argument(flag, type=str if default is None else type(default), default=default, help=about)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="starsift", description="Review analytics and recommendation jobs.")
@@ -58,9 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder with the input tables")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            flag, default = "--" + option.name.replace("_", "-"), option.default
-            kind = {"action": "store_true"} if default is False else {"type": str if default is None else type(default)}
-            command.add_argument(flag, default=default, help=_OPTION_HELP.get(option.name, "default: %(default)s"), **kind)
+            _add_option(command, option)
         command.add_argument("--save-as", metavar="PATH", help="also store the returned rows as a table")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
     return parser

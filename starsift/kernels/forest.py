@@ -106,6 +106,6 @@ def tally_features(
 def mean_leaf_values(postings: Postings, branches: Branches, values: np.ndarray) -> np.ndarray:
     """Per row, and per row of `values` (one number per branch), the sum over the branches that it ends in."""
     place, rows, entered = postings.route(branches)
-    left = branches["parent"][entered]
-    sums = [value[: len(place)].sum() + np.bincount(rows, value[entered] - value[left], place.shape[1]) for value in values]
+    left, (n_trees, n_rows) = branches["parent"][entered], place.shape
+    sums = [value[:n_trees].sum() + np.bincount(rows, value[entered] - value[left], n_rows) for value in values]
     return np.stack(sums, axis=1).clip(0, 1)

@@ -19,6 +19,12 @@ from starsift.functions.text import (
 _DIGIT = re.compile(r"\d")
 
 
+def content_token(stop_words: Collection[str], piece: str) -> str | None:
+    """The token for one space-separated piece of text, or None if it is empty, a stop word or has a digit."""
+    token = piece.lower().strip(PUNCTUATION)
+    return token if token and token not in stop_words and not _DIGIT.search(token) else None
+
+
 def clean_piece(
     stop_words: Collection[str],
     tags: Mapping[str, str],
@@ -26,9 +32,9 @@ def clean_piece(
     exceptions: Mapping[tuple[str, str], Sequence[str]],
     piece: str,
 ) -> str | None:
-    """The cleaned word for one space-separated piece of text, or None if the piece is dropped."""
-    token = piece.lower().strip(PUNCTUATION)
-    if not token or token in stop_words or _DIGIT.search(token):
+    """The base form of a piece's `content_token`, or None if the piece is dropped."""
+    token = content_token(stop_words, piece)
+    if token is None:
         return None
     pos = POS_BY_TAG_INITIAL.get(tags.get(token, DEFAULT_TAG)[:1], NOUN)
     forms = exceptions.get((token, pos)) or [

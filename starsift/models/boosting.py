@@ -18,8 +18,6 @@ from starsift.sources.workspace import Workspace
 
 # The smallest share of the train rows that a leaf may hold.
 MIN_LEAF_SHARE = 0.005
-# The share of the words that each split draws and chooses from.
-WORDS_PER_SPLIT = 0.15
 _BINS = 8
 
 
@@ -58,7 +56,7 @@ def _inputs(features: Sequence[int]) -> Column:
 def fit_boosted_trees(
     train: DataFrame, n_trees: int = 100, max_depth: int = 6, step: float = 0.3, seed: int = 0
 ) -> BoostedTrees:
-    """Boost on (row_key, label, vector).
+    """Boost on (row_key, label, vector). Each split chooses from a random square root of the words.
 
     MLlib expands every row to the full width of its input. A word in fewer rows than a leaf must hold can
     never be split on, so such words are left out. That bounds the width at the mean number of words per
@@ -74,15 +72,13 @@ def fit_boosted_trees(
         train.select("row_key", "label", _inputs(features).alias("features"))
         .repartition(iteration_partitions(spark, n_rows), "row_key")
         .sortWithinPartitions("row_key")
-        .drop("row_key")
-        .checkpoint()
     )
     learner = GBTClassifier(
         maxIter=n_trees,
         maxDepth=max_depth,
         stepSize=step,
         minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=str(WORDS_PER_SPLIT),
+        featureSubsetStrategy="sqrt",
         maxBins=_BINS,
         seed=seed,
     )

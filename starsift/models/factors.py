@@ -97,7 +97,8 @@ class FactorModel:
     @staticmethod
     def load(folder: Workspace) -> "FactorModel":
         """Read a model that `save` stored."""
-        return FactorModel(folder.load("global_offset").first()[0], folder.load("user_factors"), folder.load("item_factors"))
+        mean = folder.load("global_offset").first()[0]
+        return FactorModel(mean, folder.load("user_factors"), folder.load("item_factors"))
 
 
 def _factorize(cells: DataFrame, learner: ALS) -> list[DataFrame]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starsift.errors import ModelSizeError
 from starsift.functions.labels import predicted_label
 from starsift.kernels.forest import Postings, mean_leaf_values, tally_features, tally_roots
-from starsift.operators.distribute import collect_bounded, spread
+from starsift.operators.distribute import iteration_partitions
 from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
 
@@ -28,6 +28,7 @@ from starsift.sources.workspace import Workspace
 MAX_BRANCHES = 10_000_000
 NO_FOLD = -1
 
+_MIN_TASK_ROWS = 5_000
 _BEST_SPLITS = """
 WITH cuts AS (
     SELECT forest, branch, min_leaf, all0, all1, feature,
@@ -92,14 +93,16 @@ class Forest:
 
     def save(self, folder: Workspace) -> "Forest":
         """Store the forest as the table `forest`, and return the stored copy."""
-        folder.save("forest", folder.spark.createDataFrame(pa.Table.from_pandas(self.branches.reset_index(names="branch"))))
+        numbered = pa.Table.from_pandas(self.branches.reset_index(names="branch"))
+        folder.save("forest", folder.spark.createDataFrame(numbered))
         return Forest.load(folder)
 
     @staticmethod
     def load(folder: Workspace) -> "Forest":
         """Read a forest that `save` stored."""
-        stored = _gather(folder.load("forest"), MAX_BRANCHES)
-        return Forest(stored.sort_values("branch", ignore_index=True).drop(columns="branch"))
+        stored = folder.load("forest")
+        _check_size(stored.count())
+        return Forest(stored.toArrow().sort_by("branch").drop_columns("branch").to_pandas())
 
     def _leaf_values(self, settings: ForestSettings) -> np.ndarray:
         """Per branch, its tree's share of the vote; a branch that is pruned away votes as its parent does."""
@@ -121,11 +124,9 @@ def _routing(branches: pd.DataFrame) -> dict[str, np.ndarray]:
     return {name: branches[name].to_numpy() for name in ("tree", "level", "parent", "feature", "bin")}
 
 
-def _gather(branches: DataFrame, room: int) -> pd.DataFrame:
-    rows = collect_bounded(branches, room)
-    if rows is None:
+def _check_size(n_branches: int) -> None:
+    if n_branches > MAX_BRANCHES:
         raise ModelSizeError(f"the trees outgrow {MAX_BRANCHES} branches; raise min_leaf or lower max_depth")
-    return rows.to_pandas()
 
 
 class _Growth:
@@ -139,6 +140,11 @@ class _Growth:
         )
         self.open_sizes = self._splittable(roots)
 
+    @property
+    def most_branches_after_split(self) -> int:
+        """The number of branches if every open one splits."""
+        return len(self.branches) + np.count_nonzero(self.open_sizes[:, 0])
+
     def _splittable(self, sizes: np.ndarray) -> np.ndarray:
         smallest = max(self.settings.min_split, 2 * self.settings.min_leaf)
         return sizes * ((sizes.min(axis=1) > 0) & (sizes.sum(axis=1) >= smallest))[:, None]
@@ -150,6 +156,10 @@ class _Growth:
         draws = [np.random.default_rng([seed, tree, level]).choice(n_features, count, replace=False) for tree in trees]
         return np.column_stack([np.repeat(trees, count), np.ravel(draws)]).astype(np.int64)
 
+    def task(self, tried: np.ndarray) -> tuple:
+        """The smallest leaf size, then what `tally_features` needs to know about this forest."""
+        return self.settings.min_leaf, _routing(self.branches), tried, self.open_sizes, self.held_out
+
     def split(self, level: int, splits: pd.DataFrame) -> None:
         """Add a level's branches. An open branch that found no split becomes a leaf."""
         born = splits.assign(level=level, tree=self.branches.tree.to_numpy()[splits.parent])
@@ -172,8 +182,9 @@ def fit_forests(
     Every tree sees a bootstrap sample of all rows. With `held_out`, each forest leaves out one `fold`.
     The result depends on the seed and the rows, not on how they are partitioned.
     """
+    partitions = iteration_partitions(train.sparkSession, train.count(), _MIN_TASK_ROWS)
     rows = materialize(
-        spread(train, "row_key").select(
+        train.repartition(partitions, "row_key").select(
             F.xxhash64(F.lit(seed), "row_key").alias("key"),
             "label",
             (F.lit(0) if held_out is None else F.col("fold")).alias("fold"),
@@ -190,6 +201,7 @@ def fit_forests(
         tried = {number: draw for number, draw in draws.items() if len(draw)}
         if not tried:
             break
+        _check_size(sum(growth.most_branches_after_split for growth in growths))
         splits = _best_splits(rows, growths, tried)
         for number in tried:
             growths[number].split(level, splits[splits.forest == number])
@@ -216,13 +228,7 @@ def _root_sizes(rows: DataFrame, n_trees: int, folds: Sequence[int]) -> dict[int
 
 def _best_splits(rows: DataFrame, growths: Sequence[_Growth], tried: dict[int, np.ndarray]) -> pd.DataFrame:
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(
-        [
-            (number, growth.settings.min_leaf, _routing(growth.branches), tried[number], growth.open_sizes, growth.held_out)
-            for number, growth in enumerate(growths)
-            if number in tried
-        ]
-    )
+    shared = spark.sparkContext.broadcast([(number, *growths[number].task(draw)) for number, draw in tried.items()])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,9 +240,8 @@ def _best_splits(rows: DataFrame, growths: Sequence[_Growth], tried: dict[int, n
 
     cell = "forest bigint, min_leaf bigint, branch bigint, all0 double, all1 double, feature bigint, bin bigint"
     counts = rows.mapInArrow(tally, f"{cell}, n0 double, n1 double")
-    tallies = counts.groupBy(*counts.columns[:-2]).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    tallies = counts.repartition("forest", "branch").groupBy(*counts.columns[:-2]).sum("n0", "n1")
     try:
-        best = spark.sql(_BEST_SPLITS, tallies=tallies.repartition("forest", "branch"))
-        return _gather(best, MAX_BRANCHES - sum(len(growth.branches) for growth in growths))
+        return spark.sql(_BEST_SPLITS, tallies=tallies.toDF(*counts.columns)).toArrow().to_pandas()
     finally:
         shared.destroy()

@@ -33,6 +33,10 @@ class LinearModel:
         """The terms, ready to be applied to texts."""
         return TermLookup(self.terms, Analyzer(self.stop_words))
 
+    def prepare(self) -> None:
+        """Broadcast the terms now if they are few enough, so that this can overlap with other work."""
+        _ = self.lookup.broadcast
+
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add the `probability` of class 1 and the `prediction` to reviews with a `clean_text`."""
         return self._decide(self.lookup.add_column(reviews, "evidence", DoubleType(), linear_evidence))

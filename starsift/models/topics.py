@@ -34,7 +34,9 @@ class TopicModel:
         """(topic, rank, word, weight): each theme's `k` most probable words."""
         described = self.themes.describeTopics(k)
         entries = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
-        ranked = entries.selectExpr("topic", "pos + 1 AS rank", "col.termIndices AS column", "col.termWeights AS weight")
+        ranked = entries.selectExpr(
+            "topic", "pos + 1 AS rank", "col.termIndices AS column", "col.termWeights AS weight"
+        )
         return ranked.join(self._columns(described.sparkSession), "column").select("topic", "rank", "word", "weight")
 
     def mix(self, reviews: DataFrame, *carried: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import RANK_SCALE, rank_key
 from starsift.functions.sampling import draw, pick
 from starsift.functions.vectors import interpolate
-from starsift.operators.distribute import number_rows, top_k
+from starsift.operators.distribute import number_rows, spread, top_k
 from starsift.operators.neighbours import nearest_neighbours
 from starsift.operators.profiling import class_counts
 from starsift.session import run_together
+from starsift.sources.scratch import materialize
 
 NEIGHBOURS = 5
 OVERSAMPLING_SEED = 2
@@ -94,7 +95,7 @@ def synthetic_rows(
     the linear-time search.
     """
     sizes = sizes or ClassSizes.of(train)
-    minority = train.where(F.col("label") == sizes.minority_label).select("review_id", "vector")
+    minority = materialize(train.where(F.col("label") == sizes.minority_label).select("review_id", "vector"))
     nearest, places = run_together(
         train.sparkSession,
         lambda: nearest_reviews(minority, k, exact=False),
@@ -106,9 +107,10 @@ def synthetic_rows(
         (1 + pick(max(min(k, sizes.minority - 1), 1), f"{seed}:neighbour", "id")).alias("rank"),
         draw(f"{seed}:gap", "id").alias("gap"),
     )
+    ends = draws.join(nearest.join(places, "review_id"), ["place", "rank"])
+    with_neighbour = ends.join(minority.toDF("neighbour_id", "neighbour"), "neighbour_id")
     return (
-        draws.join(nearest.join(places, "review_id"), ["place", "rank"])
-        .join(minority.toDF("neighbour_id", "neighbour"), "neighbour_id")
+        spread(with_neighbour, "review_id")
         .join(minority, "review_id")
         .select(
             "synthetic_id",

@@ -1,6 +1,6 @@
 """From a review's title and body to the cleaned text that every model reads."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import MIN_WORD_LENGTH, combine_title_text, content_tokens, drop_short_tokens
-from starsift.kernels.text import clean_piece, rewrite_pieces
+from starsift.kernels.text import clean_piece, content_token, rewrite_pieces
 from starsift.operators.lemmas import Lexicon, lemmatize, tag_tokens
 from starsift.sources.scratch import materialize
 
@@ -30,21 +30,31 @@ def clean_text(reviews: DataFrame, stop_words: Collection[str], lexicon: Lexicon
         return texts.withColumn("clean_text", _sentence(content_tokens(F.col("full_text"), stop_words)))
     if lexicon.broadcast is None:
         return _clean_by_joins(texts, stop_words, lexicon)
-    return texts.withColumn("clean_text", _clean_in_place(frozenset(stop_words), lexicon.broadcast))
+    skipped, dictionaries = frozenset(stop_words), lexicon.broadcast
+    cleaned = _rewrite(F.col("full_text"), lambda: partial(clean_piece, skipped, *dictionaries.value))
+    return texts.withColumn("clean_text", cleaned)
+
+
+def token_text(text: Column, stop_words: Collection[str]) -> Column:
+    """The `content_tokens` of a text joined by spaces, computed about three times as fast as that array."""
+    skipped = frozenset(stop_words)
+    return _rewrite(text, lambda: partial(content_token, skipped))
 
 
 def _sentence(words: Column) -> Column:
     return F.array_join(drop_short_tokens(words, MIN_WORD_LENGTH), " ")
 
 
-def _clean_in_place(stop_words: frozenset[str], dictionaries: Broadcast) -> Column:
+def _rewrite(text: Column, load_rule: Callable[[], Callable[[str], str | None]]) -> Column:
+    """The text with its pieces replaced or dropped by a rule, which runs about once per task and distinct piece."""
+
     @F.arrow_udf("string")
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rewrite = lru_cache(_REMEMBERED_PIECES)(partial(clean_piece, stop_words, *dictionaries.value))
+        rule = lru_cache(_REMEMBERED_PIECES)(load_rule())
         for texts in batches:
-            yield rewrite_pieces(texts, rewrite)
+            yield rewrite_pieces(texts, rule)
 
-    return clean("full_text")
+    return clean(text)
 
 
 def _clean_by_joins(texts: DataFrame, stop_words: Collection[str], lexicon: Lexicon) -> DataFrame:

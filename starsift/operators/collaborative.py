@@ -88,7 +88,7 @@ def path_scores(own: DataFrame, peer: DataFrame, vote: DataFrame) -> Scores:
         .agg(F.expr("sum(peer_value * value)").alias("affinity"))
         .select(_via_item("shared_item"), "item_id", "affinity")
     )
-    weights = own.select("user_id", _via_item("item_id"), F.col("value").alias("weight"), F.col("item_id").alias("rated"))
+    weights = own.select("user_id", _via_item("item_id"), F.expr("value AS weight"), F.expr("item_id AS rated"))
     if hubs.isEmpty():
         return Scores(weights, materialize(between_items), hubs)
 

@@ -19,15 +19,25 @@ PAIR_TILE = 512
 # Rows below which a task of an iterative learner is mostly overhead.
 MIN_ITERATION_ROWS = 25_000
 
+# By default Spark gives no scan task less of a file than this.
+_SMALLEST_SPLIT = 4 << 20
+
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` for work that multiplies rows, where adaptive execution must not merge partitions."""
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def iteration_partitions(spark: SparkSession, n_rows: int, min_rows: int = 0) -> int:
+def widen(df: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work on each row, `spread` an input that is too small for its scan to use all cores."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    splits = size / _SMALLEST_SPLIT
+    return spread(df, key) if 0.5 < splits < df.sparkSession.sparkContext.defaultParallelism / 2 else df
+
+
+def iteration_partitions(spark: SparkSession, n_rows: int, min_rows: int = MIN_ITERATION_ROWS) -> int:
     """Partitions for a learner that passes over its rows hundreds of times; each task must be worth starting."""
-    return max(1, min(task_count(spark), n_rows // max(min_rows, MIN_ITERATION_ROWS)))
+    return max(1, min(task_count(spark), n_rows // min_rows))
 
 
 @dataclass(frozen=True)

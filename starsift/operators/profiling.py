@@ -123,5 +123,5 @@ def frequent_terms(docs: DataFrame, analyzer: Analyzer, k: int = 100, error: flo
     counts = summaries.groupBy("label", "term").agg(F.sum("n").alias("approx_count"))
     # A class's total travels under the null term, and ranks first.
     ranked = top_k(counts, ["label"], [F.desc("approx_count"), F.asc_nulls_first("term")], k + 1)
-    total = F.max("approx_count").over(Window.partitionBy("label"))
-    return ranked.select("label", (F.col("rank") - 1).alias("rank"), "term", "approx_count", total.alias("total")).dropna()
+    total = F.max("approx_count").over(Window.partitionBy("label")).alias("total")
+    return ranked.select("label", F.expr("rank - 1 AS rank"), "term", "approx_count", total).dropna()

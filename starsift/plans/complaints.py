@@ -43,7 +43,8 @@ def complaint_topics(spark: SparkSession, data_dir: str, output_dir: str | None
         return no_rows(spark, "item_id string, topic int, share double, n_reviews bigint, typical_words string")
     model.save(out)
     words = out.save("topic_words", model.typical_words())
-    labels = words.groupBy("topic").agg(F.expr("array_join(sort_array(collect_list((rank, word))).word, ' ') AS typical_words"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    labels = words.groupBy("topic").agg(F.array_join(in_order.word, " ").alias("typical_words"))
     mixes = (
         model.mix(reviews_with_sentiment(inputs.documents, NEGATIVE), "item_id")
         .groupBy("item_id", "topic")

@@ -10,7 +10,7 @@ from starsift.errors import SchemaError
 from starsift.functions.text import WORDS, word_count
 from starsift.models.linear import LinearModel, load_linear_model
 from starsift.operators.cleaning import clean_text
-from starsift.operators.distribute import collect_bounded
+from starsift.operators.distribute import collect_bounded, widen
 from starsift.operators.lemmas import Lexicon
 from starsift.operators.prepare import drop_unlabelled, with_label
 from starsift.operators.ratings import rating_matrix
@@ -110,12 +110,12 @@ class Inputs:
     def clean(self, reviews: DataFrame) -> DataFrame:
         """Any reviews with their `full_text`, `clean_text` and its length `n_words`."""
         stop_words, _ = run_together(self.spark, lambda: self.stop_words, lambda: self.lexicon.broadcast)
-        cleaned = clean_text(reviews, stop_words, self.lexicon)
+        cleaned = clean_text(widen(reviews, "review_id"), stop_words, self.lexicon)
         return cleaned.withColumn("n_words", word_count(F.col("clean_text")))
 
     def classify(self, reviews: DataFrame) -> DataFrame:
         """Any reviews with `clean_text` for their raw text, and the live model's `probability` and `prediction`."""
-        run_together(self.spark, lambda: self.model.lookup.broadcast, lambda: self.lexicon.broadcast)
+        run_together(self.spark, lambda: self.model.prepare(), lambda: self.lexicon.broadcast)
         return self.model.predict(self.clean(reviews).drop(*RAW_TEXT))
 
     @cached_property

@@ -23,8 +23,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str, model_dir: str |
     scores, sentiment = run_together(
         spark, lambda: user_based_scores(inputs.train_cells), lambda: predicted_sentiment(inputs)
     )
-    lists = rerank_by_sentiment(best_unrated(scores), sentiment)
-    return strongest_reasons(materialize(lists.select("user_id", "rank", "item_id", "score")), inputs.train_cells, scores)
+    lists = rerank_by_sentiment(best_unrated(scores), sentiment).select("user_id", "rank", "item_id", "score")
+    return strongest_reasons(materialize(lists), inputs.train_cells, scores)
 
 
 def candidate_review_evidence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,8 @@ def candidate_review_evidence(spark: SparkSession, data_dir: str, model_dir: str
         F.count("*").alias("n_reviews"), F.min(F.struct(doubt, "review_id", "probability")).alias("surest")
     )
     picks = materialize(surest.select("item_id", "prediction", "n_reviews", "surest.review_id", "surest.probability"))
-    return picks.join(inputs.reviews.select("review_id", "title", "text"), "review_id").select(*picks.columns, "title", "text")
+    texts = inputs.reviews.select("review_id", "title", "text")
+    return picks.join(texts, "review_id").select(*picks.columns, "title", "text")
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -34,9 +34,8 @@ def profile_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     all from one cleaning pass. Apart from `n_reviews`, the summary is about labelled reviews.
     """
     inputs = Inputs(spark, data_dir)
-    cleaned = materialize(
-        inputs.clean(inputs.labelled).select("user_id", "item_id", "rating", "sentiment", "label", "clean_text", "n_words")
-    )
+    columns = ("user_id", "item_id", "rating", "sentiment", "label", "clean_text", "n_words")
+    cleaned = materialize(inputs.clean(inputs.labelled).select(*columns))
     summary = cleaned.agg(
         F.lit(inputs.reviews.count()).cast("bigint").alias("n_reviews"),
         F.count("*").alias("n_labelled"),

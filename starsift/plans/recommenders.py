@@ -9,7 +9,7 @@ from starsift.models.factors import fit_choice_factors, fit_rating_factors
 from starsift.operators.candidates import CANDIDATES, best_unrated, nearly_best_unrated
 from starsift.operators.collaborative import Scores, item_based_scores, user_based_scores
 from starsift.operators.ratings import CELL, attach_item_names, item_catalog
-from starsift.operators.reranking import RECOMMENDATIONS, rerank_by_sentiment
+from starsift.operators.reranking import RECOMMENDATIONS, pad_candidates, rerank_by_sentiment
 from starsift.plans.inputs import Inputs
 from starsift.plans.scoring import predicted_sentiment
 from starsift.session import run_together
@@ -19,6 +19,7 @@ from starsift.sources.workspace import Workspace
 __all__ = [
     "build_user_recommender",
     "build_item_recommender",
+    "padded_user_candidates",
     "approx_user_candidates",
     "requested_user_scores",
     "factorize_ratings",
@@ -36,7 +37,9 @@ def candidates(inputs: Inputs, users: DataFrame | None = None, method: str = "us
 
 def top_five(inputs: Inputs, users: DataFrame | None = None, n: int = RECOMMENDATIONS) -> DataFrame:
     """The user-based `candidates`, re-ranked by the live model's sentiment."""
-    found, sentiment = run_together(inputs.spark, lambda: candidates(inputs, users), lambda: predicted_sentiment(inputs))
+    found, sentiment = run_together(
+        inputs.spark, lambda: candidates(inputs, users), lambda: predicted_sentiment(inputs)
+    )
     return rerank_by_sentiment(found, sentiment, n)
 
 
@@ -64,6 +67,15 @@ def build_item_recommender(spark: SparkSession, data_dir: str, k: int = RECOMMEN
     return _named(found, catalog)
 
 
+def padded_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every train user a list of fixed length, as sorting a row of a dense score matrix would.
+
+    The user-based candidates come first. Products that score 0, rated ones among them, fill up in order of id.
+    """
+    inputs = Inputs(spark, data_dir)
+    return pad_candidates(materialize(candidates(inputs)), inputs.train_cells)
+
+
 def approx_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user nearly their 20 user-based candidates, at a cost per rating that the catalogue doesn't raise."""
     return nearly_best_unrated(user_based_scores(Inputs(spark, data_dir).train_cells))

@@ -44,6 +44,7 @@ def _named(sentiment: DataFrame, inputs: Inputs) -> DataFrame:
 
 def _predict_with_each(models: list[LinearModel], cleaned: DataFrame) -> DataFrame:
     """Add `prediction_<position of the model>` for all models, in one pass over the reviews."""
+    run_together(cleaned.sparkSession, *(model.prepare for model in models))
     for position, model in enumerate(models):
         cleaned = model.predict(cleaned).withColumnRenamed("prediction", f"prediction_{position}")
     return cleaned
@@ -63,7 +64,8 @@ def item_sentiment(
 ) -> DataFrame:
     """Store each product's share of reviews predicted positive, which re-ranks candidates, as `item_sentiment`."""
     inputs = Inputs(spark, data_dir, model_dir)
-    return Workspace(spark, output_dir).save("item_sentiment", _named(reranking.item_sentiment(_scored(inputs)), inputs))
+    sentiment = reranking.item_sentiment(_scored(inputs))
+    return Workspace(spark, output_dir).save("item_sentiment", _named(sentiment, inputs))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -128,7 +130,8 @@ def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | No
         for position, model in enumerate(models)
     ]
     if models:
-        counts = _predict_with_each(models, inputs.documents).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+        scored = _predict_with_each(models, inputs.documents)
+        counts = scored.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     else:
         counts = no_rows(spark, "model_id bigint, model_name string, tn bigint, fp bigint, fn bigint, tp bigint")
     minority_recall = F.when(F.expr("tp + fn < tn + fp"), metrics.recall_of(1)).otherwise(metrics.recall_of(0))

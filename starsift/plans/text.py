@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.text import combine_title_text, content_tokens
+from starsift.functions.text import combine_title_text, word_count
+from starsift.operators.cleaning import token_text
+from starsift.operators.distribute import widen
 from starsift.operators.lemmas import lemmatize, tag_tokens
 from starsift.operators.profiling import preview
 from starsift.plans.inputs import Inputs
@@ -13,8 +15,8 @@ from starsift.sources.workspace import Workspace
 __all__ = ["clean_reviews", "review_tokens", "token_lemmas", "preview_reviews"]
 
 
-def _tokens(inputs: Inputs) -> Column:
-    return content_tokens(combine_title_text(F.col("title"), F.col("text")), inputs.stop_words)
+def _full_text() -> Column:
+    return combine_title_text(F.col("title"), F.col("text"))
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,16 +32,18 @@ def clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every review's tokens before lemmatizing: lower case, without edge punctuation, numbers or stop words."""
     inputs = Inputs(spark, data_dir)
-    return inputs.reviews.select("review_id", _tokens(inputs).alias("list")).select(
-        "review_id", F.array_join("list", " ").alias("tokens"), F.size("list").alias("n_tokens")
-    )
+    tokenized = widen(inputs.reviews, "review_id").withColumn("tokens", token_text(_full_text(), inputs.stop_words))
+    n_tokens = F.when(F.col("tokens") == "", 0).otherwise(word_count(F.col("tokens")))
+    return tokenized.select("review_id", "tokens", n_tokens.alias("n_tokens"))
 
 
 def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each distinct token with its count, tag, word class and base form, to see what the lexicon does."""
     inputs = Inputs(spark, data_dir)
-    tokens = inputs.reviews.select(F.explode(_tokens(inputs)).alias("token"))
-    tagged = tag_tokens(tokens.groupBy("token").agg(F.count("*").alias("n")), inputs.lexicon.tags)
+    # Counting the raw pieces first leaves only the distinct ones to be normalised.
+    pieces = inputs.reviews.select(F.explode(F.split(_full_text(), " ")).alias("piece")).groupBy("piece").count()
+    tokens = pieces.groupBy(token_text(F.col("piece"), inputs.stop_words).alias("token")).agg(F.sum("count").alias("n"))
+    tagged = tag_tokens(materialize(tokens).where("token <> ''"), inputs.lexicon.tags)
     return lemmatize(tagged, inputs.lexicon.lemmas, inputs.lexicon.exceptions)
 
 

@@ -32,6 +32,7 @@ __all__ = [
     "train_sentiment_model",
     "train_logistic_weighted",
     "train_logistic_unbalanced",
+    "train_logistic_oversampled",
     "train_naive_bayes",
     "naive_bayes_likelihoods",
     "train_random_forests",
@@ -45,6 +46,7 @@ PENALTIES = (1, 10, 100)
 FORESTS = {"forest": DEFAULT_FOREST, "tuned_forest": TUNED_FOREST}
 
 _PREDICTIONS = "review_id bigint, label int, probability double, prediction int"
+_FOLD_SCORES = "penalty int, fold int, n_valid bigint, log_loss double, minority_recall double, chosen boolean"
 
 
 def production_data(inputs: Inputs, cleaned: DataFrame | None = None) -> Dataset:
@@ -127,6 +129,12 @@ def train_logistic_unbalanced(spark: SparkSession, data_dir: str, output_dir: st
     return _train_and_assess(data, out, lambda data: fit_logistic(data.train, data.space))
 
 
+def train_logistic_oversampled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the baseline again on oversampled vectors, to see what balancing alone does for the test reviews."""
+    data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
+    return _train_and_assess(data, out, _fit_oversampled_logistic)
+
+
 def train_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train multinomial naive Bayes on oversampled vectors, and score the test reviews."""
     data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
@@ -191,7 +199,7 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, output_dir: str
     )
     sizes = ClassSizes.of(folds)
     if sizes.minority < FOLDS:
-        return no_rows(spark, "penalty int, fold int, n_valid bigint, log_loss double, minority_recall double, chosen boolean")
+        return no_rows(spark, _FOLD_SCORES)
 
     def fit(rows: DataFrame, penalty: int) -> Classifier:
         return fit_logistic(rows, space, penalty, ClassSizes.of(rows).row_weight(), name=f"logistic_penalty_{penalty}")
@@ -219,7 +227,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | Non
     columns = {**dict.fromkeys(FOREST_GRID, "int"), "mean_recall": "double", "std_recall": "double", "rank": "int"}
     if data.sizes.minority + data.sizes.shortfall < FOLDS:
         return no_rows(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    folded = materialize(stratified_folds(data.balanced.select("row_key", "label", "vector"), "row_key", STUDY_SPLIT.seed))
+    rows = data.balanced.select("row_key", "label", "vector")
+    folded = materialize(stratified_folds(rows, "row_key", STUDY_SPLIT.seed))
     scores = cross_validate_forests(folded, data.space.size, FOREST_GRID, label)
 
     best = fit_random_forest(folded, data.space.size, ForestSettings(**best_point(scores, FOREST_GRID)))

@@ -47,7 +47,9 @@ INPUT_TABLES: Mapping[str, Columns] = {
 }
 
 # The schemas with which arriving Parquet files are read, since a stream cannot infer one.
-_REVIEW_BODY = "item_id string, item_name string, user_id string, rating int, title string, text string, sentiment string"
+_REVIEW_BODY = (
+    "item_id string, item_name string, user_id string, rating int, title string, text string, sentiment string"
+)
 STREAM_SCHEMAS = {
     "reviews": f"review_id bigint, {_REVIEW_BODY}, reviewed_at timestamp, loaded_at timestamp",
     "review_changes": f"change_id bigint, review_id bigint, op string, changed_at timestamp, {_REVIEW_BODY}",

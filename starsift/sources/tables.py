@@ -7,8 +7,9 @@ skipped, which makes reruns and restarts safe. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,9 @@ from starsift.errors import MissingTableError
 from starsift.sources import filesystem
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
-UPSERTS_PER_COMPACTION = 16
+# After each so many upserts, a table is written out anew if they hold this share of its rows.
+UPSERTS_PER_CHECK = 16
+REWRITE_SHARE = 0.1
 
 _VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{UPSERT})(?:-(\w+))?")
 _UPSERT_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
@@ -51,9 +54,12 @@ class Version:
 class Table:
     """A table that is replaced as a whole or appended to. Given a schema, it starts out empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, write_options: Mapping[str, Any] | None = None
+    ):
         self.spark = spark
         self.path = path
+        self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(write_options or {})}
         self._declared = schema
         self._finished: set[Version] = set()
         self._schemas: dict[Version, StructType] = {}
@@ -109,7 +115,7 @@ class Table:
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a tag holds only letters, digits and underscores, unlike {tag!r}")
         version = Version(number, kind, tag, f"{self.path}/{name}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
+        rows.write.options(**self._write_options).parquet(version.path)
         self._schemas[version] = rows.schema
         return version
 
@@ -137,12 +143,10 @@ class KeyedTable(Table):
     """A table with one row per non-null key, whose rows can be upserted and deleted.
 
     An upsert writes only the rows that it changes, and reading lays those over the last full version.
-    After `UPSERTS_PER_COMPACTION` upserts the table is written out in full again, to keep reads cheap.
+    Once the upserts are large beside it, the table is written out in full again, to keep reads cheap.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
@@ -155,10 +159,16 @@ class KeyedTable(Table):
         if not versions:
             self._write(rows.where(~removed), FULL, tag)
             return
-        if len(versions) > UPSERTS_PER_COMPACTION:
+        if self._is_due_for_rewrite(versions):
             self.replace(self.read())
         marks = {"_version": F.lit(self._next_number()).cast("long"), "_removed": removed}
-        self._write(rows.withColumns(marks), UPSERT, tag)
+        self._write(rows.withColumns(marks).withMetadata("_version", {"keys": self.keys}), UPSERT, tag)
+
+    def _is_due_for_rewrite(self, versions: Sequence[Version]) -> bool:
+        base, *upserts = versions
+        if not upserts or len(upserts) % UPSERTS_PER_CHECK:
+            return False
+        return self._scan(upserts).count() >= REWRITE_SHARE * self._scan([base]).count()
 
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         base = self._scan([version for version in versions if version.kind != UPSERT])
@@ -187,4 +197,10 @@ def table_location(spark: SparkSession, path: str) -> str:
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table in either form, so that one job's output folder can be another's input folder."""
     location = table_location(spark, path)
-    return Table(spark, path).read() if location == path else spark.read.parquet(location)
+    if location != path:
+        return spark.read.parquet(location)
+    table = Table(spark, path)
+    versions = table.versions()
+    if versions and versions[-1].kind == UPSERT:
+        table = KeyedTable(spark, path, spark.read.parquet(versions[-1].path).schema["_version"].metadata["keys"])
+    return table.read()

@@ -1,8 +1,9 @@
 """Streaming jobs.
 
-Reviews arrive months late and must still count, so no watermark could ever retire state. Each job keeps
-its state in stored tables instead, and writes to them under the number of the micro-batch: a batch that is
-run again after a stop skips the writes that it had finished, and so takes effect exactly once.
+Reviews arrive months late and must still count, so no watermark could ever close a result. Spark's state
+store remembers what has been delivered before; results are kept in stored tables, and written under the
+number of the micro-batch. A batch that is run again after a stop skips the writes that it had finished, and
+so takes effect exactly once.
 
 A job follows a folder of arriving files if it is given one, and otherwise replays a table of `data_dir`.
 It handles all that has arrived and returns the resulting table; with `keep_running` it waits for more.

@@ -4,25 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.times import WEEK, whole_periods
-from starsift.operators.distribute import without_known
 from starsift.operators.followups import first_review_after
 from starsift.plans.inputs import DICTIONARY_TABLES, MODEL_TABLES, Inputs
 from starsift.plans.recommenders import top_five
 from starsift.session import run_together
-from starsift.sources.schemas import STREAM_SCHEMAS
 from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
 from starsift.streaming.runner import open_stream, run_batches
 
 __all__ = ["stream_answer_requests", "stream_request_followups"]
 
+_REVIEW_COLUMNS = ("review_id", "user_id", "item_id", "rating", "reviewed_at")
+_SLOT = ["user_id", "week"]
 _ANSWERS = "request_id bigint, user_id string, status string, n_items int, item_ids string"
 _FOLLOWUPS = "request_id bigint, user_id string, review_id bigint, item_id string, rating int, seconds_after bigint"
 
 
 def _ready_answers(inputs: Inputs) -> DataFrame:
     """(user_id, items) for every user that the recommender knows; `items` is empty without candidates."""
-    ranked = top_five(inputs).groupBy("user_id").agg(F.expr("sort_array(collect_list((rank, item_id))).item_id AS items"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id")))
+    ranked = top_five(inputs).groupBy("user_id").agg(in_order.item_id.alias("items"))
     known = inputs.train_cells.select("user_id").distinct()
     return known.join(ranked, "user_id", "left").withColumn("items", F.coalesce("items", F.array()))
 
@@ -49,17 +50,16 @@ def stream_answer_requests(
     answers = out.table("answers", _ANSWERS)
 
     def answer(requests: DataFrame, tag: str) -> None:
-        fresh = without_known(materialize(requests.distinct()), answers.read(), ["request_id"])
-        replies = fresh.join(lists, "user_id", "left").selectExpr(
+        replies = materialize(requests).join(lists, "user_id", "left").selectExpr(
             "request_id",
             "user_id",
-            "CASE WHEN items IS NULL THEN 'unknown_user' WHEN size(items) = 0 THEN 'no_candidates' ELSE 'ok' END AS status",
+            "if(items IS NULL, 'unknown_user', if(size(items) = 0, 'no_candidates', 'ok')) AS status",
             "zeroifnull(array_size(items)) AS n_items",
             "concat_ws(',', items) AS item_ids",
         )
         answers.append(replies, tag)
 
-    run_batches(stream, out, "answer_requests", answer, keep_running)
+    run_batches(stream.dropDuplicates(["request_id"]), out, "answer_requests", answer, keep_running)
     return answers.read()
 
 
@@ -67,11 +67,25 @@ def _week(instant: str) -> Column:
     return whole_periods(F.unix_micros(instant), WEEK)
 
 
-def _near(rows: DataFrame, instant: str, others: DataFrame, other_instant: str, shift: int) -> DataFrame:
-    """Rows that fall in the same week as one of the user's `others`, or `shift` weeks from it."""
-    weeks = F.explode(F.array(_week(other_instant), _week(other_instant) + shift)).alias("week")
-    slots = others.select("user_id", weeks).distinct()
-    return rows.withColumn("week", _week(instant)).join(slots, ["user_id", "week"], "left_semi").select(*rows.columns)
+def _in_weeks(rows: DataFrame, instant: str, first: int, last: int) -> DataFrame:
+    """The rows of a range of weeks, with their `week`. The scan skips files that hold only other times."""
+    start, end = (F.timestamp_micros(F.lit(week * WEEK)) for week in (first, last + 1))
+    return rows.where(F.col(instant).between(start, end)).withColumn("week", _week(instant))
+
+
+def _affected_followups(requests: DataFrame, reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The matches of those requests in whose week, or the next, the user has one of the `arrivals`."""
+    first, last = arrivals.agg(F.zeroifnull(F.min("week")), F.zeroifnull(F.max("week"))).first()
+    open_weeks = _in_weeks(requests, "requested_at", first - 1, last).withColumn(
+        "week", F.explode(F.array("week", F.col("week") + 1))
+    )
+    touched = open_weeks.join(arrivals.select(*_SLOT).distinct(), _SLOT, "left_semi")
+    pending = materialize(touched.select(*requests.columns).distinct())
+
+    week = _week("requested_at")
+    slots = pending.select("user_id", F.explode(F.array(week, week + 1)).alias("week")).distinct()
+    nearby = _in_weeks(reviews, "reviewed_at", first - 1, last + 1).join(slots, _SLOT, "left_semi")
+    return first_review_after(pending, materialize(nearby))
 
 
 def stream_request_followups(
@@ -90,24 +104,21 @@ def stream_request_followups(
     request_stream, review_stream = run_together(
         spark,
         lambda: open_stream(inputs, "rec_requests", out, requests_dir),
-        lambda: open_stream(inputs, "reviews", out, reviews_dir).select("review_id", "user_id", "item_id", "rating", "reviewed_at"),
+        lambda: open_stream(inputs, "reviews", out, reviews_dir, _REVIEW_COLUMNS),
     )
-    requests, reviews = out.table("seen_requests", STREAM_SCHEMAS["rec_requests"]), out.table("seen_reviews")
+    requests, reviews = out.table("seen_requests"), out.table("seen_reviews")
     followups = out.keyed_table("followups", ["request_id"], _FOLLOWUPS)
 
     def match(events: DataFrame, tag: str) -> None:
-        events = materialize(events)
-        asked = events.where("request_id IS NOT NULL").select(*request_stream.columns).distinct()
-        new_requests, new_reviews = run_together(
+        events = materialize(events.withColumn("week", F.coalesce(_week("requested_at"), _week("reviewed_at"))))
+        run_together(
             spark,
-            lambda: requests.append(without_known(asked, requests.read(), ["request_id"]), tag),
-            lambda: reviews.append(events.where("reviewed_at IS NOT NULL").select(*review_stream.columns), tag),
+            lambda: requests.append(events.where("request_id IS NOT NULL").select(*request_stream.columns), tag),
+            lambda: reviews.append(events.where("review_id IS NOT NULL").select(*_REVIEW_COLUMNS), tag),
         )
-        reopened = _near(requests.read(), "requested_at", new_reviews, "reviewed_at", shift=-1)
-        pending = materialize(new_requests.unionByName(reopened).distinct())
-        nearby = _near(reviews.read(), "reviewed_at", pending, "requested_at", shift=1)
-        followups.upsert(first_review_after(pending, nearby), tag)
+        followups.upsert(_affected_followups(requests.read(), reviews.read(), events), tag)
 
-    both = request_stream.unionByName(review_stream, allowMissingColumns=True).where("user_id IS NOT NULL")
-    run_batches(both, out, "request_followups", match, keep_running)
+    asked = request_stream.where("user_id IS NOT NULL").dropDuplicates(["request_id"])
+    written = review_stream.where("user_id IS NOT NULL AND reviewed_at IS NOT NULL")
+    run_batches(asked.unionByName(written, allowMissingColumns=True), out, "request_followups", match, keep_running)
     return followups.read()

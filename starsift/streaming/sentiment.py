@@ -16,6 +16,9 @@ __all__ = ["stream_review_sentiment", "stream_weekly_sentiment"]
 # A week is bad if most of its reviews are negative, and at least this many.
 ALERT_NEGATIVES = 3
 
+_REVIEW_COLUMNS = ("review_id", "item_id", "title", "text", "reviewed_at", "loaded_at")
+_WEEKS = "item_id string, week_start date, n_reviews bigint, n_negative bigint"
+
 
 def stream_review_sentiment(
     spark: SparkSession,
@@ -41,7 +44,8 @@ def stream_review_sentiment(
         )
         accumulate(totals, steps, tag, combine={"latest": F.max})
 
-    run_batches(open_stream(inputs, "reviews", out, reviews_dir), out, "review_sentiment", classify, keep_running)
+    stream = open_stream(inputs, "reviews", out, reviews_dir, _REVIEW_COLUMNS)
+    run_batches(stream, out, "review_sentiment", classify, keep_running)
     return with_positive_rate(totals.read()).withColumn("last_review_id", F.col("latest.review_id")).drop("latest")
 
 
@@ -59,9 +63,7 @@ def stream_weekly_sentiment(
     """
     inputs, out = Inputs(spark, data_dir, model_dir), Workspace(spark, output_dir)
     undated = out.table("undated_reviews")
-    weeks = out.keyed_table(
-        "weekly_sentiment", ["item_id", "week_start"], "item_id string, week_start date, n_reviews bigint, n_negative bigint"
-    )
+    weeks = out.keyed_table("weekly_sentiment", ["item_id", "week_start"], _WEEKS)
 
     def count(reviews: DataFrame, tag: str) -> None:
         steps = inputs.classify(reviews.where("reviewed_at IS NOT NULL")).select(
@@ -70,10 +72,10 @@ def stream_weekly_sentiment(
             F.lit(1).alias("n_reviews"),
             (1 - F.col("prediction")).alias("n_negative"),
         )
-        run_together(
-            spark, lambda: accumulate(weeks, steps, tag), lambda: undated.append(reviews.where("reviewed_at IS NULL"), tag)
-        )
+        timeless = reviews.where("reviewed_at IS NULL")
+        run_together(spark, lambda: accumulate(weeks, steps, tag), lambda: undated.append(timeless, tag))
 
-    run_batches(open_stream(inputs, "reviews", out, reviews_dir), out, "weekly_sentiment", count, keep_running)
+    stream = open_stream(inputs, "reviews", out, reviews_dir, _REVIEW_COLUMNS)
+    run_batches(stream, out, "weekly_sentiment", count, keep_running)
     negative = F.col("n_negative")
     return weeks.read().withColumn("alert", (negative >= ALERT_NEGATIVES) & (2 * negative > F.col("n_reviews")))
