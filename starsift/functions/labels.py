@@ -1,7 +1,6 @@
 """What stored sentiments, star ratings and probabilities mean."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 POSITIVE, NEGATIVE = "Positive", "Negative"
 MIN_STARS, MAX_STARS = 1, 5

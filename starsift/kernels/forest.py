@@ -41,31 +41,32 @@ class Postings:
         self.rows = pc.list_parent_indices(batch["features"]).to_numpy()[order]
         self.bins = np.ceil(np.sqrt(batch["weights"].flatten().to_numpy()[order]) * BINS).clip(1, BINS).astype(int)
 
-    def holders(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(position in `features`, row, bin) for every row that holds one of them."""
+    def holders(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many rows hold each of `features`, and where all those entries are in `rows` and `bins`."""
         starts = np.searchsorted(self.features, features)
         counts = np.searchsorted(self.features, features, side="right") - starts
-        hits = spans(starts, counts)
-        return np.repeat(np.arange(len(features)), counts), self.rows[hits], self.bins[hits]
+        return counts, spans(starts, counts)
 
-    def route(self, branches: Branches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The branch that each (tree, row) ends in, and the (row, branch) of every move on the way."""
+    def route(self, branches: Branches) -> np.ndarray:
+        """The branch that each row ends in, as a matrix of trees by rows."""
         bounds = np.searchsorted(branches["level"], np.arange(branches["level"][-1] + 2))
-        place = np.repeat(np.arange(bounds[0], dtype=np.int32), self.n_rows)
-        moves = [(np.empty(0, int), np.empty(0, int))]
-        child_of = np.zeros(len(branches["level"]), np.int32)
+        n_trees, n_branches = bounds[0], len(branches["level"])
+        place = np.repeat(np.arange(n_trees, dtype=np.int32), self.n_rows)
+        # Per branch: its latest child, and which (level, tree, feature) question sends rows to that child.
+        child_of, question_of = np.zeros((2, n_branches), np.int32)
         for first, last in zip(bounds, bounds[1:]):
-            child_of[branches["parent"][first:last]] = np.arange(first, last)
-            trees, features = branches["tree"][first:last], branches["feature"][first:last]
-            distinct = np.flatnonzero(np.diff(trees, prepend=-1) | np.diff(features, prepend=-1))
-            asked, rows, bins = self.holders(features[distinct])
-            cells = trees[distinct][asked] * self.n_rows + rows
-            child = child_of[place[cells]]
-            moving = (child >= first) & (branches["feature"][child] == features[distinct][asked])
-            moving &= bins >= branches["bin"][child]
-            place[cells[moving]] = child[moving]
-            moves.append((rows[moving], child[moving]))
-        return place.reshape(bounds[0], self.n_rows), *map(np.concatenate, zip(*moves))
+            parents, trees, features = (branches[name][first:last] for name in ("parent", "tree", "feature"))
+            is_new = (np.diff(trees, prepend=-1) | np.diff(features, prepend=-1)) != 0
+            questions = (first + np.cumsum(is_new)).astype(np.int32)
+            child_of[parents], question_of[parents] = np.arange(first, last), questions
+
+            counts, entries = self.holders(features[is_new])
+            cells = np.repeat(trees[is_new] * self.n_rows, counts) + self.rows[entries]
+            asked = np.flatnonzero(question_of[place[cells]] == np.repeat(questions[is_new], counts))
+            children = child_of[place[cells[asked]]]
+            moving = self.bins[entries[asked]] >= branches["bin"][children]
+            place[cells[asked[moving]]] = children[moving]
+        return place.reshape(n_trees, self.n_rows)
 
 
 def tally_roots(batch: pa.RecordBatch, n_trees: int, held_out: int) -> dict[str, np.ndarray]:
@@ -83,8 +84,9 @@ def tally_features(
 
     `tried` lists (tree, feature). `sizes` holds the label counts of the open branches, and zeros for others.
     """
-    asked, rows, bins = postings.holders(tried[:, 1])
-    branch = postings.route(branches)[0][tried[asked, 0], rows].astype(np.int64)
+    n_holders, entries = postings.holders(tried[:, 1])
+    asked, rows, bins = np.repeat(np.arange(len(tried)), n_holders), postings.rows[entries], postings.bins[entries]
+    branch = postings.route(branches)[tried[asked, 0], rows].astype(np.int64)
     counts = bag_counts(batch["key"].to_numpy()[rows], tried[asked, 0])
     used = (counts > 0) & (sizes[branch, 0] > 0) & (batch["fold"].to_numpy()[rows] != held_out)
 
@@ -105,7 +107,11 @@ def tally_features(
 
 def mean_leaf_values(postings: Postings, branches: Branches, values: np.ndarray) -> np.ndarray:
     """Per row, and per row of `values` (one number per branch), the sum over the branches that it ends in."""
-    place, rows, entered = postings.route(branches)
-    left, (n_trees, n_rows) = branches["parent"][entered], place.shape
-    sums = [value[:n_trees].sum() + np.bincount(rows, value[entered] - value[left], n_rows) for value in values]
+    place = postings.route(branches)
+    # Most rows never leave most roots, so only the others are looked at one by one.
+    trees, rows = np.nonzero(place >= len(place))
+    leaves = place[trees, rows]
+    sums = [
+        value[: len(place)].sum() + np.bincount(rows, value[leaves] - value[trees], postings.n_rows) for value in values
+    ]
     return np.stack(sums, axis=1).clip(0, 1)

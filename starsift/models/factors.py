@@ -1,6 +1,7 @@
 """Factor models of ratings, fitted by MLlib's alternating least squares."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import MAX_STARS, MIN_STARS
 from starsift.functions.numeric import array_sum
 from starsift.operators.candidates import CANDIDATES, multiply_and_rank
-from starsift.operators.distribute import number_rows, spread, top_k
+from starsift.operators.distribute import iteration_partitions, number_rows, pin, spread, top_k
 from starsift.operators.ratings import CELL
-from starsift.session import run_together, task_count
+from starsift.session import run_together
 from starsift.sources.scratch import enable_checkpoints, materialize
 from starsift.sources.workspace import Workspace
 
@@ -25,6 +26,8 @@ RATING_PENALTY = 0.5
 CHOICE_PENALTY = 0.5
 # Items whose factors are broadcast at a time.
 ITEM_BLOCK = 1 << 16
+# Cells of one user or item that a single task fits.
+SHARD_CELLS = 1 << 20
 
 _MIDDLE = (MIN_STARS + MAX_STARS) / 2
 
@@ -101,30 +104,43 @@ class FactorModel:
         return FactorModel(mean, folder.load("user_factors"), folder.load("item_factors"))
 
 
+def _numbered_shards(cells: DataFrame, key: str) -> DataFrame:
+    """(key, shards, shard, number): one numbered row per key, or several for a key with very many cells."""
+    sizes = cells.groupBy(key).agg(F.ceil(F.count("*") / SHARD_CELLS).alias("shards"))
+    shards = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    keyed = materialize(shards).withColumn("both", F.struct(key, "shard"))
+    return materialize(number_rows(keyed, "both", "number").drop("both"))
+
+
+def _with_number(cells: DataFrame, shards: DataFrame, key: str) -> DataFrame:
+    """Add `<key>_number`, the number of the shard that each cell is dealt to."""
+    crowded = pin(shards.where("shards > 1 AND shard = 0").select(key, "shards"))
+    shard = F.pmod(F.xxhash64(*CELL), F.coalesce("shards", F.lit(1)))
+    dealt = cells.join(crowded, key, "left").select(*cells.columns, shard.alias("shard"))
+    return dealt.join(shards, [key, "shard"]).select(*cells.columns, F.col("number").alias(f"{key}_number"))
+
+
 def _factorize(cells: DataFrame, learner: ALS) -> list[DataFrame]:
-    """(user_id, factors) and (item_id, factors) for cells with a `target`."""
-    spark = cells.sparkSession
-    if cells.isEmpty():
+    """(user_id, factors) and (item_id, factors) for cells with a `target`.
+
+    MLlib solves for each user and item in a single task, so one with very many cells takes part as several
+    shards. Shards each predict the same stars but only their share of the choices, so their factors are
+    then averaged or added.
+    """
+    spark, n_cells = cells.sparkSession, cells.count()
+    if not n_cells:
         return [cells.select(key, F.array().cast("array<double>").alias("factors")) for key in CELL]
     enable_checkpoints(spark)
+    users, items = run_together(spark, *(partial(_numbered_shards, cells, key) for key in CELL))
+    numbered = _with_number(_with_number(cells, users, "user_id"), items, "item_id")
+    learner.setParams(rank=FACTORS, userCol="user_id_number", itemCol="item_id_number", ratingCol="target")
+    fitted = learner.setNumBlocks(iteration_partitions(spark, n_cells)).fit(materialize(numbered.drop(*CELL)))
 
-    def numbering(key: str) -> DataFrame:
-        return materialize(number_rows(materialize(cells.select(key).distinct()), key, f"{key}_number"))
-
-    users, items = run_together(spark, lambda: numbering("user_id"), lambda: numbering("item_id"))
-    fitted = learner.setParams(
-        rank=FACTORS,
-        userCol="user_id_number",
-        itemCol="item_id_number",
-        ratingCol="target",
-        numUserBlocks=task_count(spark),
-        numItemBlocks=task_count(spark),
-    ).fit(materialize(cells.join(users, "user_id").join(items, "item_id").drop(*CELL)))
+    combine = F.sum if learner.getImplicitPrefs() else F.avg
+    merged = F.array(*(combine(F.col("features")[place]) for place in range(FACTORS))).alias("factors")
     return [
-        keys.join(factors.toDF(f"{key}_number", "factors"), f"{key}_number").select(
-            key, F.col("factors").cast("array<double>")
-        )
-        for key, keys, factors in zip(CELL, (users, items), (fitted.userFactors, fitted.itemFactors))
+        shards.join(factors.withColumnRenamed("id", "number"), "number").groupBy(key).agg(merged)
+        for key, shards, factors in zip(CELL, (users, items), (fitted.userFactors, fitted.itemFactors))
     ]
 
 

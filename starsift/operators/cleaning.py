@@ -4,7 +4,6 @@ from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

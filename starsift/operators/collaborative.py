@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import rank_key
 from starsift.operators.distribute import crowded_groups, pair_up, pin, top_k
 from starsift.operators.ratings import CELL, exclude_rated, keep_rated, with_unit_ratings
+from starsift.session import run_together
 from starsift.sources.scratch import materialize, materialize_all
 
 
@@ -77,8 +78,7 @@ def step(cells: DataFrame, value: str) -> DataFrame:
 
 def path_scores(own: DataFrame, peer: DataFrame, vote: DataFrame) -> Scores:
     """The scores that three steps give."""
-    crowded = crowded_groups(peer, vote, "user_id")
-    n_cells = 0 if crowded.isEmpty() else own.count()
+    crowded, n_cells = run_together(own.sparkSession, lambda: crowded_groups(peer, vote, "user_id"), own.count)
     hubs = pin(crowded.where(F.expr("double(left_size) * right_size") > n_cells).select("user_id"))
 
     shared = peer.join(hubs, "user_id", "left_anti").toDF("user_id", "shared_item", "peer_value")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_rated
-from starsift.operators.distribute import leaderboard, with_group_totals
+from starsift.operators.distribute import leaderboard, top_k, with_group_totals
 from starsift.operators.prepare import drop_anonymous, drop_unlabelled
 
 CELL = ["user_id", "item_id"]
@@ -75,6 +75,12 @@ def item_catalog(reviews: DataFrame) -> DataFrame:
     )
 
 
+def display_names(reviews: DataFrame) -> DataFrame:
+    """Just the names of `item_catalog` that are displayed, without its counts."""
+    names = _named_reviews(reviews).select("item_id", "item_name").distinct()
+    return top_k(names, ["item_id"], ["item_name"], 1).selectExpr("item_id", "item_name", "true AS is_display")
+
+
 def attach_item_names(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each item's display name, null if it has none. Further names never add rows."""
     return df.join(catalog.where("is_display").select("item_id", "item_name"), "item_id", "left")

@@ -1,6 +1,7 @@
 """What jobs start from: the tables of one data folder, and the views of them that many jobs share."""
 
 from copy import copy
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +96,10 @@ class Inputs:
     @cached_property
     def model(self) -> LinearModel:
         """The live classifier."""
-        return load_linear_model(self.spark, self.model_dir, self.stop_words)
+        stored, stop_words = run_together(
+            self.spark, lambda: load_linear_model(self.spark, self.model_dir, ()), lambda: self.stop_words
+        )
+        return replace(stored, stop_words=stop_words)
 
     @property
     def words_and_pairs(self) -> Analyzer:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.models.factors import fit_choice_factors, fit_rating_factors
 from starsift.operators.candidates import CANDIDATES, best_unrated, nearly_best_unrated
 from starsift.operators.collaborative import Scores, item_based_scores, user_based_scores
-from starsift.operators.ratings import CELL, attach_item_names, item_catalog
+from starsift.operators.ratings import CELL, attach_item_names, display_names, item_catalog
 from starsift.operators.reranking import RECOMMENDATIONS, pad_candidates, rerank_by_sentiment
 from starsift.plans.inputs import Inputs
 from starsift.plans.scoring import predicted_sentiment
@@ -61,10 +61,7 @@ def build_user_recommender(spark: SparkSession, data_dir: str, output_dir: str |
 def build_item_recommender(spark: SparkSession, data_dir: str, k: int = RECOMMENDATIONS) -> DataFrame:
     """Give every user their best unrated products by item-based filtering, with names."""
     inputs = Inputs(spark, data_dir)
-    found, catalog = run_together(
-        spark, lambda: candidates(inputs, method="item", k=k), lambda: materialize(item_catalog(inputs.reviews))
-    )
-    return _named(found, catalog)
+    return _named(candidates(inputs, method="item", k=k), display_names(inputs.reviews))
 
 
 def padded_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

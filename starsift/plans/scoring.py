@@ -8,8 +8,9 @@ from starsift.models.linear import LinearModel, saved_models
 from starsift.operators import metrics, reranking
 from starsift.operators.distribute import leaderboard
 from starsift.operators.prepare import with_label
-from starsift.operators.ratings import attach_item_names, item_catalog
+from starsift.operators.ratings import attach_item_names, display_names
 from starsift.plans.inputs import Inputs
+from starsift.session import run_together
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import no_rows
 from starsift.sources.workspace import Workspace
@@ -38,7 +39,7 @@ def predicted_sentiment(inputs: Inputs) -> DataFrame:
 
 
 def _named(sentiment: DataFrame, inputs: Inputs) -> DataFrame:
-    named = attach_item_names(sentiment, item_catalog(inputs.reviews))
+    named = attach_item_names(sentiment, display_names(inputs.reviews))
     return named.select("item_id", "item_name", "n_reviews", "n_positive", "positive_rate")
 
 

@@ -38,11 +38,11 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list, tolerance:
 
 def run_sql(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
     """The result of one of the library's plain SQL statements over a data folder."""
-    database = duckdb.connect()
-    database.execute("SET TimeZone = 'UTC'")
-    for path in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(str(path)).create_view(path.stem)
-    return duckdb.from_arrow(database.sql(equivalent_sql(name)).to_arrow_table())
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
+        return duckdb.from_arrow(database.sql(equivalent_sql(name)).to_arrow_table())
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:

@@ -34,8 +34,9 @@ ODD_TEXTS = [
 
 _TEXT, _INSTANT = pa.string(), pa.timestamp("us", "UTC")
 _BODY = dict(item_id=_TEXT, item_name=_TEXT, user_id=_TEXT, rating=pa.int32(), title=_TEXT, text=_TEXT, sentiment=_TEXT)
+_TIMES = dict(reviewed_at=_INSTANT, loaded_at=_INSTANT)
 COLUMNS = {
-    "reviews": dict(review_id=pa.int64(), **_BODY, brand=_TEXT, category=_TEXT, reviewed_at=_INSTANT, loaded_at=_INSTANT),
+    "reviews": dict(review_id=pa.int64(), **_BODY, brand=_TEXT, category=_TEXT, **_TIMES),
     "review_files": dict(file_id=pa.int64(), file_name=_TEXT, content=_TEXT),
     "review_changes": dict(change_id=pa.int64(), review_id=pa.int64(), op=_TEXT, changed_at=_INSTANT, **_BODY),
     "rec_requests": dict(request_id=pa.int64(), user_id=_TEXT, requested_at=_INSTANT),

@@ -134,7 +134,11 @@ def test_a_pruned_forest_is_the_smaller_forest_however_rows_are_partitioned(spar
 def test_the_shared_forest_search_equals_fitting_each_setting(spark, noisy):
     folded = vectors_of(spark, *noisy).withColumn("fold", F.expr("int(review_id % 3)"))
     grid = {"max_depth": (1, 2), "n_trees": (5,)}
-    one_by_one = cross_validate(folded, lambda train, **point: fit_random_forest(train, 9, ForestSettings(**point)), grid)
+
+    def fit(train, **point):
+        return fit_random_forest(train, 9, ForestSettings(**point))
+
+    one_by_one = cross_validate(folded, fit, grid)
     shared = cross_validate_forests(folded, 9, grid)
     assert_rows(shared, one_by_one.select(*shared.columns))
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from starsift.models import factors
-from starsift.models.factors import FACTORS, FactorModel
+from starsift.models.factors import FACTORS, FactorModel, fit_rating_factors
 from starsift.plans.recommenders import factor_recommendations, factorize_ratings
 from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
@@ -29,6 +29,17 @@ def test_the_best_unrated_items_are_exact_for_any_block_size(spark, monkeypatch,
     assert_rows(found, [(*place, score / 1e9) for *place, score in expected])
 
 
+def test_a_best_seller_fitted_in_shards_predicts_as_it_does_whole(spark, monkeypatch):
+    cells = cells_of(spark, random_ratings(1, n_users=400))
+    whole = fit_rating_factors(cells).predict(cells).toPandas()
+    monkeypatch.setattr(factors, "SHARD_CELLS", 100)
+    sharded = fit_rating_factors(cells).predict(cells).toPandas()
+
+    assert len(sharded) == len(whole) and not sharded.cold.any()
+    errors = [np.linalg.norm(fit.prediction - fit.rating) for fit in (whole, sharded)]
+    assert errors[1] == pytest.approx(errors[0], rel=0.2)
+
+
 def test_every_test_cell_gets_the_same_prediction_on_each_run(spark, odd_dir):
     first = factorize_ratings(spark, odd_dir)
     train, predicted = run_sql(odd_dir, "train_cells").df(), first.toPandas()

@@ -97,7 +97,8 @@ def test_an_absent_class_gives_zeros(scored):
 
 def test_classifiers_rank_by_minority_recall_not_accuracy(scored):
     models = {"fair": scored, "gloomy": scored.selectExpr("label", "0 AS prediction")}
-    assert rows(metrics.compare_classifiers(models), "rank", "model", "accuracy") == [(1, "gloomy", 0.3), (2, "fair", 0.7)]
+    ranking = metrics.compare_classifiers(models)
+    assert rows(ranking, "rank", "model", "accuracy") == [(1, "gloomy", 0.3), (2, "fair", 0.7)]
 
 
 def test_a_probability_on_a_threshold_does_not_clear_it(spark):
