@@ -114,6 +114,13 @@ def linear_evidence(terms: Terms, vocabulary: pa.Table) -> pa.Array:
     return pa.array(np.bincount(rows, parts, terms.n_texts), pa.float64())
 
 
+def evidence_per_model(terms: Terms, vocabulary: pa.Table) -> pa.ListArray:
+    """Per text, the `linear_evidence` of each pair of idf and coef columns that follows the vocabulary's terms."""
+    models = (vocabulary.select([0, idf, idf + 1]) for idf in range(1, vocabulary.num_columns, 2))
+    sums = np.column_stack([linear_evidence(terms, model.rename_columns(["term", "idf", "coef"])) for model in models])
+    return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
+
+
 def evidence_and_coverage(terms: Terms, vocabulary: pa.Table) -> pa.StructArray:
     """Per text, its `linear_evidence`, its number of single words, and how many of these are unknown."""
     is_word = pc.invert(pc.match_substring(terms.distinct, " "))

@@ -1,20 +1,22 @@
 """Linear sentiment classifiers in the form that serving loads: an intercept and a table of terms."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from starsift.errors import MissingModelError
 from starsift.functions.numeric import rank_key, sigmoid
-from starsift.kernels.terms import evidence_and_coverage, linear_evidence
+from starsift.kernels.terms import evidence_and_coverage, evidence_per_model, linear_evidence
+from starsift.operators.metrics import stack
 from starsift.operators.terms import Analyzer, TermLookup
 from starsift.operators.tfidf import with_weights
 from starsift.session import run_together
 from starsift.sources.schemas import read_input
+from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
 
 
@@ -85,6 +87,22 @@ class LinearModel:
         return weighed.withColumns(verdict).drop("evidence")
 
 
+def predict_with_each(models: Sequence[LinearModel], reviews: DataFrame) -> DataFrame:
+    """Add `prediction_<position>` for each of several models with one stop list, finding the terms only once."""
+    all_terms = stack({position: model.terms for position, model in enumerate(models)}, "position")
+    # An idf of 0 gives a term no weight, just as if the model did not know it.
+    side_by_side = all_terms.groupBy("term").pivot("position", list(range(len(models)))).max("idf", "coef")
+    table = side_by_side.toDF("term", *(f"{name}_{n}" for n in range(len(models)) for name in ("idf", "coef")))
+    lookup = TermLookup(materialize(table.fillna(0.0)), Analyzer(models[0].stop_words))
+
+    weighed = lookup.add_column(reviews, "evidence", ArrayType(DoubleType()), evidence_per_model)
+    predictions = {
+        f"prediction_{position}": (model.intercept + F.col("evidence")[position] > 0).cast("int")
+        for position, model in enumerate(models)
+    }
+    return weighed.withColumns(predictions).drop("evidence")
+
+
 def saved_models(spark: SparkSession, folder: str, stop_words: Collection[str]) -> list[LinearModel]:
     """The models of a folder from the greatest id down. One row per model is read; the terms stay on disk."""
     entries, terms = run_together(

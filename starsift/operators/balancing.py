@@ -108,9 +108,9 @@ def synthetic_rows(
         draw(f"{seed}:gap", "id").alias("gap"),
     )
     ends = draws.join(nearest.join(places, "review_id"), ["place", "rank"])
-    with_neighbour = ends.join(minority.toDF("neighbour_id", "neighbour"), "neighbour_id")
     return (
-        spread(with_neighbour, "review_id")
+        spread(ends, "synthetic_id")
+        .join(minority.toDF("neighbour_id", "neighbour"), "neighbour_id")
         .join(minority, "review_id")
         .select(
             "synthetic_id",

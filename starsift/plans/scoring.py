@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.times import utc_month
-from starsift.models.linear import LinearModel, saved_models
+from starsift.models.linear import LinearModel, predict_with_each, saved_models
 from starsift.operators import metrics, reranking
 from starsift.operators.distribute import leaderboard
 from starsift.operators.prepare import with_label
 from starsift.operators.ratings import attach_item_names, display_names
 from starsift.plans.inputs import Inputs
-from starsift.session import run_together
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import no_rows
 from starsift.sources.workspace import Workspace
@@ -43,12 +42,9 @@ def _named(sentiment: DataFrame, inputs: Inputs) -> DataFrame:
     return named.select("item_id", "item_name", "n_reviews", "n_positive", "positive_rate")
 
 
-def _predict_with_each(models: list[LinearModel], cleaned: DataFrame) -> DataFrame:
-    """Add `prediction_<position of the model>` for all models, in one pass over the reviews."""
-    run_together(cleaned.sparkSession, *(model.prepare for model in models))
-    for position, model in enumerate(models):
-        cleaned = model.predict(cleaned).withColumnRenamed("prediction", f"prediction_{position}")
-    return cleaned
+def _scored_by_each(models: list[LinearModel], inputs: Inputs) -> DataFrame:
+    cleaned = inputs.clean(inputs.labelled).select("review_id", "item_id", "label", "clean_text")
+    return predict_with_each(models, cleaned)
 
 
 def predict_sentiment(
@@ -131,7 +127,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | No
         for position, model in enumerate(models)
     ]
     if models:
-        scored = _predict_with_each(models, inputs.documents)
+        scored = _scored_by_each(models, inputs)
         counts = scored.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     else:
         counts = no_rows(spark, "model_id bigint, model_name string, tn bigint, fp bigint, fn bigint, tp bigint")
@@ -151,7 +147,7 @@ def rescore_with_new_model(
     inputs, out = Inputs(spark, data_dir, model_dir), Workspace(spark, output_dir)
     new, old = inputs.model, saved_models(spark, inputs.model_dir, inputs.stop_words)[:2][-1]
     moves = materialize(
-        _predict_with_each([old, new], inputs.documents)
+        _scored_by_each([old, new], inputs)
         .groupBy("item_id")
         .agg(
             F.count("*").alias("n_reviews"),
