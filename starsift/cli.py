@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -77,6 +78,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
     job, path, rows = JOBS[options.pop("job")], options.pop("save_as"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starsift").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
         (save_table(result, path) if path else result).show(rows, truncate=60)

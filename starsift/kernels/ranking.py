@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Products computed at a time: few enough to stay in the processor's cache.
-_STEP = 1 << 18
+_STEP = 1 << 16
+_NO_ITEM = -1
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -16,6 +17,7 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _positions(values: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each value is in `known`. An unknown one gets -1, which picks a spare last entry of an array."""
     return pc.index_in(values, known).fill_null(-1).to_numpy()
 
 
@@ -25,7 +27,9 @@ def _slices(lists: pa.ListArray) -> list[slice]:
     return [slice(start, end) for start, end in zip([0, *ends], ends)]
 
 
-def best_per_row(scores: np.ndarray, k: int, above: float | np.ndarray, scale: float | None):
+def best_per_row(
+    scores: np.ndarray, k: int, above: float | np.ndarray, scale: float | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, column, rank) of each row's `k` greatest scores beyond `above`, ties to the first column.
 
     With a `scale`, scores are compared in whole multiples of `1 / scale`.
@@ -33,7 +37,7 @@ def best_per_row(scores: np.ndarray, k: int, above: float | np.ndarray, scale: f
     if scores.shape[1] > k:
         kth = np.partition(scores, -k, axis=1)[:, -k, None]
         above = np.maximum(above, np.nextafter(kth - (1 / scale if scale else 0), -np.inf))
-    row, column = np.nonzero(scores > above)
+    row, column = np.divmod(np.flatnonzero(scores > above), scores.shape[1])
     key = np.floor(scores[row, column] * scale + 0.5) if scale else scores[row, column]
     column = column[np.lexsort((-key, row))]
     rank = np.arange(1, len(row) + 1) - np.searchsorted(row, row)
@@ -61,7 +65,9 @@ def top_products(
 
     found, step = [], max(1, _STEP // max(len(items), 1))
     for first in range(0, len(users), step):
-        scores = np.stack([weights[own] @ matrix[rows[own]] for own in owned[first : first + step]])
+        scores = np.empty((min(step, len(users) - first), len(items)))
+        for own, line in zip(owned[first : first + step], scores):
+            np.dot(weights[own], matrix[rows[own]], out=line)
         seen = slice(*np.searchsorted(rater, [first, first + step]))
         scores[rater[seen] - first, rated[seen]] = -np.inf
         row, column, rank = best_per_row(scores, k, above, scale)
@@ -73,6 +79,34 @@ def top_products(
         )
 
 
+def _score_bounds(
+    users: pa.Table, links: pa.Table, items: pa.DictionaryArray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+    """Per user: the unrated items that the links reach, their scores so far, how much each of these may still
+    gain from links beyond the cutoffs, and how much an item that was not reached may."""
+    vias, weights, rated = (users[name].combine_chunks() for name in ("vias", "weights", "rated"))
+    rows, weights = _positions(vias.flatten(), links["via"]), weights.flatten().to_numpy()
+    rated = _positions(rated.flatten(), items.dictionary)
+    affinities = links["affinities"].combine_chunks()
+    runs, cutoffs = [*_slices(affinities), slice(0)], np.append(links["cutoff"], 0.0)
+    targets, affinities = items.indices.to_numpy(), affinities.flatten().to_numpy()
+
+    sums, accounted = np.zeros((2, len(items.dictionary) + 1))
+    for own in _slices(vias):
+        sums[rated[own]] = -np.inf
+        slack, reached = 0.0, []
+        for row, weight in zip(rows[own], weights[own]):
+            linked = targets[runs[row]]
+            reached.append(linked[sums[linked] == 0])
+            sums[linked] += weight * affinities[runs[row]]
+            accounted[linked] += weight * cutoffs[row]
+            slack += weight * cutoffs[row]
+        reached = np.concatenate(reached)
+        yield reached, sums[reached], slack - accounted[reached], slack
+        for touched in (reached, rated[own]):
+            sums[touched] = accounted[touched] = 0
+
+
 def contenders(users: pa.Table, links: pa.Table, k: int, tolerance: float) -> pa.Table:
     """(user_id, item_id, score, settled): the unrated items that may be among each user's `k` best.
 
@@ -80,78 +114,70 @@ def contenders(users: pa.Table, links: pa.Table, k: int, tolerance: float) -> pa
     no other item's affinity exceeds. A score is null if it depends on a link beyond a cutoff. A user whose
     best might include an item outside these links gets just one row, which is not settled.
     """
-    vias, weights, rated = (users[name].combine_chunks() for name in ("vias", "weights", "rated"))
-    items, affinities = (links[name].combine_chunks() for name in ("items", "affinities"))
-    coded, strengths = items.flatten().dictionary_encode(), affinities.flatten().to_numpy()
-    codes, runs, cutoffs = coded.indices.to_numpy(), [*_slices(items), slice(0)], np.append(links["cutoff"], 0.0)
-    rows, weights = _positions(vias.flatten(), links["via"]), weights.flatten().to_numpy()
-    rated = _positions(rated.flatten(), coded.dictionary)
-
+    items = links["items"].combine_chunks().flatten().dictionary_encode()
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    sums, accounted = np.zeros((2, len(coded.dictionary) + 1))
-    for user, own in enumerate(_slices(vias)):
-        slack, fresh, sums[rated[own]] = 0.0, [rated[own]], -np.inf
-        for row, weight in zip(rows[own], weights[own]):
-            linked, doubt = codes[runs[row]], weight * cutoffs[row]
-            fresh.append(linked[sums[linked] == 0])
-            sums[linked] += weight * strengths[runs[row]]
-            accounted[linked] += doubt
-            slack += doubt
-        seen = np.concatenate(fresh)
-        lower, missing = sums[seen], slack - accounted[seen]
-        sums[seen] = accounted[seen] = 0
-        bar = max(np.partition(lower, -k)[-k] - tolerance, 0) if len(lower) >= k else 0
+    for user, (reached, lower, gain, slack) in enumerate(_score_bounds(users, links, items)):
+        bar = np.partition(lower, -k)[-k] - tolerance if len(lower) >= k else 0.0
         if slack and slack >= bar:
-            found.append(([user], [-1], [np.nan]))
+            found.append(([user], [_NO_ITEM], [np.nan]))
         else:
-            kept = lower + missing >= bar
-            found.append((np.full(kept.sum(), user), seen[kept], np.where(missing[kept] > 0, np.nan, lower[kept])))
+            kept = lower + gain >= bar
+            found.append((np.full(kept.sum(), user), reached[kept], np.where(gain[kept] > 0, np.nan, lower[kept])))
     user, item, score = map(np.concatenate, zip(*found))
     return pa.table(
         {
             "user_id": users["user_id"].take(user),
-            "item_id": coded.dictionary.take(pa.array(item, mask=item < 0)),
+            "item_id": items.dictionary.take(pa.array(item, mask=item == _NO_ITEM)),
             "score": pa.array(score, mask=np.isnan(score)),
-            "settled": item >= 0,
+            "settled": item != _NO_ITEM,
         }
     )
 
 
-def nearest_in_tile(tile: pa.Table, k: int, scale: float) -> pa.Table:
-    """For each seeking vector of a tile, the `k` offered vectors with the greatest dot product.
+def _dot_products(tile: pa.Table, seeks: np.ndarray, offered: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few seeking rows of a tile at a time, with the matrix of their dot products with all offered rows."""
+    lists = tile["features"].combine_chunks()
+    owners, coded = pc.list_parent_indices(lists).to_numpy(), lists.flatten().dictionary_encode()
+    features, weights = coded.indices.to_numpy(), tile["weights"].combine_chunks().flatten().to_numpy()
+    seekers, n_offered = np.flatnonzero(seeks), np.count_nonzero(offered)
 
-    `tile` holds id, features, weights, offered and bar. A vector seeks if it has a bar, and only products
-    beyond its bar are reported.
-    """
-    tile = tile.sort_by("id").combine_chunks()
-    features = tile["features"].chunk(0)
-    owner, coded = pc.list_parent_indices(features).to_numpy(), features.flatten().dictionary_encode()
-    feature, weight = coded.indices.to_numpy(), tile["weights"].chunk(0).flatten().to_numpy()
-    bar, offered = tile["bar"].to_numpy(), tile["offered"].to_numpy()
-    seekers, targets = np.flatnonzero(~np.isnan(bar)), np.flatnonzero(offered)
-
-    postings = np.flatnonzero(offered[owner])
-    postings = postings[np.argsort(feature[postings], kind="stable")]
-    posting_column, posting_weight = np.searchsorted(targets, owner[postings]), weight[postings]
-    sizes = np.bincount(feature[postings], minlength=len(coded.dictionary))
+    # The offered entries, grouped by feature.
+    postings = np.flatnonzero(offered[owners])
+    postings = postings[np.argsort(features[postings])]
+    posting_columns, posting_weights = (np.cumsum(offered) - 1)[owners[postings]], weights[postings]
+    sizes = np.bincount(features[postings], minlength=len(coded.dictionary))
     starts = np.cumsum(sizes) - sizes
 
-    probes = np.flatnonzero(~np.isnan(bar[owner]))
-    probe_row = np.searchsorted(seekers, owner[probes])
-    work = np.cumsum(np.bincount(probe_row, sizes[feature[probes]], len(seekers)) + len(targets))
+    # The seeking entries, cut into runs of rows that take about equal work.
+    probes = np.flatnonzero(seeks[owners])
+    probe_rows = (np.cumsum(seeks) - 1)[owners[probes]]
+    work = np.cumsum(np.bincount(probe_rows, sizes[features[probes]], len(seekers)) + n_offered)
     cuts = [0, *(np.flatnonzero(np.diff(work // _STEP)) + 1), len(seekers)]
 
-    found = []
     for first, last in zip(cuts, cuts[1:]):
-        part, who = slice(*np.searchsorted(probe_row, [first, last])), seekers[first:last]
-        matches = sizes[feature[probes[part]]]
-        hit = spans(starts[feature[probes[part]]], matches)
-        cell = np.repeat((probe_row[part] - first) * len(targets), matches) + posting_column[hit]
-        products = np.repeat(weight[probes[part]], matches) * posting_weight[hit]
-        scores = np.bincount(cell, products, len(who) * len(targets)).reshape(len(who), len(targets))
-        scores[offered[who], np.searchsorted(targets, who[offered[who]])] = 0
-        row, column, _ = best_per_row(scores, k, np.maximum(bar[who, None], 0), scale)
-        found.append((who[row], targets[column], scores[row, column].astype(np.float64)))
+        run = slice(*np.searchsorted(probe_rows, [first, last]))
+        matches = sizes[features[probes[run]]]
+        hits = spans(starts[features[probes[run]]], matches)
+        cells = np.repeat((probe_rows[run] - first) * n_offered, matches) + posting_columns[hits]
+        products = np.repeat(weights[probes[run]], matches) * posting_weights[hits]
+        sums = np.bincount(cells, products, (last - first) * n_offered).astype(np.float64, copy=False)
+        yield seekers[first:last], sums.reshape(last - first, n_offered)
+
+
+def nearest_in_tile(tile: pa.Table, k: int, scale: float) -> pa.Table:
+    """For each seeking vector of a tile, the `k` other offered vectors with the greatest dot product.
+
+    `tile` holds id, features, weights, offered and bar. A vector seeks if it has a bar, and only products
+    beyond its bar are reported.
+    """
+    tile = tile.sort_by("id")
+    bars, offered = tile["bar"].to_numpy(), tile["offered"].to_numpy()
+    targets, found = np.flatnonzero(offered), []
+    for seekers, scores in _dot_products(tile, ~np.isnan(bars), offered):
+        meets_itself = offered[seekers]
+        scores[meets_itself, np.searchsorted(targets, seekers[meets_itself])] = 0
+        row, column, _ = best_per_row(scores, k, np.maximum(bars[seekers, None], 0), scale)
+        found.append((seekers[row], targets[column], scores[row, column]))
     seeker, target, similarity = map(np.concatenate, zip(*found))
     ids = tile["id"]
     return pa.table({"id": ids.take(seeker), "neighbour_id": ids.take(target), "similarity": similarity})

@@ -57,8 +57,8 @@ class Blocks:
         return df.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int"))
 
     def group(self, df: DataFrame) -> GroupedData:
-        """Rows grouped by their `_block`, with a task for each block."""
-        return df.repartitionById(self.count, "_block").groupBy("_block")
+        """Rows grouped by their `_block`. Blocks go to the tasks in turn, which is more even than by hash."""
+        return df.repartitionById(min(self.count, task_count(df.sparkSession)), "_block").groupBy("_block")
 
 
 def collect_bounded(df: DataFrame, max_rows: int) -> pa.Table | None:

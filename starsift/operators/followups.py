@@ -1,9 +1,12 @@
 """A forward as-of join: the first review that a user wrote after asking for recommendations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.times import HOUR, SECOND, WEEK, whole_periods
+from starsift.sources.scratch import materialize
+
+_USER_WEEK = ["user_id", "week"]
 
 
 def first_review_after(requests: DataFrame, reviews: DataFrame, horizon: int = WEEK) -> DataFrame:
@@ -47,3 +50,29 @@ def first_review_after(requests: DataFrame, reviews: DataFrame, horizon: int = W
         "next.rating",
         whole_periods(wait, SECOND).alias("seconds_after"),
     )
+
+
+def affected_followups(requests: DataFrame, reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """`first_review_after` for just the requests that newly stored rows, the `arrivals` (user_id, at), may affect.
+
+    Those are the requests whose user has an arrival in the same week or the next.
+    """
+    busy = arrivals.select("user_id", _week("at").alias("week"))
+    first, last = busy.agg(F.zeroifnull(F.min("week")), F.zeroifnull(F.max("week"))).first()
+    open_weeks = F.explode(F.array(_week("requested_at"), _week("requested_at") + 1)).alias("week")
+
+    recent = _within_weeks(requests, "requested_at", first - 1, last).select("*", open_weeks)
+    pending = materialize(recent.join(busy.distinct(), _USER_WEEK, "left_semi").drop("week").distinct())
+    written = _within_weeks(reviews, "reviewed_at", first - 1, last + 1).withColumn("week", _week("reviewed_at"))
+    nearby = written.join(pending.select("user_id", open_weeks).distinct(), _USER_WEEK, "left_semi")
+    return first_review_after(pending, materialize(nearby))
+
+
+def _week(instant: str) -> Column:
+    return whole_periods(F.unix_micros(instant), WEEK)
+
+
+def _within_weeks(rows: DataFrame, instant: str, first: int, last: int) -> DataFrame:
+    """The rows of a range of weeks, by a filter that lets the scan skip files of other times."""
+    start, end = (F.timestamp_micros(F.lit(week * WEEK)) for week in (first, last + 1))
+    return rows.where(F.col(instant).between(start, end))

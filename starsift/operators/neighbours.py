@@ -9,11 +9,14 @@ remains of them from that feature on (Anastasiu and Karypis, "L2Knng", CIKM 2015
 2. Each vector's k-th similarity so far becomes its *bar*. It meets the remaining holders of a popular
    feature only where the bounds allow one of them to clear that bar. This makes the result exact.
 
-Meetings take place in tiles of bounded size, and a tile reports `k` rows per vector.
+Meetings take place in *tiles* of bounded size. Some of a tile's vectors *seek* neighbours and some are
+*offered* as neighbours, and the tile reports `k` rows per seeker. A popular feature has a grid of tiles: its
+seekers are dealt into *slices* and its offered holders into *chunks*.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -72,6 +75,7 @@ def _with_reach(entries: DataFrame, exact: bool) -> DataFrame:
     sized = with_group_totals(shared, "id", width=F.count("weight").cast("double"), pairs=F.sum("holders"))
     width, (narrow, widest) = F.col("width"), WIDE_FEATURES
     wide = (width > widest) | (F.lit(exact) & (width > narrow) & (width * width > F.col("pairs")))
+    # A wide vector needs no reach, so its entries are kept apart rather than sorted in one task.
     from_here = (
         Window.partitionBy("id", F.when(wide, F.col("feature")))
         .orderBy(F.desc("holders"), F.desc("feature"))
@@ -102,6 +106,8 @@ def _each(parts: str) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class _Search:
+    """The steps of one search over the entries of `_with_reach`."""
+
     entries: DataFrame
     k: int
     floor: float
@@ -123,9 +129,7 @@ class _Search:
 
     def best(self, *findings: DataFrame) -> DataFrame:
         """The ranked neighbours among pairs that may have been found several times."""
-        pairs = findings[0].select("id", "neighbour_id", "similarity")
-        for more in findings[1:]:
-            pairs = pairs.union(more.select(*pairs.columns))
+        pairs = reduce(DataFrame.union, (found.select("id", "neighbour_id", "similarity") for found in findings))
         distinct = pairs.repartition("id").groupBy("id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
         return self._first_k(distinct)
 
@@ -148,7 +152,11 @@ class _Search:
         return self._meet(seeking, offered, tile), leaders, all_seated
 
     def meet_the_rest(self, found: DataFrame, leaders: DataFrame) -> DataFrame:
-        """The second pass: pairs with holders that are not leaders, where such a pair could matter."""
+        """The second pass: pairs with holders that are not leaders, where such a pair could matter.
+
+        A feature's other holders are sorted into *bands* of similar weight and rest. A band's maxima bound
+        its similarity to any vector, which seeks there only if that bound clears its bar.
+        """
         popular = self.members.where(F.col("holders") > TILE_OFFERS)
         steps = F.least(F.ceil(F.col("holders") / (4 * TILE_OFFERS)), F.lit(_MAX_BANDS))
         band = F.xxhash64(*(F.least(F.floor(F.col(name) * steps), steps - 1) for name in ("weight", "rest")))
@@ -179,8 +187,10 @@ class _Search:
 
     def match_wide(self) -> DataFrame:
         """The best pairs of the few very long vectors with all others, in both directions."""
-        both_ways = "slice(array(array(id, neighbour_id), array(neighbour_id, id)), 1, if(wide, 1, 2))"
-        pairs = self._match(self.entries.where("wide")).selectExpr(f"explode({both_ways}) AS pair", "similarity")
+        # A pair of two wide vectors comes out in both directions by itself; any other must be mirrored.
+        forward, backward = F.array("id", "neighbour_id"), F.array("neighbour_id", "id")
+        directions = F.when(F.col("wide"), F.array(forward)).otherwise(F.array(forward, backward))
+        pairs = self._match(self.entries.where("wide")).select(F.explode(directions).alias("pair"), "similarity")
         return self._first_k(pairs.selectExpr("pair[0] AS id", "pair[1] AS neighbour_id", "similarity"))
 
     def complete(self, found: DataFrame) -> DataFrame:
@@ -193,6 +203,7 @@ class _Search:
         return ranked.select("id", "rank", "neighbour_id", "similarity")
 
     def _meet(self, seeking: DataFrame, offered: DataFrame, tile: Column) -> DataFrame:
+        """Bring the whole vectors of these entries to their tiles, each once per tile, and compare them there."""
         seekers = seeking.select(tile.alias("tile"), "id", "bar", F.lit(False).alias("offered"))
         seats = (
             seekers.union(offered.select(tile, "id", F.lit(None), F.lit(True)))

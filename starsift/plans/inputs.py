@@ -1,13 +1,15 @@
 """What jobs start from: the tables of one data folder, and the views of them that many jobs share."""
 
+import warnings
 from copy import copy
 from dataclasses import replace
 from functools import cached_property, partial
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.errors import SchemaError
+from starsift.errors import MissingTableError, SchemaError
 from starsift.functions.text import WORDS, word_count
 from starsift.models.linear import LinearModel, load_linear_model
 from starsift.operators.cleaning import clean_text
@@ -18,9 +20,9 @@ from starsift.operators.ratings import rating_matrix
 from starsift.operators.splits import RATING_SPLIT, Split
 from starsift.operators.terms import Analyzer
 from starsift.session import run_together
-from starsift.sources.schemas import REVIEW_TIMES, read_input, require_columns
+from starsift.sources.schemas import INPUT_TABLES, REVIEW_TIMES, read_input, require_columns
 from starsift.sources.scratch import materialize
-from starsift.sources.tables import table_location
+from starsift.sources.tables import few_rows, table_location
 from starsift.sources.workspace import fingerprint
 
 LEXICON_TABLES = ("word_tags", "word_lemmas", "word_exceptions")
@@ -55,6 +57,16 @@ class Inputs:
         """One of the input tables."""
         return read_input(self.spark, self.data_dir, name)
 
+    def dictionary(self, name: str) -> DataFrame:
+        """One of the optional dictionaries. The default stop list is Spark's English one; the others are empty."""
+        try:
+            return self.table(name)
+        except MissingTableError:
+            warnings.warn(f"{self.data_dir} has no table {name}; using the default", stacklevel=2)
+        words = StopWordsRemover.loadDefaultStopWords("english") if name == "stop_words" else []
+        schema = ", ".join(f"{column} string" for column in INPUT_TABLES[name])
+        return few_rows(self.spark, [(word,) for word in words], schema)
+
     def fingerprint(self, *tables: str) -> str:
         """A tag that changes whenever one of these tables does."""
         paths = (f"{self.model_dir if name in MODEL_TABLES else self.data_dir}/{name}" for name in tables)
@@ -83,7 +95,7 @@ class Inputs:
     @cached_property
     def stop_words(self) -> frozenset[str]:
         """The stop list."""
-        words = collect_bounded(self.table("stop_words").select("word"), MAX_STOP_WORDS)
+        words = collect_bounded(self.dictionary("stop_words").select("word"), MAX_STOP_WORDS)
         if words is None:
             raise SchemaError(f"table stop_words: more than {MAX_STOP_WORDS} rows")
         return frozenset(words["word"].drop_null().to_pylist())
@@ -91,7 +103,7 @@ class Inputs:
     @cached_property
     def lexicon(self) -> Lexicon:
         """The dictionaries of tags and base forms."""
-        return Lexicon(*run_together(self.spark, *(partial(self.table, name) for name in LEXICON_TABLES)))
+        return Lexicon(*run_together(self.spark, *(partial(self.dictionary, name) for name in LEXICON_TABLES)))
 
     @cached_property
     def model(self) -> LinearModel:

@@ -71,15 +71,15 @@ class _SentimentCounts:
 
     def store_baseline(self) -> DataFrame:
         reviews = drop_unlabelled(self.ledger.start(self.inputs.reviews, self.baseline))
-        return with_positive_rate(self.counts.replace(item_sentiment(reviews).drop("positive_rate"), self.baseline))
+        return self.counts.replace(item_sentiment(reviews), self.baseline)
 
     def apply_feed(self) -> DataFrame:
         def count(moves: DataFrame) -> None:
             steps = drop_unlabelled(moves).selectExpr("item_id", "sign AS n_reviews", "sign * prediction AS n_positive")
-            accumulate(self.counts, steps, self.feed, delete_when=F.col("n_reviews") == 0)
+            accumulate(self.counts, steps, self.feed, delete_when=F.col("n_reviews") == 0, derive=with_positive_rate)
 
         self.ledger.apply(self.inputs.table("review_changes"), self.feed, count)
-        return with_positive_rate(self.counts.read())
+        return self.counts.read()
 
 
 def refresh_item_sentiment(

@@ -6,6 +6,7 @@ readable. A write may carry a tag, such as a stream's batch number; a second wri
 skipped, which makes reruns and restarts safe. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ REWRITE_SHARE = 0.1
 _VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{UPSERT})(?:-(\w+))?")
 _UPSERT_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
+log = logging.getLogger(__name__)
+
 
 def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of rows as a table that is embedded in the plan, so that reading it starts no Python worker."""
@@ -116,6 +119,7 @@ class Table:
             raise ValueError(f"a tag holds only letters, digits and underscores, unlike {tag!r}")
         version = Version(number, kind, tag, f"{self.path}/{name}")
         rows.write.options(**self._write_options).parquet(version.path)
+        log.info("stored %s", version.path)
         self._schemas[version] = rows.schema
         return version
 

@@ -1,5 +1,6 @@
 """The folder of named tables that a job writes its results to."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.session import run_together
+from starsift.sources import filesystem
 from starsift.sources.scratch import unused_path
 from starsift.sources.tables import KeyedTable, Table, load_table, save_table
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
     """A job's output folder; without one, a new folder under `spark.checkpoint.dir`."""
@@ -64,7 +68,10 @@ class Workspace:
     def stage(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table that `build` makes. If the run tagged `run` stored it before, it is only read."""
         table = self.table(name)
-        return table.read(as_of=run) if table.has(run) else table.replace(build(), tag=run)
+        if not table.has(run):
+            return table.replace(build(), tag=run)
+        log.info("%s is already stored for run %s", table.path, run)
+        return table.read(as_of=run)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -72,6 +79,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
     A job tags its stages with this, so that it resumes on the same inputs and starts afresh on new ones.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    present = [path for path in paths if filesystem.exists(spark, path)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
     return f"{digest % 2**64:016x}"

@@ -1,10 +1,9 @@
 """Handling requests for recommendations as they arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.times import WEEK, whole_periods
-from starsift.operators.followups import first_review_after
+from starsift.operators.followups import affected_followups
 from starsift.plans.inputs import DICTIONARY_TABLES, MODEL_TABLES, Inputs
 from starsift.plans.recommenders import top_five
 from starsift.session import run_together
@@ -15,7 +14,6 @@ from starsift.streaming.runner import open_stream, run_batches
 __all__ = ["stream_answer_requests", "stream_request_followups"]
 
 _REVIEW_COLUMNS = ("review_id", "user_id", "item_id", "rating", "reviewed_at")
-_SLOT = ["user_id", "week"]
 _ANSWERS = "request_id bigint, user_id string, status string, n_items int, item_ids string"
 _FOLLOWUPS = "request_id bigint, user_id string, review_id bigint, item_id string, rating int, seconds_after bigint"
 
@@ -63,31 +61,6 @@ def stream_answer_requests(
     return answers.read()
 
 
-def _week(instant: str) -> Column:
-    return whole_periods(F.unix_micros(instant), WEEK)
-
-
-def _in_weeks(rows: DataFrame, instant: str, first: int, last: int) -> DataFrame:
-    """The rows of a range of weeks, with their `week`. The scan skips files that hold only other times."""
-    start, end = (F.timestamp_micros(F.lit(week * WEEK)) for week in (first, last + 1))
-    return rows.where(F.col(instant).between(start, end)).withColumn("week", _week(instant))
-
-
-def _affected_followups(requests: DataFrame, reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The matches of those requests in whose week, or the next, the user has one of the `arrivals`."""
-    first, last = arrivals.agg(F.zeroifnull(F.min("week")), F.zeroifnull(F.max("week"))).first()
-    open_weeks = _in_weeks(requests, "requested_at", first - 1, last).withColumn(
-        "week", F.explode(F.array("week", F.col("week") + 1))
-    )
-    touched = open_weeks.join(arrivals.select(*_SLOT).distinct(), _SLOT, "left_semi")
-    pending = materialize(touched.select(*requests.columns).distinct())
-
-    week = _week("requested_at")
-    slots = pending.select("user_id", F.explode(F.array(week, week + 1)).alias("week")).distinct()
-    nearby = _in_weeks(reviews, "reviewed_at", first - 1, last + 1).join(slots, _SLOT, "left_semi")
-    return first_review_after(pending, materialize(nearby))
-
-
 def stream_request_followups(
     spark: SparkSession,
     data_dir: str,
@@ -110,13 +83,13 @@ def stream_request_followups(
     followups = out.keyed_table("followups", ["request_id"], _FOLLOWUPS)
 
     def match(events: DataFrame, tag: str) -> None:
-        events = materialize(events.withColumn("week", F.coalesce(_week("requested_at"), _week("reviewed_at"))))
+        events = materialize(events.withColumn("at", F.coalesce("requested_at", "reviewed_at")))
         run_together(
             spark,
             lambda: requests.append(events.where("request_id IS NOT NULL").select(*request_stream.columns), tag),
             lambda: reviews.append(events.where("review_id IS NOT NULL").select(*_REVIEW_COLUMNS), tag),
         )
-        followups.upsert(_affected_followups(requests.read(), reviews.read(), events), tag)
+        followups.upsert(affected_followups(requests.read(), reviews.read(), events), tag)
 
     asked = request_stream.where("user_id IS NOT NULL").dropDuplicates(["request_id"])
     written = review_stream.where("user_id IS NOT NULL AND reviewed_at IS NOT NULL")

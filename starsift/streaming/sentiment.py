@@ -17,7 +17,11 @@ __all__ = ["stream_review_sentiment", "stream_weekly_sentiment"]
 ALERT_NEGATIVES = 3
 
 _REVIEW_COLUMNS = ("review_id", "item_id", "title", "text", "reviewed_at", "loaded_at")
-_WEEKS = "item_id string, week_start date, n_reviews bigint, n_negative bigint"
+_WEEKS = "item_id string, week_start date, n_reviews bigint, n_negative bigint, alert boolean"
+_TOTALS = (
+    "item_id string, n_reviews bigint, n_positive bigint, "
+    "latest struct<loaded_at timestamp, review_id bigint>, positive_rate double"
+)
 
 
 def stream_review_sentiment(
@@ -31,22 +35,23 @@ def stream_review_sentiment(
     """Append each arriving review's prediction to `predictions`, and keep each product's positive share current."""
     inputs, out = Inputs(spark, data_dir, model_dir), Workspace(spark, output_dir)
     predictions = out.table("predictions")
-    totals = out.keyed_table(
-        "sentiment_totals",
-        ["item_id"],
-        "item_id string, n_reviews bigint, n_positive bigint, latest struct<loaded_at timestamp, review_id bigint>",
-    )
+    totals = out.keyed_table("sentiment_totals", ["item_id"], _TOTALS)
 
     def classify(reviews: DataFrame, tag: str) -> None:
         scored = inputs.classify(reviews).select("review_id", "item_id", "loaded_at", "probability", "prediction")
         steps = predictions.append(scored, tag).selectExpr(
             "item_id", "1 AS n_reviews", "prediction AS n_positive", "struct(loaded_at, review_id) AS latest"
         )
-        accumulate(totals, steps, tag, combine={"latest": F.max})
+        accumulate(totals, steps, tag, combine={"latest": F.max}, derive=with_positive_rate)
 
     stream = open_stream(inputs, "reviews", out, reviews_dir, _REVIEW_COLUMNS)
     run_batches(stream, out, "review_sentiment", classify, keep_running)
-    return with_positive_rate(totals.read()).withColumn("last_review_id", F.col("latest.review_id")).drop("latest")
+    return totals.read().withColumn("last_review_id", F.col("latest.review_id")).drop("latest")
+
+
+def _with_alert(weeks: DataFrame) -> DataFrame:
+    negative = F.col("n_negative")
+    return weeks.withColumn("alert", (negative >= ALERT_NEGATIVES) & (2 * negative > F.col("n_reviews")))
 
 
 def stream_weekly_sentiment(
@@ -73,9 +78,10 @@ def stream_weekly_sentiment(
             (1 - F.col("prediction")).alias("n_negative"),
         )
         timeless = reviews.where("reviewed_at IS NULL")
-        run_together(spark, lambda: accumulate(weeks, steps, tag), lambda: undated.append(timeless, tag))
+        run_together(
+            spark, lambda: accumulate(weeks, steps, tag, derive=_with_alert), lambda: undated.append(timeless, tag)
+        )
 
     stream = open_stream(inputs, "reviews", out, reviews_dir, _REVIEW_COLUMNS)
     run_batches(stream, out, "weekly_sentiment", count, keep_running)
-    negative = F.col("n_negative")
-    return weeks.read().withColumn("alert", (negative >= ALERT_NEGATIVES) & (2 * negative > F.col("n_reviews")))
+    return weeks.read()

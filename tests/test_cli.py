@@ -4,6 +4,8 @@ import pytest
 
 from starsift import cli
 from starsift.sources.tables import load_table
+from tests import shop
+from tests.helpers import rows
 
 
 @pytest.fixture(autouse=True)
@@ -21,6 +23,22 @@ def test_a_job_takes_its_options_and_stores_its_rows(spark, odd_dir, tmp_path):
     assert load_table(spark, str(tmp_path)).count() == 4
 
 
+def test_one_csv_file_is_enough_to_train_recommend_and_answer(spark, tmp_path):
+    csv, data, models, release, answer = (tmp_path / name for name in ("csv", "data", "models", "release", "answer"))
+    csv.mkdir()
+    (csv / "our reviews.csv").write_text(shop.review_files()[0][2])
+    commands = [
+        ["ingest_review_files", data, "--csv-dir", csv, "--output-dir", data],
+        ["train_sentiment_model", data, "--output-dir", models],
+        ["recommend_top_five", data, "--model-dir", models, "--output-dir", release],
+        ["answer_requests", data, "--release-dir", release, "--user", "guest", "--save-as", answer],
+    ]
+    with pytest.warns(UserWarning, match="using the default"):
+        assert [cli.main(list(map(str, command))) for command in commands] == [0, 0, 0, 0]
+    assert load_table(spark, str(models / "metrics")).first().accuracy > 0.9
+    assert rows(load_table(spark, str(answer)), "rank") == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_a_missing_table_is_reported_in_one_line(tmp_path, capsys):
     assert cli.main(["item_catalog", str(tmp_path)]) == 1
     assert capsys.readouterr().err == f"starsift: no finished table at {tmp_path}/reviews\n"
