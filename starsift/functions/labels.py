@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 
+# The two regular sentiment values, the range of stars, and the fewest stars that count as liking a product.
 POSITIVE, NEGATIVE = "Positive", "Negative"
 MIN_STARS, MAX_STARS = 1, 5
 LIKED_STARS = 4

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 from starsift.kernels.ranking import spans
 
+# A weight's bin is its square root in this many steps, which is finer where most weights lie.
 BINS = 16
 
 Branches = Mapping[str, np.ndarray]

@@ -29,6 +29,8 @@ MAX_BRANCHES = 10_000_000
 NO_FOLD = -1
 
 _MIN_TASK_ROWS = 5_000
+# Per open branch, the cut "feature at least in this bin" that lowers Gini impurity most. The running sums are
+# the label counts that a cut takes away from all0 and all1, and a cut lies midway between two filled bins.
 _BEST_SPLITS = """
 WITH cuts AS (
     SELECT forest, branch, min_leaf, all0, all1, feature,
@@ -59,6 +61,7 @@ class ForestSettings:
     max_features: int | None = None
 
 
+# The two forests of the model study: deep trees with tiny leaves, and many shallow ones with large leaves.
 DEFAULT_FOREST = ForestSettings()
 TUNED_FOREST = ForestSettings(n_trees=500, max_depth=10, min_leaf=125, min_split=200, max_features=10)
 

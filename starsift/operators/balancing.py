@@ -14,6 +14,7 @@ from starsift.operators.profiling import class_counts
 from starsift.session import run_together
 from starsift.sources.scratch import materialize
 
+# The nearest rows that a synthetic row may lean towards, and the seed of its draws.
 NEIGHBOURS = 5
 OVERSAMPLING_SEED = 2
 

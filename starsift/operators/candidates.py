@@ -17,6 +17,7 @@ from starsift.operators.distribute import Blocks, pin, top_k
 from starsift.session import task_count
 from starsift.sources.scratch import materialize
 
+# Products per user that go on to be re-ranked.
 CANDIDATES = 20
 # The largest affinity that is broadcast: cells of the dense matrix (128 MB), and filled cells among them.
 MAX_BROADCAST_CELLS = 1 << 24

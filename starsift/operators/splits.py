@@ -36,6 +36,7 @@ class Split:
         return df.where(~held_out), df.where(held_out)
 
 
+# The holdouts of the production classifier, of the comparison of classifiers, and of the recommenders.
 SENTIMENT_SPLIT = Split(test_size=0.2, seed=0)
 STUDY_SPLIT = Split(test_size=0.2, seed=23)
 RATING_SPLIT = Split(test_size=0.3, seed=31)

@@ -6,7 +6,7 @@ from starsift.errors import MissingModelError, MissingTableError
 from starsift.plans import serving
 from starsift.plans.profile import profile_reviews
 from starsift.plans.release import Release
-from starsift.plans.scoring import rescore_with_new_model
+from starsift.plans.scoring import explain_predictions, monthly_model_drift, rescore_with_new_model
 from starsift.sources.workspace import Workspace
 from tests import shop
 from tests.helpers import assert_matches_sql, assert_rows, rows, run_sql, stopped_before_writing
@@ -92,6 +92,13 @@ def test_serving_switches_to_a_new_model_only_when_its_figures_are_complete(spar
     assert rows(out.load("item_sentiment_model_3"), "item_id", "positive_rate") == rows(moves, "item_id", "old_rate")
 
 
+def test_empty_dictionaries_and_a_model_without_terms_leave_the_intercept(spark, tmp_path):
+    empty = dict.fromkeys(["stop_words", "word_tags", "word_lemmas", "word_exceptions", "model_terms"], [])
+    data = shop.write(tmp_path, saved_models=[(1, "constant", -0.5)], **empty)
+    for job in (explain_predictions, monthly_model_drift, rescore_with_new_model):
+        assert_matches_sql(job(spark, data), data, job.__name__)
+
+
 def test_the_profile_report_holds_all_its_parts(spark, odd_dir, tmp_path):
     profile_reviews(spark, odd_dir, str(tmp_path))
     for part in ("column_profile", "length_histogram", "value_shares", "top_words_by_sentiment"):

@@ -73,6 +73,14 @@ def test_one_class_gives_nothing_to_learn(spark, tmp_path):
     assert training.train_logistic_oversampled(spark, data).collect() == []
 
 
+def test_one_wordless_complaint_is_enough_to_fit_every_model(spark, tmp_path):
+    reviews = [shop.review(number, title=None) for number in range(1, 20)]
+    data = shop.write(tmp_path, reviews=[*reviews, shop.review(20, title=None, sentiment="Negative")])
+    ranking = training.select_sentiment_model(spark, data)
+    assert ranking.count() == 6
+    assert ranking.where("tp < n_test").isEmpty()
+
+
 def test_the_forest_search_ranks_its_grid_and_saves_the_best(spark, odd_dir, tmp_path):
     ranking = training.forest_grid_search(spark, odd_dir, str(tmp_path)).toPandas().sort_values("rank")
     assert ranking["rank"].tolist() == list(range(1, 217))
