@@ -35,18 +35,21 @@ class Postings:
     """A batch of rows with lists of `features` and `weights`, indexed by feature."""
 
     def __init__(self, batch: pa.RecordBatch):
-        features = batch["features"].flatten().to_numpy()
-        order = np.argsort(features, kind="stable")
+        coded = batch["features"].flatten().dictionary_encode()
+        codes, weights = coded.indices.to_numpy(), batch["weights"].flatten().to_numpy()
+        order = np.argsort(codes)
         self.n_rows = len(batch)
-        self.features = features[order]
-        self.rows = pc.list_parent_indices(batch["features"]).to_numpy()[order]
-        self.bins = np.ceil(np.sqrt(batch["weights"].flatten().to_numpy()[order]) * BINS).clip(1, BINS).astype(int)
+        self.rows = pc.list_parent_indices(batch["features"]).to_numpy().astype(np.int32)[order]
+        self.bins = np.ceil(np.sqrt(weights) * BINS).clip(1, BINS).astype(np.int8)[order]
+        self._features = coded.dictionary
+        # A spare last count of 0 stands for any feature that the batch lacks.
+        self._counts = np.bincount(codes, minlength=len(coded.dictionary) + 1)
+        self._starts = np.cumsum(self._counts) - self._counts
 
     def holders(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many rows hold each of `features`, and where all those entries are in `rows` and `bins`."""
-        starts = np.searchsorted(self.features, features)
-        counts = np.searchsorted(self.features, features, side="right") - starts
-        return counts, spans(starts, counts)
+        codes = pc.index_in(pa.array(features), self._features).fill_null(-1).to_numpy()
+        return self._counts[codes], spans(self._starts[codes], self._counts[codes])
 
     def route(self, branches: Branches) -> np.ndarray:
         """The branch that each row ends in, as a matrix of trees by rows."""
