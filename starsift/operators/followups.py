@@ -65,7 +65,9 @@ def affected_followups(requests: DataFrame, reviews: DataFrame, arrivals: DataFr
     pending = materialize(recent.join(busy.distinct(), _USER_WEEK, "left_semi").drop("week").distinct())
     written = _within_weeks(reviews, "reviewed_at", first - 1, last + 1).withColumn("week", _week("reviewed_at"))
     nearby = written.join(pending.select("user_id", open_weeks).distinct(), _USER_WEEK, "left_semi")
-    return first_review_after(pending, materialize(nearby))
+    # Of a user's reviews at one instant only the first can match, so a flood of copies is cut on the map side.
+    firsts = top_k(nearby, ["user_id", "reviewed_at"], ["review_id"], 1)
+    return first_review_after(pending, materialize(firsts))
 
 
 def _week(instant: str) -> Column:
