@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import MIN_WORD_LENGTH, combine_title_text, content_tokens, drop_short_tokens
+from starsift.functions.text import MIN_WORD_LENGTH, combine_title_text, drop_short_tokens
 from starsift.kernels.text import clean_piece, content_token, rewrite_pieces
 from starsift.operators.lemmas import Lexicon, lemmatize, tag_tokens
 from starsift.sources.scratch import materialize
@@ -26,7 +26,7 @@ def clean_text(reviews: DataFrame, stop_words: Collection[str], lexicon: Lexicon
     """
     texts = reviews.withColumn("full_text", combine_title_text(F.col("title"), F.col("text")))
     if lexicon is None:
-        return texts.withColumn("clean_text", _sentence(content_tokens(F.col("full_text"), stop_words)))
+        return texts.withColumn("clean_text", _sentence(_tokens(stop_words)))
     if lexicon.broadcast is None:
         return _clean_by_joins(texts, stop_words, lexicon)
     skipped, dictionaries = frozenset(stop_words), lexicon.broadcast
@@ -40,6 +40,11 @@ def token_text(text: Column, stop_words: Collection[str]) -> Column:
     return _rewrite(text, lambda: partial(content_token, skipped))
 
 
+def _tokens(stop_words: Collection[str]) -> Column:
+    """The tokens of `full_text`. Every way of cleaning gets them from Python, as the JVM knows fewer digits."""
+    return F.split(token_text(F.col("full_text"), stop_words), " ")
+
+
 def _sentence(words: Column) -> Column:
     return F.array_join(drop_short_tokens(words, MIN_WORD_LENGTH), " ")
 
@@ -57,7 +62,7 @@ def _rewrite(text: Column, load_rule: Callable[[], Callable[[str], str | None]])
 
 
 def _clean_by_joins(texts: DataFrame, stop_words: Collection[str], lexicon: Lexicon) -> DataFrame:
-    pieces = F.posexplode(content_tokens(F.col("full_text"), stop_words)).alias("place", "token")
+    pieces = F.posexplode(_tokens(stop_words)).alias("place", "token")
     tokens = texts.select("review_id", pieces)
     tagged = tag_tokens(tokens.select("token").distinct(), lexicon.tags)
     inflected = lemmatize(tagged, lexicon.lemmas, lexicon.exceptions).where("lemma <> token")

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -74,6 +75,13 @@ def test_a_lexicon_too_large_to_broadcast_cleans_alike(spark, monkeypatch):
     assert broadcast[-1][-1] == "love love box be cheap"
 
 
+@pytest.mark.parametrize("broadcast_rows", [None, 3, 1000])
+def test_the_newest_digits_are_dropped_however_text_is_cleaned(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lemmas, "MAX_BROADCAST_ROWS", broadcast_rows)
+    reviews = untitled(spark, ["soap ab\N{KAWI DIGIT ZERO} cd\N{TANGSA DIGIT ZERO} lid"])
+    assert rows(clean_text(reviews, (), broadcast_rows and make_lexicon(spark)), "clean_text") == [("soap lid",)]
+
+
 def test_batch_and_column_tokenizers_agree(spark):
     reviews = untitled(spark, shop.ODD_TEXTS[1:])
     native = F.array_join(text.content_tokens(F.col("text"), shop.STOP_WORDS), " ")
