@@ -121,6 +121,15 @@ def evidence_per_model(terms: Terms, vocabulary: pa.Table) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
 
 
+def column_sums(terms: Terms, table: pa.Table) -> pa.ListArray:
+    """Per text, the sum over its distinct terms of each column that follows the table's terms."""
+    places = pc.index_in(terms.distinct, table["term"]).fill_null(-1).to_numpy().astype(np.int64)[terms.codes]
+    rows, places, _ = _tally(terms.rows[places >= 0], places[places >= 0])
+    columns = [np.bincount(rows, column.to_numpy()[places], terms.n_texts) for column in table.columns[1:]]
+    offsets = np.arange(terms.n_texts + 1, dtype=np.int32) * len(columns)
+    return pa.ListArray.from_arrays(offsets, np.column_stack(columns).ravel().astype(float))
+
+
 def evidence_and_coverage(terms: Terms, vocabulary: pa.Table) -> pa.StructArray:
     """Per text, its `linear_evidence`, its number of single words, and how many of these are unknown."""
     is_word = pc.invert(pc.match_substring(terms.distinct, " "))

@@ -1,79 +1,97 @@
-"""Themes of negative reviews, learned by MLlib's latent Dirichlet allocation."""
+"""Themes of negative reviews: a mixture of word distributions, fitted by EM (Nigam et al., 2000).
 
+The model is a table with a row per word, so the vocabulary may have any size; MLlib's topic models hold it
+in one dense matrix. Every word of a complaint counts, by how much more common it is in complaints than in
+reviews at large. With equal weights, themes would describe products, not what is wrong with them.
+"""
+
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from starsift.functions.labels import NEGATIVE
-from starsift.operators.distribute import spread
+from starsift.functions.numeric import rank_key
+from starsift.functions.sampling import pick
+from starsift.kernels.terms import column_sums
+from starsift.operators.distribute import top_k
 from starsift.operators.prepare import reviews_with_sentiment
-from starsift.operators.terms import Analyzer
-from starsift.sources.scratch import enable_checkpoints
+from starsift.operators.terms import Analyzer, TermLookup
+from starsift.sources.scratch import materialize
+from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
 
 TOPICS = 8
-# The model is a dense topics-by-words matrix that every task holds.
-TOPIC_WORDS = 20_000
-_PASSES = 20
+
+_PASSES = 10
+# A word is weighed as if this many more reviews that are no complaints held it, so that a typo tells little.
+_DOUBT = 5
 
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """Fitted themes over a list of `words`."""
+    """Fitted themes: the reviews in each, `sizes`, and per word (term, weight, counts) those that hold it."""
 
     analyzer: Analyzer
-    words: list[str]
-    themes: LocalLDAModel
+    sizes: Sequence[float]
+    words: DataFrame
 
     def typical_words(self, k: int = 10) -> DataFrame:
-        """(topic, rank, word, weight): each theme's `k` most probable words."""
-        described = self.themes.describeTopics(k)
-        entries = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
-        ranked = entries.selectExpr(
-            "topic", "pos + 1 AS rank", "col.termIndices AS column", "col.termWeights AS weight"
+        """(topic, rank, word, weight): each theme's `k` words that are most common in it, telling, and its own."""
+        overall = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count).alias("overall")
+        counts = self.words.select("term", "weight", overall, F.posexplode("counts").alias("topic", "n"))
+        weighed = counts.selectExpr("topic", "term AS word", "weight * n * n / overall AS weight")
+        ranked = top_k(weighed, ["topic"], [rank_key("weight").desc(), "word"], k)
+        return ranked.select("topic", "rank", "word", "weight")
+
+    def with_shares(self, reviews: DataFrame) -> DataFrame:
+        """Add `shares`, each theme's probability. A review without words gets the shares of all complaints."""
+        themes = range(len(self.sizes))
+        smoothed = [F.col("counts")[theme] + 1 for theme in themes]
+        totals = self.words.agg(*(F.sum(F.col("weight") * count) for count in smoothed)).first()
+        evidence = [(F.col("weight") * F.log(smoothed[n] / (totals[n] or 1))).alias(f"theme_{n}") for n in themes]
+        lookup = TermLookup(self.words.select("term", *evidence), self.analyzer)
+
+        priors = F.lit([math.log(size + 1) for size in self.sizes])
+        weighed = lookup.add_column(reviews, "shares", ArrayType(DoubleType()), column_sums)
+        return (
+            weighed.withColumn("shares", F.zip_with("shares", priors, lambda own, prior: own + prior))
+            .withColumn("shares", F.expr("transform(shares, own -> exp(own - array_max(shares)))"))
+            .withColumn("shares", F.expr("transform(shares, own -> own / aggregate(shares, 0d, (a, b) -> a + b))"))
         )
-        return ranked.join(self._columns(described.sparkSession), "column").select("topic", "rank", "word", "weight")
-
-    def mix(self, reviews: DataFrame, *carried: str) -> DataFrame:
-        """(topic, share) per review and theme. A review with none of the words has no rows."""
-        mixes = self.themes.transform(_word_counts(reviews, self.analyzer, self.words))
-        shares = mixes.select(*carried, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
-        return shares.where("share > 0")
 
     def save(self, folder: Workspace) -> None:
-        """Store the model with its words."""
-        folder.save_with_model("topic_model", self._columns(folder.spark), self.themes)
-
-    def _columns(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pa.table({"column": range(len(self.words)), "word": self.words}))
+        """Store the model as `topic_model` and `topic_sizes`."""
+        sizes = few_rows(folder.spark, list(enumerate(self.sizes)), "topic int, n_reviews double")
+        folder.save_all(topic_model=self.words, topic_sizes=sizes)
 
 
-def _word_counts(reviews: DataFrame, analyzer: Analyzer, words: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="features")
-    return counter.transform(reviews.withColumn("terms", analyzer.terms()))
+def _word_weights(docs: DataFrame, complaints: DataFrame, analyzer: Analyzer, complaint_share: float) -> DataFrame:
+    in_complaints = analyzer.document_frequencies(complaints).toDF("term", "negative")
+    counts = in_complaints.join(analyzer.document_frequencies(docs), "term")
+    weight = F.col("negative") / (F.col("df") + _DOUBT) / complaint_share
+    return materialize(counts.select("term", weight.alias("weight")))
 
 
-def complaint_words(docs: DataFrame, analyzer: Analyzer, limit: int = TOPIC_WORDS) -> list[str]:
-    """The words that themes are made of: the most common of those that recur in negative reviews and are
-    no rarer there than elsewhere. Without that test, themes would describe products, not complaints."""
-    n_negative, n_all = docs.agg(F.count_if(F.col("sentiment") == NEGATIVE), F.count("*")).first()
-    in_complaints = analyzer.document_frequencies(reviews_with_sentiment(docs, NEGATIVE)).toDF("term", "negative")
-    counts = in_complaints.join(analyzer.document_frequencies(docs).toDF("term", "all"), "term")
-    telling = counts.where((F.col("negative") > 1) & (F.col("negative") / F.col("all") >= n_negative / max(n_all, 1)))
-    return [row.term for row in telling.orderBy(F.desc("negative"), "term").take(limit)]
+def _estimate(shared_out: DataFrame, weights: DataFrame, analyzer: Analyzer, k: int) -> TopicModel:
+    sums = F.array(*(F.round(F.sum(F.col("shares")[theme]), 6) for theme in range(k))).alias("counts")
+    holders = shared_out.select(F.explode(F.array_distinct(analyzer.terms())).alias("term"), "shares")
+    words = materialize(weights.join(holders.groupBy("term").agg(sums), "term"))
+    return TopicModel(analyzer, shared_out.agg(sums).first().counts, words)
 
 
 def fit_topics(docs: DataFrame, analyzer: Analyzer, k: int = TOPICS, seed: int = 0) -> TopicModel | None:
-    """Learn `k` themes from all negative reviews among `docs`; None if no word recurs in them."""
-    words = complaint_words(docs, analyzer)
-    if not words:
+    """Learn `k` themes from all words of all negative reviews among `docs`; None if there is no such review."""
+    complaints = materialize(reviews_with_sentiment(docs, NEGATIVE).select("review_id", "clean_text"))
+    n_complaints = complaints.count()
+    if not n_complaints:
         return None
-    enable_checkpoints(docs.sparkSession)
-    complaints = spread(reviews_with_sentiment(docs, NEGATIVE), "review_id").sortWithinPartitions("review_id")
-    learner = LDA(k=k, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    return TopicModel(analyzer, words, learner.fit(_word_counts(complaints, analyzer, words)))
+    weights = _word_weights(docs, complaints, analyzer, n_complaints / docs.count())
+    at_random = F.array(*((pick(k, seed, "review_id") == theme).cast("double") for theme in range(k)))
+    model = _estimate(complaints.withColumn("shares", at_random), weights, analyzer, k)
+    for _ in range(_PASSES):
+        model = _estimate(materialize(model.with_shares(complaints)), weights, analyzer, k)
+    return model

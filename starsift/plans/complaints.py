@@ -34,8 +34,8 @@ def item_complaint_terms(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def complaint_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOPICS) -> DataFrame:
     """Learn themes from the negative reviews, and give each product's mix of them.
 
-    One row per product and theme: the theme's mean `share` in the product's `n_reviews` negative reviews
-    that use any theme's words, and its ten `typical_words`. The model, `topic_words` and `item_topics` are stored.
+    One row per product and theme: the theme's mean `share` in all the product's `n_reviews` negative reviews,
+    and its ten `typical_words`. A product's shares sum to 1. The model, `topic_words` and `item_topics` are stored.
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
     model = fit_topics(inputs.documents, inputs.single_words, k)
@@ -46,8 +46,9 @@ def complaint_topics(spark: SparkSession, data_dir: str, output_dir: str | None
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
     labels = words.groupBy("topic").agg(F.array_join(in_order.word, " ").alias("typical_words"))
     mixes = (
-        model.mix(reviews_with_sentiment(inputs.documents, NEGATIVE), "item_id")
+        model.with_shares(reviews_with_sentiment(inputs.documents, NEGATIVE))
+        .select("item_id", F.posexplode_outer("shares").alias("topic", "share"))
         .groupBy("item_id", "topic")
         .agg(F.avg("share").alias("share"), F.count("*").alias("n_reviews"))
     )
-    return out.save("item_topics", mixes.join(labels, "topic").select(*mixes.columns, "typical_words"))
+    return out.save("item_topics", mixes.join(labels, "topic", "left").select(*mixes.columns, "typical_words"))
