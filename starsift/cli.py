@@ -45,6 +45,7 @@ _OPTION_HELP = {
     "reviews_dir": "folder where Parquet files of reviews land (default: replay the table)",
     "requests_dir": "folder where Parquet files of requests land (default: replay the table)",
     "changes_dir": "folder where Parquet files of changes land (default: replay the table)",
+    "max_train_rows": "most labelled reviews to fit on; all are scored (default: %(default)s)",
     "keep_running": "wait for more files instead of stopping when all have been handled",
     "user": "answer this one name instead of the table rec_requests",
 }

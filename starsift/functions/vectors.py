@@ -4,17 +4,17 @@ Spark has no function that builds a sparse vector, and interprets lambdas over m
 work on Arrow batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, MapType
 
-from starsift.kernels.vectors import as_ml_vectors, fold, mix, select
+from starsift.kernels.vectors import as_ml_vectors, mix, project
 
 VECTOR = MapType(LongType(), DoubleType())
 
@@ -32,14 +32,9 @@ def interpolate(start: Column, end: Column, gap: Column) -> Column:
     return _per_batch(mix, VECTOR, start, end, gap)
 
 
-def fold_vector(vector: Column, size: int) -> Column:
-    """The vector with its keys taken modulo `size`, and entries that then collide added up."""
-    return _per_batch(partial(fold, size=size), VECTOR, vector)
-
-
-def select_features(vector: Column, features: Sequence[int]) -> Column:
-    """The vector's entries for a short ascending list of `features`, keyed by their position in the list."""
-    return _per_batch(partial(select, wanted=np.array(features, np.int64)), VECTOR, vector)
+def project_vector(vector: Column, projection: Broadcast) -> Column:
+    """The vector in other coordinates; `projection` holds ascending features, and a column and a scale for each."""
+    return _per_batch(lambda vectors: project(vectors, *projection.value), VECTOR, vector)
 
 
 def to_ml_vector(vector: Column, size: int) -> Column:

@@ -31,6 +31,11 @@ def bag_counts(keys: np.ndarray, trees: np.ndarray) -> np.ndarray:
     return np.searchsorted(_POISSON_STEPS, mixed >> 32)
 
 
+def weight_bins(weights: np.ndarray) -> np.ndarray:
+    """The bin, from 1 up, of each non-zero weight."""
+    return np.ceil(np.sqrt(weights) * BINS).clip(1, BINS).astype(np.int8)
+
+
 class Postings:
     """A batch of rows with lists of `features` and `weights`, indexed by feature."""
 
@@ -40,7 +45,7 @@ class Postings:
         order = np.argsort(codes)
         self.n_rows = len(batch)
         self.rows = pc.list_parent_indices(batch["features"]).to_numpy().astype(np.int32)[order]
-        self.bins = np.ceil(np.sqrt(weights) * BINS).clip(1, BINS).astype(np.int8)[order]
+        self.bins = weight_bins(weights)[order]
         self._features = coded.dictionary
         # A spare last count of 0 stands for any feature that the batch lacks.
         self._counts = np.bincount(codes, minlength=len(coded.dictionary) + 1)
@@ -82,16 +87,23 @@ def tally_roots(batch: pa.RecordBatch, n_trees: int, held_out: int) -> dict[str,
 
 
 def tally_features(
-    batch: pa.RecordBatch, postings: Postings, branches: Branches, tried: np.ndarray, sizes: np.ndarray, held_out: int
+    batch: pa.RecordBatch,
+    postings: Postings,
+    branches: Branches,
+    tried: np.ndarray,
+    sizes: np.ndarray,
+    held_out: int,
+    first_tree: int,
 ) -> dict[str, np.ndarray]:
     """Bootstrap counts of both labels per branch, tried feature and bin.
 
     `tried` lists (tree, feature). `sizes` holds the label counts of the open branches, and zeros for others.
+    Trees count from 0 here, and from `first_tree` in their forest.
     """
     n_holders, entries = postings.holders(tried[:, 1])
     asked, rows, bins = np.repeat(np.arange(len(tried)), n_holders), postings.rows[entries], postings.bins[entries]
     branch = postings.route(branches)[tried[asked, 0], rows].astype(np.int64)
-    counts = bag_counts(batch["key"].to_numpy()[rows], tried[asked, 0])
+    counts = bag_counts(batch["key"].to_numpy()[rows], first_tree + tried[asked, 0])
     used = (counts > 0) & (sizes[branch, 0] > 0) & (batch["fold"].to_numpy()[rows] != held_out)
 
     shape = (len(sizes), len(tried), BINS + 1)
@@ -109,7 +121,7 @@ def tally_features(
     }
 
 
-def mean_leaf_values(postings: Postings, branches: Branches, values: np.ndarray) -> np.ndarray:
+def sum_leaf_values(postings: Postings, branches: Branches, values: np.ndarray) -> np.ndarray:
     """Per row, and per row of `values` (one number per branch), the sum over the branches that it ends in."""
     place = postings.route(branches)
     # Most rows never leave most roots, so only the others are looked at one by one.
@@ -118,4 +130,4 @@ def mean_leaf_values(postings: Postings, branches: Branches, values: np.ndarray)
     sums = [
         value[: len(place)].sum() + np.bincount(rows, value[leaves] - value[trees], postings.n_rows) for value in values
     ]
-    return np.stack(sums, axis=1).clip(0, 1)
+    return np.stack(sums, axis=1)

@@ -34,18 +34,12 @@ def mix(starts: pa.MapArray, ends: pa.MapArray, gaps: pa.Array) -> pa.MapArray:
     return _add_up(len(gaps), *map(np.concatenate, zip(*scaled)))
 
 
-def fold(vectors: pa.MapArray, size: int) -> pa.MapArray:
-    """Feature numbers taken modulo `size`."""
-    rows, features, weights = entries_of(vectors)
-    return _add_up(len(vectors), rows, features % size, weights)
-
-
-def select(vectors: pa.MapArray, wanted: np.ndarray) -> pa.MapArray:
-    """The entries of the ascending features `wanted`, numbered by their position there."""
-    rows, features, weights = entries_of(vectors)
-    places = np.searchsorted(wanted, features)
-    kept = np.append(wanted, -1)[places] == features
-    return pa.MapArray.from_arrays(row_offsets(rows[kept], len(vectors)), places[kept], weights[kept])
+def project(vectors: pa.MapArray, features: np.ndarray, columns: np.ndarray, scales: np.ndarray) -> pa.MapArray:
+    """Each weight of `features[i]` times `scales[i]`, added into `columns[i]`. Every feature must be listed."""
+    rows, held, weights = entries_of(vectors)
+    coded = pa.array(held).dictionary_encode()
+    places = np.searchsorted(features, coded.dictionary)[coded.indices]
+    return _add_up(len(vectors), rows, columns[places], weights * scales[places])
 
 
 def as_ml_vectors(vectors: pa.MapArray, size: int) -> pa.StructArray:

@@ -1,85 +1,121 @@
-"""Gradient-boosted trees for log loss, fitted by MLlib."""
+"""Gradient-boosted trees for log loss over the whole vocabulary.
 
-import math
-from collections.abc import Sequence
+MLlib's trees expand every row to the width of the vocabulary, which text cannot afford. Here the sparse
+weights are divided by word into groups. For each new tree, every group's task grows the best tree that its
+words allow, and the one that lowers the loss most is added. So every word, however rare, competes for every
+tree, and a tree costs one Spark job.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import predicted_label
-from starsift.functions.vectors import select_features, to_ml_vector
-from starsift.operators.distribute import iteration_partitions
-from starsift.sources.scratch import enable_checkpoints
-from starsift.sources.tables import few_rows
+from starsift.functions.numeric import sigmoid
+from starsift.kernels.boosting import Entries, Tree, grow_tree
+from starsift.kernels.forest import weight_bins
+from starsift.models.forest import leaf_sums, routing
+from starsift.operators.distribute import Blocks, number_rows
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.workspace import Workspace
 
-# The smallest share of the train rows that a leaf may hold.
-MIN_LEAF_SHARE = 0.005
-_BINS = 8
-
 
 @dataclass(frozen=True, eq=False)
 class BoostedTrees:
-    """An MLlib model, and the ascending `features` that make up its input."""
+    """Branches (tree, level, parent, feature, bin), each with the `value` that it adds to the log-odds.
+
+    There are at most 2^depth per tree, whatever the size of the data.
+    """
 
-    trees: GBTClassificationModel
-    features: Sequence[int]
+    branches: pd.DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of class 1 and the `prediction` to reviews with a `vector`."""
-        scored = self.trees.transform(rows.withColumn("features", _inputs(self.features)))
-        probability = vector_to_array("probability")[1]
-        return scored.select(
-            *rows.columns, probability.alias("probability"), predicted_label(probability).alias("prediction")
-        )
+        shared = rows.sparkSession.sparkContext.broadcast((routing(self.branches), [self.branches.value.to_numpy()]))
+        scored = rows.withColumn("probability", sigmoid(leaf_sums(shared)[0]))
+        return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
     def save(self, folder: Workspace) -> "BoostedTrees":
-        """Store the model, and return the stored copy."""
-        features = few_rows(folder.spark, [(feature,) for feature in self.features], "feature bigint")
-        folder.save_with_model("boosted_trees", features, self.trees)
+        """Store the model as the table `boosted_trees`, and return the stored copy."""
+        numbered = pa.Table.from_pandas(self.branches.reset_index(names="branch"))
+        folder.save("boosted_trees", folder.spark.createDataFrame(numbered))
         return BoostedTrees.load(folder)
 
     @staticmethod
     def load(folder: Workspace) -> "BoostedTrees":
         """Read a model that `save` stored."""
-        features, trees = folder.load_with_model("boosted_trees", GBTClassificationModel)
-        return BoostedTrees(trees, sorted(row.feature for row in features.collect()))
+        return BoostedTrees(folder.load("boosted_trees").toArrow().sort_by("branch").drop_columns("branch").to_pandas())
+
+
+def _by_word_group(rows: DataFrame, n_groups: int) -> DataFrame:
+    """A stored table with one row per group of words, which holds the bytes of their `Entries`."""
+
+    def pack(group: pa.Table) -> pa.Table:
+        features, rows = group["feature"].to_numpy(), group["row"].to_numpy().astype(np.int32)
+        bins = weight_bins(group["weight"].to_numpy())
+        order = np.lexsort((rows, -bins, features))
+        return pa.table([[column[order].tobytes()] for column in (features, bins, rows)], Entries._fields)
+
+    entries = Blocks(n_groups).deal(rows.select("row", F.explode("vector").alias("feature", "weight")), "feature")
+    groups = entries.repartitionById(n_groups, "_block").groupBy("_block")
+    return materialize(groups.applyInArrow(pack, "features binary, bins binary, rows binary"))
+
+
+def _best_tree(groups: DataFrame, errors: np.ndarray, max_depth: int, min_leaf_weight: float) -> Tree:
+    shared = groups.sparkSession.sparkContext.broadcast(errors)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in (row for batch in batches for row in batch.to_pylist()):
+            entries = Entries(*map(np.frombuffer, group.values(), (np.int64, np.int8, np.int32)))
+            gain, *arrays = grow_tree(entries, shared.value, max_depth, min_leaf_weight)
+            yield pa.record_batch([[gain], *([array.tobytes()] for array in arrays)], Tree._fields)
+
+    grown = groups.mapInArrow(grow, "gain double, branches binary, values binary, places binary")
+    try:
+        best = grown.orderBy(F.desc("gain"), "branches").first()
+    finally:
+        shared.destroy()
+    if best is None:
+        return grow_tree(Entries(*np.empty((3, 0), int)), errors, max_depth, min_leaf_weight)
+    branches = np.frombuffer(best.branches, np.int64).reshape(-1, 4)
+    return Tree(best.gain, branches, np.frombuffer(best.values), np.frombuffer(best.places, np.int16))
 
 
-def _inputs(features: Sequence[int]) -> Column:
-    return to_ml_vector(select_features(F.col("vector"), features), max(len(features), 1))
+def _in_level_order(trees: list[pd.DataFrame]) -> pd.DataFrame:
+    """The branches of all trees as one table, numbered in the order that routing expects."""
+    joined = pd.concat(trees, keys=range(len(trees)), names=["tree", "own"]).reset_index()
+    joined = joined.sort_values(["level", "tree", "feature"], ignore_index=True)
+    numbers = pd.MultiIndex.from_frame(joined[["tree", "own"]])
+    parents = numbers.get_indexer(pd.MultiIndex.from_frame(joined[["tree", "parent"]]))
+    return joined.assign(parent=parents).drop(columns="own")
 
 
 def fit_boosted_trees(
-    train: DataFrame, n_trees: int = 100, max_depth: int = 6, step: float = 0.3, seed: int = 0
+    train: DataFrame,
+    n_trees: int = 100,
+    max_depth: int = 6,
+    step: float = 0.3,
+    min_leaf_weight: float = 1.0,
+    word_groups: int = 8,
 ) -> BoostedTrees:
-    """Boost on (row_key, label, vector). Each split chooses from a random square root of the words.
+    """Boost on (row_key, label, vector). The result does not depend on how the rows are partitioned.
 
-    MLlib expands every row to the full width of its input. A word in fewer rows than a leaf must hold can
-    never be split on, so such words are left out. That bounds the width at the mean number of words per
-    review over `MIN_LEAF_SHARE`, however large the vocabulary grows.
+    A leaf's rows must have a summed p * (1 - p) of `min_leaf_weight`, which at the start is four rows. Their
+    labels and errors are held in one place, so the rows must be bounded, as `Dataset.limited` does.
     """
-    spark, n_rows = train.sparkSession, train.count()
-    min_leaf = math.ceil(MIN_LEAF_SHARE * n_rows)
-    holders = train.select(F.explode(F.map_keys("vector")).alias("feature")).groupBy("feature").count()
-    features = sorted(row.feature for row in holders.where(F.col("count") >= min_leaf).collect())
-
-    enable_checkpoints(spark)
-    inputs = (
-        train.select("row_key", "label", _inputs(features).alias("features"))
-        .repartition(iteration_partitions(spark, n_rows), "row_key")
-        .sortWithinPartitions("row_key")
-    )
-    learner = GBTClassifier(
-        maxIter=n_trees,
-        maxDepth=max_depth,
-        stepSize=step,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy="sqrt",
-        maxBins=_BINS,
-        seed=seed,
-    )
-    return BoostedTrees(learner.fit(inputs), features)
+    with scratch_scope():
+        rows = materialize(number_rows(train.select("row_key", "label", "vector"), "row_key", "row"))
+        labels = rows.select("row", "label").toArrow().sort_by("row")["label"].to_numpy()
+        groups, margins, trees = _by_word_group(rows, word_groups), np.zeros(len(labels)), []
+        for _ in range(n_trees):
+            errors = (labels - 1 / (1 + np.exp(-margins))).astype(np.float32)
+            tree = _best_tree(groups, errors, max_depth, min_leaf_weight)
+            margins += step * tree.values[tree.places]
+            branches = pd.DataFrame(tree.branches, columns=["level", "parent", "feature", "bin"])
+            trees.append(branches.assign(value=step * tree.values))
+    return BoostedTrees(_in_level_order(trees))

@@ -1,9 +1,10 @@
 """The labelled vectors that sentiment classifiers are fitted on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.operators.balancing import ClassSizes, synthetic_rows, with_synthetic_rows
 from starsift.operators.distribute import number_rows
@@ -12,6 +13,10 @@ from starsift.operators.terms import Analyzer
 from starsift.operators.tfidf import fit_tfidf, tfidf_vectors
 from starsift.sources.scratch import materialize
 
+# The most labelled reviews that a classifier is fitted on, unless a job is told otherwise.
+MAX_TRAIN_ROWS = 1_000_000
+_LIMIT_SEED = 5
+
 
 @dataclass(frozen=True, eq=False)
 class FeatureSpace:
@@ -59,6 +64,22 @@ class Dataset:
         """The class sizes of the train rows."""
         return ClassSizes.of(self.train)
 
+    def limited(self, max_rows: int) -> "Dataset":
+        """The same data with at most `max_rows` train rows to fit on. Vocabulary and test rows stay whole.
+
+        Each class keeps its share, and at least one row. Rows are drawn by a hash of their id, so that a rerun
+        draws the same.
+        """
+        if max_rows < 2:
+            raise ValueError("a classifier needs at least two rows to learn from")
+        if self.sizes.total <= max_rows:
+            return self
+        n_rare = -(-max_rows * self.sizes.minority // self.sizes.total)
+        quota = F.when(F.col("label") == self.sizes.minority_label, n_rare).otherwise(max_rows - n_rare)
+        keys = number_rows(self.train.select("review_id", "label"), "review_id", "place", _LIMIT_SEED, by=["label"])
+        drawn = materialize(keys.where(F.col("place") < quota).select("review_id"))
+        return replace(self, train=materialize(self.train.join(drawn, "review_id", "left_semi")))
+
     @cached_property
     def balanced(self) -> DataFrame:
         """The train rows and the synthetic ones, which are computed once. Test rows play no part in them."""

@@ -5,27 +5,32 @@ labels only for the rows that hold a tried word, and Spark adds up the counts an
 
 The nodes on one level of a tree try the same random words. Any single review still meets an independent
 draw at every split on its path, so its prediction is distributed as if every node drew for itself.
+
+A tree depends only on the seed, its number and the rows. So trees are grown, stored and applied in groups of
+whatever size fits in memory, and the forest is the same.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.errors import ModelSizeError
 from starsift.functions.labels import predicted_label
-from starsift.kernels.forest import Postings, mean_leaf_values, tally_features, tally_roots
+from starsift.kernels.forest import Postings, sum_leaf_values, tally_features, tally_roots
 from starsift.operators.distribute import iteration_partitions
 from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
 
-# Branches of all forests grown together. They are broadcast, at about 50 bytes each.
-MAX_BRANCHES = 10_000_000
+# Branches of the trees that are grown or applied together. They are broadcast, at about 50 bytes each.
+GROUP_BRANCHES = 2_000_000
 NO_FOLD = -1
 
 _MIN_TASK_ROWS = 5_000
@@ -66,79 +71,102 @@ DEFAULT_FOREST = ForestSettings()
 TUNED_FOREST = ForestSettings(n_trees=500, max_depth=10, min_leaf=125, min_split=200, max_features=10)
 
 
+def routing(branches: pd.DataFrame) -> dict[str, np.ndarray]:
+    """The columns of some trees' branches that decide where a row goes."""
+    return {name: branches[name].to_numpy() for name in ("tree", "level", "parent", "feature", "bin")}
+
+
+def leaf_sums(trees: Broadcast) -> Column:
+    """Given a `routing` and lists of one value per branch: each list's sum over the leaves of a row's `vector`."""
+
+    @F.arrow_udf("array<double>")
+    def add_leaves(features: pa.Array, weights: pa.Array) -> pa.Array:
+        sums = sum_leaf_values(Postings(pa.record_batch({"features": features, "weights": weights})), *trees.value)
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
+
+    return add_leaves(F.map_keys("vector"), F.map_values("vector"))
+
+
+def _votes(branches: pd.DataFrame, settings: ForestSettings) -> np.ndarray:
+    """Per branch of a group, its tree's share of the vote; a branch that is pruned away votes as its parent does."""
+    start, parent = branches[["n0", "n1"]].to_numpy(), branches.parent.to_numpy()
+    levels = [born for level, born in sorted(branches.groupby("level").indices.items()) if level >= 0]
+    sizes, kept = start.copy(), (branches.level < 0).to_numpy(copy=True)
+    for born in levels[: settings.max_depth]:
+        split = born[kept[parent[born]] & (sizes[parent[born]].sum(axis=1) >= settings.min_split)]
+        kept[split] = True
+        sizes[parent[split]] -= start[split]
+    total = sizes.sum(axis=1)
+    values = np.divide(sizes[:, 1], total, out=np.full(len(total), 0.5), where=total > 0)
+    for born in levels:
+        values[born] = np.where(kept[born], values[born], values[parent[born]])
+    return values * (branches.first_tree + branches.tree < settings.n_trees).to_numpy() / settings.n_trees
+
+
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """Branches (tree, level, parent, feature, bin), with the label counts (n0, n1) that each started with."""
+    """A table of branches (branch, tree, level, parent, feature, bin), with the label counts (n0, n1) of each.
+
+    Branches and trees are numbered from 0 within each group of trees, which its `first_tree` names.
+    """
+
+    branches: DataFrame
 
-    branches: pd.DataFrame
+    @cached_property
+    def _groups(self) -> list[tuple[int, int, int]]:
+        """(first_tree, number of trees, depth) of each group."""
+        return sorted(self.branches.groupBy("first_tree").agg(F.max("tree") + 1, F.max("level") + 1).collect())
+
+    @property
+    def size(self) -> ForestSettings:
+        """The number of trees and their greatest depth."""
+        _, n_trees, depths = zip(*self._groups)
+        return ForestSettings(sum(n_trees), max(depths))
+
+    def group(self, first_tree: int) -> pd.DataFrame:
+        """One group's branches, in memory."""
+        return self.branches.where(F.col("first_tree") == first_tree).toArrow().sort_by("branch").to_pandas()
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the trees' mean `probability` of class 1, and the `prediction`, to rows with a `vector`."""
-        whole = ForestSettings(int(self.branches.tree.max()) + 1, int(self.branches.level.max()) + 1)
-        scored = rows.withColumn("probability", self.probabilities(rows, [whole])[0])
-        return scored.withColumn("prediction", predicted_label(F.col("probability")))
+        scored = self.with_probabilities(rows, [self.size]).withColumn("probability", F.col("probabilities")[0])
+        return scored.withColumn("prediction", predicted_label(F.col("probability"))).drop("probabilities")
 
-    def probabilities(self, rows: DataFrame, prunings: Sequence[ForestSettings]) -> Column:
-        """For `rows`, an array of the probabilities under fewer trees, less depth or a larger `min_split`.
+    def with_probabilities(self, rows: DataFrame, prunings: Sequence[ForestSettings]) -> DataFrame:
+        """Add an array of the `probabilities` under fewer trees, less depth or a larger `min_split`.
 
         Each is exactly what a forest grown with those settings would give, so tuning them needs one fit.
+        One group of trees is broadcast at a time.
         """
-        values = np.stack([self._leaf_values(settings) for settings in prunings])
-        shared = rows.sparkSession.sparkContext.broadcast((_routing(self.branches), values))
-
-        @F.arrow_udf("array<double>")
-        def vote(features: pa.Array, weights: pa.Array) -> pa.Array:
-            batch = pa.record_batch({"features": features, "weights": weights})
-            means = mean_leaf_values(Postings(batch), *shared.value)
-            return pa.ListArray.from_arrays(np.arange(len(means) + 1, dtype=np.int32) * means.shape[1], means.ravel())
-
-        return vote(F.map_keys("vector"), F.map_values("vector"))
+        rows = rows.withColumn("probabilities", F.array_repeat(F.lit(0.0), len(prunings)))
+        for first_tree, _, _ in self._groups:
+            branches = self.group(first_tree)
+            votes = [_votes(branches, settings) for settings in prunings]
+            shared = rows.sparkSession.sparkContext.broadcast((routing(branches), votes))
+            rows = rows.withColumn("probabilities", F.zip_with("probabilities", leaf_sums(shared), lambda a, b: a + b))
+            if first_tree < self._groups[-1][0]:
+                rows = materialize(rows)
+                shared.destroy()
+        # Rounding keeps a tie at one half from depending on the order of the sum.
+        return rows.withColumn("probabilities", F.transform("probabilities", lambda total: F.round(total, 12)))
 
     def save(self, folder: Workspace) -> "Forest":
         """Store the forest as the table `forest`, and return the stored copy."""
-        numbered = pa.Table.from_pandas(self.branches.reset_index(names="branch"))
-        folder.save("forest", folder.spark.createDataFrame(numbered))
-        return Forest.load(folder)
+        return Forest(folder.save("forest", self.branches))
 
     @staticmethod
     def load(folder: Workspace) -> "Forest":
-        """Read a forest that `save` stored."""
-        stored = folder.load("forest")
-        _check_size(stored.count())
-        return Forest(stored.toArrow().sort_by("branch").drop_columns("branch").to_pandas())
-
-    def _leaf_values(self, settings: ForestSettings) -> np.ndarray:
-        """Per branch, its tree's share of the vote; a branch that is pruned away votes as its parent does."""
-        start, parent = self.branches[["n0", "n1"]].to_numpy(), self.branches.parent.to_numpy()
-        levels = [born for level, born in sorted(self.branches.groupby("level").indices.items()) if level >= 0]
-        sizes, kept = start.copy(), (self.branches.level < 0).to_numpy(copy=True)
-        for born in levels[: settings.max_depth]:
-            split = born[kept[parent[born]] & (sizes[parent[born]].sum(axis=1) >= settings.min_split)]
-            kept[split] = True
-            sizes[parent[split]] -= start[split]
-        total = sizes.sum(axis=1)
-        values = np.divide(sizes[:, 1], total, out=np.full(len(total), 0.5), where=total > 0)
-        for born in levels:
-            values[born] = np.where(kept[born], values[born], values[parent[born]])
-        return values * (self.branches.tree.to_numpy() < settings.n_trees) / settings.n_trees
-
-
-def _routing(branches: pd.DataFrame) -> dict[str, np.ndarray]:
-    return {name: branches[name].to_numpy() for name in ("tree", "level", "parent", "feature", "bin")}
-
-
-def _check_size(n_branches: int) -> None:
-    if n_branches > MAX_BRANCHES:
-        raise ModelSizeError(f"the trees outgrow {MAX_BRANCHES} branches; raise min_leaf or lower max_depth")
+        """Open a forest that `save` stored."""
+        return Forest(folder.load("forest"))
 
 
 class _Growth:
-    """A forest under way: its branches so far, their present label counts, and which of them may split."""
+    """A group of trees under way: its branches so far, their present label counts, and which may split."""
 
-    def __init__(self, settings: ForestSettings, held_out: int, roots: np.ndarray):
-        self.settings, self.held_out = settings, held_out
-        trees = np.arange(settings.n_trees)
-        self.branches = pd.DataFrame(
+    def __init__(self, settings: ForestSettings, held_out: int, first_tree: int, roots: np.ndarray):
+        self.settings, self.held_out, self.first_tree = settings, held_out, first_tree
+        trees = np.arange(len(roots))
+        self.newest = self.branches = pd.DataFrame(
             {"tree": trees, "level": -1, "parent": trees, "feature": -1, "bin": 0, "n0": roots[:, 0], "n1": roots[:, 1]}
         )
         self.open_sizes = self._splittable(roots)
@@ -156,12 +184,14 @@ class _Growth:
         """The (tree, feature) to try on this level. A draw depends only on the seed, the tree and the level."""
         trees = self.branches.tree[self.open_sizes[:, 0] > 0].unique() if level < self.settings.max_depth else []
         count = min(self.settings.max_features or math.isqrt(n_features), n_features)
-        draws = [np.random.default_rng([seed, tree, level]).choice(n_features, count, replace=False) for tree in trees]
+        generators = (np.random.default_rng([seed, self.first_tree + tree, level]) for tree in trees)
+        draws = [generator.choice(n_features, count, replace=False) for generator in generators]
         return np.column_stack([np.repeat(trees, count), np.ravel(draws)]).astype(np.int64)
 
     def task(self, tried: np.ndarray) -> tuple:
-        """The smallest leaf size, then what `tally_features` needs to know about this forest."""
-        return self.settings.min_leaf, _routing(self.branches), tried, self.open_sizes, self.held_out
+        """What tasks need to know on one level: the smallest leaf, the open branches and their sizes, and so on."""
+        is_open = np.flatnonzero(self.open_sizes[:, 0])
+        return self.settings.min_leaf, is_open, self.open_sizes[is_open], tried, self.held_out, self.first_tree
 
     def split(self, level: int, splits: pd.DataFrame) -> None:
         """Add a level's branches. An open branch that found no split becomes a leaf."""
@@ -170,7 +200,7 @@ class _Growth:
         taken, staying = born[["n0", "n1"]].to_numpy(), np.zeros_like(self.open_sizes)
         staying[born.parent] = self.open_sizes[born.parent] - taken
         self.open_sizes = self._splittable(np.vstack([staying, taken]))
-        self.branches = pd.concat([self.branches, born], ignore_index=True)
+        self.newest, self.branches = born, pd.concat([self.branches, born], ignore_index=True)
 
 
 def fit_forests(
@@ -183,7 +213,8 @@ def fit_forests(
     """Grow several forests in the same passes over (row_key, label, vector), splitting by Gini impurity.
 
     Every tree sees a bootstrap sample of all rows. With `held_out`, each forest leaves out one `fold`.
-    The result depends on the seed and the rows, not on how they are partitioned.
+    The result depends on the seed and the rows, not on how they are partitioned. A single tree, which has
+    fewer branches than there are rows, must fit in memory; `Dataset.limited` sees to that.
     """
     partitions = iteration_partitions(train.sparkSession, train.count(), _MIN_TASK_ROWS)
     rows = materialize(
@@ -197,18 +228,48 @@ def fit_forests(
     )
     held_out = held_out or [NO_FOLD] * len(settings)
     roots = _root_sizes(rows, max(each.n_trees for each in settings), sorted(set(held_out)))
-    growths = [_Growth(each, fold, roots[fold][: each.n_trees]) for each, fold in zip(settings, held_out)]
 
-    for level in range(max(each.max_depth for each in settings)):
-        draws = {number: growth.tried(level, n_features, seed) for number, growth in enumerate(growths)}
-        tried = {number: draw for number, draw in draws.items() if len(draw)}
-        if not tried:
-            break
-        _check_size(sum(growth.most_branches_after_split for growth in growths))
-        splits = _best_splits(rows, growths, tried)
-        for number in tried:
-            growths[number].split(level, splits[splits.forest == number])
-    return [Forest(growth.branches) for growth in growths]
+    waiting = [(forest, tree) for forest, each in enumerate(settings) for tree in range(each.n_trees)]
+    at_once, stored = len(waiting), []
+    while waiting:
+        growths = {}
+        for forest, members in groupby(waiting[:at_once], key=lambda member: member[0]):
+            trees, fold = [tree for _, tree in members], held_out[forest]
+            growths[forest] = _Growth(settings[forest], fold, trees[0], roots[fold][trees])
+        if _grow(rows, growths, n_features, seed, GROUP_BRANCHES if at_once > 1 else math.inf):
+            stored.append(materialize(rows.sparkSession.createDataFrame(_branch_table(growths))))
+            waiting = waiting[at_once:]
+        else:
+            at_once = math.ceil(at_once / 3)
+    branches = reduce(DataFrame.union, stored)
+    return [Forest(branches.where(F.col("forest") == forest).drop("forest")) for forest in range(len(settings))]
+
+
+def _grow(rows: DataFrame, growths: dict[int, _Growth], n_features: int, seed: int, max_branches: float) -> bool:
+    """Grow groups of trees to the end, unless they might outgrow `max_branches`; return whether they did end."""
+    levels = []
+    try:
+        for level in range(max(growth.settings.max_depth for growth in growths.values())):
+            draws = {number: growth.tried(level, n_features, seed) for number, growth in growths.items()}
+            tried = {number: draw for number, draw in draws.items() if len(draw)}
+            if not tried:
+                break
+            if sum(growth.most_branches_after_split for growth in growths.values()) > max_branches:
+                return False
+            # Each level's branches are sent once, and stay on the executors until the trees are done.
+            levels.append(rows.sparkSession.sparkContext.broadcast({n: routing(growths[n].newest) for n in tried}))
+            splits = _best_splits(rows, levels, {number: growths[number].task(draw) for number, draw in tried.items()})
+            for number in tried:
+                growths[number].split(level, splits[splits.forest == number])
+        return True
+    finally:
+        for sent in levels:
+            sent.destroy()
+
+
+def _branch_table(growths: dict[int, _Growth]) -> pa.Table:
+    groups = [growth.branches.assign(forest=number, first_tree=growth.first_tree) for number, growth in growths.items()]
+    return pa.Table.from_pandas(pd.concat(groups).reset_index(names="branch"))
 
 
 def fit_random_forest(train: DataFrame, n_features: int, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
@@ -229,21 +290,25 @@ def _root_sizes(rows: DataFrame, n_trees: int, folds: Sequence[int]) -> dict[int
     return sizes
 
 
-def _best_splits(rows: DataFrame, growths: Sequence[_Growth], tried: dict[int, np.ndarray]) -> pd.DataFrame:
+def _best_splits(rows: DataFrame, levels: Sequence[Broadcast], tasks: dict[int, tuple]) -> pd.DataFrame:
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast([(number, *growths[number].task(draw)) for number, draw in tried.items()])
+    shared = spark.sparkContext.broadcast(tasks)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             postings = Postings(batch)
-            for number, min_leaf, *state in shared.value:
-                counts = tally_features(batch, postings, *state)
+            for number, (min_leaf, is_open, open_sizes, tried, *sample) in shared.value.items():
+                born = [level.value[number] for level in levels]
+                branches = {name: np.concatenate([some[name] for some in born]) for name in born[0]}
+                sizes = np.zeros((len(branches["tree"]), 2))
+                sizes[is_open] = open_sizes
+                counts = tally_features(batch, postings, branches, tried, sizes, *sample)
                 same = np.ones_like(counts["branch"])
                 yield pa.record_batch({"forest": number * same, "min_leaf": min_leaf * same, **counts})
 
     cell = "forest bigint, min_leaf bigint, branch bigint, all0 double, all1 double, feature bigint, bin bigint"
     counts = rows.mapInArrow(tally, f"{cell}, n0 double, n1 double")
-    tallies = counts.repartition("forest", "branch").groupBy(*counts.columns[:-2]).sum("n0", "n1")
+    tallies = counts.groupBy(*counts.columns[:-2]).sum("n0", "n1").repartition("forest", "branch")
     try:
         return spark.sql(_BEST_SPLITS, tallies=tallies.toDF(*counts.columns)).toArrow().to_pandas()
     finally:

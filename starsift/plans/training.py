@@ -2,6 +2,10 @@
 
 The production classifier uses words and word pairs. Candidates are compared on single words, with a split
 of their own. If the train set lacks a class there is nothing to learn, and a job returns no rows.
+
+Logistic regression and trees are fitted on at most `max_train_rows` train reviews, drawn repeatably within
+each class, which bounds the size of the model. Vocabulary and idf come from all reviews, and every test
+review is scored.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.models.boosting import fit_boosted_trees
-from starsift.models.features import Dataset, FeatureSpace
+from starsift.models.features import MAX_TRAIN_ROWS, Dataset, FeatureSpace
 from starsift.models.forest import DEFAULT_FOREST, TUNED_FOREST, ForestSettings, fit_forests, fit_random_forest
 from starsift.models.linear import LinearModel
-from starsift.models.logistic import OVERSAMPLED_TOLERANCE, fit_logistic
+from starsift.models.logistic import fit_logistic
 from starsift.models.naive_bayes import fit_naive_bayes, word_likelihoods
 from starsift.models.store import Classifier, save_model
 from starsift.models.tuning import FOREST_GRID, best_point, cross_validate_forests, grid_search, rank_settings
@@ -73,7 +77,7 @@ def assess(classifier: Classifier, data: Dataset, out: Workspace) -> DataFrame:
 
 
 def _fit_oversampled_logistic(data: Dataset) -> LinearModel:
-    return fit_logistic(data.balanced, data.space, tolerance=OVERSAMPLED_TOLERANCE, name="logistic_oversampled")
+    return fit_logistic(data.balanced, data.space, name="logistic_oversampled")
 
 
 def train_production_model(data: Dataset, out: Workspace) -> tuple[LinearModel, DataFrame]:
@@ -100,38 +104,47 @@ def _fit_forests(data: Dataset) -> dict[str, Classifier]:
     return dict(zip(FORESTS, fit_forests(data.balanced, data.space.size, list(FORESTS.values()))))
 
 
-def train_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_sentiment_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Train the production classifier, logistic regression on oversampled vectors, and score the test reviews.
 
     `output_dir` becomes a model folder that any job can take as its `model_dir`. The returned predictions
     come from the saved copy, and the evaluation tables and class counts are stored beside it.
     """
-    data = production_data(Inputs(spark, data_dir))
+    data = production_data(Inputs(spark, data_dir)).limited(max_train_rows)
     if not data.sizes.minority:
         return no_rows(spark, _PREDICTIONS)
     return train_production_model(data, Workspace(spark, output_dir))[1]
 
 
-def train_logistic_weighted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_logistic_weighted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Train and save the production classifier with class weights, which need no neighbour search."""
     out = Workspace(spark, output_dir)
 
     def fit(data: Dataset) -> Classifier:
         weights = data.sizes.row_weight()
-        return fit_logistic(data.train, data.space, row_weight=weights, name="logistic_weighted").save(out)
+        fitted = fit_logistic(data.train, data.space, row_weight=weights, name="logistic_weighted")
+        return save_model(fitted, data.space, out).classifier
 
-    return _train_and_assess(production_data(Inputs(spark, data_dir)), out, fit)
+    return _train_and_assess(production_data(Inputs(spark, data_dir)).limited(max_train_rows), out, fit)
 
 
-def train_logistic_unbalanced(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_logistic_unbalanced(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Train the baseline, logistic regression on the skewed classes as they are, and score the test reviews."""
-    data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
+    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
     return _train_and_assess(data, out, lambda data: fit_logistic(data.train, data.space))
 
 
-def train_logistic_oversampled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_logistic_oversampled(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Train the baseline again on oversampled vectors, to see what balancing alone does for the test reviews."""
-    data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
+    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
     return _train_and_assess(data, out, _fit_oversampled_logistic)
 
 
@@ -147,26 +160,32 @@ def naive_bayes_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_likelihoods(data.train, data.space)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_boosted_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Train gradient-boosted trees on oversampled vectors, and score the test reviews."""
-    data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
+    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
     return _train_and_assess(data, out, lambda data: fit_boosted_trees(data.balanced))
 
 
-def train_random_forests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_random_forests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Grow the default and the tuned random forest on oversampled vectors, and score the test reviews."""
-    data = study_data(Inputs(spark, data_dir))
+    data = study_data(Inputs(spark, data_dir)).limited(max_train_rows)
     if not data.sizes.minority:
         return no_rows(spark, f"model string, {_PREDICTIONS}")
     return metrics.stack(_assess_all(_fit_forests(data), data, Workspace(spark, output_dir)), "model")
 
 
-def select_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_sentiment_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Train six classifiers on one split, rank them by minority-class recall, and save the best in `winner`.
 
     Each model's test predictions and reports go to a subfolder of its name.
     """
-    data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
+    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
     if not data.sizes.minority:
         return metrics.compare_classifiers({"none": no_rows(spark, _PREDICTIONS)}).limit(0)
     balanced, space = data.balanced, data.space
@@ -186,7 +205,9 @@ def select_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str |
     return ranking
 
 
-def cross_validate_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cross_validate_logistic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Choose the penalty of class-weighted logistic regression by three-fold minority-class recall.
 
     Returns one row per penalty and fold. The chosen penalty is refitted on all train reviews and saved.
@@ -202,7 +223,8 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, output_dir: str
         return no_rows(spark, _FOLD_SCORES)
 
     def fit(rows: DataFrame, penalty: int) -> Classifier:
-        return fit_logistic(rows, space, penalty, ClassSizes.of(rows).row_weight(), name=f"logistic_penalty_{penalty}")
+        data = Dataset(space, rows, rows.limit(0)).limited(max_train_rows)
+        return fit_logistic(data.train, space, penalty, data.sizes.row_weight(), name=f"logistic_penalty_{penalty}")
 
     folded = space.vectorize(inputs.documents.join(folds.select("review_id", "fold"), "review_id"))
     scores, best, model = grid_search(folded, fit, {"penalty": PENALTIES}, sizes.minority_label)
@@ -217,13 +239,19 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, label: int = 1) -> DataFrame:
+def forest_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    label: int = 1,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+) -> DataFrame:
     """Rank all 216 forest settings by three-fold recall of one class, and save the best, refitted.
 
     The folds are dealt from the oversampled train set. A synthetic row may thus be validated on a forest
     that saw its parents, which flatters the recall of the minority class, though not that of the other.
     """
-    data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
+    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
     columns = {**dict.fromkeys(FOREST_GRID, "int"), "mean_recall": "double", "std_recall": "double", "rank": "int"}
     if data.sizes.minority + data.sizes.shortfall < FOLDS:
         return no_rows(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -1,11 +1,9 @@
 """The folder of named tables that a job writes its results to."""
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,18 +51,6 @@ class Workspace:
         writes = (partial(self.save, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def save_with_model(self, name: str, rows: DataFrame, model: MLWritable) -> None:
-        """Replace a table and the MLlib model that goes with it. The table names the model, and is written last."""
-        tag = uuid.uuid4().hex
-        model.save(f"{self.path(name)}/model-{tag}")
-        self.table(name).replace(rows, tag)
-
-    def load_with_model(self, name: str, model_class: type[MLReadable]) -> tuple[DataFrame, MLReadable]:
-        """Read the pair that `save_with_model` stored last."""
-        table = self.table(name)
-        rows = table.read()
-        return rows, model_class.load(f"{table.path}/model-{table.versions()[-1].tag}")
-
     def stage(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table that `build` makes. If the run tagged `run` stored it before, it is only read."""
         table = self.table(name)

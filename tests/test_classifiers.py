@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.errors import MissingModelError, ModelSizeError
+from starsift.errors import MissingModelError
 from starsift.functions.text import WORDS
 from starsift.kernels.forest import BINS, bag_counts
-from starsift.models import forest, logistic
+from starsift.models import forest
 from starsift.models.boosting import fit_boosted_trees
 from starsift.models.features import Dataset
 from starsift.models.forest import ForestSettings, fit_forests, fit_random_forest
@@ -21,10 +21,12 @@ from starsift.models.store import load_model, save_model
 from starsift.models.tuning import cross_validate, cross_validate_forests
 from starsift.operators.splits import Split
 from starsift.operators.terms import Analyzer
+from starsift.plans.inputs import Inputs
+from starsift.plans.training import production_data
 from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
 from tests import shop
-from tests.helpers import assert_rows, dense_tfidf, rows, stopped_before_writing, unit_rows, vectors_of
+from tests.helpers import assert_rows, dense_tfidf, newton_logistic, rows, stopped_before_writing, unit_rows, vectors_of
 
 PRODUCTS = ["soap", "lid", "cup", "pan", "mop", "bag"]
 TEXTS = [f"great love {product}" for product in PRODUCTS * 4] + [f"awful smell {product}" for product in PRODUCTS]
@@ -69,10 +71,55 @@ def test_naive_bayes_matches_its_formula(separable):
     assert_rows(predicted.select("review_id", "probability"), list(enumerate(joint[:, 1] / joint.sum(axis=1))))
 
 
-def test_terms_share_coefficients_beyond_the_limit(separable, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_COEFFICIENTS", 7)
-    terms = rows(fit_logistic(separable.balanced, separable.space).terms)
-    assert (len(terms), len({coef for _, _, coef in terms})) == (10, 7)
+def test_the_oversampled_fit_gives_every_term_its_optimal_coefficient(spark, odd_dir):
+    data = production_data(Inputs(spark, odd_dir))
+
+    def dense(table):
+        labels, vectors = zip(*table.select("label", "vector").collect())
+        return pd.DataFrame(list(vectors), columns=range(data.space.size)).fillna(0).to_numpy(float), np.array(labels)
+
+    (x, y), test = dense(data.balanced), data.test.orderBy("review_id")
+    model, exact = fit_logistic(data.balanced, data.space), newton_logistic(x, y, np.ones(len(y)))
+    found = [probability for _, probability in rows(model.predict(test), "review_id", "probability")]
+    assert found == pytest.approx(exact(dense(test)[0]), abs=1e-4)
+
+    by_feature = rows(model.terms.join(data.space.vocabulary, "term"), "feature", "coef")
+    one_term_each = 1 / (1 + np.exp(-model.intercept - np.array(by_feature)[:, 1]))
+    assert one_term_each == pytest.approx(exact(np.eye(data.space.size)), abs=1e-4)
+    assert not x.any(axis=0).all()
+
+
+def test_a_row_limit_keeps_the_class_shares_and_draws_the_same_rows_again(separable):
+    limited = separable.limited(10)
+    assert (limited.sizes.negative, limited.sizes.positive) == (2, 8)
+    assert rows(replace(separable, train=separable.train.repartition(4)).limited(10).train) == rows(limited.train)
+    assert (limited.space, limited.test) == (separable.space, separable.test)
+    assert separable.limited(30) is separable
+
+
+def test_boosting_learns_from_a_word_in_very_few_rows(spark):
+    matrix = np.eye(12)[np.arange(3000) % 11]
+    matrix[:12] = np.eye(12)[11]
+    train = vectors_of(spark, matrix, np.arange(3000) >= 12)
+    assert fit_boosted_trees(train, n_trees=10).predict(train).where("prediction <> label").isEmpty()
+
+
+def test_a_boosted_tree_takes_the_best_cuts_and_newton_steps(spark, noisy):
+    (matrix, labels), train = noisy, vectors_of(spark, *noisy)
+    cuts = [column >= cut for column in np.ceil(np.sqrt(matrix) * BINS).T for cut in np.unique(column)[:0:-1]]
+
+    def worth(leaf):
+        return (labels[leaf] - 0.5).sum() ** 2 / (leaf.sum() / 4 + 1)
+
+    leaves = [np.ones(240, bool)]
+    for _ in range(2):
+        options = [[[leaf], *([leaf & cut, leaf & ~cut] for cut in cuts)] for leaf in leaves]
+        allowed = [[parts for parts in own if min(map(np.sum, parts)) >= 4] for own in options]
+        leaves = [part for own in allowed for part in max(own, key=lambda parts: sum(map(worth, parts)))]
+    margins = sum(leaf * 0.3 * (labels[leaf] - 0.5).sum() / (leaf.sum() / 4 + 1) for leaf in leaves)
+
+    predicted = fit_boosted_trees(train.repartition(5), n_trees=1, max_depth=2, word_groups=1).predict(train)
+    assert_rows(predicted.select("review_id", "probability"), list(enumerate(1 / (1 + np.exp(-margins)))))
 
 
 def test_a_model_goes_live_only_when_it_is_saved_in_full(spark, separable, tmp_path):
@@ -112,8 +159,8 @@ def test_a_stump_takes_the_split_with_the_least_impurity(spark, noisy):
 def test_a_forest_votes_as_its_branches_say(spark, noisy):
     train = vectors_of(spark, *noisy)
     grown = fit_random_forest(train, 9, ForestSettings(n_trees=5, max_depth=4, min_leaf=3))
-    leaves, places = grown.branches[["n0", "n1"]].to_numpy().copy(), np.tile(np.arange(5)[:, None], 240)
-    for number, branch in enumerate(grown.branches[5:].itertuples(), 5):
+    leaves, places = grown.group(0)[["n0", "n1"]].to_numpy().copy(), np.tile(np.arange(5)[:, None], 240)
+    for number, branch in enumerate(grown.group(0)[5:].itertuples(), 5):
         leaves[branch.parent] -= branch.n0, branch.n1
         reaches_bin = np.ceil(np.sqrt(noisy[0][:, branch.feature]) * BINS) >= branch.bin
         places[(places == branch.parent) & reaches_bin] = number
@@ -126,9 +173,9 @@ def test_a_forest_votes_as_its_branches_say(spark, noisy):
 def test_a_pruned_forest_is_the_smaller_forest_however_rows_are_partitioned(spark, noisy):
     train, large = vectors_of(spark, *noisy), ForestSettings(n_trees=8, max_depth=4, min_leaf=2)
     small = replace(large, n_trees=5, max_depth=3, min_split=60)
-    pruned = fit_random_forest(train, 9, large).probabilities(train, [small])[0]
+    pruned = fit_random_forest(train, 9, large).with_probabilities(train, [small])
     grown = fit_random_forest(train.repartition(5), 9, small).predict(train)
-    assert_rows(train.select("review_id", pruned), grown.select("review_id", "probability"))
+    assert_rows(pruned.selectExpr("review_id", "probabilities[0]"), grown.select("review_id", "probability"))
 
 
 def test_the_shared_forest_search_equals_fitting_each_setting(spark, noisy):
@@ -143,7 +190,12 @@ def test_the_shared_forest_search_equals_fitting_each_setting(spark, noisy):
     assert_rows(shared, one_by_one.select(*shared.columns))
 
 
-def test_a_forest_too_large_to_broadcast_is_refused(spark, noisy, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_BRANCHES", 12)
-    with pytest.raises(ModelSizeError):
-        fit_forests(vectors_of(spark, *noisy), 9, [ForestSettings(n_trees=5)])
+def test_forests_grown_in_groups_that_fit_in_memory_are_the_same(spark, noisy, monkeypatch, tmp_path):
+    train, settings = vectors_of(spark, *noisy), [ForestSettings(n_trees=4, max_depth=3), ForestSettings(2, 2)]
+    together = fit_forests(train, 9, settings)
+    monkeypatch.setattr(forest, "GROUP_BRANCHES", 20)
+    in_groups = fit_forests(train, 9, settings)
+
+    assert rows(in_groups[0].branches.select("first_tree").distinct()) == [(0,), (2,)]
+    for whole, grouped in zip(together, in_groups):
+        assert_rows(grouped.save(Workspace(spark, tmp_path)).predict(train), whole.predict(train), tolerance=1e-12)

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from starsift.functions.text import WORDS
-from starsift.functions.vectors import fold_vector, interpolate, select_features, to_ml_vector
+from starsift.functions.vectors import interpolate, project_vector, to_ml_vector
 from starsift.kernels.terms import find_terms
 from starsift.models.features import Dataset, FeatureSpace
 from starsift.models.linear import LinearModel
@@ -101,6 +102,6 @@ def test_vector_arithmetic(spark):
         return [row[1] for row in rows(pairs.select("id", column))]
 
     assert computed(interpolate(pairs.a, pairs.b, pairs.gap)) == [{0: 1.0, 1: 0.75, 4: 3.0}, {}, {2: 1.0}]
-    assert computed(fold_vector(pairs.a, 3)) == [{1: 3.0}, {}, {2: 1.0}]
-    assert computed(select_features(pairs.b, [1, 4])) == [{1: 6.0}, {}, {}]
+    projection = spark.sparkContext.broadcast((np.array([1, 2, 4]), np.array([1, 0, 1]), np.array([0.5, 1, 2])))
+    assert computed(project_vector(pairs.a, projection)) == [{1: 4.5}, {}, {0: 1.0}]
     assert computed(to_ml_vector(pairs.a, 6)) == [SparseVector(6, record[1]) for record in records]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.models.store import load_model
+from starsift.operators import terms
 from starsift.plans import training
 from starsift.plans.complaints import complaint_topics
 from starsift.plans.scoring import predict_sentiment
@@ -68,6 +69,17 @@ def test_test_labels_never_reach_the_model(spark, odd_dir, tmp_path):
     assert_rows(after.drop("label"), before.drop("label"))
 
 
+@pytest.mark.parametrize(
+    "job", [training.train_logistic_oversampled, training.train_boosted_trees, training.train_random_forests]
+)
+def test_a_fit_on_limited_rows_scores_every_test_review_well(spark, odd_dir, job):
+    scored = job(spark, odd_dir, max_train_rows=200).toPandas()
+    scored = scored[scored.model == "forest"] if "model" in scored else scored
+    held_out = run_sql(odd_dir, "split_reviews").filter("study_split = 'test'").df().review_id
+    assert sorted(scored.review_id) == sorted(held_out)
+    assert area_under_curve(scored) > 0.85 and (scored.label == scored.prediction).mean() > 0.85
+
+
 def test_one_class_gives_nothing_to_learn(spark, tmp_path):
     data = shop.write(tmp_path, reviews=[shop.review(number) for number in range(20)])
     assert training.train_logistic_oversampled(spark, data).collect() == []
@@ -85,17 +97,21 @@ def test_the_forest_search_ranks_its_grid_and_saves_the_best(spark, odd_dir, tmp
     ranking = training.forest_grid_search(spark, odd_dir, str(tmp_path)).toPandas().sort_values("rank")
     assert ranking["rank"].tolist() == list(range(1, 217))
     assert ranking.mean_recall.round(12).is_monotonic_decreasing
-    assert load_model(Workspace(spark, tmp_path)).classifier.branches.tree.nunique() == ranking.n_trees.iloc[0]
+    assert load_model(Workspace(spark, tmp_path)).classifier.size.n_trees == ranking.n_trees.iloc[0]
 
 
-def test_topics_tell_two_kinds_of_complaint_apart(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_topics_tell_two_kinds_of_complaint_apart(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(terms, "MAX_BROADCAST_BYTES", broadcast_bytes)
     themes = {"kettle": "leaks drips puddle wet", "radio": "static hiss crackle noise"}
     complaints = [dict(item_id=item, title=None, text=text, sentiment="Negative") for item, text in themes.items()]
     wordless = dict(item_id="mute", title=None, sentiment="Negative")
-    reviews = [shop.review(number, **fields) for number, fields in enumerate([*complaints * 20, wordless, {}])]
+    unique = dict(item_id="radio", title=None, text="zorb", sentiment="Negative")
+    reviews = [shop.review(number, **fields) for number, fields in enumerate([*complaints * 20, wordless, unique, {}])]
     mixes = complaint_topics(spark, shop.write(tmp_path, reviews=reviews), k=2)
 
-    assert_rows(mixes.groupBy("item_id").sum("share"), [("kettle", 1.0), ("radio", 1.0)])
+    totals = mixes.groupBy("item_id", "n_reviews").sum("share")
+    assert_rows(totals, [("kettle", 20, 1.0), ("mute", 1, 1.0), ("radio", 21, 1.0)])
     leading = {row.item_id: set(row.typical_words.split()[:4]) for row in mixes.where("share > 0.8").collect()}
     assert leading == {item: set(text.split()) for item, text in themes.items()}
 
