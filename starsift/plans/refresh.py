@@ -2,7 +2,8 @@
 
 The first run on a folder stores the state of `reviews` as its baseline. Each run then folds in the feed
 as it stands, touching only changed reviews; a feed that was folded in before changes nothing. Results
-compare the current state with the baseline. New `reviews`, dictionaries or models start a new baseline.
+compare the current state with the baseline. New `reviews`, dictionaries or models start a new baseline,
+and so does going back to earlier ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,12 @@ __all__ = [
 RATING_FIELDS = ("user_id", "item_id", "rating", "sentiment")
 
 
-def _tags(inputs: Inputs, *other_tables: str) -> tuple[str, str]:
+def _tags(inputs: Inputs, ledger: ReviewLedger, *other_tables: str) -> tuple[str, str]:
     """The tags of the baseline, which rests on `reviews` and `other_tables`, and of the feed on top of it."""
-    baseline, feed = run_together(
+    sources, feed = run_together(
         inputs.spark, lambda: inputs.fingerprint("reviews", *other_tables), lambda: inputs.fingerprint("review_changes")
     )
+    baseline = ledger.table.generation(sources)
     return baseline, f"{baseline}_{feed}"
 
 
@@ -47,8 +49,8 @@ def merge_review_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     Changes that cannot be applied go to `invalid_changes`.
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    changes, (baseline, feed) = inputs.table("review_changes"), _tags(inputs)
     ledger = ReviewLedger(out.keyed_table("merged_reviews", ["review_id"]), inputs.reviews.drop("review_id").columns)
+    changes, (baseline, feed) = inputs.table("review_changes"), _tags(inputs, ledger)
     run_together(
         spark,
         lambda: ledger.start(inputs.reviews, baseline),
@@ -63,10 +65,10 @@ class _SentimentCounts:
 
     def __init__(self, inputs: Inputs, out: Workspace):
         self.inputs = inputs
-        self.baseline, self.feed = _tags(inputs, *DICTIONARY_TABLES, *MODEL_TABLES)
         self.ledger = ReviewLedger(
             out.keyed_table("review_predictions", ["review_id"]), (*RATING_FIELDS, "prediction"), inputs.classify
         )
+        self.baseline, self.feed = _tags(inputs, self.ledger, *DICTIONARY_TABLES, *MODEL_TABLES)
         self.counts = out.keyed_table("sentiment_counts", ["item_id"])
 
     def store_baseline(self) -> DataFrame:
@@ -97,8 +99,8 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | Non
     The changes go into `document_frequencies` and `document_count`; the idf then follows for all terms.
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    baseline, feed = _tags(inputs, *DICTIONARY_TABLES)
     ledger = ReviewLedger(out.keyed_table("review_texts", ["review_id"]), ("sentiment", "clean_text"), inputs.clean)
+    baseline, feed = _tags(inputs, ledger, *DICTIONARY_TABLES)
     frequencies, size = out.keyed_table("document_frequencies", ["term"]), out.table("document_count")
 
     docs = drop_unlabelled(ledger.start(inputs.reviews, baseline))
@@ -117,10 +119,11 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | Non
         accumulate(frequencies, steps, feed, delete_when=F.col("df") == 0)
 
     def count_reviews(moves: DataFrame) -> None:
-        size.replace(size.read().union(drop_unlabelled(moves).select("sign")).agg(F.sum("n").alias("n")), feed)
+        size.append(drop_unlabelled(moves).agg(F.sum("sign").alias("n")), feed)
 
     ledger.apply(inputs.table("review_changes"), feed, count_terms, count_reviews)
-    vocabulary = out.stage("vocabulary", feed, lambda: with_idf(frequencies.read(), size.read().first().n))
+    n_docs = size.read().agg(F.sum("n")).first()[0]
+    vocabulary = out.stage("vocabulary", feed, lambda: with_idf(frequencies.read(), n_docs))
     compared = vocabulary.join(old.toDF("term", "old_df"), "term", "left").fillna({"old_df": 0})
     return compared.select("term", "old_df", "df", "idf")
 
@@ -139,8 +142,8 @@ def _cells_before_and_after(stored: DataFrame, moves: DataFrame) -> DataFrame:
 def refresh_item_similarity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored `item_pairs` from the cells that changed, without pairing other users' ratings again."""
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    baseline, feed = _tags(inputs)
     ledger = ReviewLedger(out.keyed_table("train_ratings", ["review_id"]), RATING_FIELDS)
+    baseline, feed = _tags(inputs, ledger)
     pairs = out.keyed_table("item_pairs", ITEM_PAIR)
 
     reviews = ledger.start(inputs.rating_split.apply(inputs.reviews)[0], baseline)

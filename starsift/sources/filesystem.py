@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop-compatible storage."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,20 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toUri().toASCIIString()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; one that exists is not overwritten."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(bytearray(text, "utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class TemporaryFolder:
     """A folder made here and now, which goes when the application ends. An existing one is never adopted."""
 

@@ -3,9 +3,11 @@
 Every write goes to a new numbered folder under the table's path, and counts only once Spark has put its
 `_SUCCESS` marker there. Nothing is overwritten or removed, so a stopped job leaves the previous contents
 readable. A write may carry a tag, such as a stream's batch number; a second write with the same tag is
-skipped, which makes reruns and restarts safe. A table has one writer at a time.
+skipped, which makes reruns and restarts safe. Replacing the table forgets all earlier tags, so going back
+to earlier inputs writes their results again. A table has one writer at a time.
 """
 
+import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
@@ -19,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from starsift.errors import MissingTableError
+from starsift.session import task_count
 from starsift.sources import filesystem
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
@@ -27,6 +30,9 @@ UPSERTS_PER_CHECK = 16
 REWRITE_SHARE = 0.1
 
 _VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{UPSERT})(?:-(\w+))?")
+# The tag of a full version that only writes the same contents out anew.
+_REWRITTEN = "rewritten"
+_LAYOUT_FILE = "_layout.json"
 _UPSERT_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
 log = logging.getLogger(__name__)
@@ -82,8 +88,18 @@ class Table:
         return bool(self.versions())
 
     def has(self, tag: str | None) -> bool:
-        """Whether a write with this tag has finished."""
-        return tag is not None and any(version.tag == tag for version in self.versions())
+        """Whether a write with this tag has finished, and the table has not been replaced since."""
+        return tag not in (None, _REWRITTEN) and any(version.tag == tag for version in self._since_replaced())
+
+    def generation(self, source: str) -> str:
+        """A tag for contents made from `source`: the present one if they are, and otherwise one never used.
+
+        Tables that follow this one write under that tag, and so start afresh whenever it does.
+        """
+        for present in self._since_replaced()[:1]:
+            if present.tag and present.tag.rpartition("_")[0] == source:
+                return present.tag
+        return f"{source}_{self._next_number()}"
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or the rows just after the write tagged `as_of`. Later writes don't alter them."""
@@ -107,6 +123,11 @@ class Table:
         names = (_VERSION_NAME.fullmatch(name) for name in filesystem.list_folder(self.spark, self.path))
         return sorted(Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in names if m)
 
+    def _since_replaced(self) -> list[Version]:
+        versions = self.versions()
+        replacements = (n for n, version in enumerate(versions) if version.kind == FULL and version.tag != _REWRITTEN)
+        return versions[max(replacements, default=0) :]
+
     def _next_number(self) -> int:
         return max((version.number for version in self._started()), default=0) + 1
 
@@ -118,11 +139,14 @@ class Table:
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a tag holds only letters, digits and underscores, unlike {tag!r}")
         version = Version(number, kind, tag, f"{self.path}/{name}")
-        rows.write.options(**self._write_options).parquet(version.path)
+        self._store(rows, version)
         log.info("stored %s", version.path)
         self._schemas[version] = rows.schema
         return version
 
+    def _store(self, rows: DataFrame, version: Version) -> None:
+        rows.write.options(**self._write_options).parquet(version.path)
+
     def _in_effect(self, as_of: str | None = None) -> list[Version]:
         """The last full version and the writes on top of it."""
         versions = self.versions()
@@ -130,7 +154,7 @@ class Table:
             tags = [version.tag for version in versions]
             if as_of not in tags:
                 raise MissingTableError(f"no finished version {as_of!r} of the table at {self.path}")
-            versions = versions[: tags.index(as_of) + 1]
+            versions = versions[: len(tags) - tags[::-1].index(as_of)]
         start = max((place for place, version in enumerate(versions) if version.kind == FULL), default=0)
         return versions[start:]
 
@@ -143,16 +167,37 @@ class Table:
         return self._scan(versions)
 
 
+def _layout(spark: SparkSession, full: Version) -> dict:
+    return json.loads(filesystem.read_text(spark, f"{full.path}/{_LAYOUT_FILE}"))
+
+
 class KeyedTable(Table):
     """A table with one row per non-null key, whose rows can be upserted and deleted.
 
     An upsert writes only the rows that it changes, and reading lays those over the last full version.
     Once the upserts are large beside it, the table is written out in full again, to keep reads cheap.
+    A full version is partitioned by a hash of `cluster_by`, by default the keys, so `look_up` reads little of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        cluster_by: Sequence[str] | None = None,
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.cluster_by = list(cluster_by or keys)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose `cluster_by` values occur in a stored table, read only from their partitions."""
+        versions, wanted = self._in_effect(), wanted.select(*self.cluster_by)
+        if not versions:
+            return self.read()
+        buckets = wanted.select(self._bucket(_layout(self.spark, versions[0])["buckets"])).distinct().collect()
+        return self._combine(versions, [bucket for (bucket,) in buckets]).join(wanted, self.cluster_by, "left_semi")
 
     def upsert(self, rows: DataFrame, tag: str | None = None, delete_when: Column | None = None) -> None:
         """In one step, store `rows` under their keys and delete the keys of rows that meet `delete_when`."""
@@ -164,19 +209,34 @@ class KeyedTable(Table):
             self._write(rows.where(~removed), FULL, tag)
             return
         if self._is_due_for_rewrite(versions):
-            self.replace(self.read())
+            self._write(self.read(), FULL, _REWRITTEN)
         marks = {"_version": F.lit(self._next_number()).cast("long"), "_removed": removed}
-        self._write(rows.withColumns(marks).withMetadata("_version", {"keys": self.keys}), UPSERT, tag)
+        self._write(rows.withColumns(marks), UPSERT, tag)
 
     def _is_due_for_rewrite(self, versions: Sequence[Version]) -> bool:
         base, *upserts = versions
         if not upserts or len(upserts) % UPSERTS_PER_CHECK:
             return False
-        return self._scan(upserts).count() >= REWRITE_SHARE * self._scan([base]).count()
+        return self._scan(upserts).count() >= REWRITE_SHARE * self._combine([base]).count()
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        base = self._scan([version for version in versions if version.kind != UPSERT])
-        upserts = [version for version in versions if version.kind == UPSERT]
+    def _bucket(self, n_buckets: int) -> Column:
+        values = (F.col(name).cast("string") for name in self.cluster_by)
+        return F.pmod(F.xxhash64(*values), F.lit(n_buckets)).cast("int")
+
+    def _store(self, rows: DataFrame, version: Version) -> None:
+        if version.kind != FULL:
+            super()._store(rows, version)
+            return
+        n_buckets = task_count(self.spark)
+        dealt = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+        layout = dict(keys=self.keys, buckets=n_buckets, schema=dealt.schema.jsonValue())
+        filesystem.write_text(self.spark, f"{version.path}/{_LAYOUT_FILE}", json.dumps(layout))
+        dealt.write.options(**self._write_options).parquet(version.path, mode="append", partitionBy="_bucket")
+
+    def _combine(self, versions: Sequence[Version], buckets: Sequence[int] | None = None) -> DataFrame:
+        full, *upserts = versions
+        base = self._scan([full], StructType.fromJson(_layout(self.spark, full)["schema"]))
+        base = (base if buckets is None else base.where(F.col("_bucket").isin(buckets))).drop("_bucket")
         if not upserts:
             return base
         changes = self._scan(upserts, StructType(base.schema.fields + _UPSERT_FIELDS))
@@ -204,7 +264,7 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     if location != path:
         return spark.read.parquet(location)
     table = Table(spark, path)
-    versions = table.versions()
-    if versions and versions[-1].kind == UPSERT:
-        table = KeyedTable(spark, path, spark.read.parquet(versions[-1].path).schema["_version"].metadata["keys"])
+    full = [version for version in table.versions() if version.kind == FULL]
+    if full and filesystem.exists(spark, f"{full[-1].path}/{_LAYOUT_FILE}"):
+        table = KeyedTable(spark, path, _layout(spark, full[-1])["keys"])
     return table.read()

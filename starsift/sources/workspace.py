@@ -34,9 +34,11 @@ class Workspace:
         """A table to replace or append to."""
         return Table(self.spark, self.path(name), schema)
 
-    def keyed_table(self, name: str, keys: Sequence[str], schema: str | None = None) -> KeyedTable:
+    def keyed_table(
+        self, name: str, keys: Sequence[str], schema: str | None = None, cluster_by: Sequence[str] | None = None
+    ) -> KeyedTable:
         """A table to upsert into."""
-        return KeyedTable(self.spark, self.path(name), keys, schema)
+        return KeyedTable(self.spark, self.path(name), keys, schema, cluster_by)
 
     def load(self, name: str) -> DataFrame:
         """The current contents of a table."""
@@ -52,7 +54,7 @@ class Workspace:
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def stage(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table that `build` makes. If the run tagged `run` stored it before, it is only read."""
+        """The table that `build` makes. If the run tagged `run` was the last to store it, it is only read."""
         table = self.table(name)
         if not table.has(run):
             return table.replace(build(), tag=run)

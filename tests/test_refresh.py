@@ -1,8 +1,13 @@
 """Folding the change feed into stored tables: in instalments, across a stop, and twice."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from starsift.errors import SchemaError
 from starsift.plans import refresh
+from starsift.plans.ingest import ingest_review_files
+from starsift.plans.serving import recommend_from_files
+from starsift.sources.schemas import read_input
 from starsift.sources.workspace import Workspace
 from tests import shop
 from tests.helpers import assert_matches_sql, rows, stopped_before_writing
@@ -39,3 +44,47 @@ def test_invalid_changes_are_set_aside_and_other_columns_survive_an_edit(spark,
     refresh.merge_review_changes(spark, shop.write(tmp_path, reviews=[shop.review(1, brand="Acme")]), out.folder)
     assert rows(out.load("invalid_changes"), "change_id", "reason") == [(9, "unknown_op"), (10, "no_item")]
     assert rows(out.load("merged_reviews").where("review_id = 1"), "item_id", "brand") == [("p5", "Acme")]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (refresh.refresh_item_sentiment, ["sentiment_counts", "review_predictions"]),
+        (refresh.refresh_recommendations, ["sentiment_counts", "recommendation_ranks"]),
+        (recommend_from_files, ["release", "item_sentiment", "recommendations"]),
+    ],
+)
+def test_going_back_to_an_earlier_model_restores_its_results(spark, odd_dir, tmp_path, job, tables):
+    out, other_model = Workspace(spark, tmp_path / "out"), shop.write(tmp_path, saved_models=[(3, "weak", 0.1)])
+
+    def run(model_dir):
+        return [rows(job(spark, odd_dir, out.folder, model_dir)), *(rows(out.load(table)) for table in tables)]
+
+    first, second, third = map(run, (odd_dir, other_model, odd_dir))
+    assert first == third
+    assert all(before != after for before, after in zip(first, second))
+
+
+def test_going_back_after_a_stopped_switch_counts_no_change_twice(spark, tmp_path):
+    out, other_model = str(tmp_path / "out"), shop.write(tmp_path / "other", saved_models=[(3, "weak", 0.1)])
+    data = shop.write(tmp_path, review_changes=shop.review_changes()[1::2])
+    refresh.refresh_item_sentiment(spark, data, out)
+    with stopped_before_writing("sentiment_counts"):
+        refresh.refresh_item_sentiment(spark, data, out, other_model)
+    shop.write_table(tmp_path / "review_changes.parquet", "review_changes", shop.review_changes())
+    assert_matches_sql(refresh.refresh_item_sentiment(spark, data, out), data, "refresh_item_sentiment")
+
+
+def test_ingested_reviews_take_changes_and_text_keys_cannot_change_numbered_ones(spark, odd_dir, tmp_path):
+    ingested, numbered = Workspace(spark, tmp_path / "ingested"), Workspace(spark, tmp_path / "numbered")
+    n_ingested = ingest_review_files(spark, odd_dir, ingested.folder).count()
+    insert = read_input(spark, odd_dir, "review_changes").where("change_id = 11")
+    edit = insert.withColumns({"review_id": F.lit(ingested.load("reviews").first().review_id), "change_id": F.lit(12)})
+    for changes, applied in ((insert, [(11,)]), (edit, [(11,), (12,)])):
+        ingested.save("review_changes", changes)
+        merged = refresh.merge_review_changes(spark, ingested.folder, ingested.folder)
+        assert (merged.count(), rows(merged.select("last_change_id").dropna())) == (n_ingested + 1, applied)
+
+    numbered.save_all(reviews=read_input(spark, odd_dir, "reviews"), review_changes=edit)
+    with pytest.raises(SchemaError, match="review_id is string"):
+        refresh.merge_review_changes(spark, numbered.folder)

@@ -46,6 +46,16 @@ def test_a_tagged_write_takes_effect_once(spark, tmp_path):
     assert rows(table.read(as_of="first")) == [(1, "first")]
 
 
+def test_a_tag_counts_only_until_the_table_is_replaced(spark, tmp_path):
+    table, generations = Table(spark, str(tmp_path)), []
+    for source in "aaba":
+        generations.append(table.generation(source))
+        table.replace(pairs(spark, (1, source)), generations[-1])
+    assert generations == ["a_1", "a_1", "b_2", "a_3"]
+
+    assert rows(table.replace(pairs(spark, (2, "again")), "b_2")) == rows(table.read()) == [(2, "again")]
+
+
 def test_upserts_and_deletes_survive_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "UPSERTS_PER_CHECK", 2)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
