@@ -1,0 +1,87 @@
+"""Cutting one chunk of a CSV file into records, without reading the rest of the file.
+
+A chunk owns the lines that start within its range of bytes, and the records that start on those lines. Its
+first line may begin inside a quoted field, which only the chunks before it can tell.
+"""
+
+import codecs
+import hashlib
+import io
+import re
+from typing import BinaryIO
+
+from pyarrow.fs import FileSystem
+
+# The quantifiers are possessive, so that a field of any length matches without backtracking. A quote that is
+# never closed takes all that follows. Python and the JVM read these patterns alike.
+QUOTED = r'(?:"[^"]*+"?)*+'
+_FIELD = QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
+RECORD = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
+
+_DIGEST_BYTES = 1 << 20
+_LOOK_AHEAD_BYTES = 1 << 12
+
+
+def open_file(address: str, length: int) -> BinaryIO:
+    """Open a file by the address and the length that Spark listed it with."""
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(/.*)", address).groups("")
+    storage, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/")
+    file = storage.open_input_file(root.rstrip("/") + path)
+    if file.size() != length:
+        raise OSError(f"{address} changed while it was being loaded")
+    return io.BufferedReader(file)
+
+
+def _through_line_end(file: BinaryIO, size: int) -> bytes:
+    at_start, data = file.tell() == 0, file.read(max(size, 0))
+    if data and not data.endswith(b"\n"):
+        data += file.readline()
+    return data.removeprefix(codecs.BOM_UTF8) if at_start else data
+
+
+def _own_lines(file: BinaryIO, start: int, stop: int) -> bytes:
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline()
+    return _through_line_end(file, stop - file.tell())
+
+
+def _cut(lines: bytes, quoted: bool) -> tuple[bytes, list[bytes], bool]:
+    """The rest of the record before, the records that start in `lines`, and whether the lines end in quotes."""
+    records = re.findall(RECORD.encode(), b'"' * quoted + lines)
+    still_quoted = bool(records) and (not lines or records[-1].endswith(b"\n"))
+    return records[0][1:] if quoted else b"", records[quoted:], still_quoted
+
+
+def survey_chunk(file: BinaryIO, start: int, stop: int, length: int) -> dict:
+    """A chunk's `digest`, and the `outcomes` (ends_quoted, n_records) if it starts outside quotes, and inside.
+
+    The digests of a file's chunks, combined by exclusive or, do not depend on the size of the chunks.
+    """
+    digest = 0
+    for offset in range(start + -start % _DIGEST_BYTES, stop, _DIGEST_BYTES):
+        file.seek(offset)
+        block = hashlib.blake2b(file.read(_DIGEST_BYTES), digest_size=8, salt=offset.to_bytes(8))
+        digest ^= int.from_bytes(block.digest(), signed=True)
+    lines = _own_lines(file, start, stop) if stop < length else b""
+    cuts = (_cut(lines, quoted) for quoted in (False, True))
+    return {"digest": digest, "outcomes": [(int(ends_quoted), len(records)) for _, records, ends_quoted in cuts]}
+
+
+def read_chunk(file: BinaryIO, start: int, stop: int, quoted: bool) -> list[bytes]:
+    """The records that a chunk owns, the last one read on to its end. Blank lines are skipped."""
+    _, records, quoted = _cut(_own_lines(file, start, stop), quoted)
+    last = records[-1:]
+    while last and quoted and (lines := _through_line_end(file, _LOOK_AHEAD_BYTES)):
+        rest, later, quoted = _cut(lines, True)
+        last.append(rest)
+        quoted &= not later
+    return [*records[:-1], b"".join(last)] if last else []
+
+
+def read_header(file: BinaryIO, length: int) -> bytes:
+    """A file's first record."""
+    for start in range(0, length, _LOOK_AHEAD_BYTES):
+        if records := read_chunk(file, start, start + _LOOK_AHEAD_BYTES, False):
+            return records[0]
+    return b""

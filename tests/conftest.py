@@ -50,4 +50,5 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """A shop with dictionaries and models, but without any review, file, change or request."""
     folder = tmp_path_factory.mktemp("empty")
+    (folder / "reviews.csv").write_text(shop.HEADER)
     return shop.write(folder, reviews=[], review_files=[], review_changes=[], rec_requests=[])
