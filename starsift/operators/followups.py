@@ -4,44 +4,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.times import HOUR, SECOND, WEEK, whole_periods
-from starsift.operators.distribute import top_k
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize_all
+from starsift.sources.tables import KeyedTable
 
 _USER_WEEK = ["user_id", "week"]
 
 
+def _with_next(points: DataFrame, spans: tuple[int, ...]) -> DataFrame:
+    """Give each distinct (user_id, at, review) the `next` review: the user's first at any later point.
+
+    A running minimum finds it within a period of `spans[0]` points. The first of any later period comes from
+    the same search over one row per period, so no window holds more than one period's distinct points.
+    """
+    within = points.withColumn("period", whole_periods(F.col("at"), spans[0]) if spans else F.lit(0))
+    later = Window.partitionBy("user_id", "period").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    found = within.withColumn("next", F.min("review").over(later))
+    if spans:
+        periods = within.groupBy("user_id", F.col("period").alias("at")).agg(F.min("review").alias("review"))
+        beyond = _with_next(periods, spans[1:]).toDF("user_id", "period", "beyond")
+        found = found.join(beyond, ["user_id", "period"]).withColumn("next", F.coalesce("next", "beyond"))
+    return found.select("user_id", "at", "next")
+
+
 def first_review_after(requests: DataFrame, reviews: DataFrame, horizon: int = WEEK) -> DataFrame:
     """Per request, the user's earliest review strictly after it and at most `horizon` microseconds later.
 
-    Requests are never paired with reviews. Both are laid on one timeline per user, cut into hours so that
-    a busy name is shared among tasks. A running minimum finds the next review within the hour, and a
-    second one, over one row per hour, finds the first review of any later hour. Ties go to the smaller id.
+    Requests are never paired with reviews. Both are reduced to distinct instants on one timeline per user,
+    which is searched second by second and hour by hour, so that even a burst of one name's requests is
+    shared among tasks. Ties go to the smaller id.
     """
     asked = requests.select("user_id", F.unix_micros("requested_at").alias("at"), "request_id")
     written = reviews.withColumn("at", F.unix_micros("reviewed_at")).select(
         "user_id", "at", F.struct("at", "review_id", "item_id", "rating").alias("review")
     )
-    timeline = (
-        asked.unionByName(written, allowMissingColumns=True)
-        .dropna(subset=["user_id", "at"])
-        .withColumn("hour", whole_periods(F.col("at"), HOUR))
-    )
-
-    later_hours = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = timeline.groupBy("user_id", "hour").agg(F.min("review").alias("first"))
-    after_hour = hours.select("user_id", "hour", F.min("first").over(later_hours).alias("after_hour"))
-
-    later_in_hour = (
-        Window.partitionBy("user_id", "hour")
-        .orderBy(F.desc("at"), F.col("request_id").isNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = (
-        timeline.withColumn("in_hour", F.min("review").over(later_in_hour))
-        .where("request_id IS NOT NULL")
-        .join(after_hour, ["user_id", "hour"])
-        .withColumn("next", F.coalesce("in_hour", "after_hour"))
-    )
+    timeline = asked.unionByName(written, allowMissingColumns=True).dropna(subset=["user_id", "at"])
+    instants = timeline.groupBy("user_id", "at").agg(F.min("review").alias("review"))
+    matched = asked.join(_with_next(instants, (SECOND, HOUR // SECOND)), ["user_id", "at"])
     wait = F.col("next.at") - F.col("at")
     return matched.where(wait <= horizon).select(
         "request_id",
@@ -53,29 +51,21 @@ def first_review_after(requests: DataFrame, reviews: DataFrame, horizon: int = W
     )
 
 
-def affected_followups(requests: DataFrame, reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """`first_review_after` for just the requests that newly stored rows, the `arrivals` (user_id, at), may affect.
+def with_week(rows: DataFrame, instant: Column) -> DataFrame:
+    """Add the number of the `week` that an instant falls in."""
+    return rows.withColumn("week", whole_periods(F.unix_micros(instant), WEEK))
 
-    Those are the requests whose user has an arrival in the same week or the next.
-    """
-    busy = arrivals.select("user_id", _week("at").alias("week"))
-    first, last = busy.agg(F.zeroifnull(F.min("week")), F.zeroifnull(F.max("week"))).first()
-    open_weeks = F.explode(F.array(_week("requested_at"), _week("requested_at") + 1)).alias("week")
-
-    recent = _within_weeks(requests, "requested_at", first - 1, last).select("*", open_weeks)
-    pending = materialize(recent.join(busy.distinct(), _USER_WEEK, "left_semi").drop("week").distinct())
-    written = _within_weeks(reviews, "reviewed_at", first - 1, last + 1).withColumn("week", _week("reviewed_at"))
-    nearby = written.join(pending.select("user_id", open_weeks).distinct(), _USER_WEEK, "left_semi")
-    # Of a user's reviews at one instant only the first can match, so a flood of copies is cut on the map side.
-    firsts = top_k(nearby, ["user_id", "reviewed_at"], ["review_id"], 1)
-    return first_review_after(pending, materialize(firsts))
 
+def affected_followups(requests: KeyedTable, reviews: KeyedTable, arrivals: DataFrame) -> DataFrame:
+    """`first_review_after` for just the requests that newly stored rows, the `arrivals` (user_id, week), may affect.
 
-def _week(instant: str) -> Column:
-    return whole_periods(F.unix_micros(instant), WEEK)
+    Those are the requests whose user has an arrival in the same week or the next. Both tables are clustered
+    by `week`, so a late row makes only the weeks around its own be read.
+    """
 
+    def near_arrivals(table: KeyedTable, *shifts: int) -> DataFrame:
+        weeks = F.explode(F.array(*(F.col("week") + shift for shift in shifts))).alias("week")
+        wanted = arrivals.select("user_id", weeks).distinct()
+        return table.look_up(arrivals.select(weeks).distinct()).join(wanted, _USER_WEEK, "left_semi")
 
-def _within_weeks(rows: DataFrame, instant: str, first: int, last: int) -> DataFrame:
-    """The rows of a range of weeks, by a filter that lets the scan skip files of other times."""
-    start, end = (F.timestamp_micros(F.lit(week * WEEK)) for week in (first, last + 1))
-    return rows.where(F.col(instant).between(start, end))
+    return first_review_after(*materialize_all(near_arrivals(requests, -1, 0), near_arrivals(reviews, -1, 0, 1)))

@@ -15,8 +15,6 @@ from starsift.streaming.runner import open_stream, run_batches
 
 __all__ = ["stream_rating_cells"]
 
-_BASELINE = "baseline"
-
 
 def stream_rating_cells(
     spark: SparkSession,
@@ -27,18 +25,22 @@ def stream_rating_cells(
 ) -> DataFrame:
     """Start `rating_cells` from the reviews, then move ratings in and out of it as changes arrive.
 
-    A review's latest change wins whenever it arrives, so a late edit does not undo a deletion.
+    A review's latest change wins whenever it arrives, so a late edit does not undo a deletion. If the
+    table `reviews` has changed since the last run, the cells start afresh and all changes are applied again.
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
     ledger = ReviewLedger(out.keyed_table("review_ratings", ["review_id"]), RATING_FIELDS)
+    baseline = ledger.table.generation(inputs.fingerprint("reviews"))
     cells = out.keyed_table("rating_cells", CELL)
     quarantine = out.table("invalid_changes", f"{STREAM_SCHEMAS['review_changes']}, reason string")
 
     def start() -> None:
-        ratings = usable_ratings(ledger.start(inputs.reviews, _BASELINE)).groupBy(*CELL)
-        cells.replace(ratings.agg(F.sum("rating").alias("stars"), F.count("*").alias("n_reviews")), _BASELINE)
+        ratings = usable_ratings(ledger.start(inputs.reviews, baseline)).groupBy(*CELL)
+        cells.replace(ratings.agg(F.sum("rating").alias("stars"), F.count("*").alias("n_reviews")), baseline)
+
+    def apply(changes: DataFrame, batch: str) -> None:
+        tag = f"{baseline}_{batch}"
 
-    def apply(changes: DataFrame, tag: str) -> None:
         def move_ratings(moves: DataFrame) -> None:
             steps = usable_ratings(moves).selectExpr(*CELL, "sign * rating AS stars", "sign AS n_reviews")
             accumulate(cells, steps, tag, delete_when=F.col("n_reviews") == 0)
@@ -50,5 +52,5 @@ def stream_rating_cells(
         )
 
     _, stream = run_together(spark, start, lambda: open_stream(inputs, "review_changes", out, changes_dir))
-    run_batches(stream, out, "rating_cells", apply, keep_running)
+    run_batches(stream, out, f"rating_cells_{baseline}", apply, keep_running)
     return cells.read().selectExpr(*CELL, "stars / n_reviews AS rating", "n_reviews")

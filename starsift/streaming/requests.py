@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.followups import affected_followups
+from starsift.operators.followups import affected_followups, with_week
 from starsift.plans.inputs import DICTIONARY_TABLES, MODEL_TABLES, Inputs
 from starsift.plans.recommenders import top_five
 from starsift.session import run_together
@@ -79,17 +79,16 @@ def stream_request_followups(
         lambda: open_stream(inputs, "rec_requests", out, requests_dir),
         lambda: open_stream(inputs, "reviews", out, reviews_dir, _REVIEW_COLUMNS),
     )
-    requests, reviews = out.table("seen_requests"), out.table("seen_reviews")
+    requests = out.keyed_table("seen_requests", ["request_id"], cluster_by=["week"])
+    reviews = out.keyed_table("seen_reviews", ["review_id"], cluster_by=["week"])
     followups = out.keyed_table("followups", ["request_id"], _FOLLOWUPS)
 
     def match(events: DataFrame, tag: str) -> None:
-        events = materialize(events.withColumn("at", F.coalesce("requested_at", "reviewed_at")))
-        run_together(
-            spark,
-            lambda: requests.append(events.where("request_id IS NOT NULL").select(*request_stream.columns), tag),
-            lambda: reviews.append(events.where("review_id IS NOT NULL").select(*_REVIEW_COLUMNS), tag),
-        )
-        followups.upsert(affected_followups(requests.read(), reviews.read(), events), tag)
+        events = materialize(with_week(events, F.coalesce("requested_at", "reviewed_at")))
+        new_requests = events.where("request_id IS NOT NULL").select(*request_stream.columns, "week")
+        new_reviews = events.where("review_id IS NOT NULL").select(*_REVIEW_COLUMNS, "week")
+        run_together(spark, lambda: requests.upsert(new_requests, tag), lambda: reviews.upsert(new_reviews, tag))
+        followups.upsert(affected_followups(requests, reviews, events), tag)
 
     asked = request_stream.where("user_id IS NOT NULL").dropDuplicates(["request_id"])
     written = review_stream.where("user_id IS NOT NULL AND reviewed_at IS NOT NULL")

@@ -1,8 +1,14 @@
 """Streams give the batch result whatever the order of arrival, and across a stop in the middle of a batch."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from starsift.operators.followups import first_review_after
+from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
+from starsift.streaming import runner
 from starsift.streaming.files import stream_review_files
 from starsift.streaming.ratings import stream_rating_cells
 from starsift.streaming.requests import stream_answer_requests, stream_request_followups
@@ -56,3 +62,36 @@ def test_a_replay_has_several_batches_and_predicts_each_review_once(spark, odd_d
         stream_review_sentiment(spark, odd_dir, out.folder)
     assert len(out.table("predictions").versions()) == 3
     assert_matches_sql(out.load("predictions").drop("item_id", "loaded_at"), odd_dir, "predict_sentiment")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_review_sentiment,
+        stream_weekly_sentiment,
+        stream_answer_requests,
+        stream_request_followups,
+        stream_rating_cells,
+    ],
+)
+def test_a_replay_takes_up_rows_that_were_added_to_its_tables(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(runner, "REPLAY_BATCHES", 1)
+    # An answer is given once, from the reviews of that time, so there only the requests grow.
+    growing = ["rec_requests"] if job is stream_answer_requests else LANDING_OPTIONS
+    job(spark, shop.write(tmp_path, **{table: shop.tables()[table][::2] for table in growing}), str(tmp_path / "out"))
+    data = shop.write(tmp_path)
+    assert_matches_sql(job(spark, data, str(tmp_path / "out")), data, job.__name__)
+
+
+def test_a_burst_of_requests_finds_its_reviews_across_seconds_and_hours(spark):
+    draw = random.Random(0)
+    instants = [draw.randrange(-3, 3) * 10 ** draw.randrange(12) + draw.randrange(3) for _ in range(400)]
+    asked, written = list(enumerate(instants[:360])), list(enumerate(instants[360:]))
+
+    def table(records, key, time):
+        timed = few_rows(spark, records, f"{key} bigint, at bigint").withColumn(time, F.timestamp_micros("at"))
+        return timed.selectExpr(key, time, "'guest' AS user_id", "'p' AS item_id", "5 AS rating")
+
+    found = first_review_after(table(asked, "request_id", "requested_at"), table(written, "review_id", "reviewed_at"))
+    later = {request: [(then, review) for review, then in written if then > at] for request, at in asked}
+    assert rows(found, "request_id", "review_id") == [(request, min(own)[1]) for request, own in later.items() if own]
