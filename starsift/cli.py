@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from starsift.plans import (
     features,
     ingest,
     insight,
+    lookup,
     profile,
     ratings,
     recommenders,
@@ -30,7 +31,7 @@ from starsift.streaming import files, requests, sentiment
 from starsift.streaming import ratings as rating_stream
 
 _BATCH = (ingest, text, profile, features, training, scoring, complaints)
-_RECOMMENDING = (ratings, recommenders, evaluation, serving, insight, refresh)
+_RECOMMENDING = (ratings, recommenders, evaluation, serving, lookup, insight, refresh)
 _STREAMING = (files, sentiment, requests, rating_stream)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -47,7 +48,12 @@ _OPTION_HELP = {
     "changes_dir": "folder where Parquet files of changes land (default: replay the table)",
     "max_train_rows": "most labelled reviews to fit on; all are scored (default: %(default)s)",
     "keep_running": "wait for more files instead of stopping when all have been handled",
-    "user": "answer this one name instead of the table rec_requests",
+    "user": "answer for this one name only",
+    "csv_file": "the file to import (default: reviews.csv in the data folder)",
+    "lists_dir": "output folder of an earlier run, to answer from",
+    "method": "user or item (default: both)",
+    "recommender_dir": "output folder of an earlier run, to answer from",
+    "ratings_table": "table of the new users' user_id, item_id and rating",
 }
 
 
@@ -60,11 +66,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=str if default is None else type(default), default=default, help=about)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="starsift", description="Review analytics and recommendation jobs.")
+    parser = argparse.ArgumentParser(prog="starsift", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -75,10 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> int:
     """Run one job, and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
-    job, path, rows = JOBS[options.pop("job")], options.pop("save_as"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, path, rows = jobs[options.pop("job")], options.pop("save_as"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
     try:

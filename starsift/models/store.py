@@ -32,6 +32,11 @@ class SentimentModel:
     classifier: Classifier
     space: FeatureSpace
 
+    def prepare(self) -> None:
+        """Broadcast ahead of time what can be."""
+        if isinstance(self.classifier, LinearModel):
+            self.classifier.prepare()
+
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add `probability` and `prediction` to reviews with a `clean_text`."""
         if isinstance(self.classifier, LinearModel):
@@ -53,6 +58,12 @@ def save_model(classifier: Classifier, space: FeatureSpace, folder: Workspace) -
     return SentimentModel(stored, FeatureSpace(space.analyzer, vocabulary))
 
 
+def holds_trees(folder: Workspace) -> bool:
+    """Whether the classifier that `save_model` stored last in a folder is made of trees."""
+    card = folder.table("model_card")
+    return card.exists() and card.read().first().kind != LinearModel.__name__
+
+
 def load_model(folder: Workspace) -> SentimentModel:
     """Read what `save_model` stored."""
     kind, stop_words, ngram_range = folder.load("model_card").first()

@@ -105,7 +105,8 @@ def _contenders(scores: Scores, k: int) -> DataFrame:
     users are searched again, four times as deep. A user whose links alone would fill a block is scored by joins.
     """
     spark, tolerance = scores.weights.sparkSession, 2 / RANK_SCALE
-    schema = scores.expand().withColumn("settled", F.lit(True)).schema.toNullable()
+    keys = scores.weights.select("user_id", F.col("rated").alias("item_id"))
+    schema = keys.withColumns({"score": F.lit(0.0), "settled": F.lit(True)}).schema.toNullable()
 
     def search(users: pa.Table, links: pa.Table) -> pa.Table:
         return contenders(users, links, k, tolerance)
@@ -113,12 +114,14 @@ def _contenders(scores: Scores, k: int) -> DataFrame:
     waiting, depth, in_full, seen = scores, max(FIRST_DEPTH, 2 * k), [], []
     while not seen or not seen[-1].where("NOT settled").isEmpty():
         prolific = _users_with_more_steps(waiting, BLOCK_LINKS // depth)
-        in_full.append(scores.for_users(prolific).unrated())
+        if not prolific.isEmpty():
+            in_full.append(scores.for_users(prolific).unrated())
         weights = waiting.without_users(prolific).weights
 
         blocks = Blocks.for_load(spark, weights.count() * depth, BLOCK_LINKS)
         needed = blocks.deal(weights, "user_id").select("_block", "via").distinct()
-        links = blocks.group(needed.join(_strongest_links(scores.affinity, depth), "via"))
+        reached = scores.affinity.join(needed.select("via").distinct(), "via", "left_semi") if seen else scores.affinity
+        links = blocks.group(needed.join(_strongest_links(reached, depth), "via"))
         users = blocks.group(blocks.deal(_by_user(weights), "user_id"))
         seen.append(materialize(users.cogroup(links).applyInArrow(search, schema)))
         waiting, depth = scores.for_users(seen[-1].where("NOT settled")), 4 * depth

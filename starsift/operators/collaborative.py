@@ -28,12 +28,13 @@ class Scores:
     """All users' scores for all items, as `weights` times `affinity` (via, item_id, affinity).
 
     `weights` holds (user_id, via, weight, rated). A via stands for an item that the user has `rated`, or
-    else for one of the `hubs` (user_id).
+    else for one of the `hubs` (user_id), whose own steps are the `hub_cells` (hub, item_id, peer_value).
     """
 
     weights: DataFrame
     affinity: DataFrame
     hubs: DataFrame
+    hub_cells: DataFrame
 
     def for_users(self, users: DataFrame) -> "Scores":
         """The scores of the listed users only; everyone still counts as a peer."""
@@ -45,7 +46,7 @@ class Scores:
 
     def expand(self) -> DataFrame:
         """Every non-zero (user_id, item_id, score). That is nearly users times items, so choose users first."""
-        return _add_up(self.weights.join(self.affinity, "via"))
+        return _add_up(pair_up(self.weights, self.affinity, "via", ("user_id", "item_id")))
 
     def unrated(self) -> DataFrame:
         """`expand` without the items that each user has rated."""
@@ -56,6 +57,8 @@ class Scores:
         wanted = cells.select(*CELL)
         ordinary = pair_up(wanted.join(self.hubs, "user_id", "left_anti"), self.weights, "user_id", ("item_id", "via"))
         looked_up = _add_up(ordinary.join(self.affinity, ["via", "item_id"]))
+        if self.hubs.isEmpty():
+            return looked_up
         return looked_up.unionByName(keep_rated(self.for_users(self.hubs).expand(), wanted))
 
 
@@ -76,6 +79,15 @@ def step(cells: DataFrame, value: str) -> DataFrame:
     return cells.selectExpr(*CELL, f"double({value}) AS value")
 
 
+def _to_items(own: DataFrame) -> DataFrame:
+    return own.select("user_id", _via_item("item_id"), F.expr("value AS weight"), F.expr("item_id AS rated"))
+
+
+def _to_hubs(own: DataFrame, hub_cells: DataFrame) -> DataFrame:
+    shared = pair_up(own, hub_cells, "item_id", ("user_id", "hub")).groupBy("user_id", _via_hub("hub"))
+    return shared.agg(F.expr("sum(value * peer_value)").alias("weight"))
+
+
 def path_scores(own: DataFrame, peer: DataFrame, vote: DataFrame) -> Scores:
     """The scores that three steps give."""
     crowded, n_cells = run_together(own.sparkSession, lambda: crowded_groups(peer, vote, "user_id"), own.count)
@@ -88,19 +100,13 @@ def path_scores(own: DataFrame, peer: DataFrame, vote: DataFrame) -> Scores:
         .agg(F.expr("sum(peer_value * value)").alias("affinity"))
         .select(_via_item("shared_item"), "item_id", "affinity")
     )
-    weights = own.select("user_id", _via_item("item_id"), F.expr("value AS weight"), F.expr("item_id AS rated"))
+    hub_cells = peer.join(hubs, "user_id").toDF("hub", "item_id", "peer_value")
     if hubs.isEmpty():
-        return Scores(weights, materialize(between_items), hubs)
+        return Scores(_to_items(own), materialize(between_items), hubs, hub_cells)
 
     from_hubs = vote.join(hubs, "user_id").select(_via_hub("user_id"), "item_id", "value")
-    hub_cells = peer.join(hubs, "user_id").toDF("hub", "item_id", "peer_value")
-    to_hubs = (
-        pair_up(own, hub_cells, "item_id", ("user_id", "hub"))
-        .groupBy("user_id", _via_hub("hub"))
-        .agg(F.expr("sum(value * peer_value)").alias("weight"))
-    )
-    to_hubs, affinity = materialize_all(to_hubs, between_items.union(from_hubs))
-    return Scores(weights.unionByName(to_hubs, allowMissingColumns=True), affinity, hubs)
+    to_hubs, affinity = materialize_all(_to_hubs(own, hub_cells), between_items.union(from_hubs))
+    return Scores(_to_items(own).unionByName(to_hubs, allowMissingColumns=True), affinity, hubs, hub_cells)
 
 
 def user_based_scores(cells: DataFrame) -> Scores:
@@ -109,6 +115,13 @@ def user_based_scores(cells: DataFrame) -> Scores:
     return path_scores(step(by_user, "unit"), step(by_user, "unit"), step(by_user, "rating"))
 
 
+def newcomer_scores(cells: DataFrame, affinity: DataFrame, hub_cells: DataFrame) -> Scores:
+    """`user_based_scores` for other users' `cells`, with only the users behind a stored affinity as peers."""
+    own = materialize(step(with_unit_ratings(cells, "user_id"), "unit"))
+    weights = _to_items(own).unionByName(materialize(_to_hubs(own, hub_cells)), allowMissingColumns=True)
+    return Scores(weights, affinity, own.select("user_id").limit(0), hub_cells)
+
+
 def item_based_scores(cells: DataFrame) -> Scores:
     """score(u, i) = the sum over u's items j of rating(u, j) * cosine(j, i), not divided by anything."""
     by_item = materialize(with_unit_ratings(cells, "item_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.sampling import digest
-from starsift.session import task_count
+from starsift.session import split_skewed_joins, task_count
 from starsift.sources.scratch import materialize
 
 # Rows up to which a derived table is embedded in the plan rather than written out.
@@ -82,6 +82,7 @@ def with_group_totals(df: DataFrame, key: str, **totals: Column) -> DataFrame:
     Grouping by the key's hash too gives the join an exchange of its own on both sides, the only shape in
     which adaptive execution splits a skewed partition.
     """
+    split_skewed_joins(df.sparkSession)
     aggregates = [total.alias(name) for name, total in totals.items()]
     per_group = df.groupBy(key, F.xxhash64(key).alias("_hash")).agg(*aggregates).drop("_hash")
     return df.join(per_group, key)

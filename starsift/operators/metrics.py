@@ -137,10 +137,11 @@ def rating_error(cells: DataFrame, prediction: str = "prediction") -> DataFrame:
     )
 
 
-def rmse(predicted: DataFrame, actual: DataFrame) -> DataFrame:
-    """(n_cells, rmse) over the cells of `actual` that have a `prediction`."""
-    cells = actual.join(predicted.select("user_id", "item_id", "prediction"), ["user_id", "item_id"])
-    return rating_error(cells).drop("mae")
+def rmse(predicted: DataFrame, actual: DataFrame | None = None) -> DataFrame:
+    """(n_cells, rmse) of each cell's `prediction` against its own `rating`, or against that in `actual`."""
+    if actual is not None:
+        predicted = actual.join(predicted.select("user_id", "item_id", "prediction"), ["user_id", "item_id"])
+    return rating_error(predicted).drop("mae")
 
 
 def list_hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:

@@ -81,9 +81,9 @@ def sample_skewness(column: str) -> Column:
     return F.when(n >= 3, F.zeroifnull(F.skewness(column)) * F.try_divide(F.sqrt(n * (n - 1)), n - 2))
 
 
-def length_stats(df: DataFrame, column: str) -> DataFrame:
-    """One row with a column's `mean` and sample `skewness`."""
-    return df.agg(F.avg(column).alias("mean"), sample_skewness(column).alias("skewness"))
+def length_stats(df: DataFrame, column: str, *others: Column) -> DataFrame:
+    """One row with a column's `mean` and sample `skewness`, and any other aggregates from the same pass."""
+    return df.agg(F.avg(column).alias("mean"), sample_skewness(column).alias("skewness"), *others)
 
 
 def value_shares(df: DataFrame, *columns: str) -> DataFrame:

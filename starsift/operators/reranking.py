@@ -1,6 +1,6 @@
 """From collaborative candidates to the five products that a user is shown."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,21 +59,20 @@ def rerank_by_sentiment(candidates: DataFrame, sentiment: DataFrame, n: int = RE
 
 def recommend(
     candidates: DataFrame,
-    reviews: DataFrame,
+    sentiment: DataFrame,
     catalog: DataFrame,
     users: DataFrame | str | None = None,
-    classify: Callable[[DataFrame], DataFrame] | None = None,
     n: int = RECOMMENDATIONS,
 ) -> DataFrame:
-    """Re-rank ranked candidates by the share of their reviews predicted positive, and name the first `n`.
+    """Re-rank the ranked candidates of `users`, or of all, by `item_sentiment`, and name the first `n`.
 
-    Given `users`, only their candidates' reviews are classified. Without `classify`, the reviews must
-    already have a `prediction`.
+    For one name, its few candidates become a filter that the scans of sentiment and catalogue can use.
     """
     if users is not None:
-        candidates = materialize(scores_for_users(candidates, users))
-        reviews = candidate_reviews(candidates, reviews)
-    sentiment = materialize(item_sentiment(classify(reviews) if classify else reviews))
+        candidates = scores_for_users(candidates, users)
+    if isinstance(users, str):
+        is_candidate = F.col("item_id").isin([row.item_id for row in candidates.select("item_id").collect()])
+        sentiment, catalog = sentiment.where(is_candidate), catalog.where(is_candidate)
     return attach_item_names(rerank_by_sentiment(candidates, sentiment, n), catalog).select(*RECOMMENDATION_COLUMNS)
 
 

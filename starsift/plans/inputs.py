@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starsift.errors import MissingTableError, SchemaError
 from starsift.functions.text import WORDS, word_count
 from starsift.models.linear import LinearModel, load_linear_model
+from starsift.models.store import SentimentModel, holds_trees, load_model
 from starsift.operators.cleaning import clean_text
 from starsift.operators.distribute import collect_bounded, widen
 from starsift.operators.lemmas import Lexicon
@@ -19,15 +20,15 @@ from starsift.operators.prepare import drop_unlabelled, with_label
 from starsift.operators.ratings import rating_matrix
 from starsift.operators.splits import RATING_SPLIT, Split
 from starsift.operators.terms import Analyzer
-from starsift.session import run_together
+from starsift.session import run_together, split_skewed_joins
 from starsift.sources.schemas import INPUT_TABLES, REVIEW_TIMES, read_input, require_columns
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import few_rows, table_location
-from starsift.sources.workspace import fingerprint
+from starsift.sources.workspace import Workspace, fingerprint
 
 LEXICON_TABLES = ("word_tags", "word_lemmas", "word_exceptions")
 DICTIONARY_TABLES = ("stop_words", *LEXICON_TABLES)
-MODEL_TABLES = ("saved_models", "model_terms")
+MODEL_TABLES = ("saved_models", "model_terms", "model_card")
 RAW_TEXT = ("title", "text", "full_text")
 # Stop words are embedded in query plans. A list of this length is a mistake, not a stop list.
 MAX_STOP_WORDS = 100_000
@@ -44,6 +45,7 @@ class Inputs:
         self.data_dir = str(data_dir)
         self.model_dir = str(model_dir or data_dir)
         self.rating_split = RATING_SPLIT
+        split_skewed_joins(spark)
 
     def over(self, reviews: DataFrame, rating_split: Split = RATING_SPLIT) -> "Inputs":
         """The same dictionaries and model with other reviews, such as those of a past date."""
@@ -92,6 +94,12 @@ class Inputs:
         """The distinct names that recommendations were asked for."""
         return self.table("rec_requests").select("user_id").dropna().distinct()
 
+    def requests(self, user: str | None = None) -> DataFrame:
+        """The distinct (request_id, user_id) of `rec_requests`; or, given a `user`, one request with the id 0."""
+        if user is not None:
+            return few_rows(self.spark, [(0, user)], "request_id bigint, user_id string")
+        return materialize(self.table("rec_requests").select("request_id", "user_id").distinct())
+
     @cached_property
     def stop_words(self) -> frozenset[str]:
         """The stop list."""
@@ -107,12 +115,18 @@ class Inputs:
 
     @cached_property
     def model(self) -> LinearModel:
-        """The live classifier."""
+        """The live linear classifier, for jobs that look at its terms."""
         stored, stop_words = run_together(
             self.spark, lambda: load_linear_model(self.spark, self.model_dir, ()), lambda: self.stop_words
         )
         return replace(stored, stop_words=stop_words)
 
+    @cached_property
+    def classifier(self) -> LinearModel | SentimentModel:
+        """The live classifier, of whatever kind."""
+        folder = Workspace(self.spark, self.model_dir)
+        return load_model(folder) if holds_trees(folder) else self.model
+
     @property
     def words_and_pairs(self) -> Analyzer:
         """The terms of the production classifier."""
@@ -131,8 +145,8 @@ class Inputs:
 
     def classify(self, reviews: DataFrame) -> DataFrame:
         """Any reviews with `clean_text` for their raw text, and the live model's `probability` and `prediction`."""
-        run_together(self.spark, lambda: self.model.prepare(), lambda: self.lexicon.broadcast)
-        return self.model.predict(self.clean(reviews).drop(*RAW_TEXT))
+        run_together(self.spark, lambda: self.classifier.prepare(), lambda: self.lexicon.broadcast)
+        return self.classifier.predict(self.clean(reviews).drop(*RAW_TEXT))
 
     @cached_property
     def documents(self) -> DataFrame:

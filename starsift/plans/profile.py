@@ -36,16 +36,20 @@ def profile_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs = Inputs(spark, data_dir)
     columns = ("user_id", "item_id", "rating", "sentiment", "label", "clean_text", "n_words")
     cleaned = materialize(inputs.clean(inputs.labelled).select(*columns))
-    summary = cleaned.agg(
-        F.lit(inputs.reviews.count()).cast("bigint").alias("n_reviews"),
-        F.count("*").alias("n_labelled"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.count_if(F.col("clean_text") == "").alias("n_empty"),
-        F.avg("n_words").alias("mean_words"),
-        profiling.sample_skewness("n_words").alias("skew_words"),
-        (100 * F.avg("label")).alias("positive_percent"),
-        (100 * F.avg(F.col("rating").eqNullSafe(MAX_STARS).cast("int"))).alias("five_star_percent"),
+    counts = {
+        "n_reviews": F.lit(inputs.reviews.count()).cast("bigint"),
+        "n_labelled": F.count("*"),
+        "n_users": F.count_distinct("user_id"),
+        "n_items": F.count_distinct("item_id"),
+        "n_empty": F.count_if(F.col("clean_text") == ""),
+    }
+    shares = {
+        "positive_percent": 100 * F.avg("label"),
+        "five_star_percent": 100 * F.avg(F.col("rating").eqNullSafe(MAX_STARS).cast("int")),
+    }
+    totals = (total.alias(name) for name, total in {**counts, **shares}.items())
+    summary = profiling.length_stats(cleaned, "n_words", *totals).selectExpr(
+        *counts, "mean AS mean_words", "skewness AS skew_words", *shares
     )
     report = Workspace(spark, output_dir).save_all(
         summary=summary,

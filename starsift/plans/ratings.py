@@ -1,9 +1,12 @@
 """The rating matrix and its structure: catalogue, similar products, similar users and islands."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.numeric import rank_key
 from starsift.operators import ratings, similarity
 from starsift.operators.components import rating_components
+from starsift.operators.distribute import top_k
 from starsift.plans.inputs import Inputs
 from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
@@ -42,9 +45,18 @@ def rating_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return ratings.pivot_matrix(placed, "user_id", "column_name", "rating", [f"item_{n}" for n in range(1, k + 1)])
 
 
-def item_similarity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the cosine of every two products that share a rater, in both directions, as `item_similarity`."""
-    pairs = similarity.item_similarity(Inputs(spark, data_dir).train_cells)
+def item_similarity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_raters: int = 1
+) -> DataFrame:
+    """Store the cosine of every two products that share a rater, in both directions, as `item_similarity`.
+
+    With `min_raters`, only products that have so many are listed; a cosine from very few raters is mostly chance.
+    """
+    cells = Inputs(spark, data_dir).train_cells
+    pairs = similarity.item_similarity(cells)
+    if min_raters > 1:
+        established = ratings.item_popularity(cells).where(F.col("n_raters") >= min_raters)
+        pairs = similarity.restrict_similarity(pairs, materialize(established))
     return Workspace(spark, output_dir).save("item_similarity", pairs.drop("dot"))
 
 
@@ -53,9 +65,14 @@ def centred_item_neighbours(spark: SparkSession, data_dir: str, k: int = 20) ->
     return similarity.similar_items(materialize(similarity.centre_by_user(Inputs(spark, data_dir).train_cells)), k)
 
 
-def user_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find exactly the users whose ratings are most similar to each user's."""
-    return similarity.similar_users(Inputs(spark, data_dir).train_cells, k)
+def user_neighbours(spark: SparkSession, data_dir: str, k: int = 10, user: str | None = None) -> DataFrame:
+    """Find exactly the users whose ratings are most similar to each user's, or to those of one `user`."""
+    inputs = Inputs(spark, data_dir)
+    if user is None:
+        return similarity.similar_users(inputs.train_cells, k)
+    pairs = similarity.user_similarity(inputs.train_cells, inputs.requests(user)).where("user_id <> other_user_id")
+    nearest = top_k(pairs, ["user_id"], [rank_key("similarity").desc(), "other_user_id"], k)
+    return nearest.selectExpr("user_id", "rank", "other_user_id AS neighbour_id", "similarity")
 
 
 def approx_user_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

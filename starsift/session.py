@@ -9,10 +9,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Split the join partition of a best-seller even where that costs one more shuffle afterwards.
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split the join partition of a best-seller even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
     # Micro-batches and iterations repeat their plans; the default cache is too small to keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -30,6 +32,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have any session split hot join keys, as jobs count on, unless it has been told otherwise."""
+    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within this block, apply those of `settings` that the session has not set itself."""

@@ -8,7 +8,7 @@ from starsift.operators.candidates import best_unrated, nearly_best_unrated
 from starsift.operators.collaborative import item_based_scores, strongest_reasons, user_based_scores
 from starsift.operators.components import rating_components
 from starsift.operators.ratings import item_catalog, pivot_matrix, rating_matrix
-from starsift.operators.reranking import recommend
+from starsift.operators.reranking import item_sentiment, recommend
 from starsift.plans.recommenders import approx_user_candidates
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import few_rows
@@ -132,9 +132,9 @@ def test_predicted_sentiment_reorders_candidates(spark, train):
     found = materialize(best_unrated(user_based_scores(train)))
 
     expected = [("ann", 1, "D", "Dish", 1.6, 4, 3, 0.75), ("ann", 2, "C", "Cup", 2.72, 3, 2, 2 / 3)]
-    assert_rows(recommend(found, reviews, catalog, "ann"), expected)
-    assert_rows(recommend(found, reviews, catalog, "cat"), [("cat", 1, "A", None, 2.4, 0, 0, 0.0)])
-    assert recommend(found, reviews, catalog, "dan").isEmpty()
+    assert_rows(recommend(found, item_sentiment(reviews), catalog, "ann"), expected)
+    assert_rows(recommend(found, item_sentiment(reviews), catalog, "cat"), [("cat", 1, "A", None, 2.4, 0, 0, 0.0)])
+    assert recommend(found, item_sentiment(reviews), catalog, "dan").isEmpty()
 
 
 def test_a_long_chain_is_one_component(spark):

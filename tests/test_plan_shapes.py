@@ -5,6 +5,10 @@ import re
 from starsift.plans import features, scoring, text
 from starsift.plans.inputs import Inputs
 from starsift.plans.ratings import centred_item_neighbours, rating_matrix
+from starsift.plans.release import Release
+from starsift.plans.serving import recommend_top_five
+from starsift.sources.tables import KeyedTable
+from starsift.sources.workspace import Workspace
 from tests.helpers import physical_plan
 
 
@@ -36,3 +40,20 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, odd_dir, capsys):
     plan = physical_plan(centred_item_neighbours(spark, odd_dir), capsys)
     assert "row_number(), 20, Partial" in plan
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
+
+
+def test_one_name_is_answered_from_filtered_scans_without_any_text(spark, odd_dir, tmp_path, capsys):
+    recommend_top_five(spark, odd_dir, str(tmp_path))
+    plan = physical_plan(Release.open(Workspace(spark, tmp_path)).recommend("u3"), capsys)
+    assert "EqualTo(user_id,u3)" in plan and plan.count("In(item_id, [") == 2
+    assert "clean_text" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_small_batch_reads_only_the_partitions_of_its_keys(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100).selectExpr("id", "0 AS n"))
+    table.upsert(spark.range(5, 9).selectExpr("id", "1 AS n"))
+    found = table.look_up(spark.range(7, 8))
+    assert re.search(r"PartitionFilters: \[.*_bucket#\d+ = \d", physical_plan(found, capsys))
+    assert len(list(tmp_path.glob("*/_bucket=*"))) == 3
+    assert found.collect() == [(7, 1)]

@@ -3,10 +3,17 @@
 import pytest
 
 from starsift.errors import MissingModelError, MissingTableError
+from starsift.models.forest import ForestSettings, fit_random_forest
+from starsift.models.store import save_model
+from starsift.operators import candidates
 from starsift.plans import serving
+from starsift.plans.inputs import Inputs
+from starsift.plans.lookup import lookup_top_five, recommend_for_new_users
 from starsift.plans.profile import profile_reviews
 from starsift.plans.release import Release
-from starsift.plans.scoring import explain_predictions, monthly_model_drift, rescore_with_new_model
+from starsift.plans.scoring import explain_predictions, item_sentiment, monthly_model_drift, rescore_with_new_model
+from starsift.plans.training import study_data
+from starsift.sources.tables import few_rows, save_table
 from starsift.sources.workspace import Workspace
 from tests import shop
 from tests.helpers import assert_matches_sql, assert_rows, rows, run_sql, stopped_before_writing
@@ -40,7 +47,7 @@ def test_a_missing_part_of_a_release_is_named(spark, release, tmp_path):
         Release.open(broken)
 
     broken.save("release", entry.replace(7, 8, "model_id"))
-    for table in ("candidates", "cleaned_reviews", "catalog"):
+    for table in ("candidates", "cleaned_reviews", "catalog", "item_sentiment"):
         with pytest.raises(MissingTableError, match=table):
             Release.open(broken)
         broken.table(table).replace(release.load(table), entry.first().run)
@@ -103,3 +110,53 @@ def test_the_profile_report_holds_all_its_parts(spark, odd_dir, tmp_path):
     profile_reviews(spark, odd_dir, str(tmp_path))
     for part in ("column_profile", "length_histogram", "value_shares", "top_words_by_sentiment"):
         assert_matches_sql(Workspace(spark, tmp_path).load(part), odd_dir, part)
+
+
+def test_plain_lists_are_looked_up_by_name_and_method_from_what_is_stored(spark, odd_dir, tmp_path):
+    everyone = lookup_top_five(spark, odd_dir, str(tmp_path))
+    one = lookup_top_five(spark, "", lists_dir=str(tmp_path), user="u3", method="item")
+    assert one.count() == 5
+    assert_rows(one.drop("request_id"), everyone.where("user_id = 'u3' AND method = 'item'").drop("request_id"))
+    with pytest.raises(MissingTableError, match="user_lists"):
+        lookup_top_five(spark, odd_dir, lists_dir=odd_dir)
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 1 << 20])
+def test_newcomers_change_neither_the_recommender_nor_each_other(
+    spark, odd_dir, tmp_path, monkeypatch, broadcast_entries
+):
+    stored = tmp_path / "stored"
+    recommend_for_new_users(spark, odd_dir, str(stored))
+    files = sorted(stored.rglob("*"))
+    monkeypatch.setattr(candidates, "MAX_BROADCAST_ENTRIES", broadcast_entries)
+
+    # With a known user's ratings, a newcomer must get that user's list.
+    twins = run_sql(odd_dir, "train_cells").filter("user_id IN ('u3', 'u4')").fetchall()
+    ratings = few_rows(spark, [*twins, ("lost", "unheard of", 5.0)], "user_id string, item_id string, rating double")
+    save_table(ratings, str(tmp_path / "ratings"))
+    found = recommend_for_new_users(spark, "", recommender_dir=str(stored), ratings_table=str(tmp_path / "ratings"))
+    expected = run_sql(odd_dir, "recommend_top_five").filter("user_id IN ('u3', 'u4')").select(*found.columns)
+    assert_rows(found, expected.fetchall())
+    assert sorted(stored.rglob("*")) == files
+
+
+def test_a_winner_made_of_trees_is_deployed_and_served(spark, odd_dir, tmp_path, monkeypatch):
+    def study_that_a_forest_wins(spark, data_dir, output_dir, max_train_rows):
+        data = study_data(Inputs(spark, data_dir))
+        forest = fit_random_forest(data.balanced, data.space.size, ForestSettings(9, 3, max_features=200))
+        save_model(forest, data.space, Workspace(spark, output_dir).child("winner"))
+        return few_rows(spark, [("forest", 1)], "model string, rank int")
+
+    monkeypatch.setattr(serving, "select_sentiment_model", study_that_a_forest_wins)
+    out, (method, *_) = Workspace(spark, tmp_path), run_sql(odd_dir, "evaluate_recommenders").sort("rank").fetchall()[0]
+    deployed = serving.deploy_study_winners(spark, odd_dir, out.folder)
+    assert rows(deployed.select("model", "method").distinct()) == [("forest", method)]
+    plain = run_sql(odd_dir, f"build_{method}_recommender").filter("rank <= 5").select("user_id, item_id, rank, score")
+    first_five = deployed.where("candidate_rank <= 5").select("user_id", "item_id", "candidate_rank", "score")
+    assert_rows(first_five, plain.fetchall())
+
+    served, listed = Release.open(out).recommend("u3"), deployed.where("rank <= 5 AND user_id = 'u3'")
+    assert rows(served, "rank", "item_id", "positive_rate") == rows(listed, "rank", "item_id", "positive_rate")
+    rates = item_sentiment(spark, odd_dir, model_dir=out.load("release").first().model_dir).drop("item_name")
+    assert_rows(rates, out.load("item_sentiment"))
+    assert len(set(rows(rates, "positive_rate"))) > 5
