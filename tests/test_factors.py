@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from starsift.models import factors
-from starsift.models.factors import FACTORS, FactorModel, fit_rating_factors
+from starsift.models.factors import FACTORS, FactorModel, fit_choice_factors, fit_rating_factors
 from starsift.plans.recommenders import factor_recommendations, factorize_ratings
 from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
@@ -40,6 +40,19 @@ def test_a_best_seller_fitted_in_shards_predicts_as_it_does_whole(spark, monkeyp
     assert errors[1] == pytest.approx(errors[0], rel=0.2)
 
 
+def test_the_shards_of_a_best_seller_add_up_to_its_whole_appeal(spark, monkeypatch):
+    cells = cells_of(spark, random_ratings(1, n_users=400))
+
+    def appeal():
+        model = fit_choice_factors(cells)
+        users = np.array([row.factors for row in model.users.collect()])
+        return (users @ model.items.where("item_id = 'p0'").first().factors).mean()
+
+    whole = appeal()
+    monkeypatch.setattr(factors, "SHARD_CELLS", 100)
+    assert 0.7 * whole < appeal() < 2 * whole
+
+
 def test_every_test_cell_gets_the_same_prediction_on_each_run(spark, odd_dir):
     first = factorize_ratings(spark, odd_dir)
     train, predicted = run_sql(odd_dir, "train_cells").df(), first.toPandas()

@@ -9,7 +9,7 @@ import pytest
 from starsift.operators import neighbours
 from starsift.operators.balancing import ClassSizes, nearest_reviews, smote
 from starsift.operators.similarity import similar_users
-from starsift.plans.features import approx_minority_neighbours, oversample_minority
+from starsift.plans.features import approx_minority_neighbours, minority_neighbours, oversample_minority
 from starsift.plans.ratings import approx_user_neighbours
 from starsift.sources.workspace import Workspace
 from tests.helpers import assert_rows, best_of_each_row, cells_of, random_ratings, rows, run_sql, unit_rows, vectors_of
@@ -107,3 +107,20 @@ def test_the_stored_train_set_is_balanced_and_holds_no_test_review(spark, odd_di
 )
 def test_approximate_searches_miss_nothing_in_a_small_shop(spark, odd_dir, job, exact):
     assert_rows(job(spark, odd_dir), run_sql(odd_dir, exact).fetchall())
+
+
+@pytest.mark.slow
+def test_approximate_neighbours_keep_their_bounds_where_the_budgets_bind(spark, medium_dir, monkeypatch):
+    exact = minority_neighbours(spark, medium_dir).toPandas()
+    farthest = exact[exact["rank"] == 5].set_index("review_id").squared_distance + 1e-6
+    # These give a thousand reviews the tiles that thirty thousand get by default.
+    monkeypatch.setattr(neighbours, "TILE_OFFERS", 16)
+    monkeypatch.setattr(neighbours, "APPROXIMATE_ENTRIES", 512)
+
+    found = approx_minority_neighbours(spark, medium_dir).toPandas()
+    assert len(found) == 5 * len(farthest)
+    assert 0.75 <= (found.squared_distance <= found.review_id.map(farthest)).mean() < 1
+
+    near = exact[exact.squared_distance <= exact.review_id.map(farthest)].rename(columns={"review_id": "base_id"})
+    synthetic = oversample_minority(spark, medium_dir).toPandas()
+    assert 0.7 <= len(synthetic.merge(near, on=["base_id", "neighbour_id"])) / len(synthetic) < 1
