@@ -123,7 +123,7 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
 
 
 def _inflated_layers(layer: Layer, budget: int) -> Iterator[Layer]:
-    """The content of every compressed stream in a decoded layer, as far as it is intact."""
+    """The content of every compressed stream in a decoded layer, also of one that is cut short."""
     raw = _as_bytes(layer.text)
     for encoding, marks, decompressor in _COMPRESSIONS:
         for mark in re.finditer(b"|".join(map(re.escape, marks)), raw):

@@ -47,7 +47,8 @@ def findings(spark, *texts):
 def test_the_main_kinds_match_the_plain_patterns(spark, medium_dir, tmp_path):
     parts = [*"..@@+- ()_a😀é\n", "1", "25", "256", "007", "0000000000255", "4111 1111", "a@b.c", "1.2.", "+49 30", "٣"]
     noise = ["".join(random.Random(n).choices(parts, k=60)) for n in range(1500)]
-    docs = [*sample_rows(medium_dir), *odd_rows(), *enumerate([*noise, "a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8"], 5000)]
+    adjoining = ["a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8"]
+    docs = [*sample_rows(medium_dir), *odd_rows(), *enumerate([*noise, *adjoining], 5000)]
     result = jobs.personal_data_findings(spark, data_folder(tmp_path, docs)).collect()
     assert_rows([row[:6] for row in result], [(doc[0], *plain_report(doc[1])) for doc in docs])
     assert all(sum(row[column] for row in result) > 50 for column in range(1, 5))
