@@ -86,9 +86,11 @@ def _lengthen(stems: DataFrame, depth: int, new_depth: int, radius: int) -> Data
 def _stems(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Stems that cover each ball exactly once, in buckets (depth, prefix) of at most `BUCKET_VARIANTS`."""
     stems = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("prefix"), F.lit(radius).alias("spare"))
-    settled = []
+    settled, total_load = [], fingerprints.count() * len(_ball(64, radius))
     for previous, depth in zip((0, *_DEPTHS), _DEPTHS):
         stems = _lengthen(stems, previous, depth, radius)
+        if total_load >> depth > BUCKET_VARIANTS:
+            continue
         n_variants = F.lit(np.cumsum([math.comb(64 - depth, n) for n in range(radius + 1)]))[F.col("spare")]
         loads = stems.groupBy("prefix").agg(F.sum(n_variants).alias("load"))
         crowded = pin(loads.where(F.col("load") > BUCKET_VARIANTS).select("prefix"))
@@ -147,8 +149,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     radius = math.ceil(max_distance / 2)
     ball = np.array(_ball(64, radius), np.uint64)
     buckets = spread(_stems(fingerprints, radius), "depth", "prefix").groupBy("depth", "prefix")
-    candidates = buckets.applyInArrow(lambda bucket: _candidate_pairs(ball, bucket), "high bigint, low bigint").distinct()
-    return candidates.where(F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= max_distance)
+    candidates = buckets.applyInArrow(lambda bucket: _candidate_pairs(ball, bucket), "high bigint, low bigint")
+    return candidates.distinct().where(F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= max_distance)
 
 
 def _identity() -> Column:
