@@ -223,7 +223,12 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int) -> DataFrame
         )
         for side in (queries, data)
     )
-    queries = queries.groupBy("id").agg(F.max("vector").alias("vector"))
+    # Of rows that are equal in all, no query can be given more than k.
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    queries, data = materialize_all(
+        queries.groupBy("id").agg(F.max("vector").alias("vector")),
+        data.groupBy("id", "vector").count().withColumn("count", copies).drop("count"),
+    )
     (n_queries, query_width, query_length), (n_data, width, length) = _extent(queries), _extent(data)
     if not (n_queries and n_data):
         return data.sparkSession.createDataFrame([], _RESULT)
