@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the shared
 folder and read back, so a lost executor never sends the work back to an earlier stage.
+
+All stages read whole texts of any length, and turn an empty table into an empty one. All but the last return
+the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +18,25 @@ from starsift.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the documents that are far from all of them.
 
-    Null, empty and letterless texts go. A document needs no label to stay, but if none has one, all go.
+    Null, empty and letterless texts go. A document needs no id, source or label to stay, but if none has a
+    label, all go. Repeated rows stay or go together.
     """
     return language.drop_unidentified(docs, language.fit_language_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep the one with the smallest id."""
+    """Of each group of copies, near copies and repeated rows, keep the one with the smallest id.
+
+    Null ids come last, a hash of the row breaks ties, and all null and wordless texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials, plain or encoded, by a placeholder. All rows stay; `n_chars` follows a changed text."""
+    """Replace credentials, plain or encoded, by a placeholder; `n_chars` follows a changed text.
+
+    All rows stay, and null and empty texts stay as they are.
+    """
     if "n_chars" not in docs.columns:
         return secret_scan.redact_secrets(docs)
     original = unused_name(docs, "original")
@@ -37,12 +47,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their target shares: a document comes out up to three times under its own id, or not at all."""
+    """Bring sources to their target shares: a document comes out up to three times under its own id, or not at all.
+
+    A null source is one source, a null text has no words, and repeated rows are taken or left together.
+    """
     return mixing.apply_mix(docs, jobs.plan_source_mix(mixing.draw_keys(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row: one row per piece, with its token ids and its place in a sequence."""
+    """Tokenize and pack every row: one row per piece, with its token ids and its place in a sequence.
+
+    Each copy of a document is packed, as is one without an id. A null or empty text is just the end token.
+    """
     pieces = packing.cut_into_pieces(docs, jobs.SEQUENCE_END_ID).withColumn("ids_crc32", F.crc32("ids"))
     packed = packing.pack_pieces(pieces)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
