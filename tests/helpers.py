@@ -1,6 +1,7 @@
 """Comparing tables, and dense NumPy versions of what the library computes sparsely."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -42,7 +43,7 @@ def run_sql(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        return duckdb.from_arrow(database.sql(equivalent_sql(name)).to_arrow_table())
+        return duckdb.connect().from_arrow(database.sql(equivalent_sql(name)).to_arrow_table())
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
@@ -51,6 +52,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert_rows(result, expected.fetchall(), tolerance=1e-8)
 
 
+def side_by_side(spark, subtests, names, check) -> None:
+    """Call `check(session, name)` for several names at a time, since on tiny tables a job mostly waits."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for name, running in [(name, pool.submit(check, spark.newSession(), name)) for name in names]:
+            with subtests.test(name):
+                running.result()
+
+
 def physical_plan(df: DataFrame, capsys) -> str:
     df.explain("formatted")
     return capsys.readouterr().out

@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.cli import JOBS
 from starsift.errors import SchemaError
 from starsift.plans import refresh
 from starsift.plans.ingest import ingest_review_files
-from starsift.plans.serving import recommend_from_files
 from starsift.sources.schemas import read_input
 from starsift.sources.workspace import Workspace
 from tests import shop
-from tests.helpers import assert_matches_sql, rows, stopped_before_writing
+from tests.helpers import assert_matches_sql, rows, side_by_side, stopped_before_writing
 
 
 @pytest.mark.parametrize(
@@ -46,23 +46,24 @@ def test_invalid_changes_are_set_aside_and_other_columns_survive_an_edit(spark,
     assert rows(out.load("merged_reviews").where("review_id = 1"), "item_id", "brand") == [("p5", "Acme")]
 
 
-@pytest.mark.parametrize(
-    ("job", "tables"),
-    [
-        (refresh.refresh_item_sentiment, ["sentiment_counts", "review_predictions"]),
-        (refresh.refresh_recommendations, ["sentiment_counts", "recommendation_ranks"]),
-        (recommend_from_files, ["release", "item_sentiment", "recommendations"]),
-    ],
-)
-def test_going_back_to_an_earlier_model_restores_its_results(spark, odd_dir, tmp_path, job, tables):
-    out, other_model = Workspace(spark, tmp_path / "out"), shop.write(tmp_path, saved_models=[(3, "weak", 0.1)])
-
-    def run(model_dir):
-        return [rows(job(spark, odd_dir, out.folder, model_dir)), *(rows(out.load(table)) for table in tables)]
-
-    first, second, third = map(run, (odd_dir, other_model, odd_dir))
-    assert first == third
-    assert all(before != after for before, after in zip(first, second))
+def test_going_back_to_an_earlier_model_restores_its_results(spark, subtests, odd_dir, tmp_path):
+    other_model = shop.write(tmp_path, saved_models=[(3, "weak", 0.1)])
+    tables = {
+        "refresh_item_sentiment": ["sentiment_counts", "review_predictions"],
+        "refresh_recommendations": ["sentiment_counts", "recommendation_ranks"],
+        "recommend_from_files": ["release", "item_sentiment", "recommendations"],
+    }
+
+    def check(session, job):
+        out = Workspace(session, tmp_path / job)
+        first, second, third = (
+            [rows(JOBS[job](session, odd_dir, out.folder, models)), *(rows(out.load(table)) for table in tables[job])]
+            for models in (odd_dir, other_model, odd_dir)
+        )
+        assert first == third
+        assert all(before != after for before, after in zip(first, second))
+
+    side_by_side(spark, subtests, tables, check)
 
 
 def test_going_back_after_a_stopped_switch_counts_no_change_twice(spark, tmp_path):

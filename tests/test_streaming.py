@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.cli import JOBS
 from starsift.operators.followups import first_review_after
 from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
@@ -14,7 +15,7 @@ from starsift.streaming.ratings import stream_rating_cells
 from starsift.streaming.requests import stream_answer_requests, stream_request_followups
 from starsift.streaming.sentiment import stream_review_sentiment, stream_weekly_sentiment
 from tests import shop
-from tests.helpers import assert_matches_sql, rows, stopped_before_writing
+from tests.helpers import assert_matches_sql, rows, side_by_side, stopped_before_writing
 
 LANDING_OPTIONS = {"reviews": "reviews_dir", "rec_requests": "requests_dir", "review_changes": "changes_dir"}
 
@@ -64,23 +65,22 @@ def test_a_replay_has_several_batches_and_predicts_each_review_once(spark, odd_d
     assert_matches_sql(out.load("predictions").drop("item_id", "loaded_at"), odd_dir, "predict_sentiment")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        stream_review_sentiment,
-        stream_weekly_sentiment,
-        stream_answer_requests,
-        stream_request_followups,
-        stream_rating_cells,
-    ],
-)
-def test_a_replay_takes_up_rows_that_were_added_to_its_tables(spark, tmp_path, monkeypatch, job):
+def test_a_replay_takes_up_rows_that_were_added_to_its_tables(spark, subtests, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "REPLAY_BATCHES", 1)
-    # An answer is given once, from the reviews of that time, so there only the requests grow.
-    growing = ["rec_requests"] if job is stream_answer_requests else LANDING_OPTIONS
-    job(spark, shop.write(tmp_path, **{table: shop.tables()[table][::2] for table in growing}), str(tmp_path / "out"))
-    data = shop.write(tmp_path)
-    assert_matches_sql(job(spark, data, str(tmp_path / "out")), data, job.__name__)
+    growing = {
+        "stream_review_sentiment": ["reviews"],
+        "stream_weekly_sentiment": ["reviews"],
+        "stream_answer_requests": ["rec_requests"],
+        "stream_request_followups": ["rec_requests", "reviews"],
+        "stream_rating_cells": ["review_changes", "reviews"],
+    }
+
+    def check(session, job):
+        folder, halves = tmp_path / job, {table: shop.tables()[table][::2] for table in growing[job]}
+        JOBS[job](session, shop.write(folder, **halves), str(folder / "out"))
+        assert_matches_sql(JOBS[job](session, shop.write(folder), str(folder / "out")), str(folder), job)
+
+    side_by_side(spark, subtests, growing, check)
 
 
 def test_a_burst_of_requests_finds_its_reviews_across_seconds_and_hours(spark):

@@ -11,7 +11,7 @@ from starsift.plans.complaints import complaint_topics
 from starsift.plans.scoring import predict_sentiment
 from starsift.sources.workspace import Workspace
 from tests import shop
-from tests.helpers import assert_rows, dense_tfidf, newton_logistic, rows, run_sql
+from tests.helpers import assert_rows, dense_tfidf, newton_logistic, rows, run_sql, side_by_side
 
 
 def dense_reviews(data_dir, longest):
@@ -69,15 +69,16 @@ def test_test_labels_never_reach_the_model(spark, odd_dir, tmp_path):
     assert_rows(after.drop("label"), before.drop("label"))
 
 
-@pytest.mark.parametrize(
-    "job", [training.train_logistic_oversampled, training.train_boosted_trees, training.train_random_forests]
-)
-def test_a_fit_on_limited_rows_scores_every_test_review_well(spark, odd_dir, job):
-    scored = job(spark, odd_dir, max_train_rows=200).toPandas()
-    scored = scored[scored.model == "forest"] if "model" in scored else scored
+def test_a_fit_on_limited_rows_scores_every_test_review_well(spark, subtests, odd_dir):
     held_out = run_sql(odd_dir, "split_reviews").filter("study_split = 'test'").df().review_id
-    assert sorted(scored.review_id) == sorted(held_out)
-    assert area_under_curve(scored) > 0.85 and (scored.label == scored.prediction).mean() > 0.85
+
+    def check(session, job):
+        scored = getattr(training, job)(session, odd_dir, max_train_rows=200).toPandas()
+        scored = scored[scored.model == "forest"] if "model" in scored else scored
+        assert sorted(scored.review_id) == sorted(held_out)
+        assert area_under_curve(scored) > 0.85 and (scored.label == scored.prediction).mean() > 0.85
+
+    side_by_side(spark, subtests, ["train_logistic_oversampled", "train_boosted_trees", "train_random_forests"], check)
 
 
 def test_one_class_gives_nothing_to_learn(spark, tmp_path):

@@ -10,11 +10,9 @@ import math
 from datetime import date
 from itertools import count, islice
 
-import pytest
-
 from starsift.cli import JOBS
 from tests import shop
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, side_by_side
 
 
 def ids_on_side(held_out):
@@ -124,9 +122,9 @@ def in_train(*reviews):
     return [(review_id, *fields) for review_id, fields in zip(TRAIN, reviews)]
 
 
-@pytest.mark.parametrize("job", EXPECTED)
-def test_on_ten_reviews(spark, tmp_path, job):
-    assert_rows(JOBS[job](spark, write_shop(tmp_path, REVIEWS)), EXPECTED[job])
+def test_on_ten_reviews(spark, subtests, tmp_path):
+    data = write_shop(tmp_path, REVIEWS)
+    side_by_side(spark, subtests, EXPECTED, lambda session, job: assert_rows(JOBS[job](session, data), EXPECTED[job]))
 
 
 def test_sentiment_promotes_the_sixth_candidate_over_a_disliked_one(spark, tmp_path):
