@@ -45,7 +45,8 @@ def findings(spark, *texts):
 
 
 def test_the_main_kinds_match_the_plain_patterns(spark, medium_dir, tmp_path):
-    parts = [*"..@@+- ()_a😀é\n", "1", "25", "256", "007", "0000000000255", "4111 1111", "a@b.c", "1.2.", "+49 30", "٣"]
+    numbers = ["1", "25", "256", "007", "0000000000255", "4111 1111"]
+    parts = [*"..@@+- ()_a😀é\n", *numbers, "a@b.c", "1.2.", "+49 30", "٣"]
     noise = ["".join(random.Random(n).choices(parts, k=60)) for n in range(1500)]
     adjoining = ["a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8"]
     docs = [*sample_rows(medium_dir), *odd_rows(), *enumerate([*noise, *adjoining], 5000)]
