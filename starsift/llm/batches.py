@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 # Bytes of text that a task works on at once. A longer text is worked on whole.
 SLICE_BYTES = 2 << 20
+# Bytes that Spark hands a Python worker at once. Its default is eight times this, held in several copies.
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WithCode:
@@ -27,7 +31,12 @@ class _WithCode:
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model of bounded size. A Python worker loads it once and keeps it from task to task."""
+    """Broadcast a model of bounded size. A Python worker loads it once and keeps it from task to task.
+
+    To leave room for it, the session gets batches of `BATCH_BYTES`, unless it has chosen a size itself.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
@@ -70,6 +79,16 @@ def codes(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
+def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of a slice's `distinct` values is in the much longer `known`, or -1.
+
+    Hashing the few and probing with the many is several times as fast as the other way about.
+    """
+    found, places = pc.index_in(known, distinct), np.full(len(distinct), -1)
+    places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+    return places
+
+
 def count_distinct(values: pa.Array, owners: np.ndarray, n_owners: int) -> np.ndarray:
     """The number of different values that each owner has."""
     return np.bincount(pc.unique(owners << 32 | codes(values)).to_numpy() >> 32, minlength=n_owners)

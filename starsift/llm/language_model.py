@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm import log_bilinear
-from starsift.llm.batches import SLICE_BYTES, map_texts, raw_bytes, share, slices, struct_array, text_or_empty
+from starsift.llm.batches import (
+    BATCH_BYTES,
+    map_texts,
+    places_in,
+    raw_bytes,
+    share,
+    slices,
+    struct_array,
+    text_or_empty,
+)
 from starsift.llm.log_bilinear import Shape, Softmax, Weights
 from starsift.operators.distribute import spread
 from starsift.session import task_count
@@ -72,7 +81,7 @@ class Lexicon:
         """For every token: its place in `tokens` or -1, its symbol, and the two context symbols before it."""
         encoded = pc.dictionary_encode(tokens.flatten())
         which = encoded.indices.to_numpy()
-        places = pc.index_in(encoded.dictionary, self.tokens).fill_null(-1).to_numpy()
+        places = places_in(self.tokens, encoded.dictionary)
         classes, own = _classes(encoded.dictionary), N_CLASSES + places
         symbols, as_context = (
             np.where((places >= 0) & (own < limit), own, classes)[which]
@@ -98,7 +107,7 @@ class LanguageModel:
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 4 * SLICE_BYTES):
+            for part in slices(batch["text"], BATCH_BYTES):
                 tokens, counts = pc.value_counts(_tokens(batch["text"][part]).flatten()).flatten()
                 yield pa.record_batch({"token": tokens, "class": _classes(tokens), "count": counts})
 

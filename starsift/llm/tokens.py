@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from starsift.errors import ConfigurationError
-from starsift.llm.batches import cut_bytes, raw_bytes, share
+from starsift.llm.batches import cut_bytes, places_in, raw_bytes, share
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -102,10 +102,7 @@ class Encoder:
         """The ids of each of some distinct words."""
         if self._words.nbytes > REMEMBERED_BYTES:
             self._forget()
-        # Probing the few words at hand is cheaper than hashing all remembered ones into a table.
-        wanted = pc.index_in(self._words, words)
-        rows = np.full(len(words), -1)
-        rows[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        rows = places_in(self._words, words)
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._words) + np.arange(len(new))
         self._learn(words.take(new))
