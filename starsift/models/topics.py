@@ -29,6 +29,8 @@ TOPICS = 8
 _PASSES = 10
 # A word is weighed as if this many more reviews that are no complaints held it, so that a typo tells little.
 _DOUBT = 5
+# Each theme is blended with this much of all complaints. Blending with even odds would starve the small ones.
+_BACKGROUND = 0.5
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,7 +52,8 @@ class TopicModel:
     def with_shares(self, reviews: DataFrame) -> DataFrame:
         """Add `shares`, each theme's probability. A review without words gets the shares of all complaints."""
         themes = range(len(self.sizes))
-        smoothed = [F.col("counts")[theme] + 1 for theme in themes]
+        overall = sum(F.col("counts")[theme] for theme in themes) / sum(self.sizes)
+        smoothed = [F.col("counts")[theme] + _BACKGROUND * (self.sizes[theme] + 1) * overall for theme in themes]
         totals = self.words.agg(*(F.sum(F.col("weight") * count) for count in smoothed)).first()
         evidence = [(F.col("weight") * F.log(smoothed[n] / (totals[n] or 1))).alias(f"theme_{n}") for n in themes]
         lookup = TermLookup(self.words.select("term", *evidence), self.analyzer)
