@@ -194,11 +194,17 @@ def drop_near_duplicates(
 
     It is the one with the smallest id; null ids come last, and a hash of the row's content breaks ties.
     """
-    _, groups = _group(docs, shingle_words, max_distance)
+    prints, groups = _group(docs, shingle_words, max_distance)
     identity, tie, place = (unused_name(docs, name) for name in ("identity", "tie", "place"))
-    others = F.expr("struct(* EXCEPT (text))")
-    marked = docs.withColumns({identity: _identity(), tie: F.xxhash64(F.to_json(others))})
-    once = top_k(marked, [identity], [tie], 1, place)
-    return once.join(groups.select(F.col("leader").alias(identity)).distinct(), identity, "left_semi").drop(
-        identity, tie, place
-    )
+    leading = prints.join(groups.select(F.col("leader").alias("identity")).distinct(), "identity", "left_semi")
+    leaders = materialize(leading.groupBy(F.col("identity").alias(identity)).count())
+    marked = docs.withColumn(identity, _identity())
+    kept = marked.join(leaders.where("count = 1").drop("count"), identity, "left_semi")
+
+    # Only a leader whose id and text recur needs its rows ranked, and that starts in the map tasks.
+    repeated = leaders.where("count > 1").drop("count")
+    if not repeated.isEmpty():
+        rivals = marked.join(repeated, identity, "left_semi")
+        rivals = materialize(rivals.withColumn(tie, F.xxhash64(F.to_json(F.expr("struct(* EXCEPT (text))")))))
+        kept = kept.union(top_k(rivals, [identity], [tie], 1, place).drop(tie, place))
+    return kept.drop(identity)
