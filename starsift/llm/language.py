@@ -9,6 +9,7 @@ the angle to the centroid falls about in inverse proportion to the number of n-g
 language's *scatter*, is measured on the labelled texts.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -102,14 +103,18 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _draw(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes. Only the texts that are drawn get shuffled."""
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    drawn = top_k(hashed.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    limits = collect_bounded(drawn.groupBy("lang").agg(F.max("draw").alias("last")), max_languages)
-    if limits is None:
+    """Each language's distinct texts with the smallest hashes.
+
+    Hashes are uniform, so the size of a language tells how small they must be. Only the texts that pass that
+    test with some room to spare are shuffled and ranked, and no language is ever sorted as a whole.
+    """
+    hashed = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = collect_bounded(hashed.groupBy("lang").agg(F.count_distinct("draw").alias("size")), max_languages)
+    if sizes is None:
         raise ModelSizeError(f"lang has over {max_languages} values; fit fewer centroids per language")
-    limits = labelled.sparkSession.createDataFrame(limits, "lang string, last bigint")
-    return hashed.join(F.broadcast(limits), "lang").where("draw <= last").select("lang", "draw", "text").distinct()
+    sized = hashed.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes, "lang string, size bigint")), "lang")
+    early = sized.where(F.col("draw") * F.col("size") <= per_language + 10 * math.sqrt(per_language))
+    return top_k(early.distinct(), ["lang"], ["draw"], per_language).select("lang", "draw", "text")
 
 
 def _cluster(vectors: pa.Table, max_centroids: int) -> pa.Table:
