@@ -53,7 +53,7 @@ def _cut(lines: bytes, quoted: bool) -> tuple[bytes, list[bytes], bool]:
     return records[0][1:] if quoted else b"", records[quoted:], still_quoted
 
 
-def survey_chunk(file: BinaryIO, start: int, stop: int, length: int) -> dict:
+def probe_chunk(file: BinaryIO, start: int, stop: int, length: int) -> dict:
     """A chunk's `digest`, and the `outcomes` (ends_quoted, n_records) if it starts outside quotes, and inside.
 
     The digests of a file's chunks, combined by exclusive or, do not depend on the size of the chunks.
