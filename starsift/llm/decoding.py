@@ -8,10 +8,10 @@ import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote_to_bytes
 
 Span = tuple[int, int]
@@ -29,6 +29,7 @@ _UNICODE_ESCAPE = (
 _BASE64_RUN = r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
 ANY_ENCODING = f"{_PERCENT_ESCAPE}|{_UNICODE_ESCAPE}|[A-Za-z0-9+/_-]{{16}}"
 
+_LONGEST_ESCAPE = 10
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 # Compression formats by the bytes that they start with.
 _COMPRESSIONS = (
@@ -41,12 +42,16 @@ _COMPRESSIONS = (
 
 @dataclass(frozen=True)
 class Layer:
-    """One reading of a text, or of a part of it. `text` is None if unwrapping it would exceed the budget."""
+    """One reading of a text, or of a part of it. `text` is None if unwrapping it would exceed the budget.
+
+    For a span, `to_outer` gives its place in the `outer` layer, and `levels` how often `encoding` was undone there.
+    """
 
     text: str | None
     encoding: str = ""
     outer: "Layer | None" = None
     to_outer: Callable[[int, int], Span] | None = None
+    levels: Callable[[int, int], int] = lambda _start, _end: 1
 
     def locate(self, start: int, end: int) -> Span:
         """The span of the original text that a span of this layer was decoded from."""
@@ -55,12 +60,12 @@ class Layer:
             (start, end), layer = layer.to_outer(start, end), layer.outer
         return start, end
 
-    def encodings(self) -> list[str]:
-        """What was undone to get here, outermost first."""
+    def encodings(self, start: int, end: int) -> list[str]:
+        """What was undone to get to a span of this layer, outermost first."""
         names, layer = [], self
         while layer.outer:
-            names.append(layer.encoding)
-            layer = layer.outer
+            names += [layer.encoding] * layer.levels(start, end)
+            (start, end), layer = layer.to_outer(start, end), layer.outer
         return names[::-1]
 
 
@@ -83,17 +88,32 @@ def _plain_character(escape: str) -> str:
     return chr(int(escape[2:].strip("{}"), 16)).encode("utf-8", "replace").decode()
 
 
+def _follow_chain(escape: re.Match, decode: Callable[[str], str]) -> tuple[int, int]:
+    """Where an escape of its own first character stops repeating, as in `%252525` or `&amp;amp;`, and how often.
+
+    Crawled text has such chains hundreds deep. The layers in between differ in nothing but the chain's length.
+    """
+    opener, end, levels = escape[0][0], escape.end(), 1
+    while link := escape.re.match(opener + escape.string[end : end + _LONGEST_ESCAPE]):
+        if opener in link[0][1:] or decode(link[0]) != opener:
+            break
+        end, levels = end + len(link[0]) - 1, levels + 1
+    return end, levels
+
+
 def _unescaped(layer: Layer, encoding: str, pattern: str, decode: Callable[[str], str]) -> Iterator[Layer]:
     """The whole layer with its escapes replaced in place, so that a partly escaped secret reads as one."""
-    pieces, starts, sources = [], [], []
+    pieces, starts, sources, depths = [], [], [], []
     done = length = 0
     for match in re.finditer(pattern, layer.text):
         plain = decode(match[0])
         if plain != match[0]:
             pieces += [layer.text[done : match.start()], plain]
             starts.append(length + match.start() - done)
-            done, length = match.end(), starts[-1] + len(plain)
-            sources.append((*match.span(), length))
+            done, depth = _follow_chain(match, decode) if plain == match[0][0] else (match.end(), 1)
+            length = starts[-1] + len(plain)
+            sources.append((match.start(), done, length))
+            depths.append(depth)
 
     def source(position: int) -> Span:
         before = bisect_right(starts, position)
@@ -101,9 +121,12 @@ def _unescaped(layer: Layer, encoding: str, pattern: str, decode: Callable[[str]
         copied_from = escape_end + position - plain_end
         return (escape_start, escape_end) if position < plain_end else (copied_from, copied_from + 1)
 
+    def levels(start: int, end: int) -> int:
+        return max(depths[bisect_left(starts, start) : bisect_left(starts, end)], default=1)
+
     if pieces:
         text = "".join([*pieces, layer.text[done:]])
-        yield Layer(text, encoding, layer, lambda start, end: (source(start)[0], source(end - 1)[1]))
+        yield Layer(text, encoding, layer, lambda start, end: (source(start)[0], source(end - 1)[1]), levels)
 
 
 def _opened(layer: Layer, encoding: str, span: Span, text: str | None) -> Layer:
@@ -157,7 +180,8 @@ def unwrap(text: str, max_inflated: int) -> Iterator[Layer]:
 
     A layer with the content and the origin of an earlier one is dropped, which ends cycles and merges
     different orders of decoding. Only decompression can make a layer longer, and all of it together may
-    yield `max_inflated` bytes; a stream that would go beyond is returned without its text.
+    yield `max_inflated` bytes; a stream that would go beyond is returned without its text. Of a layer that
+    is done with, only the map of positions stays in memory.
     """
     worklist = deque([Layer(text)])
     seen, compressions = {_identity(worklist[0])}, {name for name, _, _ in _COMPRESSIONS}
@@ -169,5 +193,5 @@ def unwrap(text: str, max_inflated: int) -> Iterator[Layer]:
                 yield inner
             elif inner.text and (identity := _identity(inner)) not in seen:
                 seen.add(identity)
-                worklist.append(inner)
+                worklist.append(replace(inner, outer=replace(layer, text="")))
                 max_inflated -= len(inner.text) if inner.encoding in compressions else 0

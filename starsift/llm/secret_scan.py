@@ -60,7 +60,7 @@ def scan_text(text: str, max_inflated: int = MAX_INFLATED) -> list[tuple[str, in
         else:
             spans = [(rule.kind, span) for rule in RULES for span in rule.spans(layer.text)]
         for kind, span in spans:
-            found.setdefault((kind, *layer.locate(*span)), layer.encodings())
+            found.setdefault((kind, *layer.locate(*span)), layer.encodings(*span))
     ordered = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [(*span, found[span]) for span in ordered]
 

@@ -105,6 +105,15 @@ def test_depth_has_no_limit_and_each_occurrence_is_reported():
     assert [span[1] for span in scan_text(f"{b64(SECRET.encode())} " * 3)] == [0, 29, 58]
 
 
+def test_chains_of_escapes_do_not_multiply_the_layers_of_a_long_text():
+    equal_signs = "%" + "25" * 5000 + "3D", "&" + "amp;" * 3000 + "#61;", "\\" + "x5c" * 99 + "x3d"
+    chains = [SECRET.replace("=", sign) for sign in equal_signs]
+    text = " ".join([*chains, prose(1, 5000)])
+    assert sum(layer.text.endswith(text[-100:]) for layer in decoding.unwrap(text, 0)) == 9
+    found = [(text[start:end], encodings) for kind, start, end, encodings in scan_text(text) if kind == "assign"]
+    assert found == list(zip(chains, [["url"] * 5001, ["unicode"] * 3001, ["unicode"] * 100]))
+
+
 def test_a_decoder_that_goes_in_circles_ends(monkeypatch):
     def mirrored(layer, _budget):
         yield decoding.Layer(layer.text[::-1], "mirror", layer, lambda start, end: (start, end))
