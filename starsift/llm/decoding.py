@@ -4,6 +4,7 @@ import base64
 import bz2
 import hashlib
 import html
+import json
 import lzma
 import re
 import unicodedata
@@ -17,7 +18,8 @@ from urllib.parse import unquote_to_bytes
 Span = tuple[int, int]
 
 # Patterns are in the syntax that Python and RE2 share, so that whole batches can be screened with them.
-_PERCENT_ESCAPE = r"%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-9a-fA-F]{2}"
+# Beside an escaped `:` or `=`, a plus sign is how a web form writes a blank.
+_PERCENT_ESCAPE = r"\+{0,8}%3[adAD]\+{0,8}|%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-9a-fA-F]{2}"
 # Backslash escapes, HTML character references, full-width ASCII, and characters without width.
 _UNICODE_ESCAPE = (
     r"""\\u[0-9a-fA-F]{4}|\\U000[0-9a-fA-F]{5}|\\u\{[0-9a-fA-F]{1,5}\}|\\x[0-9a-fA-F]{2}|\\["'/\\nrt]"""
@@ -78,6 +80,10 @@ def _as_bytes(text: str) -> bytes:
     return text.encode("utf-8", "surrogateescape")
 
 
+def _unquoted(escape: str) -> str:
+    return _as_text(unquote_to_bytes(escape.replace("+", " ")))
+
+
 def _plain_character(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
@@ -145,6 +151,13 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
             yield _opened(layer, "base64", match.span(), _as_text(base64.urlsafe_b64decode(aligned + "==")))
 
 
+def _wide_layers(layer: Layer) -> Iterator[Layer]:
+    """A decoded layer read as UTF-16 or UTF-32, if a byte-order mark or zero bytes at its start point to that."""
+    codec = json.detect_encoding(_as_bytes(layer.text[:4]))
+    if not codec.startswith("utf-8"):
+        yield _opened(layer, "unicode", (0, len(layer.text)), _as_bytes(layer.text).decode(codec, "replace"))
+
+
 def _inflated_layers(layer: Layer, budget: int) -> Iterator[Layer]:
     """The content of every compressed stream in a decoded layer, also of one that is cut short."""
     raw = _as_bytes(layer.text)
@@ -164,10 +177,11 @@ def _inflated_layers(layer: Layer, budget: int) -> Iterator[Layer]:
 
 
 def _inner_layers(layer: Layer, budget: int) -> Iterator[Layer]:
-    yield from _unescaped(layer, "url", _PERCENT_ESCAPE, lambda escape: _as_text(unquote_to_bytes(escape)))
+    yield from _unescaped(layer, "url", _PERCENT_ESCAPE, _unquoted)
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _plain_character)
     yield from _base64_layers(layer)
     if layer.outer:
+        yield from _wide_layers(layer)
         yield from _inflated_layers(layer, budget)
 
 

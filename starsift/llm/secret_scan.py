@@ -76,7 +76,7 @@ def find_secrets(docs: DataFrame, max_inflated: int = MAX_INFLATED) -> DataFrame
 
     Positions are code points of the original text, the end exclusive. `encodings` names the layers that were
     undone, outermost first, and is empty for a secret in plain sight. One under URL or Unicode escapes spans
-    just its own characters; one in base64 or a compressed stream spans the whole encoded run.
+    just its own characters; one in base64, UTF-16 or a compressed stream spans the whole encoded run.
 
     A null or empty text has no spans. Every row stays, repeated ones too, and an empty table stays empty.
     Other columns are kept, except one named `secrets`.

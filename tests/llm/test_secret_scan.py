@@ -7,7 +7,7 @@ import hashlib
 import lzma
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 from hypothesis import given, settings
@@ -35,6 +35,8 @@ WRAPPERS = {
     "base64": lambda text: b64(text.encode()),
     "url-safe base64": lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("="),
     "folded base64": lambda text: base64.encodebytes(f"{'.' * 49} {text}".encode()).decode().strip(),
+    "utf-16": lambda text: b64(text.encode("utf-16")),
+    "big-endian utf-32": lambda text: b64(text.encode("utf-32-be")),
     "gzip": lambda text: b64(gzip.compress(text.encode(), mtime=0)),
     "zlib": lambda text: b64(zlib.compress(text.encode())),
     "bzip2": lambda text: b64(bz2.compress(text.encode())),
@@ -85,6 +87,9 @@ def test_any_nesting_is_unwrapped_and_mapped_back(layers):
     ("before", "hidden", "after", "encodings"),
     [
         ("a%20b%C3%A9 ", "pass%77ord%3D12345678", "%20c", ["url"]),
+        ("body=%7B%22", quote_plus('password": "12345678'), "%22%7D", ["url"]),
+        ("q=my+", quote_plus("token = 12345678"), "", ["url"]),
+        ("run ", b64(SECRET.encode("utf-16-le")), "", ["base64", "unicode"]),
         ("", "to\N{ZERO WIDTH SPACE}ken=12345678", "", ["unicode"]),
         ('{\\"', 'secret\\": \\"12345678', '\\"}', ["unicode"]),
         ("example.", f"org/v1/{b64(SECRET.encode())}", "", ["base64"]),
