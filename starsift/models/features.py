@@ -11,7 +11,7 @@ from starsift.operators.distribute import number_rows
 from starsift.operators.splits import Split
 from starsift.operators.terms import Analyzer
 from starsift.operators.tfidf import fit_tfidf, tfidf_vectors
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_scope
 
 # The most labelled reviews that a classifier is fitted on, unless a job is told otherwise.
 MAX_TRAIN_ROWS = 1_000_000
@@ -28,8 +28,9 @@ class FeatureSpace:
     @classmethod
     def fit(cls, docs: DataFrame, analyzer: Analyzer) -> "FeatureSpace":
         """Learn the whole vocabulary of `docs`. The same terms always get the same numbers."""
-        terms = materialize(fit_tfidf(docs, analyzer))
-        return cls(analyzer, materialize(number_rows(terms, "term", "feature")))
+        with scratch_scope() as keep:
+            terms = materialize(fit_tfidf(docs, analyzer))
+            return cls(analyzer, keep(number_rows(terms, "term", "feature")))
 
     @cached_property
     def size(self) -> int:
@@ -83,4 +84,5 @@ class Dataset:
     @cached_property
     def balanced(self) -> DataFrame:
         """The train rows and the synthetic ones, which are computed once. Test rows play no part in them."""
-        return with_synthetic_rows(self.train, materialize(synthetic_rows(self.train, sizes=self.sizes)))
+        with scratch_scope() as keep:
+            return with_synthetic_rows(self.train, keep(synthetic_rows(self.train, sizes=self.sizes)))

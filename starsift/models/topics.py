@@ -20,7 +20,7 @@ from starsift.kernels.terms import column_sums
 from starsift.operators.distribute import top_k
 from starsift.operators.prepare import reviews_with_sentiment
 from starsift.operators.terms import Analyzer, TermLookup
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
 
@@ -81,9 +81,11 @@ def _word_weights(docs: DataFrame, complaints: DataFrame, analyzer: Analyzer, co
 
 def _estimate(shared_out: DataFrame, weights: DataFrame, analyzer: Analyzer, k: int) -> TopicModel:
     sums = F.array(*(F.round(F.sum(F.col("shares")[theme]), 6) for theme in range(k))).alias("counts")
-    holders = shared_out.select(F.explode(F.array_distinct(analyzer.terms())).alias("term"), "shares")
-    words = materialize(weights.join(holders.groupBy("term").agg(sums), "term"))
-    return TopicModel(analyzer, shared_out.agg(sums).first().counts, words)
+    with scratch_scope() as keep:
+        shared_out = materialize(shared_out)
+        holders = shared_out.select(F.explode(F.array_distinct(analyzer.terms())).alias("term"), "shares")
+        words = keep(weights.join(holders.groupBy("term").agg(sums), "term"))
+        return TopicModel(analyzer, shared_out.agg(sums).first().counts, words)
 
 
 def fit_topics(docs: DataFrame, analyzer: Analyzer, k: int = TOPICS, seed: int = 0) -> TopicModel | None:
@@ -96,5 +98,5 @@ def fit_topics(docs: DataFrame, analyzer: Analyzer, k: int = TOPICS, seed: int =
     at_random = F.array(*((pick(k, seed, "review_id") == theme).cast("double") for theme in range(k)))
     model = _estimate(complaints.withColumn("shares", at_random), weights, analyzer, k)
     for _ in range(_PASSES):
-        model = _estimate(materialize(model.with_shares(complaints)), weights, analyzer, k)
+        model = _estimate(model.with_shares(complaints), weights, analyzer, k)
     return model

@@ -3,9 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +61,16 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove what `materialize` writes inside this block when it ends, so that a stream leaves nothing behind."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what `materialize` writes inside this block when it ends, so that working tables do not pile up.
+
+    The block is given a function that materializes a result outside it, where that result stays.
+    """
     made: list[filesystem.TemporaryFolder] = []
+    outside = copy_context()
     outer = _scope.set(made)
     try:
-        yield
+        yield lambda result: outside.copy().run(materialize, result)
     finally:
         _scope.reset(outer)
         for folder in made:

@@ -90,6 +90,16 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not part.exists()
 
 
+def test_a_kept_result_outlasts_its_working_tables_but_not_the_scope_around_them(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            working = materialize(spark.range(3))
+            result = keep(working.where("id > 0"))
+        assert rows(result) == [(1,), (2,)]
+        assert not filesystem.exists(spark, working.inputFiles()[0])
+    assert not filesystem.exists(spark, result.inputFiles()[0])
+
+
 def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.TemporaryFolder(spark, str(tmp_path))
