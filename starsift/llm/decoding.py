@@ -31,6 +31,10 @@ _UNICODE_ESCAPE = (
 _BASE64_RUN = r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
 ANY_ENCODING = f"{_PERCENT_ESCAPE}|{_UNICODE_ESCAPE}|[A-Za-z0-9+/_-]{{16}}"
 
+# No decoder changes a short word without ASCII capitals, and no secret reaches across four such words.
+_PLAIN_WORD = r"[^\W\d_A-Z\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}]{1,15}+ "
+_PROSE = re.compile(f" (?:{_PLAIN_WORD}){{2}}((?:{_PLAIN_WORD}(?=(?:{_PLAIN_WORD}){{2}}))++)")
+
 _LONGEST_ESCAPE = 10
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 # Compression formats by the bytes that they start with.
@@ -107,11 +111,29 @@ def _follow_chain(escape: re.Match, decode: Callable[[str], str]) -> tuple[int,
     return end, levels
 
 
-def _unescaped(layer: Layer, encoding: str, pattern: str, decode: Callable[[str], str]) -> Iterator[Layer]:
-    """The whole layer with its escapes replaced in place, so that a partly escaped secret reads as one."""
+def _stretches(text: str, pattern: str) -> Iterator[Span]:
+    """The stretches between runs of plain prose that hold an escape. They can be unwrapped independently."""
+    escapes, start = re.compile(pattern), 0
+    while escape := escapes.search(text, start):
+        for prose in _PROSE.finditer(text, start):
+            if prose.start(1) > escape.start():
+                yield start, prose.start(1)
+                start = prose.end(1)
+                break
+            start = prose.end(1)
+        else:
+            yield start, len(text)
+            return
+
+
+def _unescaped(
+    layer: Layer, stretch: Span, encoding: str, pattern: str, decode: Callable[[str], str]
+) -> Iterator[Layer]:
+    """A stretch of a layer with its escapes replaced in place, so that a partly escaped secret reads as one."""
     pieces, starts, sources, depths = [], [], [], []
-    done = length = 0
-    for match in re.finditer(pattern, layer.text):
+    (first, stop), length = stretch, 0
+    done = first
+    for match in re.compile(pattern).finditer(layer.text, first, stop):
         plain = decode(match[0])
         if plain != match[0]:
             pieces += [layer.text[done : match.start()], plain]
@@ -123,7 +145,7 @@ def _unescaped(layer: Layer, encoding: str, pattern: str, decode: Callable[[str]
 
     def source(position: int) -> Span:
         before = bisect_right(starts, position)
-        escape_start, escape_end, plain_end = sources[before - 1] if before else (0, 0, 0)
+        escape_start, escape_end, plain_end = sources[before - 1] if before else (first, first, 0)
         copied_from = escape_end + position - plain_end
         return (escape_start, escape_end) if position < plain_end else (copied_from, copied_from + 1)
 
@@ -131,7 +153,7 @@ def _unescaped(layer: Layer, encoding: str, pattern: str, decode: Callable[[str]
         return max(depths[bisect_left(starts, start) : bisect_left(starts, end)], default=1)
 
     if pieces:
-        text = "".join([*pieces, layer.text[done:]])
+        text = "".join([*pieces, layer.text[done:stop]])
         yield Layer(text, encoding, layer, lambda start, end: (source(start)[0], source(end - 1)[1]), levels)
 
 
@@ -177,8 +199,10 @@ def _inflated_layers(layer: Layer, budget: int) -> Iterator[Layer]:
 
 
 def _inner_layers(layer: Layer, budget: int) -> Iterator[Layer]:
-    yield from _unescaped(layer, "url", _PERCENT_ESCAPE, _unquoted)
-    yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _plain_character)
+    escapes = ("url", _PERCENT_ESCAPE, _unquoted), ("unicode", _UNICODE_ESCAPE, _plain_character)
+    for encoding, pattern, decode in escapes:
+        for stretch in _stretches(layer.text, pattern):
+            yield from _unescaped(layer, stretch, encoding, pattern, decode)
     yield from _base64_layers(layer)
     if layer.outer:
         yield from _wide_layers(layer)

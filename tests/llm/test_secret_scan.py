@@ -7,6 +7,7 @@ import hashlib
 import lzma
 import re
 import zlib
+from unittest import mock
 from urllib.parse import quote, quote_plus
 
 import pytest
@@ -114,11 +115,33 @@ def test_chains_of_escapes_do_not_multiply_the_layers_of_a_long_text():
     equal_signs = "%" + "25" * 5000 + "3D", "&" + "amp;" * 3000 + "#61;", "\\" + "x5c" * 99 + "x3d"
     chains = [SECRET.replace("=", sign) for sign in equal_signs]
     text = " ".join([*chains, prose(1, 5000)])
-    assert sum(layer.text.endswith(text[-100:]) for layer in decoding.unwrap(text, 0)) == 9
+    assert sum(layer.text.endswith(text[-100:]) for layer in decoding.unwrap(text, 0)) == 1
     found = [(text[start:end], encodings) for kind, start, end, encodings in scan_text(text) if kind == "assign"]
     assert found == list(zip(chains, [["url"] * 5001, ["unicode"] * 3001, ["unicode"] * 100]))
 
 
+def test_the_prose_around_alternating_escapes_is_scanned_only_once():
+    sign = "="
+    for level in range(300):
+        sign = WRAPPERS["url" if level % 2 else "entities"](sign[0]) + sign[1:]
+    before, hidden = f"{prose(1, 50_000)} ", SECRET.replace("=", sign)
+    text = f"{before}{hidden} {prose(2, 50_000)}"
+    assert sum(len(layer.text) for layer in decoding.unwrap(text, 0)) < 2 * len(text)
+    assert scan_text(text) == [("assign", len(before), len(before + hidden), ["url", "unicode"] * 150)]
+
+
+PARTS = ["a few plain words", "token", "abcdefghij", "%3D", "&#58;", "%26#61;", "%20", "pass%77ord", "слово", "", "12"]
+
+
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(PARTS), min_size=20, max_size=60))
+def test_leaving_out_prose_changes_no_span(parts):
+    text = " ".join(parts)
+    with mock.patch.object(decoding, "_stretches", lambda whole, _pattern: [(0, len(whole))]):
+        expected = [span[:3] for span in scan_text(text)]
+    assert [span[:3] for span in scan_text(text)] == expected
+
+
 def test_a_decoder_that_goes_in_circles_ends(monkeypatch):
     def mirrored(layer, _budget):
         yield decoding.Layer(layer.text[::-1], "mirror", layer, lambda start, end: (start, end))
