@@ -37,13 +37,19 @@ _PROSE = re.compile(f" (?:{_PLAIN_WORD}){{2}}((?:{_PLAIN_WORD}(?=(?:{_PLAIN_WORD
 
 _LONGEST_ESCAPE = 10
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
-# Compression formats by the bytes that they start with.
-_COMPRESSIONS = (
-    ("gzip", (b"\x1f\x8b",), lambda: zlib.decompressobj(31)),
-    ("zlib", (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), lambda: zlib.decompressobj()),
-    ("bzip2", (b"BZh",), lambda: bz2.BZ2Decompressor()),
-    ("xz", (b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
-)
+# Compression formats with the bytes that they start with. A deflated zip entry gives the sizes of two fields to skip.
+_COMPRESSIONS = {
+    "gzip": (rb"\x1f\x8b\x08", lambda: zlib.decompressobj(31)),
+    "zlib": (rb"\x78[\x01\x5e\x9c\xda]", lambda: zlib.decompressobj()),
+    "zip": (rb"(?s)PK\x03\x04.{4}\x08\x00.{16}(..)(..)", lambda: zlib.decompressobj(-15)),
+    "deflate": (rb"\A", lambda: zlib.decompressobj(-15)),
+    "bzip2": (rb"BZh[1-9]", lambda: bz2.BZ2Decompressor()),
+    "xz": (rb"\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
+}
+# Bytes that a decompressor is fed at once.
+_FEED_BYTES = 1024
+# Random bytes that only look like the start of a stream seldom decode for this long.
+_SHORTEST_DAMAGED_STREAM = 20
 
 
 @dataclass(frozen=True)
@@ -180,22 +186,47 @@ def _wide_layers(layer: Layer) -> Iterator[Layer]:
         yield _opened(layer, "unicode", (0, len(layer.text)), _as_bytes(layer.text).decode(codec, "replace"))
 
 
+def _inflate(data: memoryview, decompressor: Callable, limit: int, damaged_from: int) -> tuple[bytes, int, bool]:
+    """Up to `limit` bytes of content, the bytes of `data` that were read, and whether the stream ended there.
+
+    A decompressor that fails keeps back its last output, so from `damaged_from` on it is fed byte by byte.
+    """
+    stream, content, read = decompressor(), bytearray(), 0
+    while read < len(data) and len(content) < limit and not stream.eof:
+        feed = data[read : read + (_FEED_BYTES if read < damaged_from else 1)]
+        try:
+            content += stream.decompress(feed, limit - len(content))
+        except (zlib.error, lzma.LZMAError, OSError):
+            if read < damaged_from:
+                return _inflate(data, decompressor, limit, read)
+            return bytes(content) if read >= _SHORTEST_DAMAGED_STREAM else b"", read, False
+        read += len(feed)
+    return bytes(content), read - len(stream.unused_data), stream.eof
+
+
 def _inflated_layers(layer: Layer, budget: int) -> Iterator[Layer]:
-    """The content of every compressed stream in a decoded layer, also of one that is cut short."""
+    """The content of every compressed stream in a decoded layer, also of one that is cut short or damaged.
+
+    Bare deflate data has no mark to know it by, so it counts only if it makes up the whole layer.
+    """
     raw = _as_bytes(layer.text)
-    for encoding, marks, decompressor in _COMPRESSIONS:
-        for mark in re.finditer(b"|".join(map(re.escape, marks)), raw):
-            stream = decompressor()
-            try:
-                content = stream.decompress(memoryview(raw)[mark.start() :], budget + 1)
-            except (zlib.error, lzma.LZMAError, OSError):
+    for encoding, (pattern, decompressor) in _COMPRESSIONS.items():
+        offset = start = 0
+        for mark in re.finditer(pattern, raw):
+            offset, start = mark.start(), start + len(_as_text(raw[offset : mark.start()]))
+            skipped = [int.from_bytes(size, "little") for size in mark.groups()]
+            first = mark.end() + sum(skipped) if skipped else offset
+            limit = max(budget, len(raw)) + 1
+            content, read, ended = _inflate(memoryview(raw)[first:], decompressor, limit, len(raw))
+            if not (mark[0] or len(content) == limit or (ended and read == len(raw))):
                 continue
-            span = len(_as_text(raw[: mark.start()])), len(layer.text) - len(_as_text(stream.unused_data))
             if len(content) > budget:
-                yield _opened(layer, encoding, (span[0], len(layer.text)), None)
+                yield _opened(layer, encoding, (start, len(layer.text)), None)
                 return
-            budget -= len(content)
-            yield _opened(layer, encoding, span, _as_text(content))
+            if content:
+                budget -= len(content)
+                end = min(start + len(_as_text(raw[offset : first + read])), len(layer.text))
+                yield _opened(layer, encoding, (start, end), _as_text(content))
 
 
 def _inner_layers(layer: Layer, budget: int) -> Iterator[Layer]:
@@ -222,7 +253,7 @@ def unwrap(text: str, max_inflated: int) -> Iterator[Layer]:
     is done with, only the map of positions stays in memory.
     """
     worklist = deque([Layer(text)])
-    seen, compressions = {_identity(worklist[0])}, {name for name, _, _ in _COMPRESSIONS}
+    seen = {_identity(worklist[0])}
     while worklist:
         layer = worklist.popleft()
         yield layer
@@ -232,4 +263,4 @@ def unwrap(text: str, max_inflated: int) -> Iterator[Layer]:
             elif inner.text and (identity := _identity(inner)) not in seen:
                 seen.add(identity)
                 worklist.append(replace(inner, outer=replace(layer, text="")))
-                max_inflated -= len(inner.text) if inner.encoding in compressions else 0
+                max_inflated -= len(inner.text) if inner.encoding in _COMPRESSIONS else 0

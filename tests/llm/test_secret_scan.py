@@ -4,8 +4,11 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import lzma
+import random
 import re
+import zipfile
 import zlib
 from unittest import mock
 from urllib.parse import quote, quote_plus
@@ -27,6 +30,14 @@ def b64(raw: bytes) -> str:
     return base64.b64encode(raw).decode()
 
 
+def zipped(text: str) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as entries:
+        for name, content in {"readme": "nothing here", "settings/app.ini": text}.items():
+            entries.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    return archive.getvalue()
+
+
 WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "minimal url": lambda text: quote(text, safe=""),
@@ -40,6 +51,8 @@ WRAPPERS = {
     "big-endian utf-32": lambda text: b64(text.encode("utf-32-be")),
     "gzip": lambda text: b64(gzip.compress(text.encode(), mtime=0)),
     "zlib": lambda text: b64(zlib.compress(text.encode())),
+    "deflate": lambda text: b64(zlib.compress(text.encode(), wbits=-15)),
+    "zip": lambda text: b64(zipped(text)),
     "bzip2": lambda text: b64(bz2.compress(text.encode())),
     "xz": lambda text: b64(lzma.compress(text.encode(), preset=0)),
 }
@@ -156,6 +169,27 @@ def test_a_stream_that_inflates_beyond_the_budget_is_reported_as_opaque():
     assert [span[:3] for span in scan_text(bomb)] == [("assign", 0, len(bomb))]
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, lzma.compress])
+@pytest.mark.parametrize("n_words", [0, 5000])
+def test_a_damaged_stream_is_read_as_far_as_it_goes(compress, n_words):
+    # The last byte is corrupted on purpose.
+    stream = compress(f"{prose(1, n_words)} {SECRET}".encode())
+    for damaged in map(b64, (stream[:-1] + bytes([stream[-1] ^ 1]), stream[:-3])):
+        assert [span[:3] for span in scan_text(damaged)] == [("assign", 0, len(damaged))]
+
+
+def test_each_of_many_streams_in_a_row_has_its_own_span():
+    harmless, leak = (WRAPPERS["url"]("é") + quote(gzip.compress(text.encode(), mtime=0)) for text in ("hello", SECRET))
+    start = 5000 * len(harmless)
+    expected = ("assign", start + len(WRAPPERS["url"]("é")), start + len(leak), ["url", "gzip"])
+    assert scan_text(harmless * 5000 + leak + harmless) == [expected]
+
+
+def test_random_bytes_hold_no_secret():
+    draw = random.Random(0)
+    assert scan_text(" ".join(b64(draw.randbytes(size)) for size in (*range(12, 400), 100_000))) == []
+
+
 def test_redaction_removes_secrets_and_leaves_the_rest(spark):
     leaky = (1, f"a token = {'ab12' * 10} b {WRAPPERS['gzip'](ACCESS)} c", None, None)
     docs = with_clashes(documents(spark, [leaky, *odd_rows()]), "secrets")
