@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import language, language_model, mixing, packing, quality, search, simhash, token_files
 from starsift.llm.personal_data import find_personal_data
-from starsift.llm.secret_scan import find_secrets
+from starsift.llm.secret_scan import GENERAL_KINDS, find_secrets
 from starsift.operators.distribute import widen
 from starsift.sources.filesystem import TemporaryFolder
 from starsift.sources.schemas import TEXT, WHOLE, require_columns
@@ -79,10 +79,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials. Counts and digest cover those in plain sight, `spans` all."""
+    """Where each document holds credentials. Counts and digest cover the general kinds in plain sight, `spans` all."""
     found = find_secrets(read_documents(spark, data_dir))
-    plain = F.filter("secrets", lambda span: F.size(span["encodings"]) == 0)
-    return found.select("doc_id", *_span_report(plain, F.col("secrets"), ("assign", "access", "hex")))
+    plain = F.filter("secrets", lambda span: span["kind"].isin(*GENERAL_KINDS) & (F.size(span["encodings"]) == 0))
+    return found.select("doc_id", *_span_report(plain, F.col("secrets"), GENERAL_KINDS))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,24 +24,53 @@ OPAQUE = "opaque"
 
 @dataclass(frozen=True)
 class Rule:
-    """Leftmost, non-overlapping matches of `pattern` count if their `group` has `min_length` characters."""
+    """Leftmost, non-overlapping matches of `pattern` count if their `group` has `min_length` characters.
+
+    The pattern must suit both Python and RE2, and not reach across four plain words of prose.
+    """
 
     kind: str
     pattern: str
-    min_length: int
+    min_length: int = 1
     group: int = 0
+    reported_group: int = 0
 
     def spans(self, text: str) -> Iterator[Span]:
-        """The whole span of each match that counts."""
+        """The span of the `reported_group` in each match that counts."""
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return (match.span() for match in matches if len(match[self.group]) >= self.min_length)
-
+        return (match.span(self.reported_group) for match in matches if len(match[self.group]) >= self.min_length)
+
+
+# The published formats of access tokens for code hosts, package registries, chat, payment and cloud services.
+_SERVICE_TOKENS = (
+    r"gh[pousr]_[A-Za-z0-9]{36,}",
+    r"github_pat_\w{82,}",
+    r"glpat-[\w-]{20,}",
+    r"npm_[A-Za-z0-9]{36,}",
+    r"pypi-AgE[\w-]{50,}",
+    r"xox[abprs]-[0-9][\w-]{19,}",
+    r"[rs]k_live_[A-Za-z0-9]{20,}",
+    r"AIza[\w-]{35,}",
+)
+# The opening line, any header lines, the body, and the closing line if the key is not cut short.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:\r?\n[A-Za-z-]{1,20}:(?: \S+){1,4}){0,4}"
+    r"(?:\s*[A-Za-z0-9+/=]{16,})+"
+    r"(?:[A-Za-z0-9+/=\s]{0,80}-----END [A-Z ]{1,40}-----)?"
+)
 
+# The general rules come first, and then those for one format each.
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, 1),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
-    Rule("hex", r"[0-9a-f]{32,}", 32),
+    Rule("hex", r"[0-9a-f]{32,}"),
+    Rule("private_key", _PRIVATE_KEY),
+    Rule("service_token", "|".join(_SERVICE_TOKENS)),
+    Rule("web_token", r"eyJ[\w-]{8,500}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
+    Rule("url_password", r"://([\w.%+-]*:([^\s/@]+))@", 6, 2, reported_group=1),
 )
+GENERAL_KINDS = ("assign", "access", "hex")
 KINDS = (*(rule.kind for rule in RULES), OPAQUE)
 
 _WORTH_SCANNING = "|".join([*(rule.pattern for rule in RULES), ANY_ENCODING])

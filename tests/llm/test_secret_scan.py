@@ -115,6 +115,31 @@ def test_a_span_covers_what_was_decoded_and_names_its_layers(before, hidden, aft
     assert scan_text(before + hidden + after) == [("assign", len(before), len(before + hidden), encodings)]
 
 
+KEY_BODY = base64.encodebytes(random.Random(0).randbytes(120)).decode()
+FORMATS = [
+    ("private_key", "", f"-----BEGIN PRIVATE KEY-----\n{KEY_BODY}-----END PRIVATE KEY-----", " more"),
+    ("private_key", "", f"-----BEGIN EC PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{KEY_BODY[:100]}", " cut short"),
+    ("service_token", "use ", "ghp_" + "MadeUp" * 6, " here"),
+    ("web_token", "Bearer ", f"""{b64(b'{"alg":"HS256"}')}.{b64(b'{"sub":"maybe"}')}.{"MadeUp" * 4}""", "."),
+    ("url_password", "postgres://", "ann:made-up!", "@db.example.org:5432/shop"),
+]
+
+
+@pytest.mark.parametrize(("kind", "before", "secret", "after"), FORMATS)
+@pytest.mark.parametrize("escape", [str, quote, WRAPPERS["entities"]])
+def test_credentials_of_known_formats_are_found_plain_and_escaped(kind, before, secret, after, escape):
+    spans = [span[:3] for span in scan_text(escape(before + secret + after))]
+    assert spans == [(kind, len(escape(before)), len(escape(before + secret)))]
+
+
+def test_known_formats_are_listed_but_not_counted_and_lookalikes_pass(spark, tmp_path):
+    harmless = "npm_config_cache, http://example.org:808080/a@b, -----BEGIN PRIVATE KEY----- opens a key file"
+    docs = enumerate([*("".join(parts) for _, *parts in FORMATS), harmless])
+    result = jobs.secret_findings(spark, data_folder(tmp_path, docs)).orderBy("doc_id").collect()
+    assert [row.spans.split(":")[0] for row in result] == [*(kind for kind, *_ in FORMATS), ""]
+    assert {row[1:5] for row in result} == {(0, 0, 0, hashlib.sha256().hexdigest())}
+
+
 def test_depth_has_no_limit_and_each_occurrence_is_reported():
     deep = SECRET
     for _ in range(200):
