@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import codes, count_distinct, map_texts, raw_bytes, split_words, struct_array
 from starsift.llm.frames import with_fields, with_group_columns
+from starsift.session import split_skewed_joins
 from starsift.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -115,6 +116,21 @@ def host_verdicts(checked: DataFrame, max_failure_rate: float = MAX_HOST_FAILURE
     return hosts.withColumns({"host_rate": rate, "host_rejected": known & (rate > max_failure_rate)})
 
 
+def _with_failed_rules(measured: DataFrame) -> DataFrame:
+    return measured.withColumns(
+        {
+            "failed_rules": F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in RULES.items()))),
+            "base_failed": reduce(or_, map(F.expr, BASE_RULES.values())),
+        }
+    )
+
+
+def _measured(docs: DataFrame, host: Column | str, *carried: Column | str) -> DataFrame:
+    """The `carried` columns, the `host` and the `text_measures` of each row."""
+    host = F.col(host) if isinstance(host, str) else host
+    return with_fields(docs.select(*carried, host.alias("host"), "text"), text_measures("text")).drop("text")
+
+
 def assess_quality(
     docs: DataFrame, host: Column | str = "source", max_failure_rate: float = MAX_HOST_FAILURE_RATE
 ) -> DataFrame:
@@ -127,13 +143,21 @@ def assess_quality(
     judged by the rules alone. Repeated rows each count and each get a row, as do rows without an id. An
     empty table gives an empty result, and other columns are ignored. Texts are read once and not shuffled.
     """
-    host = F.col(host) if isinstance(host, str) else host
-    measured = with_fields(docs.select("doc_id", host.alias("host"), "text"), text_measures("text")).drop("text")
-    checked = materialize(measured).withColumns(
-        {
-            "failed_rules": F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in RULES.items()))),
-            "base_failed": reduce(or_, map(F.expr, BASE_RULES.values())),
-        }
-    )
+    checked = _with_failed_rules(materialize(_measured(docs, host, "doc_id")))
     judged = with_group_columns(checked, host_verdicts(checked, max_failure_rate).drop("n_failed"), "host")
     return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
+
+
+def drop_low_quality(
+    docs: DataFrame, host: Column | str = "source", max_failure_rate: float = MAX_HOST_FAILURE_RATE
+) -> DataFrame:
+    """The rows that `assess_quality` keeps, with all their columns whatever their names; they need no id.
+
+    Texts are read twice, to judge the hosts and to filter. Only the rejected hosts are joined back, so texts
+    stay where they are unless that list is too large to broadcast, and then a large host is split.
+    """
+    split_skewed_joins(docs.sparkSession)
+    verdicts = host_verdicts(_with_failed_rules(_measured(docs, host)), max_failure_rate)
+    rejected = materialize(verdicts.where("host_rejected").select("host"))
+    passing = _with_failed_rules(_measured(docs, host, F.struct("*").alias("row"))).where(F.size("failed_rules") == 0)
+    return passing.join(rejected, "host", "left_anti").select("row.*")
