@@ -3,15 +3,17 @@
 A store is a folder with `shards/`, the binary files, and `index/`, a Parquet table that is written last.
 Documents are range-partitioned by id into *parts*, and each part's task writes its shards in order:
 
-    "SIFTANS1", u32 part, u32 documents, u64 ids before it in its part, u64 ids     (big-endian)
+    "SIFTANS2", u32 part, u32 documents, u64 ids before it in its part, u64 ids,    (big-endian)
+    i64 smallest doc_id, i64 greatest doc_id
     per document: i64 doc_id, u8 whether that is null, u32 ids                      (little-endian)
     u32 CRC-32 of all the above
     the ids of these documents as one `rans` stream
     a line feed
 
-The index has one row per part, with its numbers of shards and ids. So no task waits for the size of
-another, and texts are tokenized only once. Shards go through Spark's text writer, one record per file,
-whose commit protocol discards the files of failed tasks on any storage; that is why they end in `.txt`.
+The index has one row per shard, with its file, part, number of ids and range of documents. So no task waits
+for the size of another, texts are tokenized only once, and a reader opens only the shards that it needs.
+Shards go through Spark's text writer, one record per file, whose commit protocol discards the files of
+failed tasks on any storage; that is why they end in `.txt`.
 """
 
 import struct
@@ -31,11 +33,12 @@ from starsift.llm.tokens import ENCODED_BYTES, ID_TYPE, Encoder, share_encoder
 # Ids after which a shard is closed, at the end of the document that reaches them.
 SHARD_IDS = 1 << 22
 
-_MAGIC = b"SIFTANS1"
-_HEADER = ">8sIIQQ"
+_MAGIC = b"SIFTANS2"
+_HEADER = ">8sIIQQqq"
 _HEADER_SIZE = struct.calcsize(_HEADER)
 _ENTRY = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<u4")])
-_INDEX = "part bigint, n_shards bigint, n_tokens bigint"
+_INDEX = "file string, part bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
+_FILE_NAME = "_metadata.file_name"
 
 
 def _fill_shards(
@@ -58,11 +61,11 @@ def _fill_shards(
 
 
 def _shard_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(f"{path}/shards").select("content")
+    return spark.read.format("binaryFile").load(f"{path}/shards")
 
 
 def _header_field(offset: int, size: int) -> Column:
-    return F.conv(F.hex(F.substring("content", offset + 1, size)), 16, 10).cast("bigint")
+    return F.conv(F.hex(F.substring("content", offset + 1, size)), 16, -10).cast("bigint")
 
 
 def write_token_files(
@@ -81,7 +84,9 @@ def write_token_files(
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for entries, ids in _fill_shards(batches, encoder.value, end_id, shard_ids):
-            head = struct.pack(_HEADER, _MAGIC, part, len(entries), before, len(ids)) + entries.tobytes()
+            named, extreme = entries["doc_id"][~entries["unnamed"]], np.iinfo(np.int64)
+            id_range = named.min(initial=extreme.max), named.max(initial=extreme.min)
+            head = struct.pack(_HEADER, _MAGIC, part, len(entries), before, len(ids), *id_range) + entries.tobytes()
             yield pa.record_batch({"shard": [rans.with_checksum(head) + rans.compress(ids)]})
             before += len(ids)
 
@@ -91,15 +96,20 @@ def write_token_files(
     writer = shards.select(F.col("shard").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(f"{path}/shards", compression="none", lineSep="\n")
 
-    by_part = _shard_files(spark, path).groupBy(_header_field(8, 4).alias("part"))
-    index = by_part.agg(F.count("*").alias("n_shards"), F.sum(_header_field(24, 8)).alias("n_tokens"))
+    index = _shard_files(spark, path).select(
+        F.col(_FILE_NAME).alias("file"),
+        _header_field(8, 4).alias("part"),
+        _header_field(24, 8).alias("n_tokens"),
+        _header_field(32, 8).alias("first_doc_id"),
+        _header_field(40, 8).alias("last_doc_id"),
+    )
     index.write.parquet(f"{path}/index")
 
 
 def _read_shard(shard: memoryview, part_starts: dict[int, int], id_range: tuple[int, int] | None) -> pa.RecordBatch:
     if len(shard) < _HEADER_SIZE or shard[: len(_MAGIC)] != _MAGIC:
         raise rans.CorruptDataError("a file among the shards is not a shard")
-    _, part, n_docs, before, _ = struct.unpack_from(_HEADER, shard)
+    _, part, n_docs, before, *_ = struct.unpack_from(_HEADER, shard)
     head, stream = rans.verified(shard, _HEADER_SIZE + n_docs * _ENTRY.itemsize, "a shard's list of documents")
     entries = np.frombuffer(head, _ENTRY, offset=_HEADER_SIZE)
     offsets = np.append(0, np.cumsum(entries["n_tokens"], dtype=np.int64))
@@ -121,19 +131,23 @@ def _read_shard(shard: memoryview, part_starts: dict[int, int], id_range: tuple[
 def read_token_files(spark: SparkSession, path: str, id_range: tuple[int, int] | None = None) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of the stored documents; `start` counts the ids of all before it.
 
-    With `id_range`, only documents from its first id up to, but not including, its second are decoded. A
-    missing or damaged shard raises `CorruptDataError`.
+    With `id_range`, only documents from its first id up to, but not including, its second are decoded, and
+    other shards are not opened. A missing or damaged shard raises `CorruptDataError`.
     """
-    index = sorted(spark.read.schema(_INDEX).parquet(f"{path}/index").collect())
-    part_starts = dict(zip((row.part for row in index), accumulate((row.n_tokens for row in index), initial=0)))
-    files = _shard_files(spark, path)
-    found, expected = files.count(), sum(row.n_shards for row in index)
+    index, files = spark.read.schema(_INDEX).parquet(f"{path}/index"), _shard_files(spark, path)
+    # One row per task that wrote the store.
+    parts = sorted(index.groupBy("part").agg(F.count("*").alias("n_shards"), F.sum("n_tokens").alias("size")).collect())
+    part_starts = dict(zip((row.part for row in parts), accumulate((row.size for row in parts), initial=0)))
+    found, expected = files.count(), sum(row.n_shards for row in parts)
     if found != expected:
         raise rans.CorruptDataError(f"{path} has {found} shards, but its index lists {expected}")
+    if id_range:
+        needed = index.where((F.col("last_doc_id") >= id_range[0]) & (F.col("first_doc_id") < id_range[1]))
+        files = files.where(F.col(_FILE_NAME).between(*needed.agg(F.min("file"), F.max("file")).first()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch["content"]:
                 yield _read_shard(memoryview(shard.as_py()), part_starts, id_range)
 
-    return files.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return files.select("content").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

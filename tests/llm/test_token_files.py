@@ -66,7 +66,9 @@ def store(spark, tmp_path):
 
 
 def test_odd_rows_come_back_in_order_from_many_shards(spark, store):
-    assert len(list(store.glob("shards/part-*"))) > 6 and spark.read.parquet(str(store / "index")).count() == 3
+    index = spark.read.parquet(str(store / "index")).collect()
+    assert sorted(row.file for row in index) == sorted(shard.name for shard in store.glob("shards/part-*"))
+    assert len(index) > 6 and len({row.part for row in index}) == 3
     stored = read_token_files(spark, str(store)).orderBy("start").collect()
     assert [row.doc_id for row in stored] == [*sorted(doc[0] for doc in DOCS[:-1]), None]
     assert [row.start for row in stored] == [*accumulate((row.n_tokens for row in stored[:-1]), initial=0)]
@@ -75,6 +77,17 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, store):
     assert_rows(read_token_files(spark, str(store), (-3, 40)), [row for row in stored[:-1] if -3 <= row.doc_id < 40])
 
 
+def test_a_range_of_documents_is_read_without_opening_the_other_shards(spark, store):
+    expected = read_token_files(spark, str(store)).where("doc_id BETWEEN -3 AND 4").collect()
+    others = spark.read.parquet(str(store / "index")).where("last_doc_id < -3 OR first_doc_id > 4").collect()
+    for row in others:
+        # These shards are corrupted on purpose.
+        (store / "shards" / row.file).write_bytes(b"damaged")
+    assert len(expected) == 8 and len(others) > 4
+    assert_rows(read_token_files(spark, str(store), (-3, 5)), expected)
+    assert read_token_files(spark, str(store), (-99, -50)).collect() == []
+
+
 def test_a_store_is_not_overwritten_and_a_lost_shard_is_noticed(spark, store):
     with pytest.raises(AnalysisException):
         write_token_files(documents(spark, DOCS[:1]), str(store), 0)
