@@ -71,10 +71,21 @@ def near_duplicates(
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A third are held out of learning, to measure accuracy on."""
-    docs = read_documents(spark, data_dir, "lang").select("doc_id", "text", "lang", _held_out(3).alias("held_out"))
-    profiles = language.fit_language_profiles(docs.where("NOT held_out"))
+def document_languages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_model: str | None = None
+) -> DataFrame:
+    """Each document's predicted language. A third are held out of learning, to measure accuracy on.
+
+    The classifier is stored in `output_dir`. Given that folder as `saved_model`, a run needs no labels.
+    """
+    labels = () if saved_model else ("lang",)
+    docs = read_documents(spark, data_dir, *labels).select("doc_id", "text", *labels, _held_out(3).alias("held_out"))
+    if saved_model:
+        profiles = language.load_language_profiles(spark, saved_model)
+    else:
+        profiles = language.fit_language_profiles(docs.where("NOT held_out"))
+    if output_dir:
+        language.save_language_profiles(spark, profiles, output_dir)
     return language.identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
@@ -85,10 +96,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(plain, F.col("secrets"), GENERAL_KINDS))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability, by a model that learns from all but a held-out fifth of them."""
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_model: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability, by a model that learns from all but a held-out fifth of them.
+
+    The model is stored in `output_dir`. Given that folder as `saved_model`, a run scores without learning.
+    """
     docs = read_documents(spark, data_dir)
-    model = language_model.fit_language_model(docs.where(~_held_out(5)))
+    if saved_model:
+        model = language_model.load_language_model(spark, saved_model)
+    else:
+        model = language_model.fit_language_model(docs.where(~_held_out(5)))
+    if output_dir:
+        language_model.save_language_model(model, output_dir)
     return language_model.score_texts(docs, model).select(
         "doc_id",
         _held_out(5).alias("held_out"),

@@ -15,13 +15,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ModelSizeError
 from starsift.llm.batches import map_texts, share, slices, struct_array
 from starsift.llm.frames import with_fields
 from starsift.operators.distribute import collect_bounded, top_k
+from starsift.sources.tables import load_table, save_table
 
 UNDETERMINED = "und"
 MIN_CLOSENESS = 0.5
@@ -174,6 +175,24 @@ def fit_language_profiles(
     return replace(profiles, scatter=_measure_scatter(labelled, profiles))
 
 
+def save_language_profiles(spark: SparkSession, profiles: LanguageProfiles, path: str) -> None:
+    """Store profiles as a table of one row, so that a later run can apply them to texts without labels."""
+    fields = {
+        "idf": [profiles.idf.tobytes()],
+        "centroids": [profiles.centroids.tobytes()],
+        "languages": pa.array([profiles.languages], pa.list_(pa.string())),
+        "scatter": [profiles.scatter],
+    }
+    save_table(spark.createDataFrame(pa.table(fields)), path)
+
+
+def load_language_profiles(spark: SparkSession, path: str) -> LanguageProfiles:
+    """The profiles that were last saved at `path`."""
+    row = load_table(spark, path).first()
+    centroids = np.frombuffer(row.centroids, np.float32).reshape(N_FEATURES, len(row.languages))
+    return LanguageProfiles(np.frombuffer(row.idf, np.float32), centroids, row.languages, np.array(row.scatter))
+
+
 def _verdict(docs: DataFrame, profiles: LanguageProfiles, min_closeness: float) -> Column:
     shared = share(docs.sparkSession, profiles)
     fields = "lang_pred string, score double, rejected boolean, n_grams bigint"

@@ -11,13 +11,13 @@ own copy of the weights, and the copies are then averaged through a shuffle.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import log_bilinear
@@ -33,7 +33,7 @@ from starsift.llm.batches import (
 )
 from starsift.llm.log_bilinear import Shape, Softmax, Weights
 from starsift.operators.distribute import spread
-from starsift.session import task_count
+from starsift.session import split_skewed_joins, task_count
 from starsift.sources.scratch import materialize
 
 # No word is empty, so this cannot be mistaken for one.
@@ -101,7 +101,7 @@ class LanguageModel:
     n_tokens: int
     n_types: int
     lexicon: Lexicon
-    softmax: Softmax
+    weights: Weights
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
@@ -201,7 +201,32 @@ def fit_language_model(
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(shifts)) == shift).select(text_or_empty())
         weights = _train_shift(texts, symbols_only, weights, (seed, shift))
     n_tokens, n_types = (sum(by_class[name].to_pylist()) for name in ("n_tokens", "n_types"))
-    return LanguageModel(counts, n_tokens, n_types, lexicon, Softmax(weights, lexicon.prior))
+    return LanguageModel(counts, n_tokens, n_types, lexicon, weights)
+
+
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Store a model as the tables `counts` and, last, `network`. An existing model is never overwritten."""
+    lexicon = model.lexicon
+    fields = {
+        "n_tokens": model.n_tokens,
+        "n_types": model.n_types,
+        "tokens": lexicon.tokens.to_pylist(),
+        "counts": lexicon.counts,
+        "masses": lexicon.masses,
+        "shape": astuple(lexicon.shape),
+        "weights": model.weights.matrix.tobytes(),
+    }
+    network = model.counts.sparkSession.createDataFrame(pa.Table.from_pylist([fields]))
+    model.counts.write.parquet(f"{path}/counts")
+    network.write.parquet(f"{path}/network")
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A saved model, for instance one of trusted texts by which to score a crawl."""
+    row = spark.read.parquet(f"{path}/network").first()
+    lexicon = Lexicon(pa.array(row.tokens), np.array(row.counts), np.array(row.masses), Shape(*row.shape))
+    weights = Weights(lexicon.shape, np.frombuffer(row.weights, np.float32).reshape(-1, lexicon.shape.dimensions + 2))
+    return LanguageModel(spark.read.parquet(f"{path}/counts"), row.n_tokens, row.n_types, lexicon, weights)
 
 
 def _score_batch(texts: pa.Array, lexicon: Lexicon, softmax: Softmax) -> pa.StructArray:
@@ -229,10 +254,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tokens seen in training.
 
     A null or empty text is just the end token. Repeated rows and rows without an id each get a row, an empty
-    table gives an empty result, and other columns are ignored. Only rare tokens are shuffled, so no common
-    word makes a hot key.
+    table gives an empty result, and other columns are ignored. Only tokens that are rare in training or
+    very long are shuffled, and the join is split where one of those is common in `docs`.
     """
-    shared = share(docs.sparkSession, (model.lexicon, model.softmax))
+    split_skewed_joins(docs.sparkSession)
+    shared = share(docs.sparkSession, (model.lexicon, Softmax(model.weights, model.lexicon.prior)))
     fields = "n_tokens bigint, n_known bigint, log_counts double, log_per_count double, unlisted array<string>"
     sums = map_texts(lambda texts: _score_batch(texts, *shared.value), fields, "text").alias("sums")
     # Once stored, the row numbers stay the same however often a later task is retried.

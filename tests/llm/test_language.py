@@ -61,6 +61,14 @@ def test_odd_rows_and_clashing_columns(spark, profiles):
     assert rows(kept.where("length(text) > 100"), "doc_id") == [(9,), (9,), (9,), (17,), (None,)]
 
 
+@pytest.mark.parametrize("lessons", [LESSONS, []])
+def test_saved_profiles_classify_a_table_without_labels_alike(spark, tmp_path, lessons):
+    saved, crawl = str(tmp_path / "profiles"), str(tmp_path / "crawl")
+    expected = rows(jobs.document_languages(spark, data_folder(tmp_path, lessons), output_dir=saved))
+    documents(spark, lessons).drop("lang").write.parquet(f"{crawl}/documents.parquet")
+    assert rows(jobs.document_languages(spark, crawl, saved_model=saved)) == expected
+
+
 def test_the_whole_text_decides(spark, profiles):
     docs = documents(spark, [(1, f"{prose(1, 5) * 5000} {prose(2, 3000, 'es')}")])
     assert language.identify_language(docs, profiles).first().lang_pred == "es"

@@ -82,6 +82,13 @@ def test_all_words_and_the_unknown_ones_share_a_probability_of_one(spark):
     assert_rows(language_model.score_texts(documents(spark, [docs[2]]), model).select("doc_id", "score"), [scores[3]])
 
 
+def test_a_saved_model_scores_another_table_as_before(spark, tmp_path, tmp_path_factory):
+    docs, saved = [(n, f"{prose(n)} {'long' * 20}") for n in range(30)], str(tmp_path / "model")
+    expected = rows(jobs.language_model_scores(spark, data_folder(tmp_path, docs), output_dir=saved))
+    crawl = data_folder(tmp_path_factory.mktemp("crawl"), docs[:5])
+    assert_rows(jobs.language_model_scores(spark, crawl, saved_model=saved), expected[:5])
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = language_model.fit_language_model(documents(spark, []))
     assert language_model.score_texts(documents(spark, []), model).count() == 0
