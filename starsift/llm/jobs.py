@@ -6,8 +6,21 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import language, language_model, mixing, packing, quality, search, simhash, token_files
+from starsift.llm import (
+    byte_bpe,
+    importance,
+    language,
+    language_model,
+    mixing,
+    packing,
+    quality,
+    search,
+    simhash,
+    token_files,
+)
+from starsift.llm.filter_audit import audit_filters
 from starsift.llm.personal_data import find_personal_data
+from starsift.llm.pre_tokens import SPLIT_PATTERN
 from starsift.llm.secret_scan import GENERAL_KINDS, find_secrets
 from starsift.operators.distribute import widen
 from starsift.sources.filesystem import TemporaryFolder
@@ -26,6 +39,9 @@ __all__ = [
     "packed_sequences",
     "personal_data_findings",
     "nearest_embeddings",
+    "importance_sample",
+    "byte_pair_round_trip",
+    "filter_interactions",
 ]
 
 # Sources get these weights in turn, in the order of their names.
@@ -35,6 +51,7 @@ FILE_END_ID = 0
 SEQUENCE_END_ID = 2
 
 NEAREST_EMBEDDINGS_SQL = (files(__package__) / "sql" / "nearest_embeddings.sql").read_text(encoding="utf-8")
+FILTER_INTERACTIONS_SQL = (files(__package__) / "sql" / "filter_interactions.sql").read_text(encoding="utf-8")
 
 
 def read_documents(spark: SparkSession, data_dir: str, *text_columns: str) -> DataFrame:
@@ -185,3 +202,42 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
     embeddings = require_columns(load_table(spark, f"{data_dir}/embeddings"), columns, "embeddings")
     vectors = embeddings.select("vec_id", search.quantize("embedding").alias("vector"))
     return search.top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def importance_sample(
+    spark: SparkSession,
+    data_dir: str,
+    target_table: str = "benchmark",
+    max_words: int = 1,
+    n_buckets: int = importance.N_BUCKETS,
+    percent: int = importance.PERCENT,
+    min_words: int = importance.MIN_WORDS,
+    seed: int = importance.SEED,
+) -> DataFrame:
+    """How much each document resembles the texts of a target table, and its rank if it is drawn for that."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    target = require_columns(load_table(spark, f"{data_dir}/{target_table}"), {"text": TEXT}, target_table)
+    scored = importance.score_documents(docs, importance.fit_importance(docs, target, n_buckets, max_words), seed)
+    ranked = importance.rank_drawn(scored.drop("text"), percent, min_words)
+    return ranked.select(F.col("doc_id").cast("bigint"), "n_features", "weight", "score", "rank")
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, rank_file: str | None = None, split_pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again: the number of ids, and digests of both forms."""
+    vocabulary = byte_bpe.Vocabulary.from_file(rank_file, split_pattern)
+    encoded = byte_bpe.encode_texts(read_documents(spark, data_dir), vocabulary)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return byte_bpe.decode_ids(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters keep and remove of each source, at every step of every order in which they could run.
+
+    A document fails A if it is short, B if it repeats its words, C if it has many capitals, D if it holds markup
+    symbols, and E if it is a copy of one with a smaller id.
+    """
+    columns = dict.fromkeys(("doc_id", "quality", "toxic"), WHOLE)
+    labels = require_columns(load_table(spark, f"{data_dir}/labels"), columns, "labels")
+    return audit_filters(read_documents(spark, data_dir, "source"), labels)

@@ -125,13 +125,16 @@ class Encoder:
         return np.insert(data.view(ID_TYPE), offsets[1:], end_id), np.diff(offsets) + 1
 
 
+def tokenizer_path(name: str) -> str:
+    """The file `name` in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ConfigurationError("name a tokenizer file, or set TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def share_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
     """Send an `Encoder` to the executors, which need no copy of the file.
 
     The default is `byte_bpe_50k.json` in the folder that the environment variable TOKENIZER_DIR names.
     """
-    if tokenizer_file is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ConfigurationError("name a tokenizer file, or set TOKENIZER_DIR")
-        tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return share(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    return share(spark, Encoder(Path(tokenizer_file or tokenizer_path(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")))
