@@ -1,5 +1,7 @@
 """The Spark session that the command line uses, and helpers for running work on any session."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,12 +11,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Split the join partition of a best-seller even where that costs one more shuffle afterwards.
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Bytes that Spark hands a Python worker at once. Its default is eight times this, held in several copies.
+BATCH_BYTES = 8 << 20
 
+# What the library's plans count on. It applies these while it writes a table, and leaves a session as it was.
+EXECUTION_SETTINGS = {
+    # Split the join partition of a best-seller even where that costs one more shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 SETTINGS = {
+    **EXECUTION_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
-    _SPLIT_SKEWED_JOINS: "true",
     # Micro-batches and iterations repeat their plans; the default cache is too small to keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -25,6 +33,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many blocks, perhaps in several threads, hold each default of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit chooses the cluster."""
@@ -32,23 +44,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have any session split hot join keys, as jobs count on, unless it has been told otherwise."""
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
-
-
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str] = EXECUTION_SETTINGS) -> Iterator[None]:
     """Within this block, apply those of `settings` that the session has not set itself."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+    with _holders_lock:
+        held = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not _holders[spark, name]:
+                spark.conf.set(name, settings[name])
+            _holders[spark, name] += 1
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -3,15 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import ConfigurationError
-from starsift.session import run_together
+from starsift.session import default_settings, run_together
 from starsift.sources import filesystem
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -51,7 +53,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = filesystem.TemporaryFolder(spark, unused_path(spark, "scratch"))
     _scope.get([]).append(folder)
-    df.write.mode("append").parquet(folder.path)
+    with default_settings(spark):
+        df.write.mode("append").parquet(folder.path)
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
@@ -75,3 +78,27 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         _scope.reset(outer)
         for folder in made:
             folder.remove()
+
+
+class Relay:
+    """Stores the successive states of an iteration, so that neither old states nor working tables pile up."""
+
+    def __init__(self, n_kept: int = 1):
+        self._n_kept = n_kept
+        self._states: deque[list[filesystem.TemporaryFolder]] = deque()
+
+    def advance(self, build: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """`materialize` what `build(*arguments)` gives. Afterwards only the last `n_kept` states are readable."""
+        made: list[filesystem.TemporaryFolder] = []
+        outer = _scope.set(made)
+        try:
+            with scratch_scope() as keep:
+                state = keep(build(*arguments))
+        finally:
+            _scope.reset(outer)
+            _scope.get([]).extend(made)
+        self._states.append(made)
+        if len(self._states) > self._n_kept:
+            for folder in self._states.popleft():
+                folder.remove()
+        return state

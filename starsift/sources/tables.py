@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from starsift.errors import MissingTableError
-from starsift.session import task_count
+from starsift.session import default_settings, task_count
 from starsift.sources import filesystem
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
@@ -139,7 +139,8 @@ class Table:
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a tag holds only letters, digits and underscores, unlike {tag!r}")
         version = Version(number, kind, tag, f"{self.path}/{name}")
-        self._store(rows, version)
+        with default_settings(self.spark):
+            self._store(rows, version)
         log.info("stored %s", version.path)
         self._schemas[version] = rows.schema
         return version
