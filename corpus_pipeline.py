@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the shared
-folder and read back, so a lost executor never sends the work back to an earlier stage.
+folder and read back, so a lost executor never sends the work back to an earlier stage. It is removed as soon as
+the next one is stored.
 
 All stages read whole texts of any length, and turn an empty table into an empty one. All but the last return
 the columns that they were given, whatever their names.
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import jobs, language, mixing, packing, secret_scan, simhash
 from starsift.llm.frames import unused_name
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import Relay
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the table `documents` in `sf_dir`. An empty table gives an empty result."""
-    docs = jobs.read_documents(spark, sf_dir, "lang", "source")
+    docs, stored = jobs.read_documents(spark, sf_dir, "lang", "source"), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage, spark, docs, sf_dir)
     return docs

@@ -70,7 +70,8 @@ class Vocabulary:
     def from_file(cls, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """Read lines of a base64 token and its rank; by default from `DEFAULT_RANKS` in the folder TOKENIZER_DIR."""
         lines = Path(rank_file or tokenizer_path(DEFAULT_RANKS)).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}, pattern)
+        entries = map(bytes.split, filter(None, lines))
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     @cached_property
     def _ranks(self) -> dict[bytes, int]:

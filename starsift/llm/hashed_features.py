@@ -67,7 +67,7 @@ class FeatureHasher:
         cls, n_buckets: int, with_pairs: bool, words: pa.Array, firsts: pa.Array, seconds: pa.Array
     ) -> "FeatureHasher":
         """Hash the frequent `words`, and those frequent pairs (`firsts`, `seconds`) that consist of two of them."""
-        first, second = (pc.index_in(side, words).fill_null(-1).to_numpy().astype(np.int64) for side in (firsts, seconds))
+        first, second = (np.array(pc.index_in(side, words).fill_null(-1), np.int64) for side in (firsts, seconds))
         listed, states = (first >= 0) & (second >= 0), _crc(words)
         first, second = first[listed], second[listed]
         buckets = _pair_crc(states[first], words.take(second)) % n_buckets
@@ -88,7 +88,8 @@ class FeatureHasher:
             found = pc.index_in(places[first] << 32 | places[second], self.pair_keys)
             in_tail, buckets = found.is_null().to_numpy(zero_copy_only=False), np.empty(len(first), np.int64)
             buckets[~in_tail] = self.pair_buckets[found.drop_null().to_numpy()]
-            buckets[in_tail] = _pair_crc(states[first[in_tail]], words.dictionary.take(second[in_tail])) % self.n_buckets
+            tail_states = _pair_crc(states[first[in_tail]], words.dictionary.take(second[in_tail]))
+            buckets[in_tail] = tail_states % self.n_buckets
             features.append((buckets[which], np.maximum(n_words - 1, 0)))
         return features
 

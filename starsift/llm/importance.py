@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import BATCH_BYTES, map_texts, share, slices, struct_array, text_or_empty
+from starsift.llm.batches import map_texts, share, slices, struct_array, text_or_empty
 from starsift.llm.frames import unused_name, with_fields
 from starsift.llm.hashed_features import FeatureHasher, frequent_features
-from starsift.session import run_together
+from starsift.session import BATCH_BYTES, run_together
 from starsift.sources.scratch import materialize, scratch_scope
 
 N_BUCKETS = 10_000

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from starsift.llm import log_bilinear
 from starsift.llm.batches import (
-    BATCH_BYTES,
     map_texts,
     places_in,
     raw_bytes,
@@ -33,7 +32,7 @@ from starsift.llm.batches import (
 )
 from starsift.llm.log_bilinear import Shape, Softmax, Weights
 from starsift.operators.distribute import spread
-from starsift.session import split_skewed_joins, task_count
+from starsift.session import BATCH_BYTES, task_count
 from starsift.sources.scratch import materialize
 
 # No word is empty, so this cannot be mistaken for one.
@@ -257,7 +256,6 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     table gives an empty result, and other columns are ignored. Only tokens that are rare in training or
     very long are shuffled, and the join is split where one of those is common in `docs`.
     """
-    split_skewed_joins(docs.sparkSession)
     shared = share(docs.sparkSession, (model.lexicon, Softmax(model.weights, model.lexicon.prior)))
     fields = "n_tokens bigint, n_known bigint, log_counts double, log_per_count double, unlisted array<string>"
     sums = map_texts(lambda texts: _score_batch(texts, *shared.value), fields, "text").alias("sums")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import codes, count_distinct, map_texts, raw_bytes, split_words, struct_array
 from starsift.llm.frames import with_fields, with_group_columns
-from starsift.session import split_skewed_joins
 from starsift.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -156,7 +155,6 @@ def drop_low_quality(
     Texts are read twice, to judge the hosts and to filter. Only the rejected hosts are joined back, so texts
     stay where they are unless that list is too large to broadcast, and then a large host is split.
     """
-    split_skewed_joins(docs.sparkSession)
     verdicts = host_verdicts(_with_failed_rules(_measured(docs, host)), max_failure_rate)
     rejected = materialize(verdicts.where("host_rejected").select("host"))
     passing = _with_failed_rules(_measured(docs, host, F.struct("*").alias("row"))).where(F.size("failed_rules") == 0)
