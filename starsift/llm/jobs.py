@@ -21,7 +21,7 @@ from starsift.llm import (
 from starsift.llm.filter_audit import audit_filters
 from starsift.llm.personal_data import find_personal_data
 from starsift.llm.pre_tokens import SPLIT_PATTERN
-from starsift.llm.secret_scan import GENERAL_KINDS, find_secrets
+from starsift.llm.secret_scan import GENERAL_KINDS, MAX_INFLATED, find_secrets
 from starsift.operators.distribute import widen
 from starsift.sources.filesystem import TemporaryFolder
 from starsift.sources.schemas import TEXT, WHOLE, require_columns
@@ -106,15 +106,25 @@ def document_languages(
     return language.identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials. Counts and digest cover the general kinds in plain sight, `spans` all."""
-    found = find_secrets(read_documents(spark, data_dir))
+def secret_findings(spark: SparkSession, data_dir: str, max_inflated: int = MAX_INFLATED) -> DataFrame:
+    """Where each document holds credentials. Counts and digest cover the general kinds in plain sight, `spans` all.
+
+    `max_inflated` guards against compression bombs, in bytes per document; 0 switches the guard off.
+    """
+    found = find_secrets(read_documents(spark, data_dir), max_inflated)
     plain = F.filter("secrets", lambda span: span["kind"].isin(*GENERAL_KINDS) & (F.size(span["encodings"]) == 0))
     return found.select("doc_id", *_span_report(plain, F.col("secrets"), GENERAL_KINDS))
 
 
 def language_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    saved_model: str | None = None,
+    n_words: int = language_model.N_WORDS,
+    n_subwords: int = language_model.N_SUBWORDS,
+    dimensions: int = language_model.DIMENSIONS,
+    shifts: int = language_model.SHIFTS,
 ) -> DataFrame:
     """Each document's log10 probability, by a model that learns from all but a held-out fifth of them.
 
@@ -124,7 +134,7 @@ def language_model_scores(
     if saved_model:
         model = language_model.load_language_model(spark, saved_model)
     else:
-        model = language_model.fit_language_model(docs.where(~_held_out(5)))
+        model = language_model.fit_language_model(docs.where(~_held_out(5)), n_words, n_subwords, dimensions, shifts)
     if output_dir:
         language_model.save_language_model(model, output_dir)
     return language_model.score_texts(docs, model).select(

@@ -1,27 +1,33 @@
 """Scoring texts with a log-bilinear language model that is trained on the corpus itself.
 
 Tokens are words with A-Z in lower case, and one end token per text. The network in `log_bilinear` predicts
-*symbols*: a frequent token is a symbol of its own, and any other belongs to a class named by its last two
-bytes, whose probability its members share in proportion to their counts. So the network has a fixed size,
-while the model covers the whole vocabulary, whose counts stay in a table.
-
-Training reads every text once. The texts are divided into a few shifts; in each, every task improves its
-own copy of the weights, and the copies are then averaged through a shuffle.
+*symbols*: a frequent token is a symbol of its own, and any other belongs to a class named by its first two and its
+last two bytes, whose probability its members share in proportion to their counts. As context, every token has
+learned vectors: one each for its beginning and its ending, and one for the word, which a rare word shares with
+others of its hash. So the network has a fixed size, while the model covers the whole vocabulary, whose counts stay
+in a table.
+
+Training reads every text once. A hash of each row puts it into a *shard* and fixes its place there, and the number
+of shards follows from the number of tokens alone. Shards take turns in a few *shifts*. Within one they start from
+the same weights, and each vector then becomes the mean of its copies, weighted by how much each has learned. The
+model therefore depends on the rows, and not on files, partitions or the size of the cluster.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import log_bilinear
 from starsift.llm.batches import (
+    SLICE_BYTES,
     map_texts,
     places_in,
     raw_bytes,
@@ -30,23 +36,31 @@ from starsift.llm.batches import (
     struct_array,
     text_or_empty,
 )
-from starsift.llm.log_bilinear import Shape, Softmax, Weights
-from starsift.operators.distribute import spread
-from starsift.session import BATCH_BYTES, task_count
+from starsift.llm.log_bilinear import Prior, Shape, Weights
+from starsift.operators.distribute import Blocks, spread
+from starsift.session import BATCH_BYTES, default_settings
 from starsift.sources.scratch import materialize
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
 # Added to every count; each class also keeps this much for tokens never seen.
 PSEUDO_COUNT = 0.5
-N_CLASSES = 251
+# A class is a pair of hashes. That of the ending is also the group of a token's symbol.
+N_ENDINGS, N_BEGINNINGS = 127, 31
+N_CLASSES = N_ENDINGS * N_BEGINNINGS
+# The default size of the network: tokens with vectors of their own, hashed vectors for parts, and their length.
+N_WORDS, N_SUBWORDS, DIMENSIONS = 8000, 16_384, 16
+# Tokens per shard; beyond this many shards, they grow instead.
+SHARD_TOKENS, MAX_SHARDS = 2_000_000, 1 << 16
+SHIFTS = 3
 # The counts of this many of the most frequent tokens, of at most this many bytes, are broadcast. All others
 # are joined, with the same result.
 BROADCAST_TOKENS = 400_000
 BROADCAST_TOKEN_BYTES = 32
 
-_END_SYMBOL = N_CLASSES
-_AVERAGED_ROWS = 256
+_STRIPE_ROWS = 512
+# 2^64 over the golden ratio.
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -56,40 +70,50 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, closing, ""))
 
 
-def _classes(tokens: pa.Array) -> np.ndarray:
+def _ends(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first four and the last four bytes of each token as two numbers, with the outermost byte lowest."""
     data, offsets = raw_bytes(tokens)
-    padded, ends, sizes = np.pad(data, (2, 0)), offsets[1:], np.diff(offsets)
-    return (padded[ends].astype(np.int64) * (sizes > 1) * 31 + padded[ends + 1] * (sizes > 0)) % N_CLASSES
+    padded, inward = np.pad(data, 4), np.arange(4)
+    inside = inward < np.diff(offsets)[:, None]
+    first, last = padded[offsets[:-1, None] + 4 + inward], padded[offsets[1:, None] + 3 - inward]
+    return tuple((end * inside).view("<u4").ravel().astype(np.uint64) for end in (first, last))
+
+
+def _hashed(values: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((values * _HASH_MULTIPLIER >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
+
+
+def _classes(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return _hashed(last & 0xFFFF, N_ENDINGS) * N_BEGINNINGS + _hashed(first & 0xFFFF, N_BEGINNINGS)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent `tokens` with their `counts`, `END` first, and the smoothed count of each symbol."""
+    """The most frequent `tokens` with their `counts`, `END` first, and the `prior` of the classes and the words."""
 
     tokens: pa.Array
     counts: np.ndarray
-    masses: np.ndarray
+    prior: Prior
     shape: Shape
 
-    @property
-    def prior(self) -> np.ndarray:
-        """Each symbol's probability without any context."""
-        return self.masses / self.masses.sum()
+    def describe(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of some distinct tokens: its place in `tokens` or -1, its symbol, and its three context vectors."""
+        places, (first, last) = places_in(self.tokens, distinct), _ends(distinct)
+        n_words = len(self.prior.masses) - N_CLASSES
+        is_word = (places >= 0) & (places < n_words)
+        spellings = np.array([first << 32 | last, first & 0xFFFFFF, last & 0xFFFFFF | 1 << 24])
+        parts = n_words + _hashed(spellings, self.shape.n_contexts - n_words)
+        parts[0, is_word] = places[is_word]
+        return places, np.where(is_word, N_CLASSES + places, _classes(first, last)), parts.astype(np.int32)
 
     def read(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token: its place in `tokens` or -1, its symbol, and the two context symbols before it."""
+        """For every token: its place and its symbol, and the parts of the two tokens before it, the nearer first."""
         encoded = pc.dictionary_encode(tokens.flatten())
-        which = encoded.indices.to_numpy()
-        places = places_in(self.tokens, encoded.dictionary)
-        classes, own = _classes(encoded.dictionary), N_CLASSES + places
-        symbols, as_context = (
-            np.where((places >= 0) & (own < limit), own, classes)[which]
-            for limit in (self.shape.n_symbols, self.shape.n_contexts)
-        )
+        which, (places, symbols, parts) = encoded.indices.to_numpy(), self.describe(encoded.dictionary)
         # The end of the text before stands for the start of this one.
-        near = np.roll(as_context, 1)
-        far = np.where(near == _END_SYMBOL, _END_SYMBOL, np.roll(as_context, 2))
-        return places[which], symbols, np.column_stack([near, far])
+        near, end = np.roll(which, 1), which[-1]
+        far = np.where(near == end, end, np.roll(which, 2))
+        return places[which], symbols[which], parts.take(np.column_stack([near, far]), axis=1)
 
 
 @dataclass(frozen=True)
@@ -108,13 +132,13 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch["text"], BATCH_BYTES):
                 tokens, counts = pc.value_counts(_tokens(batch["text"][part]).flatten()).flatten()
-                yield pa.record_batch({"token": tokens, "class": _classes(tokens), "count": counts})
+                yield pa.record_batch({"token": tokens, "class": _classes(*_ends(tokens)), "count": counts})
 
     tallies = texts.mapInArrow(tally, "token string, class bigint, count bigint")
     return materialize(tallies.groupBy("token", "class").agg(F.sum("count").alias("count")))
 
 
-def _build_lexicon(counts: DataFrame, by_class: pa.Table, n_words: int, n_context_words: int, size: int) -> Lexicon:
+def _build_lexicon(counts: DataFrame, by_class: pa.Table, n_words: int, n_subwords: int, size: int) -> Lexicon:
     ranked = counts.where(F.octet_length("token") <= BROADCAST_TOKEN_BYTES).select("token", "count")
     # A few tallies show which counts can make the list, so that no task sorts or sends the long tail.
     tallies = ranked.groupBy(F.floor(4 * F.log2("count")).alias("level")).agg(F.count("*"), F.min("count")).collect()
@@ -131,75 +155,91 @@ def _build_lexicon(counts: DataFrame, by_class: pa.Table, n_words: int, n_contex
     own = frequencies[:n_words] + PSEUDO_COUNT
     smoothed = by_class["n_tokens"].to_numpy() + PSEUDO_COUNT * by_class["n_types"].to_numpy()
     in_class = np.bincount(by_class["class"].to_numpy(), smoothed, N_CLASSES)
-    promoted = np.bincount(_classes(tokens[:n_words]), own * (frequencies[:n_words] > 0), N_CLASSES)
+    classes = _classes(*_ends(tokens[:n_words]))
+    promoted = np.bincount(classes, own * (frequencies[:n_words] > 0), N_CLASSES)
     masses = np.append(in_class - promoted + PSEUDO_COUNT, own)
-    return Lexicon(tokens, frequencies, masses, Shape(len(masses), min(len(masses), N_CLASSES + n_context_words), size))
+    prior = Prior(masses, np.append(np.arange(N_CLASSES), classes) // N_BEGINNINGS)
+    return Lexicon(tokens, frequencies, prior, Shape(len(masses) + N_ENDINGS, len(own) + n_subwords, size))
+
+
+def _portions(rows: Iterator[tuple[int, bytes]]) -> Iterator[pa.Array]:
+    """A shard's texts, about `SLICE_BYTES` at a time, cut at the same rows however they came in batches."""
+    held, size = [], 0
+    for _, text in rows:
+        if size >= SLICE_BYTES:
+            yield pa.array(held).view(pa.string())
+            held, size = [], 0
+        held.append(text)
+        size += len(text) + 1
+    yield pa.array(held).view(pa.string())
 
 
 def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the copies of each stripe of the weights as they stream by, by the tokens that each has seen."""
-    sums, n_tokens = {}, {}
+    """Add up the tasks' sums for each stripe of the weights as they stream by."""
+    sums = {}
     for batch in batches:
-        for stripe, seen, values in zip(batch["stripe"].to_pylist(), batch["n_tokens"].to_pylist(), batch["values"]):
-            sums[stripe] = sums.get(stripe, 0) + seen * np.frombuffer(values.as_py(), np.float32).astype(float)
-            n_tokens[stripe] = n_tokens.get(stripe, 0) + seen
+        for stripe, values in zip(batch["stripe"].to_pylist(), batch["values"]):
+            sums[stripe] = sums.get(stripe, 0) + np.frombuffer(values.as_py())
     for stripe, total in sums.items():
-        yield pa.record_batch({"stripe": [stripe], "values": [(total / n_tokens[stripe]).astype(np.float32).tobytes()]})
+        yield pa.record_batch({"stripe": [stripe], "values": [total.tobytes()]})
 
 
-def _train_shift(texts: DataFrame, lexicon: Lexicon, weights: Weights, seed: tuple[int, int]) -> Weights:
-    shared = share(texts.sparkSession, (lexicon, weights.matrix))
+def _train_shift(shards: DataFrame, lexicon: Lexicon, weights: Weights, seed: tuple[int, int]) -> Weights:
+    """The weights after one shift over rows (_block, text), which come shard by shard."""
+    shared = share(shards.sparkSession, (lexicon, weights.matrix))
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, matrix = shared.value
-        own, n_tokens = Weights(known.shape, matrix.copy()), 0
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            for part in slices(batch["text"]):
-                _, symbols, contexts = known.read(_tokens(batch["text"][part]))
-                log_bilinear.train(own, known.prior, contexts, symbols, random)
-                n_tokens += len(symbols)
-        if n_tokens:
-            starts = range(0, len(matrix), _AVERAGED_ROWS)
-            stripes = [own.matrix[start : start + _AVERAGED_ROWS].tobytes() for start in starts]
-            yield pa.record_batch({"stripe": list(starts), "n_tokens": [n_tokens] * len(starts), "values": stripes})
-
-    copies = texts.coalesce(task_count(texts.sparkSession)).mapInArrow(
-        improve, "stripe bigint, n_tokens bigint, values binary"
-    )
-    stripes = sorted(spread(copies, "stripe").mapInArrow(_sum_stripes, "stripe bigint, values binary").collect())
+        # Per vector, the weighted sum of its copies, and last the sum of their weights.
+        sums = np.zeros(np.add(matrix.shape, (0, 1)))
+        columns = ((batch["_block"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()) for batch in batches)
+        for shard, rows in groupby((row for both in columns for row in zip(*both)), itemgetter(0)):
+            own, draw = Weights(known.shape, matrix.copy()), np.random.default_rng([*seed, shard])
+            for texts in _portions(rows):
+                _, symbols, contexts = known.read(_tokens(texts))
+                log_bilinear.train(own, known.prior, contexts, symbols, draw)
+            sums += (own.matrix[:, -1:] - matrix[:, -1:]) * np.column_stack([own.matrix, np.ones(len(matrix))])
+        starts = range(0, len(sums), _STRIPE_ROWS)
+        yield pa.record_batch({"stripe": starts, "values": [sums[at : at + _STRIPE_ROWS].tobytes() for at in starts]})
+
+    schema = "stripe bigint, values binary"
+    with default_settings(shards.sparkSession):
+        stripes = spread(shards.mapInArrow(improve, schema), "stripe").mapInArrow(_sum_stripes, schema).collect()
     shared.unpersist()
     if not stripes:
         return weights
-    averaged = np.frombuffer(b"".join(values for _, values in stripes), np.float32)
-    return Weights(weights.shape, averaged.reshape(weights.matrix.shape))
+    sums = np.frombuffer(b"".join(values for _, values in sorted(stripes))).reshape(len(weights.matrix), -1)
+    means = np.divide(sums[:, :-1], sums[:, -1:], out=weights.matrix.astype(float), where=sums[:, -1:] > 0)
+    return Weights(weights.shape, means.astype(np.float32))
 
 
 def fit_language_model(
     docs: DataFrame,
-    n_words: int = 8000,
-    n_context_words: int = 750,
-    dimensions: int = 16,
-    shifts: int = 3,
+    n_words: int = N_WORDS,
+    n_subwords: int = N_SUBWORDS,
+    dimensions: int = DIMENSIONS,
+    shifts: int = SHIFTS,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count and learn from every token of every `text`; a null text is an empty one.
+    """Count and learn from every token of every `text`, of any length; a null text is an empty one.
 
-    The `n_words` most frequent tokens are symbols of their own, and the first `n_context_words` of them also
-    as context; ties go to the token that sorts first. Repeated rows count again. Counts do not depend on how
-    the rows are partitioned, but the weights do, as with any stochastic descent. Without rows, all tokens
-    are unknown and about equally likely.
+    The `n_words` most frequent tokens have vectors of their own; ties go to the token that sorts first. Repeated
+    rows count again, and other columns are ignored. Apart from rounding, the model does not depend on the order or
+    the partitioning of the rows. Without rows, all tokens are unknown and about equally likely.
     """
     counts = _count_tokens(docs.select(text_or_empty()))
     by_class = counts.groupBy("class").agg(F.sum("count").alias("n_tokens"), F.count("*").alias("n_types")).toArrow()
-    lexicon = _build_lexicon(counts, by_class, n_words, n_context_words, dimensions)
+    n_tokens, n_types = (sum(by_class[name].to_pylist()) for name in ("n_tokens", "n_types"))
+    lexicon = _build_lexicon(counts, by_class, n_words, n_subwords, dimensions)
     symbols_only = replace(lexicon, tokens=pa.concat_arrays([lexicon.tokens[:n_words]]), counts=np.empty(0))
 
-    weights = Weights.initial(lexicon.shape, seed)
+    n_shards = min(math.ceil(n_tokens / SHARD_TOKENS), MAX_SHARDS)
+    texts = docs.select(text_or_empty(), F.xxhash64("doc_id", "text").alias("place"))
+    weights, shifts = Weights.initial(lexicon.shape, seed), min(shifts, n_shards)
     for shift in range(shifts):
-        texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(shifts)) == shift).select(text_or_empty())
-        weights = _train_shift(texts, symbols_only, weights, (seed, shift))
-    n_tokens, n_types = (sum(by_class[name].to_pylist()) for name in ("n_tokens", "n_types"))
+        shards = Blocks(n_shards // shifts)
+        dealt = shards.place(shards.deal(texts.where(F.pmod("place", F.lit(shifts)) == shift), "place"))
+        weights = _train_shift(dealt.sortWithinPartitions("_block", "place"), symbols_only, weights, (seed, shift))
     return LanguageModel(counts, n_tokens, n_types, lexicon, weights)
 
 
@@ -211,7 +251,8 @@ def save_language_model(model: LanguageModel, path: str) -> None:
         "n_types": model.n_types,
         "tokens": lexicon.tokens.to_pylist(),
         "counts": lexicon.counts,
-        "masses": lexicon.masses,
+        "masses": lexicon.prior.masses,
+        "groups": lexicon.prior.groups,
         "shape": astuple(lexicon.shape),
         "weights": model.weights.matrix.tobytes(),
     }
@@ -223,18 +264,20 @@ def save_language_model(model: LanguageModel, path: str) -> None:
 def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
     """A saved model, for instance one of trusted texts by which to score a crawl."""
     row = spark.read.parquet(f"{path}/network").first()
-    lexicon = Lexicon(pa.array(row.tokens), np.array(row.counts), np.array(row.masses), Shape(*row.shape))
+    prior = Prior(np.array(row.masses), np.array(row.groups))
+    lexicon = Lexicon(pa.array(row.tokens), np.array(row.counts), prior, Shape(*row.shape))
     weights = Weights(lexicon.shape, np.frombuffer(row.weights, np.float32).reshape(-1, lexicon.shape.dimensions + 2))
     return LanguageModel(spark.read.parquet(f"{path}/counts"), row.n_tokens, row.n_types, lexicon, weights)
 
 
-def _score_batch(texts: pa.Array, lexicon: Lexicon, softmax: Softmax) -> pa.StructArray:
+def _score_batch(texts: pa.Array, lexicon: Lexicon, matrix: np.ndarray) -> pa.StructArray:
     """Sums over each text's tokens, and as `unlisted` those tokens whose counts are not in the lexicon."""
     tokens = _tokens(texts)
     places, symbols, contexts = lexicon.read(tokens)
     listed, counts, starts = places >= 0, lexicon.counts[places], tokens.offsets.to_numpy()[:-1]
+    by_symbol = log_bilinear.log_probabilities(Weights(lexicon.shape, matrix), lexicon.prior, contexts, symbols)
     # A token has its symbol's probability times its count over the symbol's mass; the count comes in later.
-    per_count = (softmax.log_probabilities(contexts, symbols) - np.log(lexicon.masses)[symbols]) / math.log(10)
+    per_count = (by_symbol - np.log(lexicon.prior.masses)[symbols]) / math.log(10)
     unlisted_offsets = np.append(0, np.add.reduceat(~listed, starts).cumsum()).astype(np.int32)
     return struct_array(
         n_tokens=pc.list_value_length(tokens).cast(pa.int64()),
@@ -256,7 +299,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     table gives an empty result, and other columns are ignored. Only tokens that are rare in training or
     very long are shuffled, and the join is split where one of those is common in `docs`.
     """
-    shared = share(docs.sparkSession, (model.lexicon, Softmax(model.weights, model.lexicon.prior)))
+    shared = share(docs.sparkSession, (model.lexicon, model.weights.matrix))
     fields = "n_tokens bigint, n_known bigint, log_counts double, log_per_count double, unlisted array<string>"
     sums = map_texts(lambda texts: _score_batch(texts, *shared.value), fields, "text").alias("sums")
     # Once stored, the row numbers stay the same however often a later task is retried.

@@ -1,129 +1,164 @@
-"""The arithmetic of a log-bilinear trigram model (Mnih and Hinton, ICML 2007; Mnih and Teh, ICML 2012).
+"""The arithmetic of a class-factored log-bilinear trigram model (Mnih and Teh, 2012; Botha and Blunsom, 2014).
 
-The two symbols before a position predict a vector, `context[u] @ mixers[0] + context[v] @ mixers[1]`. A
-symbol's score is its log prior, plus its bias, plus the inner product of its `target` vector with that
-prediction, and a softmax over all symbols turns scores into probabilities.
+A token's context vector is the sum of the vectors of its *parts*. The two tokens before a position predict the
+vector `near @ mixers[0] + far @ mixers[1]`. From that, one softmax chooses a *group* of symbols, and a second one a
+symbol within it. In both, a score is a log prior, plus a bias, plus the inner product with a `target` vector.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-NOISE_SAMPLES = 16
-LEARNING_RATE = 0.2
-# Positions that share their noise samples, which makes scoring them one matrix product.
-SHARING = 64
+NOISE_SAMPLES = 8
+LEARNING_RATE = 0.1
+# Positions that share their group and their noise samples, which makes scoring them one matrix product.
+SHARING = 32
 MAX_BATCH = 4096
 
 _MIN_STEPS = 64
-_SYMBOLS_AT_ONCE = 1024
+_POSITIONS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class Shape:
-    """How many symbols are predicted, how many of the first are told apart as context, and the vectors' size."""
+    """The numbers of target vectors and of context vectors, and their size."""
 
-    n_symbols: int
+    n_targets: int
     n_contexts: int
     dimensions: int
 
 
+@dataclass(frozen=True)
+class Prior:
+    """Each symbol's smoothed count and its group. Among the targets, the groups come after the symbols."""
+
+    masses: np.ndarray
+    groups: np.ndarray
+
+    @cached_property
+    def members(self) -> list[np.ndarray]:
+        """The symbols of each group."""
+        return _by_group(self.groups, self.groups.max() + 1)
+
+    @cached_property
+    def group_masses(self) -> np.ndarray:
+        """The sum of the masses in each group."""
+        return np.bincount(self.groups, self.masses)
+
+
 class Weights:
-    """Views of one matrix, which is what tasks exchange and average.
+    """Views of one matrix, which is what tasks exchange and combine.
 
     It has a row per vector. The last two columns hold a target's bias and AdaGrad's sum of squared gradients.
     """
 
     def __init__(self, shape: Shape, matrix: np.ndarray):
         self.shape, self.matrix = shape, matrix
-        self.targets, self.contexts, self.mixers = np.split(matrix, np.cumsum([shape.n_symbols, shape.n_contexts]))
+        self.targets, self.contexts, self.mixers = np.split(matrix, np.cumsum([shape.n_targets, shape.n_contexts]))
 
     @classmethod
     def initial(cls, shape: Shape, seed: int) -> "Weights":
         """Small random vectors, with which the model is close to its prior."""
         size = shape.dimensions
-        weights = cls(shape, np.zeros((shape.n_symbols + shape.n_contexts + 2 * size, size + 2), np.float32))
+        weights = cls(shape, np.zeros((shape.n_targets + shape.n_contexts + 2 * size, size + 2), np.float32))
         weights.matrix[:, :size] = np.random.default_rng(seed).normal(0, 0.05, (len(weights.matrix), size))
         weights.mixers[:, :size] = np.tile(np.eye(size), (2, 1))
         weights.matrix[:, -1] = 1
         return weights
 
-    def predictions(self) -> tuple[np.ndarray, np.ndarray]:
-        """What each context symbol adds to the prediction from one position back, and from two."""
-        near, far = np.split(self.mixers[:, :-2], 2)
-        return self.contexts[:, :-2] @ near, self.contexts[:, :-2] @ far
+    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From parts by positions by (near, far): both context vectors side by side, and the predicted vector.
+
+        The latter has a last component of 1, which takes in the bias.
+        """
+        size = self.shape.dimensions
+        history = self.contexts.take(contexts, axis=0).sum(axis=0)[..., :size].reshape(-1, 2 * size)
+        return history, np.column_stack([history @ self.mixers[:, :size], np.ones(len(history), np.float32)])
+
+
+def _by_group(groups: np.ndarray, n_groups: int) -> list[np.ndarray]:
+    order = groups.astype(np.int16).argsort(kind="stable")
+    return np.split(order, np.bincount(groups, minlength=n_groups).cumsum()[:-1])
 
 
 def _ascend(table: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float = LEARNING_RATE) -> None:
-    """One AdaGrad step on the first columns of `table`; the gradients of a repeated row add up."""
-    touched = np.bincount(rows) > 0
-    rows, slots, width = np.flatnonzero(touched), (touched.cumsum() - 1)[rows], gradients.shape[1]
-    cells = (slots[:, None] * width + np.arange(width)).ravel()
-    summed = np.bincount(cells, gradients.ravel()).reshape(-1, width).astype(np.float32)
-    updated = table.take(rows, axis=0)
-    updated[:, -1] += np.einsum("ij,ij->i", summed, summed) / width
-    updated[:, :width] += summed * (rate / np.sqrt(updated[:, -1:]))
-    table[rows] = updated
-
-
-def _contrast(weights: Weights, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> None:
-    """One step of noise-contrastive estimation: tell each true target from samples of the prior."""
+    """One AdaGrad step on the first columns of `table`. Each gradient goes to a column of `rows`; repeats add up."""
+    distinct, slot_of = np.flatnonzero(np.bincount(rows.ravel()) > 0), np.empty(len(table), np.intp)
+    slot_of[distinct] = np.arange(len(distinct))
+    slots, width = slot_of[rows.ravel()], gradients.shape[1]
+    spread_out = np.tile(gradients.T.astype(float, order="C"), len(rows))
+    summed = np.array([np.bincount(slots, component) for component in spread_out], np.float32)
+    updated = table.take(distinct, axis=0)
+    updated[:, -1] += np.square(summed).mean(axis=0)
+    updated[:, :width] += (summed * (rate / np.sqrt(updated[:, -1]))).T
+    table[distinct] = updated
+
+
+def _contrast(weights: Weights, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, real: np.ndarray) -> None:
+    """One step of noise-contrastive estimation: in both softmaxes, tell the true target from samples of the prior.
+
+    `targets` and `noise` have a row per softmax. Positions that are not `real` only fill their bundle.
+    """
     size = weights.shape.dimensions
-    history = weights.contexts.take(contexts, axis=0)[..., :size].reshape(len(targets), -1)
-    mixers = weights.mixers[:, :size]
-    # A last component of 1 takes in the bias. The log prior cancels against the noise distribution.
-    predicted = np.column_stack([history @ mixers, np.ones(len(targets), np.float32)])
-    grouped = predicted.reshape(len(noise), -1, size + 1)
-    true, false = weights.targets.take(targets, axis=0)[:, :-1], weights.targets.take(noise, axis=0)[..., :-1]
+    history, predicted = weights.predict(contexts)
+    bundled = predicted.reshape(-1, SHARING, size + 1)
+    true, false = weights.targets.take(targets, axis=0)[..., :-1], weights.targets.take(noise, axis=0)[..., :-1]
 
     def belief(scores: np.ndarray) -> np.ndarray:
         odds = np.exp(np.minimum(scores, 30))
         return odds / (odds + NOISE_SAMPLES)
 
-    pull = 1 - belief(np.einsum("ij,ij->i", predicted, true))[:, None]
-    push = -belief(grouped @ false.swapaxes(1, 2))
-    to_predicted = (pull * true + (push @ false).reshape(predicted.shape))[:, :size]
-    to_targets = np.vstack([pull * predicted, (push.swapaxes(1, 2) @ grouped).reshape(-1, size + 1)])
-    to_contexts, to_mixers = (to_predicted @ mixers.T).reshape(-1, size), history.T @ to_predicted
-
-    _ascend(weights.targets, np.append(targets, noise), to_targets)
-    _ascend(weights.contexts, contexts.ravel(), to_contexts)
-    _ascend(weights.mixers, np.arange(2 * size), to_mixers, LEARNING_RATE / size)
-
-
-def train(
-    weights: Weights, prior: np.ndarray, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator
-) -> None:
-    """Update `weights` in place from every position once, in random order; a few repeat to fill a batch."""
-    groups = np.resize(random.permutation(len(targets)), (-(-len(targets) // SHARING), SHARING))
-    noise = random.choice(len(prior), (len(groups), NOISE_SAMPLES), p=prior)
-    per_step = min(MAX_BATCH // SHARING, max(1, len(groups) // _MIN_STEPS))
-    for start in range(0, len(groups), per_step):
-        batch = groups[start : start + per_step].ravel()
-        _contrast(weights, contexts[batch], targets[batch], noise[start : start + per_step])
-
-
-class Softmax:
-    """Exactly normalised log-probabilities.
-
-    A score is a sum of one term per context position, so its exponential is a product, and the normalisers
-    of all pairs of context symbols together are one matrix product over the symbols. After that, a position
-    costs one inner product instead of one per symbol.
-    """
-
-    def __init__(self, weights: Weights, prior: np.ndarray):
-        self._near, self._far = weights.predictions()
-        self._targets, self._offsets = weights.targets[:, :-2].copy(), np.log(prior) + weights.targets[:, -2]
-        normalisers = np.zeros((len(self._near), len(self._far)))
-        for start in range(0, len(prior), _SYMBOLS_AT_ONCE):
-            some = slice(start, start + _SYMBOLS_AT_ONCE)
-            targets = self._targets[some].astype(float).T
-            normalisers += np.exp(self._near @ targets + self._offsets[some]) @ np.exp(self._far @ targets).T
-        self._log_normalisers = np.log(normalisers).astype(np.float32)
-
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability after its two context symbols, the nearer first."""
-        near, far = contexts.T
-        predicted = self._near.take(near, axis=0) + self._far.take(far, axis=0)
-        scores = np.einsum("ij,ij->i", predicted, self._targets.take(targets, axis=0)) + self._offsets[targets]
-        return scores - self._log_normalisers[near, far]
+    pull = (1 - belief(np.einsum("ij,kij->ki", predicted, true))) * real.ravel()
+    push = -belief(bundled @ false.swapaxes(2, 3)) * real[..., None]
+    to_predicted = np.einsum("ki,kij->ij", pull, true) + (push @ false).sum(axis=0).reshape(predicted.shape)
+    # A bundle has one true group, so its pulls on that group are added up at once.
+    pulled = pull[0, :, None] * predicted, pull[1].reshape(-1, 1, SHARING) @ bundled, push.swapaxes(2, 3) @ bundled
+    moved = np.concatenate([targets[0], targets[1, ::SHARING], noise.ravel()])
+    to_contexts, to_mixers = to_predicted[:, :size] @ weights.mixers[:, :size].T, history.T @ to_predicted[:, :size]
+
+    _ascend(weights.targets, moved[None], np.vstack([part.reshape(-1, size + 1) for part in pulled]))
+    _ascend(weights.contexts, contexts.reshape(len(contexts), -1), to_contexts.reshape(-1, size))
+    _ascend(weights.mixers, np.arange(2 * size)[None], to_mixers, LEARNING_RATE / size)
+
+
+def train(weights: Weights, prior: Prior, contexts: np.ndarray, symbols: np.ndarray, draw: np.random.Generator) -> None:
+    """Update `weights` in place from every position once, in random bundles of one group each."""
+    shuffled, bundles, siblings = draw.permutation(len(symbols)), [], []
+    for own, members in zip(_by_group(prior.groups[symbols[shuffled]], len(prior.members)), prior.members):
+        bundles.append(np.append(shuffled[own], np.full(-len(own) % SHARING, -1)).reshape(-1, SHARING))
+        masses = prior.masses[members]
+        siblings.append(draw.choice(members, (len(bundles[-1]), NOISE_SAMPLES), p=masses / masses.sum()))
+    bundles, siblings, first_group = np.vstack(bundles), np.vstack(siblings), len(prior.masses)
+    other_groups = draw.choice(len(prior.members), siblings.shape, p=prior.group_masses / prior.masses.sum())
+    noise = np.stack([siblings, first_group + other_groups])
+
+    n_steps = min(len(bundles), max(_MIN_STEPS, bundles.size // MAX_BATCH))
+    for some in np.array_split(draw.permutation(len(bundles)), n_steps):
+        batch = bundles[some].ravel()
+        targets = np.stack([symbols[batch], first_group + prior.groups[symbols[batch]]])
+        _contrast(weights, contexts.take(batch, axis=1), targets, noise[:, some], bundles[some] >= 0)
+
+
+def _log_softmax(predicted: np.ndarray, targets: np.ndarray, masses: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of the `chosen` one of some targets under each prediction."""
+    vectors, found = targets[:, :-1].copy(), np.empty(len(chosen))
+    vectors[:, -1] += np.log(masses / masses.sum())
+    for start in range(0, len(chosen), _POSITIONS_AT_ONCE):
+        some = slice(start, start + _POSITIONS_AT_ONCE)
+        scores = vectors @ predicted[some].T
+        scores -= scores.max(axis=0)
+        found[some] = scores[chosen[some], np.arange(scores.shape[1])]
+        found[some] -= np.log(np.exp(scores, out=scores).sum(axis=0))
+    return found
+
+
+def log_probabilities(weights: Weights, prior: Prior, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each symbol's exactly normalised probability after its context."""
+    portions = np.array_split(contexts, 1 + len(symbols) // _POSITIONS_AT_ONCE, axis=1)
+    predicted, groups = np.vstack([weights.predict(portion)[1] for portion in portions]), prior.groups[symbols]
+    found = _log_softmax(predicted, weights.targets[len(prior.masses) :], prior.group_masses, groups)
+    for own, members in zip(_by_group(groups, len(prior.members)), prior.members):
+        chosen = members.searchsorted(symbols[own])
+        found[own] += _log_softmax(predicted.take(own, axis=0), weights.targets[members], prior.masses[members], chosen)
+    return found

@@ -6,10 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starsift.llm import jobs, language_model
-from starsift.llm.log_bilinear import Shape, Softmax, Weights
+from starsift.llm.log_bilinear import Prior, Shape, Weights, log_probabilities
 from tests.helpers import assert_rows, rows
 from tests.llm.corpus import data_folder, documents, odd_rows, prose, sample_rows, with_clashes, words_of
 
@@ -42,18 +43,54 @@ def test_unigram_scores_match_plain_counting(spark, small_dir, tmp_path, monkeyp
 def test_the_network_beats_unigrams_on_held_out_documents(spark, medium_dir):
     held_out = jobs.language_model_scores(spark, medium_dir).where("held_out").collect()
     assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.15
+    assert 10 ** -(sum(row.score for row in held_out) / sum(row.n_tokens for row in held_out)) < 5900
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.9
 
 
-def test_probabilities_equal_a_full_softmax():
-    draw, shape = np.random.default_rng(0), Shape(n_symbols=2500, n_contexts=9, dimensions=4)
+def test_the_probabilities_of_all_symbols_add_up_to_one():
+    draw, shape = np.random.default_rng(0), Shape(n_targets=2507, n_contexts=9, dimensions=4)
     weights = Weights(shape, draw.normal(0, 0.7, Weights.initial(shape, 0).matrix.shape).astype(np.float32))
-    prior = draw.dirichlet(np.ones(shape.n_symbols))
-    predicted = weights.contexts[[3, 7], :-2].ravel() @ weights.mixers[:, :-2]
-    odds = prior * np.exp(weights.targets[:, :-2] @ predicted + weights.targets[:, -2])
+    prior, contexts = Prior(draw.random(2500), np.arange(2500) % 7), np.tile([[[3, 7]], [[0, 1]]], (1, 2500, 1))
+    assert np.exp(log_probabilities(weights, prior, contexts, np.arange(2500))).sum() == pytest.approx(1, abs=1e-5)
 
-    found = Softmax(weights, prior).log_probabilities(np.tile([3, 7], (len(prior), 1)), np.arange(len(prior)))
-    np.testing.assert_allclose(np.exp(found), odds / odds.sum(), rtol=1e-4)
+
+def test_a_score_equals_working_through_its_text_token_by_token(spark):
+    lessons, text = [prose(n, 200) for n in range(40)], f"{prose(99, 30)} Unheard-of {'long' * 20}"
+    model = language_model.fit_language_model(documents(spark, enumerate(lessons)), n_words=50, dimensions=4)
+    counts, prior = Counter(token for lesson in lessons for token in tokens_of(lesson)), model.lexicon.prior
+    symbol_rows, group_rows = np.split(model.weights.targets.astype(float), [len(prior.masses)])
+
+    def described(token):
+        _, symbol, parts = model.lexicon.describe(pa.array([token or ""]))
+        return symbol[0], model.weights.contexts[parts[:, 0], :-2].sum(axis=0)
+
+    total, near, far = 0.0, None, None
+    for token in tokens_of(text):
+        predicted = np.append(described(near)[1], described(far)[1]) @ model.weights.mixers[:, :-2]
+        group_odds, odds = (
+            masses * np.exp(targets[:, :-2] @ predicted + targets[:, -2])
+            for masses, targets in ((np.bincount(prior.groups, prior.masses), group_rows), (prior.masses, symbol_rows))
+        )
+        symbol = described(token)[0]
+        group, share = prior.groups[symbol], (counts[token] + 0.5) / prior.masses[symbol]
+        in_group = odds[symbol] / odds[prior.groups == group].sum()
+        total += math.log10(group_odds[group] / group_odds.sum() * in_group * share)
+        near, far = token, near
+    assert language_model.score_texts(documents(spark, [(1, text)]), model).first().score == pytest.approx(total)
+
+
+def test_scores_depend_on_neither_partitions_nor_tasks_nor_batches(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 3000)
+    lessons = [(n % 150, prose(n, 100, ("en", "de")[n % 2])) for n in range(240)]
+
+    def scores(docs, partitions, batch_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        model = language_model.fit_language_model(documents(session, docs).repartition(partitions), shifts=2)
+        return rows(language_model.score_texts(documents(session, lessons[:9]), model), "doc_id", "score")
+
+    assert_rows(scores(lessons, 1, 10_000), scores(lessons[::-1], 32, 7), tolerance=1e-4)
 
 
 def test_word_order_is_learned_from_two_words_back(spark):
@@ -70,11 +107,11 @@ def test_word_order_is_learned_from_two_words_back(spark):
 
 def test_all_words_and_the_unknown_ones_share_a_probability_of_one(spark):
     docs = [(n, prose(n)) for n in range(30)]
-    model = language_model.fit_language_model(documents(spark, docs), n_words=50, n_context_words=20)
+    model = language_model.fit_language_model(documents(spark, docs), n_words=50, n_subwords=20)
     known = Counter(token for _, text in docs for token in tokens_of(text))
     assert (model.n_tokens, model.n_types) == (known.total(), len(known))
-    assert model.lexicon.masses.sum() == known.total() + 0.5 * (len(known) + language_model.N_CLASSES)
-    assert model.lexicon.masses.min() >= 0.5
+    assert model.lexicon.prior.masses.sum() == known.total() + 0.5 * (len(known) + language_model.N_CLASSES)
+    assert model.lexicon.prior.masses.min() >= 0.5
 
     together = with_clashes(documents(spark, [*docs[:3], (3, None), docs[0]]), "row", "sums", "score", "token")
     scores = rows(language_model.score_texts(together, model), "doc_id", "score")
