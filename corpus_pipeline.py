@@ -33,15 +33,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def redact_secrets(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_inflated: int = secret_scan.MAX_INFLATED
+) -> DataFrame:
     """Replace credentials, plain or encoded, by a placeholder; `n_chars` follows a changed text.
 
     All rows stay, and null and empty texts stay as they are.
     """
     if "n_chars" not in docs.columns:
-        return secret_scan.redact_secrets(docs)
+        return secret_scan.redact_secrets(docs, max_inflated=max_inflated)
     original = unused_name(docs, "original")
-    redacted = secret_scan.redact_secrets(docs.withColumn(original, F.col("text")))
+    redacted = secret_scan.redact_secrets(docs.withColumn(original, F.col("text")), max_inflated=max_inflated)
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     n_chars = F.when(F.col("text") != F.col(original), length).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(original)

@@ -6,6 +6,7 @@ import hashlib
 import html
 import json
 import lzma
+import math
 import re
 import unicodedata
 import zlib
@@ -13,13 +14,14 @@ from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
+from operator import itemgetter
 from urllib.parse import unquote_to_bytes
 
 Span = tuple[int, int]
 
-# Patterns are in the syntax that Python and RE2 share, so that whole batches can be screened with them.
 # Beside an escaped `:` or `=`, a plus sign is how a web form writes a blank.
-_PERCENT_ESCAPE = r"\+{0,8}%3[adAD]\+{0,8}|%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-9a-fA-F]{2}"
+_PERCENT_ESCAPE = r"(?:(?<!\+)\+++)?%3[adAD]\+*|%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-9a-fA-F]{2}"
 # Backslash escapes, HTML character references, full-width ASCII, and characters without width.
 _UNICODE_ESCAPE = (
     r"""\\u[0-9a-fA-F]{4}|\\U000[0-9a-fA-F]{5}|\\u\{[0-9a-fA-F]{1,5}\}|\\x[0-9a-fA-F]{2}|\\["'/\\nrt]"""
@@ -27,9 +29,18 @@ _UNICODE_ESCAPE = (
     "|[\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}\N{SOFT HYPHEN}"
     "\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}]"
 )
-# Either alphabet, on one line or folded into full lines as in mail and key files.
-_BASE64_RUN = r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
-ANY_ENCODING = f"{_PERCENT_ESCAPE}|{_UNICODE_ESCAPE}|[A-Za-z0-9+/_-]{{16}}"
+# Either alphabet, on one line or folded over several, as in mail, key files and YAML.
+_DIGIT, _FOLD = "[A-Za-z0-9+/_-]", r"\r?\n[ \t]*"
+_PADDING = rf"(?:=?{_FOLD}==?(?!\S)|={{0,2}})"
+_BASE64_LINES = rf"(?<!{_DIGIT})(?:{_DIGIT}++(?:{_FOLD}{_DIGIT}++)++|{_DIGIT}{{16,}}){_PADDING}"
+_SHORTEST_BASE64 = 16
+# In the syntax that Python and RE2 share, so that whole batches can be screened with it.
+ANY_ENCODING = f"%[0-9a-fA-F]{{2}}|{_UNICODE_ESCAPE}|(?:{_DIGIT}(?:{_FOLD})?){{16}}"
+
+# A compressed stream is read in windows of this many bytes, each of which repeats the end of the one before.
+WINDOW_BYTES, OVERLAP_BYTES = 32 << 20, 1 << 20
+# After this many layers of escapes in a row, all that are left are undone in one.
+MAX_SEPARATE_LAYERS = 8
 
 # No decoder changes a short word without ASCII capitals, and no secret reaches across four such words.
 _PLAIN_WORD = r"[^\W\d_A-Z\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}]{1,15}+ "
@@ -46,8 +57,8 @@ _COMPRESSIONS = {
     "bzip2": (rb"BZh[1-9]", lambda: bz2.BZ2Decompressor()),
     "xz": (rb"\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
 }
-# Bytes that a decompressor is fed at once.
-_FEED_BYTES = 1024
+# Bytes that a decompressor is fed at once, and may give back; deflate cannot make that many of so few.
+_FEED_BYTES, _PIECE_BYTES = 1024, 2 << 20
 # Random bytes that only look like the start of a stream seldom decode for this long.
 _SHORTEST_DAMAGED_STREAM = 20
 
@@ -56,14 +67,15 @@ _SHORTEST_DAMAGED_STREAM = 20
 class Layer:
     """One reading of a text, or of a part of it. `text` is None if unwrapping it would exceed the budget.
 
-    For a span, `to_outer` gives its place in the `outer` layer, and `levels` how often `encoding` was undone there.
+    For a span, `to_outer` gives its place in the `outer` layer, and `undone` the encodings between the two.
+    `n_escaped` counts the layers of escapes in a row that end with this one.
     """
 
     text: str | None
-    encoding: str = ""
     outer: "Layer | None" = None
     to_outer: Callable[[int, int], Span] | None = None
-    levels: Callable[[int, int], int] = lambda _start, _end: 1
+    undone: Callable[[int, int], list[str]] | None = None
+    n_escaped: int = 0
 
     def locate(self, start: int, end: int) -> Span:
         """The span of the original text that a span of this layer was decoded from."""
@@ -76,7 +88,7 @@ class Layer:
         """What was undone to get to a span of this layer, outermost first."""
         names, layer = [], self
         while layer.outer:
-            names += [layer.encoding] * layer.levels(start, end)
+            names += reversed(layer.undone(start, end))
             (start, end), layer = layer.to_outer(start, end), layer.outer
         return names[::-1]
 
@@ -155,28 +167,95 @@ def _unescaped(
         copied_from = escape_end + position - plain_end
         return (escape_start, escape_end) if position < plain_end else (copied_from, copied_from + 1)
 
-    def levels(start: int, end: int) -> int:
-        return max(depths[bisect_left(starts, start) : bisect_left(starts, end)], default=1)
+    def undone(start: int, end: int) -> list[str]:
+        return [encoding] * max(depths[bisect_left(starts, start) : bisect_left(starts, end)], default=1)
 
     if pieces:
         text = "".join([*pieces, layer.text[done:stop]])
-        yield Layer(text, encoding, layer, lambda start, end: (source(start)[0], source(end - 1)[1]), levels)
+        yield Layer(text, layer, lambda start, end: (source(start)[0], source(end - 1)[1]), undone, layer.n_escaped + 1)
+
+
+_ESCAPES = {"url": (_PERCENT_ESCAPE, _unquoted), "unicode": (_UNICODE_ESCAPE, _plain_character)}
+_ANY_ESCAPE = "|".join(f"(?P<{encoding}>{pattern})" for encoding, (pattern, _) in _ESCAPES.items())
+
+
+def _settled(layer: Layer) -> Iterator[Layer]:
+    """A layer with every escape undone, also those that come about by undoing others, in one pass.
+
+    Where each escape only uncovers the next, a layer per step would take quadratic time. Here characters go onto a
+    stack, and whenever its top is an escape, what that stands for is read next. Each character keeps its origin and
+    its *history*: the number of steps that led to it, the last of them, and the history before.
+    """
+    on_top, characters, origins = re.compile(rf"(?:{_ANY_ESCAPE})\Z"), [], []
+    for place, given in enumerate(layer.text):
+        waiting = [(given, (place, place + 1, (0, "", None)))]
+        while waiting:
+            character, origin = waiting.pop()
+            characters.append(character)
+            origins.append(origin)
+            escape = on_top.search("".join(characters[-_LONGEST_ESCAPE:]))
+            if escape and (plain := _ESCAPES[escape.lastgroup][1](escape[0])) != escape[0]:
+                used = origins[-len(escape[0]) :]
+                del characters[-len(used) :], origins[-len(used) :]
+                before = _longest_history(used)
+                origin = used[0][0], used[-1][1], (before[0] + 1, escape.lastgroup, before)
+                waiting += [(character, origin) for character in reversed(plain)]
+
+    def undone(start: int, end: int) -> list[str]:
+        names, history = [], _longest_history(origins[start:end])
+        while history[0]:
+            _, name, history = history
+            names.append(name)
+        return names[::-1]
+
+    if (text := "".join(characters)) != layer.text:
+        yield Layer(text, layer, lambda start, end: (origins[start][0], origins[end - 1][1]), undone)
+
+
+def _longest_history(origins: list[tuple]) -> tuple:
+    return max((history for _, _, history in origins), key=itemgetter(0))
 
 
 def _opened(layer: Layer, encoding: str, span: Span, text: str | None) -> Layer:
     """A layer of which every part stands for the whole encoded `span`."""
-    return Layer(text, encoding, layer, lambda _start, _end: span)
+    return Layer(text, layer, lambda _start, _end: span, lambda _start, _end: [encoding])
+
+
+def _is_word(digits: str) -> bool:
+    return digits.isalpha() and (digits[1:].islower() or digits.isupper())
+
+
+def _base64_runs(text: str) -> Iterator[Span]:
+    """Single lines of digits, and lines that are folded at one width, whatever that is and however indented.
+
+    The first and the last line of a fold may be shorter. A last line that could be a word is tried both ways.
+    """
+    for block in re.finditer(_BASE64_LINES, text):
+        folds = [[]]
+        for line in re.compile(r"\S+").finditer(text, *block.span()):
+            widths, width = [len(earlier[0]) for earlier in folds[-1][-2:]], len(line[0])
+            if len(widths) == 1:
+                goes_on = widths[0] == width or not _is_word(folds[-1][0][0])
+            else:
+                goes_on = not widths or widths[0] <= widths[1] >= width
+            if not goes_on:
+                folds.append([])
+            folds[-1].append(line)
+        for lines in folds:
+            if len(lines) > 1 and _is_word(lines[-1][0]):
+                yield lines[0].start(), lines[-2].end()
+            yield lines[0].start(), lines[-1].end()
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     """Each run decoded at all four alignments, since a path or a name may be glued to its front."""
-    for match in re.finditer(_BASE64_RUN, layer.text):
-        digits = "".join(match[0].split()).rstrip("=")
-        if digits.isalpha() and (digits[1:].islower() or digits.isupper()):
+    for start, end in _base64_runs(layer.text):
+        digits = "".join(layer.text[start:end].split()).rstrip("=")
+        if len(digits) < _SHORTEST_BASE64 or _is_word(digits):
             continue
         for shift in range(4):
             aligned = digits[shift : len(digits) - ((len(digits) - shift) % 4 == 1)]
-            yield _opened(layer, "base64", match.span(), _as_text(base64.urlsafe_b64decode(aligned + "==")))
+            yield _opened(layer, "base64", (start, end), _as_text(base64.urlsafe_b64decode(aligned + "==")))
 
 
 def _wide_layers(layer: Layer) -> Iterator[Layer]:
@@ -186,81 +265,100 @@ def _wide_layers(layer: Layer) -> Iterator[Layer]:
         yield _opened(layer, "unicode", (0, len(layer.text)), _as_bytes(layer.text).decode(codec, "replace"))
 
 
-def _inflate(data: memoryview, decompressor: Callable, limit: int, damaged_from: int) -> tuple[bytes, int, bool]:
-    """Up to `limit` bytes of content, the bytes of `data` that were read, and whether the stream ended there.
+def _inflate(data: memoryview, decompressor: Callable, size: int) -> Iterator[tuple[bytes, int | None, bool]]:
+    """Overlapping windows of a stream's content; with the last, the bytes of `data` read and whether it ended there.
 
-    A decompressor that fails keeps back its last output, so from `damaged_from` on it is fed byte by byte.
+    A decompressor that fails keeps back its last output, so it is started again and fed that part byte by byte.
     """
-    stream, content, read = decompressor(), bytearray(), 0
-    while read < len(data) and len(content) < limit and not stream.eof:
-        feed = data[read : read + (_FEED_BYTES if read < damaged_from else 1)]
+    stream, read, n_made = decompressor(), 0, 0
+    window, n_given, damaged_from = bytearray(), 0, len(data)
+    while not stream.eof and (not (hungry := getattr(stream, "needs_input", True)) or read < len(data)):
+        if len(window) > size:
+            yield bytes(window), None, False
+            del window[:-OVERLAP_BYTES]
+        feed = data[read : read + hungry * (_FEED_BYTES if read < damaged_from else 1)]
         try:
-            content += stream.decompress(feed, limit - len(content))
+            piece = stream.decompress(feed, _PIECE_BYTES)
         except (zlib.error, lzma.LZMAError, OSError):
             if read < damaged_from:
-                return _inflate(data, decompressor, limit, read)
-            return bytes(content) if read >= _SHORTEST_DAMAGED_STREAM else b"", read, False
-        read += len(feed)
-    return bytes(content), read - len(stream.unused_data), stream.eof
-
-
-def _inflated_layers(layer: Layer, budget: int) -> Iterator[Layer]:
-    """The content of every compressed stream in a decoded layer, also of one that is cut short or damaged.
-
-    Bare deflate data has no mark to know it by, so it counts only if it makes up the whole layer.
-    """
-    raw = _as_bytes(layer.text)
-    for encoding, (pattern, decompressor) in _COMPRESSIONS.items():
-        offset = start = 0
-        for mark in re.finditer(pattern, raw):
-            offset, start = mark.start(), start + len(_as_text(raw[offset : mark.start()]))
-            skipped = [int.from_bytes(size, "little") for size in mark.groups()]
-            first = mark.end() + sum(skipped) if skipped else offset
-            limit = max(budget, len(raw)) + 1
-            content, read, ended = _inflate(memoryview(raw)[first:], decompressor, limit, len(raw))
-            if not (mark[0] or len(content) == limit or (ended and read == len(raw))):
+                stream, read, n_made, damaged_from = decompressor(), 0, 0, read
                 continue
-            if len(content) > budget:
-                yield _opened(layer, encoding, (start, len(layer.text)), None)
+            if read < _SHORTEST_DAMAGED_STREAM:
                 return
-            if content:
-                budget -= len(content)
-                end = min(start + len(_as_text(raw[offset : first + read])), len(layer.text))
-                yield _opened(layer, encoding, (start, end), _as_text(content))
-
-
-def _inner_layers(layer: Layer, budget: int) -> Iterator[Layer]:
-    escapes = ("url", _PERCENT_ESCAPE, _unquoted), ("unicode", _UNICODE_ESCAPE, _plain_character)
-    for encoding, pattern, decode in escapes:
-        for stretch in _stretches(layer.text, pattern):
-            yield from _unescaped(layer, stretch, encoding, pattern, decode)
+            break
+        window += piece[n_given - n_made :]
+        read, n_made = read + len(feed), n_made + len(piece)
+        n_given = max(n_given, n_made)
+    yield bytes(window), read - len(stream.unused_data), stream.eof
+
+
+class _Inflater:
+    """Opens the compressed streams of one text's layers, as long as its `budget` of bytes lasts."""
+
+    def __init__(self, budget: float):
+        self.budget = budget
+
+    def layers(self, layer: Layer) -> Iterator[Layer]:
+        """Each window of every compressed stream in a decoded layer, also of one that is cut short or damaged.
+
+        Bare deflate data has no mark to know it by, so it counts only if it fills a window or the whole layer.
+        """
+        raw = _as_bytes(layer.text)
+        for encoding, (pattern, decompressor) in _COMPRESSIONS.items():
+            offset = start = 0
+            for mark in re.finditer(pattern, raw):
+                offset, start = mark.start(), start + len(_as_text(raw[offset : mark.start()]))
+                skipped = [int.from_bytes(size, "little") for size in mark.groups()]
+                first, is_stream = mark.end() + sum(skipped) if skipped else offset, bool(mark[0])
+                size = min(WINDOW_BYTES, max(self.budget, len(raw)))
+                for content, read, ended in _inflate(memoryview(raw)[first:], decompressor, size):
+                    is_stream = is_stream or read is None or (ended and read == len(raw))
+                    if not (is_stream and content):
+                        break
+                    length = len(layer.text) if read is None else len(_as_text(raw[offset : first + read]))
+                    span, allowed = (start, min(start + length, len(layer.text))), min(len(content), self.budget)
+                    self.budget -= allowed
+                    yield _opened(layer, encoding, span, _as_text(content[:allowed]))
+                    if allowed < len(content):
+                        yield _opened(layer, encoding, (start, len(layer.text)), None)
+                        return
+
+
+def _inner_layers(layer: Layer) -> Iterator[Layer]:
+    if layer.n_escaped < MAX_SEPARATE_LAYERS:
+        for encoding, (pattern, decode) in _ESCAPES.items():
+            for stretch in _stretches(layer.text, pattern):
+                yield from _unescaped(layer, stretch, encoding, pattern, decode)
+    else:
+        yield from _settled(layer)
     yield from _base64_layers(layer)
     if layer.outer:
         yield from _wide_layers(layer)
-        yield from _inflated_layers(layer, budget)
 
 
 def _identity(layer: Layer) -> tuple[bytes, Span]:
     return hashlib.blake2b(_as_bytes(layer.text)).digest(), layer.locate(0, len(layer.text))
 
 
-def unwrap(text: str, max_inflated: int) -> Iterator[Layer]:
-    """The text and every layer nested in it, shallowest first, until no decoder yields anything new.
+def unwrap(text: str, max_inflated: int = 0) -> Iterator[Layer]:
+    """The text and every layer nested in it, until no decoder yields anything new.
 
-    A layer with the content and the origin of an earlier one is dropped, which ends cycles and merges
-    different orders of decoding. Only decompression can make a layer longer, and all of it together may
-    yield `max_inflated` bytes; a stream that would go beyond is returned without its text. Of a layer that
-    is done with, only the map of positions stays in memory.
+    A layer with the content and the origin of an earlier one is dropped, which ends cycles and merges different
+    orders of decoding. Only decompression can make a layer longer, so the next window is inflated only once all
+    else is done. If `max_inflated` is not 0, what goes beyond that many bytes is returned as a layer without text.
     """
-    worklist = deque([Layer(text)])
+    worklist, streams, inflater = deque([Layer(text)]), [], _Inflater(max_inflated or math.inf)
     seen = {_identity(worklist[0])}
-    while worklist:
-        layer = worklist.popleft()
-        yield layer
-        for inner in _inner_layers(layer, max_inflated):
+    while worklist or streams:
+        if worklist:
+            yield (layer := worklist.popleft())
+            found = _inner_layers(layer)
+            streams += [inflater.layers(layer)] if layer.outer else []
+        elif not (found := list(islice(streams[-1], 1))):
+            streams.pop()
+        for inner in found:
             if inner.text is None:
                 yield inner
             elif inner.text and (identity := _identity(inner)) not in seen:
                 seen.add(identity)
-                worklist.append(replace(inner, outer=replace(layer, text="")))
-                max_inflated -= len(inner.text) if inner.encoding in _COMPRESSIONS else 0
+                worklist.append(replace(inner, outer=replace(inner.outer, text="")))

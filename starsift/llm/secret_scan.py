@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from starsift.llm.batches import map_texts
 from starsift.llm.decoding import ANY_ENCODING, Span, unwrap
 
-# Bytes that the compressed streams in one text may inflate to.
-MAX_INFLATED = 32 << 20
-# The kind of a compressed stream beyond that: nobody can vouch for it, so it is treated as a secret.
+# The guard against compression bombs: bytes that the streams in one text may inflate to, or 0 for any number.
+MAX_INFLATED = 1 << 30
+# The kind of a stream that goes on beyond that: nobody can vouch for its rest, so it is treated as a secret.
 OPAQUE = "opaque"
 
 
@@ -67,7 +67,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("private_key", _PRIVATE_KEY),
     Rule("service_token", "|".join(_SERVICE_TOKENS)),
-    Rule("web_token", r"eyJ[\w-]{8,500}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
+    # A header that nothing follows matches too, so that a long one is not searched again from each of its bytes.
+    Rule("web_token", r"eyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{16,}|)", 1, 1),
     Rule("url_password", r"://([\w.%+-]*:([^\s/@]+))@", 6, 2, reported_group=1),
 )
 GENERAL_KINDS = ("assign", "access", "hex")
@@ -89,7 +90,8 @@ def scan_text(text: str, max_inflated: int = MAX_INFLATED) -> list[tuple[str, in
         else:
             spans = [(rule.kind, span) for rule in RULES for span in rule.spans(layer.text)]
         for kind, span in spans:
-            found.setdefault((kind, *layer.locate(*span)), layer.encodings(*span))
+            if (located := (kind, *layer.locate(*span))) not in found:
+                found[located] = layer.encodings(*span)
     ordered = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [(*span, found[span]) for span in ordered]
 
@@ -118,7 +120,11 @@ def find_secrets(docs: DataFrame, max_inflated: int = MAX_INFLATED) -> DataFrame
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", max_inflated: int = MAX_INFLATED) -> DataFrame:
-    """Replace in `text` what `find_secrets` finds, overlapping spans as one. Null texts stay null."""
+    """Replace in `text` what `find_secrets` finds, overlapping spans as one.
+
+    Null and empty texts stay as they are, and texts of any length are read whole. Every row stays, repeated ones
+    too, with all its columns whatever their names, and an empty table stays empty.
+    """
 
     def redact(text: str) -> str | None:
         pieces, done = [], 0

@@ -8,6 +8,7 @@ import io
 import lzma
 import random
 import re
+import textwrap
 import zipfile
 import zlib
 from unittest import mock
@@ -181,8 +182,8 @@ def test_leaving_out_prose_changes_no_span(parts):
 
 
 def test_a_decoder_that_goes_in_circles_ends(monkeypatch):
-    def mirrored(layer, _budget):
-        yield decoding.Layer(layer.text[::-1], "mirror", layer, lambda start, end: (start, end))
+    def mirrored(layer):
+        yield decoding.Layer(layer.text[::-1], layer, lambda start, end: (start, end))
 
     monkeypatch.setattr(decoding, "_inner_layers", mirrored)
     assert [layer.text for layer in decoding.unwrap("abc", 0)] == ["abc", "cba"]
@@ -210,6 +211,49 @@ def test_each_of_many_streams_in_a_row_has_its_own_span():
     assert scan_text(harmless * 5000 + leak + harmless) == [expected]
 
 
+@pytest.mark.parametrize("sign", ["%" + "26#37;" * 170_000 + "3D", "%" + "%3" * 20_000 + "3D"], ids=["outer", "inner"])
+def test_a_long_chain_in_which_each_escape_uncovers_the_next_takes_few_layers(sign):
+    text = SECRET.replace("=", sign)
+    layers = list(decoding.unwrap(text))
+    assert len(layers) == decoding.MAX_SEPARATE_LAYERS + 2
+    assert (layers[-1].text, layers[-1].locate(0, len(SECRET))) == (SECRET, (0, len(text)))
+
+
+def test_both_ends_of_a_stream_beyond_one_window_are_scanned():
+    stream = WRAPPERS["gzip"](f"{ACCESS} {'.' * (34 << 20)} {SECRET}")
+    assert [span[:3] for span in scan_text(stream)] == [("assign", 0, len(stream)), ("access", 0, len(stream))]
+
+
+@pytest.mark.parametrize("compression", ["gzip", "deflate", "bzip2", "xz"])
+def test_windows_lose_nothing_at_their_edges_and_a_clean_stream_has_no_span(monkeypatch, compression):
+    monkeypatch.setattr(decoding, "WINDOW_BYTES", 3000)
+    monkeypatch.setattr(decoding, "OVERLAP_BYTES", 40)
+    secrets = [f"token={number:08}" for number in range(5000)]
+    windows = [layer.text for layer in decoding.unwrap(WRAPPERS[compression](" ".join(secrets)))]
+    assert set(secrets) <= {word for window in windows for word in window.split()}
+    assert scan_text(WRAPPERS[compression](prose(1, 9000)), max_inflated=0) == []
+
+
+def test_what_was_inflated_within_the_budget_is_scanned():
+    bomb = WRAPPERS["gzip"](SECRET + " " * 100_000)
+    assert [span[0] for span in scan_text(bomb, max_inflated=1000)] == ["assign", "opaque"]
+
+
+@pytest.mark.parametrize(("width", "fold"), [(4, "\n"), (10, "\r\n"), (40, "\n    "), (64, "\n\t"), (100, "\n  ")])
+def test_a_secret_across_a_fold_of_any_width_and_indentation_is_found(width, fold):
+    digits = b64(f"{'.' * (width * 3 // 4 - 6)} {SECRET}".encode())
+    folded = fold.join(textwrap.wrap(digits, width))
+    assert ("assign", 9, 9 + len(folded), ["base64"]) in scan_text(f"key: |\n  {folded} # more")
+    assert re.search(decoding.ANY_ENCODING, folded)
+
+
+def test_no_length_inside_a_pattern_hides_a_secret():
+    web_token, form = f"eyJ{'MadeUp' * 200}.eyJ{'MadeUp' * 4}.{'MadeUp' * 4}", f"token{'+' * 99}%3D{'+' * 99}12345678"
+    assert scan_text(web_token) == [("web_token", 0, len(web_token), [])]
+    assert scan_text(form) == [("assign", 0, len(form), ["url"])]
+    assert scan_text(f"{'eyJ' * 50_000} {'+' * 150_000}") == []
+
+
 def test_random_bytes_hold_no_secret():
     draw = random.Random(0)
     assert scan_text(" ".join(b64(draw.randbytes(size)) for size in (*range(12, 400), 100_000))) == []
