@@ -15,13 +15,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.errors import ModelSizeError
 from starsift.llm.batches import map_texts, share, slices, struct_array
-from starsift.llm.frames import with_fields
-from starsift.operators.distribute import collect_bounded, top_k
+from starsift.llm.frames import unused_name, with_fields, with_group_columns
+from starsift.operators.distribute import number_rows, top_k
+from starsift.sources.scratch import Relay, materialize
 from starsift.sources.tables import load_table, save_table
 
 UNDETERMINED = "und"
@@ -29,8 +29,8 @@ MIN_CLOSENESS = 0.5
 LONGEST_GRAM = 3
 FEATURE_BITS = 15
 N_FEATURES = 1 << FEATURE_BITS
-# Centroids of all languages together; that many take 128 MB.
-MAX_CENTROIDS = 1024
+# Centroids that are broadcast at a time; that many take 32 MB.
+BLOCK_CENTROIDS = 256
 
 _MIN_TEXTS_PER_CENTROID = 25
 _CLUSTERING_STEPS = 10
@@ -60,7 +60,29 @@ def _unit_weights(idf: np.ndarray, features: np.ndarray, counts: np.ndarray) ->
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """A fitted classifier. Column i of `centroids` belongs to `languages[i]`, which has `scatter[i]`."""
+    """A fitted classifier: the `idf`, and a stored table of any number of `languages` (lang, centroids, scatter)."""
+
+    idf: np.ndarray
+    languages: DataFrame
+
+    def blocks(self) -> Iterator["CentroidBlock"]:
+        """All centroids, about `BLOCK_CENTROIDS` at a time; there is at least one block."""
+        count, widest = self.languages.agg(F.count("*"), F.max(F.length("centroids") / self.idf.nbytes)).first()
+        per_block, parts = max(1, int(BLOCK_CENTROIDS / (widest or 1))), [self.languages]
+        if count > per_block:
+            numbered = materialize(number_rows(self.languages, "lang", "place"))
+            parts = [numbered.where(f"place DIV {per_block} = {n}") for n in range(math.ceil(count / per_block))]
+        for part in parts:
+            rows = sorted(part.select("lang", "centroids", "scatter").collect())
+            centroids = np.frombuffer(b"".join(row.centroids for row in rows), np.float32).reshape(-1, N_FEATURES)
+            owners = [row for row in rows for _ in range(len(row.centroids) // self.idf.nbytes)]
+            scatter = np.array([row.scatter for row in owners])
+            yield CentroidBlock(self.idf, centroids.T.copy(), [row.lang for row in owners], scatter)
+
+
+@dataclass(frozen=True)
+class CentroidBlock:
+    """Some languages in memory. Column i of `centroids` belongs to `languages[i]`, which has `scatter[i]`."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -103,17 +125,15 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
     return (np.log((1 + n_texts[-1]) / (1 + n_texts[:-1])) + 1).astype(np.float32)
 
 
-def _draw(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
+def _draw(labelled: DataFrame, per_language: int) -> DataFrame:
     """Each language's distinct texts with the smallest hashes.
 
     Hashes are uniform, so the size of a language tells how small they must be. Only the texts that pass that
     test with some room to spare are shuffled and ranked, and no language is ever sorted as a whole.
     """
     hashed = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    sizes = collect_bounded(hashed.groupBy("lang").agg(F.count_distinct("draw").alias("size")), max_languages)
-    if sizes is None:
-        raise ModelSizeError(f"lang has over {max_languages} values; fit fewer centroids per language")
-    sized = hashed.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes, "lang string, size bigint")), "lang")
+    sizes = hashed.groupBy("lang").agg(F.count_distinct("draw").alias("size")).withColumn("n_rows", F.col("size"))
+    sized = with_group_columns(hashed.withColumn("doc_id", F.col("draw")), materialize(sizes), "lang")
     early = sized.where(F.col("draw") * F.col("size") <= per_language + 10 * math.sqrt(per_language))
     return top_k(early.distinct(), ["lang"], ["draw"], per_language).select("lang", "draw", "text")
 
@@ -145,19 +165,17 @@ def _fit_centroids(drawn: DataFrame, idf: np.ndarray, per_language: int) -> Lang
     vectors = with_fields(drawn, map_texts(vectorize, "features array<smallint>, weights array<float>", "text"))
     by_language = vectors.drop("text").groupBy("lang")
     fitted = by_language.applyInArrow(lambda table: _cluster(table, per_language), "lang string, centroids binary")
-    found = {lang: np.frombuffer(raw, np.float32).reshape(-1, N_FEATURES) for lang, raw in sorted(fitted.collect())}
-    languages = [lang for lang, centroids in found.items() for _ in centroids]
-    centroids = np.vstack([np.empty((0, N_FEATURES), np.float32), *found.values()])
-    return LanguageProfiles(idf, centroids.T.copy(), languages, np.zeros(len(languages)))
+    return LanguageProfiles(idf, materialize(fitted).withColumn("scatter", F.lit(0.0)))
 
 
-def _measure_scatter(labelled: DataFrame, profiles: LanguageProfiles) -> np.ndarray:
-    """Each language's upper quartile of scatter, over all its texts that are classified rightly."""
+def _with_scatter(labelled: DataFrame, profiles: LanguageProfiles) -> LanguageProfiles:
+    """Give each language the upper quartile of scatter over all its texts that are classified rightly."""
     right = identify_language(labelled, profiles).where("lang_pred = lang AND score > 0")
     # On a coarse logarithmic scale there are few values, so the exact quantile is a small map-side tally.
     level = F.round(F.log1p(F.col("n_grams") * (F.pow("score", -2) - 1)), 2)
-    scatter = dict(right.groupBy("lang").agg(F.expm1(F.percentile(level, _SCATTER_QUANTILE))).collect())
-    return np.array([scatter.get(language, 0.0) for language in profiles.languages])
+    scatter = right.groupBy("lang").agg(F.expm1(F.percentile(level, _SCATTER_QUANTILE)).alias("scatter"))
+    measured = profiles.languages.drop("scatter").join(scatter, "lang", "left").fillna(0.0, "scatter")
+    return replace(profiles, languages=materialize(measured))
 
 
 def fit_language_profiles(
@@ -170,33 +188,41 @@ def fit_language_profiles(
     Without any, the profiles know no language.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = _draw(labelled, max_clustered_texts, MAX_CENTROIDS // centroids_per_language)
-    profiles = _fit_centroids(drawn, _inverse_frequencies(labelled), centroids_per_language)
-    return replace(profiles, scatter=_measure_scatter(labelled, profiles))
+    drawn = _draw(labelled, max_clustered_texts)
+    return _with_scatter(labelled, _fit_centroids(drawn, _inverse_frequencies(labelled), centroids_per_language))
 
 
 def save_language_profiles(spark: SparkSession, profiles: LanguageProfiles, path: str) -> None:
-    """Store profiles as a table of one row, so that a later run can apply them to texts without labels."""
-    fields = {
-        "idf": [profiles.idf.tobytes()],
-        "centroids": [profiles.centroids.tobytes()],
-        "languages": pa.array([profiles.languages], pa.list_(pa.string())),
-        "scatter": [profiles.scatter],
-    }
-    save_table(spark.createDataFrame(pa.table(fields)), path)
+    """Store profiles for a later run on texts without labels. The one row without a `lang` holds the IDF."""
+    idf = spark.createDataFrame(pa.table({"centroids": [profiles.idf.tobytes()]}))
+    save_table(profiles.languages.unionByName(idf, allowMissingColumns=True), path)
 
 
 def load_language_profiles(spark: SparkSession, path: str) -> LanguageProfiles:
     """The profiles that were last saved at `path`."""
-    row = load_table(spark, path).first()
-    centroids = np.frombuffer(row.centroids, np.float32).reshape(N_FEATURES, len(row.languages))
-    return LanguageProfiles(np.frombuffer(row.idf, np.float32), centroids, row.languages, np.array(row.scatter))
+    stored = load_table(spark, path)
+    idf = np.frombuffer(stored.where("lang IS NULL").first().centroids, np.float32)
+    return LanguageProfiles(idf, stored.where("lang IS NOT NULL"))
+
+
+def _with_verdict(docs: DataFrame, profiles: LanguageProfiles, min_closeness: float, name: str) -> DataFrame:
+    """Add the best verdict of all blocks of centroids as the struct `name`. Rows are stored between two blocks."""
+    fields, stored = "lang_pred string, score double, rejected boolean, n_grams bigint", Relay()
+    rival_name = unused_name(docs, "rival")
+    best, rival = F.col(name), F.col(rival_name)
 
+    def judge(rows: DataFrame, block: CentroidBlock, column: str) -> DataFrame:
+        shared = share(docs.sparkSession, block)
+        verdict = map_texts(lambda texts: shared.value.classify(texts, min_closeness), fields, "text")
+        return rows.withColumn(column, verdict)
 
-def _verdict(docs: DataFrame, profiles: LanguageProfiles, min_closeness: float) -> Column:
-    shared = share(docs.sparkSession, profiles)
-    fields = "lang_pred string, score double, rejected boolean, n_grams bigint"
-    return map_texts(lambda texts: shared.value.classify(texts, min_closeness), fields, "text")
+    blocks = profiles.blocks()
+    judged = judge(docs, next(blocks), name)
+    for block in blocks:
+        wins = (rival.score > best.score) | (rival.score == best.score) & (rival.lang_pred < best.lang_pred)
+        challenged = judge(stored.advance(judged.select, "*"), block, rival_name)
+        judged = challenged.withColumn(name, F.when(wins, rival).otherwise(best)).drop(rival_name)
+    return judged
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
@@ -208,9 +234,11 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, min_closeness
     score 0, and rejected. Every row stays, repeated ones too, and an empty table stays empty. Other columns
     are kept, except those named like the new ones.
     """
-    return with_fields(docs, _verdict(docs, profiles, min_closeness))
+    verdict = unused_name(docs, "verdict")
+    return with_fields(_with_verdict(docs, profiles, min_closeness, verdict), F.col(verdict)).drop(verdict)
 
 
 def drop_unidentified(docs: DataFrame, profiles: LanguageProfiles, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
     """The rows that `identify_language` does not reject, unchanged."""
-    return docs.where(~_verdict(docs, profiles, min_closeness)["rejected"])
+    verdict = unused_name(docs, "verdict")
+    return _with_verdict(docs, profiles, min_closeness, verdict).where(~F.col(verdict).rejected).drop(verdict)

@@ -1,13 +1,14 @@
 """Language identification, by held-out accuracy and by what it rejects."""
 
 import zlib
+from itertools import groupby
 
 import numpy as np
 import pytest
 
-from starsift.errors import ModelSizeError
+import corpus_pipeline
 from starsift.llm import jobs, language
-from tests.helpers import rows
+from tests.helpers import assert_rows, rows
 from tests.llm.corpus import data_folder, documents, odd_rows, prose, sample_rows, with_clashes, words_of
 
 LESSONS = [(n, prose(n, 30 + 3 * n, lang), lang) for lang in ("en", "es") for n in range(60)]
@@ -43,7 +44,7 @@ def test_unknown_languages_are_rejected_and_known_ones_are_not_at_any_length(spa
 def test_a_language_in_two_scripts_gets_centroids_for_both(spark):
     docs = documents(spark, [(n, prose(n, 200, "ru" if n % 4 else "de"), "sr") for n in range(120)])
     one, several = (language.fit_language_profiles(docs, centroids) for centroids in (1, 4))
-    assert several.languages == ["sr"] * 4
+    assert next(several.blocks()).languages == ["sr"] * 4
     lowest = [min(rows(language.identify_language(docs, fitted), "score"))[0] for fitted in (one, several)]
     assert lowest[0] < 0.5 < 0.75 < lowest[1]
 
@@ -51,7 +52,7 @@ def test_a_language_in_two_scripts_gets_centroids_for_both(spark):
 def test_odd_rows_and_clashing_columns(spark, profiles):
     docs = with_clashes(documents(spark, odd_rows(10)), "score", "REJECTED", "_fields")
     result = language.identify_language(docs, profiles)
-    assert set(profiles.languages) == {"en", "es"}
+    assert rows(profiles.languages, "lang") == [("en",), ("es",)]
     assert result.count() == docs.count() and rows(result.select("_fields").distinct()) == [("mine",)]
     letterless = [(n, 0.0, True) for n in (10, 11, 12, 16)]
     assert rows(result.where("lang_pred = 'und'"), "doc_id", "score", "rejected") == letterless
@@ -87,7 +88,36 @@ def test_without_lessons_nothing_is_identified(spark):
     assert rows(result, "lang_pred", "score", "rejected") == [("und", 0.0, True)]
 
 
-def test_more_languages_than_fit_a_broadcast_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_CENTROIDS", 4)
-    with pytest.raises(ModelSizeError):
-        language.fit_language_profiles(documents(spark, LESSONS))
+def test_any_number_of_languages_is_scored_block_by_block(spark):
+    lessons = [(n, prose(n, 40), f"dialect {n}") for n in range(300)]
+    docs = with_clashes(documents(spark, [*lessons, (300, None)]), "_verdict", "_rival")
+    many = language.fit_language_profiles(docs)
+    assert [len(block.languages) for block in many.blocks()] == [256, 44]
+    found = rows(language.identify_language(docs, many), "doc_id", "lang_pred")
+    assert found == [*((n, lang) for n, _, lang in lessons), (300, "und")]
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, "")) == rows(docs.where("doc_id < 300"))
+
+
+def test_predictions_equal_dense_weights_and_cosines(spark):
+    def counts(text):
+        runs = ("".join(run) if is_letter else " " for is_letter, run in groupby(f" {text.lower()} ", str.isalpha))
+        letters, vector = "".join(runs), np.zeros(language.N_FEATURES)
+        for start in range(len(letters)):
+            code = 0
+            for character in letters[start : start + language.LONGEST_GRAM]:
+                code = (code ^ ord(character)) * 0x9E3779B1 % 2**32
+                vector[code >> 32 - language.FEATURE_BITS] += 1
+        return vector
+
+    def unit(matrix):
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    texts = [prose(-1), prose(-2, 9, "es").upper(), f"{prose(-3, 20)}, 42 {prose(-4, 25, 'es')}", prose(-5, 30, "de")]
+    taught, asked = (np.array(list(map(counts, some))) for some in ([text for _, text, _ in LESSONS], texts))
+    idf = np.log((1 + len(taught)) / (1 + np.count_nonzero(taught, axis=0))) + 1
+    taught, asked = (unit((1 + np.log(matrix.clip(1))) * (matrix > 0) * idf) for matrix in (taught, asked))
+    cosines = asked @ unit(taught.reshape(2, 60, -1).sum(axis=1)).T
+
+    plain = language.fit_language_profiles(documents(spark, LESSONS), centroids_per_language=1)
+    found = language.identify_language(documents(spark, enumerate(texts)), plain).select("doc_id", "lang_pred", "score")
+    assert_rows(found, [(n, ("en", "es")[row.argmax()], row.max()) for n, row in enumerate(cosines)], tolerance=1e-5)
