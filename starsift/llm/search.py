@@ -35,6 +35,7 @@ _PIVOT_STEPS = 5
 _SCORES_AT_ONCE = 1 << 21
 # Added to every bound on the unit sphere, far more than floating-point distances can be off.
 _SLACK = 1e-5
+_SUMMARY_SALTS = 16
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
@@ -103,10 +104,12 @@ def _reach(space: _Voronoi, query_cells: pa.Table, placed_data: DataFrame, k: in
     """For each cell with queries, the distance from its pivot within which all their answers lie.
 
     A data cell's summary is the distances of the k + 1 ids nearest to its pivot; one more than k, since a
-    query's own id is no answer. By the triangle inequality these bound each query's k-th distance.
+    query's own id is no answer. By the triangle inequality these bound each query's k-th distance. A crowded
+    cell is summed up in several parts, whose further distances do no harm.
     """
-    once_per_id = placed_data.groupBy("id").agg(F.min(F.struct("distance", "cell")).alias("own")).select("own.*")
-    summaries = top_k(once_per_id, ["cell"], ["distance"], k + 1).toArrow()
+    once_per_id = placed_data.groupBy("id").agg(F.min(F.struct("distance", "cell")).alias("own"))
+    salted = once_per_id.select("own.*", F.pmod(F.xxhash64("id"), F.lit(_SUMMARY_SALTS)).alias("salt"))
+    summaries = top_k(salted, ["cell", "salt"], ["distance"], k + 1).select("cell", "distance").toArrow()
     if len(summaries) <= k:
         return np.full(len(query_cells), np.inf)
     cells, distances = summaries["cell"].to_numpy(), summaries["distance"].to_numpy()
