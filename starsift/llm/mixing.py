@@ -50,7 +50,11 @@ def _log_key(quality: Column, seed: int) -> Column:
 
 
 def draw_keys(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """A stored table (doc_id, source, size, quality, key) with a row for each of `docs`; null text has size 0."""
+    """A stored table (doc_id, source, size, quality, key) with a row for each of `docs`, repeated ones too.
+
+    A null or empty text has size 0, and one of any length is measured whole. Other columns are ignored whatever
+    their names, and an empty table gives an empty one.
+    """
     measured = docs.select("doc_id", "source", "text", size_and_quality("text").alias("own"))
     return materialize(measured.select("doc_id", "source", "own.*", _log_key(F.col("own.quality"), seed).alias("key")))
 
@@ -129,7 +133,8 @@ def mix_report(keyed: DataFrame, plan: DataFrame) -> DataFrame:
 
     A source's words come within half a document of its target, and reruns agree however the rows are
     partitioned. Rows that repeat both id and text tie, and are taken or left together. A document without
-    words is only in complete epochs. An empty table gives an empty result.
+    words is only in complete epochs, and a very long one is taken whole or not at all. Columns named like the new
+    ones are replaced, and an empty table gives an empty result.
     """
     planned = with_group_columns(keyed, plan, "source")
     copies = _copies(F.col("selection"), F.col("size"), F.col("key"))

@@ -190,7 +190,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, doc_ids, offsets, ids) from packed pieces: the rows that a trainer reads."""
+    """(sequence_id, doc_ids, offsets, ids) from packed pieces: the rows that a trainer reads.
+
+    A null `doc_id` is listed as null, and a repeated one as often as it has pieces. However long the documents, a
+    row holds only one sequence. Other columns are ignored, and no pieces give no rows.
+    """
     members = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
     return (
         packed.groupBy("sequence_id")

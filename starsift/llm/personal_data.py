@@ -244,7 +244,10 @@ def find_personal_data(
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in `[EMAIL]`. Spans that overlap become the first one."""
+    """The text with each span replaced by its kind, as in `[EMAIL]`. Spans that overlap become the first one.
+
+    A text without spans, or with null for them, stays as it is, also if null or empty. Any length is masked whole.
+    """
 
     def rebuild(characters: Column, reached: Column) -> Column:
         def gap_and_mask(span: Column, at: Column) -> Column:

@@ -79,6 +79,7 @@ def test_groups_share_no_sequence_and_sequences_hold_their_pieces_ids(spark):
 
 
 def test_no_pieces_need_no_sequence_and_oversized_ones_are_refused(spark):
-    assert packing.pack_pieces(packing.cut_into_pieces(documents(spark, []), 2)).count() == 0
+    packed = packing.pack_pieces(packing.cut_into_pieces(documents(spark, []), 2))
+    assert packed.count() == packing.assemble_sequences(packed).count() == 0
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack_pieces(spark.createDataFrame([(9,), (None,), (8,)], "length bigint"), 8)

@@ -93,6 +93,12 @@ def test_masking_replaces_spans_and_nothing_else(spark):
     assert rows(masked) == list(enumerate(["😀 [EMAIL]\nand [EMAIL], [PHONE]", "[IP] x", "clean", "", None]))
 
 
+def test_a_very_long_text_is_masked_whole(spark):
+    filler = "plain words " * 2000
+    found = find_personal_data(documents(spark, [(1, f"{filler}a@b.org " * 40)]))
+    assert rows(found.select(mask_spans(F.col("text"), F.col("personal_data")))) == [(f"{filler}[EMAIL] " * 40,)]
+
+
 def test_the_plan_is_one_stage_without_python_also_on_an_empty_table(spark, tmp_path, capsys):
     result = jobs.personal_data_findings(spark, data_folder(tmp_path, []))
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result, capsys))
