@@ -34,14 +34,15 @@ def lookup_top_five(
     """Give each of `rec_requests`, or one `user`, the plain top five of one `method` (user, item) or of both.
 
     The answers are read from `user_lists`, `item_lists` and `catalog` in `lists_dir`; without that, these are
-    first stored in `output_dir`. Names match exactly as typed, and an unknown one gets no rows.
+    first stored in `output_dir`. Names match exactly as typed, and an unknown one gets no rows. The lists lie in
+    buckets of users, so one name reads one bucket of each, and a table of requests shuffles none of them.
     """
     if method not in (None, *SCORERS):
         raise ValueError(f"method is {' or '.join(SCORERS)}, not {method!r}")
     inputs, stored = Inputs(spark, data_dir), Workspace(spark, lists_dir or output_dir)
 
     def store_lists(name: str) -> None:
-        stored.save(f"{name}_lists", candidates(inputs, method=name, k=RECOMMENDATIONS))
+        stored.table(f"{name}_lists", bucket_by="user_id").replace(candidates(inputs, method=name, k=RECOMMENDATIONS))
 
     if lists_dir is None:
         run_together(spark, lambda: inputs.train_cells, lambda: stored.save("catalog", item_catalog(inputs.reviews)))

@@ -1,13 +1,19 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop-compatible storage."""
 
+import re
+import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _path_type(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = _path_type(spark)(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -16,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    storage, location = _locate(spark, path)
+    return storage.isFile(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of a folder's direct entries; a missing folder has none."""
     storage, location = _locate(spark, path)
@@ -30,11 +42,27 @@ def absolute(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if need be, and return its address with the scheme spelled out."""
+def literal(path: str) -> str:
+    """The pattern that matches just this path; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of a folder's entries that match a pattern."""
+    storage, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    return [entry.getPath().getName() for entry in storage.globStatus(location) or ()]
+
+
+def scan_files(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
+    """Read the file or folder at exactly this path with one of Spark's file sources, whatever its name."""
     storage, location = _locate(spark, path)
-    storage.mkdirs(location)
-    return storage.makeQualified(location).toUri().toASCIIString()
+    name = location.getName()
+    if (name.startswith(("_", ".")) or name.endswith("._COPYING_")) and storage.isFile(location):
+        # Spark skips such a file even when asked for it, so it is mounted under a plain name for this read.
+        mounts, alias = f"starsift-{uuid.uuid4().hex}", "/file." + re.sub(r"[^a-z0-9]", "", name.rpartition(".")[2])
+        options[f"fs.viewfs.mounttable.{mounts}.link.{alias}"] = storage.makeQualified(location).toUri().toString()
+        path = f"viewfs://{mounts}{alias}"
+    return spark.read.format(source).options(**options).load([literal(path)])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -56,6 +84,7 @@ class TemporaryFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._path_type = _path_type(spark)
         self._storage, self._location = _locate(spark, path)
         if self._storage.exists(self._location):
             raise FileExistsError(path)
@@ -66,3 +95,14 @@ class TemporaryFolder:
         """Remove the folder ahead of time."""
         self._storage.delete(self._location, True)
         self._storage.cancelDeleteOnExit(self._location)
+
+    def publish_partitions(self, column: str, folder: str) -> int:
+        """Move the one file of each partition into `folder`, named by its value; then go, and say how many."""
+        parts = self._storage.globStatus(self._path_type(f"{literal(self.path)}/{column}=*/part-*")) or ()
+        for part in parts:
+            source = part.getPath()
+            name = source.toString().split("/")[-2].removeprefix(f"{column}=")
+            if not self._storage.rename(source, self._path_type(f"{folder}/{name}")):
+                raise OSError(f"cannot move {name} into {folder}")
+        self.remove()
+        return len(parts)

@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from starsift.errors import MissingTableError
 from starsift.session import default_settings, task_count
 from starsift.sources import filesystem
+from starsift.sources.buckets import is_bucketed, read_bucketed, write_bucketed
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 # After each so many upserts, a table is written out anew if they hold this share of its rows.
@@ -61,15 +62,25 @@ class Version:
 
 
 class Table:
-    """A table that is replaced as a whole or appended to. Given a schema, it starts out empty."""
+    """A table that is replaced as a whole or appended to. Given a schema, it starts out empty.
+
+    With `bucket_by`, replacements are stored in buckets of that column, and their rows should come `spread` by it.
+    Readers find that layout by themselves.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, write_options: Mapping[str, Any] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        write_options: Mapping[str, Any] | None = None,
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(write_options or {})}
         self._declared = schema
+        self._bucket_by = bucket_by
         self._finished: set[Version] = set()
         self._schemas: dict[Version, StructType] = {}
 
@@ -146,7 +157,10 @@ class Table:
         return version
 
     def _store(self, rows: DataFrame, version: Version) -> None:
-        rows.write.options(**self._write_options).parquet(version.path)
+        if self._bucket_by and version.kind == FULL:
+            write_bucketed(rows, version.path, self._bucket_by)
+        else:
+            rows.write.options(**self._write_options).parquet(version.path)
 
     def _in_effect(self, as_of: str | None = None) -> list[Version]:
         """The last full version and the writes on top of it."""
@@ -165,6 +179,8 @@ class Table:
         return reader.parquet(*(version.path for version in versions))
 
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        if len(versions) == 1 and is_bucketed(self.spark, versions[0].path):
+            return read_bucketed(self.spark, versions[0].path)
         return self._scan(versions)
 
 
@@ -248,9 +264,13 @@ class KeyedTable(Table):
         return untouched.unionByName(changes.where("NOT _removed").select(*base.columns))
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Store `df` as the new contents of the table at `path`, and return it as read back."""
-    return Table(df.sparkSession, path).replace(df)
+def save_table(df: DataFrame, path: str, bucket_by: str | None = None) -> DataFrame:
+    """Store `df` as the new contents of the table at `path`, and return it as read back.
+
+    With `bucket_by`, looking up one value of that column reads one file, and joining on it needs no shuffle.
+    """
+    rows = df.repartition(task_count(df.sparkSession), bucket_by) if bucket_by else df
+    return Table(df.sparkSession, path, bucket_by=bucket_by).replace(rows)
 
 
 def table_location(spark: SparkSession, path: str) -> str:

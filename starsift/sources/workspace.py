@@ -30,9 +30,9 @@ class Workspace:
         """A subfolder with tables of its own."""
         return Workspace(self.spark, self.path(name))
 
-    def table(self, name: str, schema: str | None = None) -> Table:
+    def table(self, name: str, schema: str | None = None, bucket_by: str | None = None) -> Table:
         """A table to replace or append to."""
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, bucket_by=bucket_by)
 
     def keyed_table(
         self, name: str, keys: Sequence[str], schema: str | None = None, cluster_by: Sequence[str] | None = None
@@ -53,9 +53,9 @@ class Workspace:
         writes = (partial(self.save, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def stage(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, run: str, build: Callable[[], DataFrame], bucket_by: str | None = None) -> DataFrame:
         """The table that `build` makes. If the run tagged `run` was the last to store it, it is only read."""
-        table = self.table(name)
+        table = self.table(name, bucket_by=bucket_by)
         if not table.has(run):
             return table.replace(build(), tag=run)
         log.info("%s is already stored for run %s", table.path, run)
@@ -67,7 +67,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
     A job tags its stages with this, so that it resumes on the same inputs and starts afresh on new ones.
     """
-    present = [path for path in paths if filesystem.exists(spark, path)]
+    present = [filesystem.literal(path) for path in paths if filesystem.exists(spark, path)]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
     return f"{digest % 2**64:016x}"
