@@ -1,7 +1,6 @@
 """Each user's best unrated items, found without writing out a score for every user and item."""
 
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import RANK_SCALE, rank_key
 from starsift.kernels.ranking import contenders, top_products
-from starsift.operators.collaborative import Scores
-from starsift.operators.distribute import Blocks, pin, top_k
-from starsift.session import task_count
+from starsift.operators.collaborative import Scores, Steps, path_scores, sampled_scores, scores_through_peers
+from starsift.operators.distribute import Blocks, pin, spread, top_k
 from starsift.sources.scratch import materialize
 
 # Products per user that go on to be re-ranked.
@@ -25,8 +23,9 @@ MAX_BROADCAST_ENTRIES = 1 << 22
 # Of a larger affinity: the links per item that are read first, and those that one block of users is sent.
 FIRST_DEPTH = 256
 BLOCK_LINKS = 1 << 23
-# Strongest links per item that the approximate search keeps.
-APPROXIMATE_DEPTH = 512
+# Strongest links per item that the approximate search keeps, and paths that it draws for each link to find them.
+APPROXIMATE_DEPTH = 256
+DRAWS_PER_LINK = 16
 
 _LIST_COLUMNS = ("user_id", "rank", "item_id", "score")
 
@@ -37,24 +36,22 @@ def top_k_items(scores: DataFrame, k: int = CANDIDATES) -> DataFrame:
 
 
 def best_unrated(scores: Scores, k: int = CANDIDATES) -> DataFrame:
-    """(user_id, rank, item_id, score): exactly `top_k_items(scores.unrated())`, in runs of ascending users.
+    """(user_id, rank, item_id, score): exactly `top_k_items(scores.unrated())`, and `spread` by user.
 
     An affinity of checked size is broadcast and each task scores its own users. Of a larger one, blocks of
     users are sent the strongest links of the items that they rated.
     """
     if scores.affinity.count() > MAX_BROADCAST_ENTRIES:
-        return top_k_items(_contenders(scores, k), k)
+        return top_k_items(spread(_contenders(scores, k), "user_id"), k)
     links = scores.affinity.toArrow()
     vias, items = links["via"].unique(), links["item_id"].unique().sort()
     if len(vias) * len(items) > MAX_BROADCAST_CELLS:
-        return top_k_items(_contenders(scores, k), k)
+        return top_k_items(spread(_contenders(scores, k), "user_id"), k)
 
     matrix = np.zeros((len(vias), len(items)))
     filled = pc.index_in(links["via"], vias).to_numpy(), pc.index_in(links["item_id"], items).to_numpy()
     matrix[filled] = links["affinity"].to_numpy()
-    # Ranges of users, so that the stored lists can be looked up by user from Parquet's statistics.
-    ranges = scores.weights.repartitionByRange(task_count(scores.weights.sparkSession), "user_id")
-    return multiply_and_rank(_by_user(ranges).sortWithinPartitions("user_id"), vias, items, matrix, k)
+    return multiply_and_rank(_by_user(spread(scores.weights, "user_id")), vias, items, matrix, k)
 
 
 def _by_user(weights: DataFrame) -> DataFrame:
@@ -130,13 +127,22 @@ def _contenders(scores: Scores, k: int) -> DataFrame:
     return reduce(DataFrame.unionByName, [settled.dropna(), scores.at(settled.where("score IS NULL")), *in_full])
 
 
-def nearly_best_unrated(scores: Scores, k: int = CANDIDATES, depth: int = APPROXIMATE_DEPTH) -> DataFrame:
-    """`best_unrated` over each via's `depth` strongest links, so the work per rating is bounded.
+def nearly_best_unrated(steps: Steps, k: int = CANDIDATES, depth: int = APPROXIMATE_DEPTH) -> DataFrame:
+    """`best_unrated` over about each item's `depth` strongest links, so the work per rating is bounded.
 
-    Scores come out slightly low. Users who rated so much that the kept links might not leave them `k`
-    unrated items are scored exactly, so every list is as long as the exact one.
+    The links are sampled and then verified, and the rest of the affinity is never built. Scores may come out
+    slightly low. Users who are left with fewer than `k` items are scored exactly, so every list is as long as the
+    exact one: from the whole links of their own items or, if they rated too many for that, through their peers.
     """
-    strongest = top_k(scores.affinity, ["via"], [rank_key("affinity").desc(), "item_id"], depth).drop("rank")
-    prolific = _users_with_more_steps(scores, depth - k)
-    pruned = replace(scores.without_users(prolific), affinity=materialize(strongest))
-    return best_unrated(pruned, k).unionByName(top_k_items(scores.for_users(prolific).unrated(), k))
+    lists = materialize(best_unrated(sampled_scores(steps, depth, DRAWS_PER_LINK * depth), k))
+    own = materialize(steps.own.join(lists.where(F.col("rank") == k), "user_id", "left_anti"))
+    short = pin(own.groupBy("user_id").agg((F.count("*") > depth - k).alias("prolific")))
+    found = [lists.join(short, "user_id", "left_anti")]
+    if not short.where("prolific").isEmpty():
+        theirs = steps._replace(own=own.join(short.where("prolific"), "user_id", "left_semi"))
+        found.append(top_k_items(scores_through_peers(theirs), k))
+    if not short.where("NOT prolific").isEmpty():
+        own = own.join(short.where("prolific"), "user_id", "left_anti")
+        peer = materialize(steps.peer.join(own.select("item_id").distinct(), "item_id").select(*steps.peer.columns))
+        found.append(best_unrated(path_scores(own, peer, steps.vote), k))
+    return reduce(DataFrame.unionByName, found)

@@ -12,6 +12,7 @@ For hubs the sum over j is taken first, and the hub itself becomes a row of the
 """
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import rank_key
 from starsift.operators.distribute import crowded_groups, pair_up, pin, top_k
 from starsift.operators.ratings import CELL, exclude_rated, keep_rated, with_unit_ratings
+from starsift.operators.sampled_pairs import strongest_products
 from starsift.session import run_together
 from starsift.sources.scratch import materialize, materialize_all
 
@@ -109,10 +111,46 @@ def path_scores(own: DataFrame, peer: DataFrame, vote: DataFrame) -> Scores:
     return Scores(_to_items(own).unionByName(to_hubs, allowMissingColumns=True), affinity, hubs, hub_cells)
 
 
+class Steps(NamedTuple):
+    """The three steps of all paths."""
+
+    own: DataFrame
+    peer: DataFrame
+    vote: DataFrame
+
+
+def user_based_steps(cells: DataFrame) -> Steps:
+    """The steps whose paths add up to `user_based_scores`."""
+    by_user = materialize(with_unit_ratings(cells, "user_id"))
+    return Steps(step(by_user, "unit"), step(by_user, "unit"), step(by_user, "rating"))
+
+
+def item_based_steps(cells: DataFrame) -> Steps:
+    """The steps whose paths add up to `item_based_scores`."""
+    by_item = materialize(with_unit_ratings(cells, "item_id"))
+    return Steps(step(by_item, "rating"), step(by_item, "unit"), step(by_item, "unit"))
+
+
+def sampled_scores(steps: Steps, depth: int, draws: int) -> Scores:
+    """Scores over about each item's `depth` strongest links, found by sampling; no other link is ever summed."""
+    links = strongest_products(steps.peer, steps.vote, depth, draws)
+    affinity = links.select(_via_item("item_id"), F.expr("other_item_id AS item_id"), F.expr("dot AS affinity"))
+    no_hubs = steps.peer.limit(0)
+    hub_cells = no_hubs.toDF("hub", "item_id", "peer_value")
+    return Scores(_to_items(steps.own), materialize(affinity), no_hubs.select("user_id"), hub_cells)
+
+
+def scores_through_peers(steps: Steps) -> DataFrame:
+    """(user_id, item_id, score) of the unrated items of a few users, by pairing them with peers and no items."""
+    peers, votes = steps.peer.toDF("peer", "item_id", "peer_value"), steps.vote.toDF("peer", "item_id", "affinity")
+    shared = pair_up(steps.own, peers, "item_id", ("user_id", "peer")).groupBy("user_id", "peer")
+    weights = materialize(shared.agg(F.expr("sum(value * peer_value)").alias("weight")))
+    return exclude_rated(_add_up(pair_up(weights, votes, "peer", ("user_id", "item_id"))), steps.own)
+
+
 def user_based_scores(cells: DataFrame) -> Scores:
     """score(u, i) = the sum over all users v of cosine(u, v) * rating(v, i), not divided by anything."""
-    by_user = materialize(with_unit_ratings(cells, "user_id"))
-    return path_scores(step(by_user, "unit"), step(by_user, "unit"), step(by_user, "rating"))
+    return path_scores(*user_based_steps(cells))
 
 
 def newcomer_scores(cells: DataFrame, affinity: DataFrame, hub_cells: DataFrame) -> Scores:
@@ -124,8 +162,7 @@ def newcomer_scores(cells: DataFrame, affinity: DataFrame, hub_cells: DataFrame)
 
 def item_based_scores(cells: DataFrame) -> Scores:
     """score(u, i) = the sum over u's items j of rating(u, j) * cosine(j, i), not divided by anything."""
-    by_item = materialize(with_unit_ratings(cells, "item_id"))
-    return path_scores(step(by_item, "rating"), step(by_item, "unit"), step(by_item, "unit"))
+    return path_scores(*item_based_steps(cells))
 
 
 def strongest_reasons(listed: DataFrame, cells: DataFrame, scores: Scores) -> DataFrame:

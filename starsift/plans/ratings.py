@@ -7,6 +7,7 @@ from starsift.functions.numeric import rank_key
 from starsift.operators import ratings, similarity
 from starsift.operators.components import rating_components
 from starsift.operators.distribute import top_k
+from starsift.operators.sampled_pairs import similar_item_pairs
 from starsift.plans.inputs import Inputs
 from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
@@ -16,6 +17,7 @@ __all__ = [
     "rating_matrix",
     "rating_pivot",
     "item_similarity",
+    "approx_item_similarity",
     "centred_item_neighbours",
     "user_neighbours",
     "approx_user_neighbours",
@@ -60,6 +62,11 @@ def item_similarity(
     return Workspace(spark, output_dir).save("item_similarity", pairs.drop("dot"))
 
 
+def approx_item_similarity(spark: SparkSession, data_dir: str, min_similarity: float = 0.1) -> DataFrame:
+    """Find nearly all pairs of products with at least this cosine, by sampling pairs of ratings. Cosines are true."""
+    return similar_item_pairs(Inputs(spark, data_dir).train_cells, min_similarity)
+
+
 def centred_item_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Find each product's most similar products once every user's mean rating is taken out."""
     return similarity.similar_items(materialize(similarity.centre_by_user(Inputs(spark, data_dir).train_cells)), k)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from starsift.models.factors import fit_choice_factors, fit_rating_factors
 from starsift.operators.candidates import CANDIDATES, best_unrated, nearly_best_unrated
-from starsift.operators.collaborative import Scores, item_based_scores, user_based_scores
+from starsift.operators.collaborative import (
+    Scores,
+    item_based_scores,
+    item_based_steps,
+    user_based_scores,
+    user_based_steps,
+)
 from starsift.operators.ratings import CELL, attach_item_names, display_names, item_catalog
 from starsift.operators.reranking import RECOMMENDATIONS, pad_candidates, rerank_by_sentiment
 from starsift.plans.inputs import Inputs
@@ -21,6 +27,7 @@ __all__ = [
     "build_item_recommender",
     "padded_user_candidates",
     "approx_user_candidates",
+    "approx_item_candidates",
     "requested_user_scores",
     "factorize_ratings",
     "factor_recommendations",
@@ -52,7 +59,7 @@ def build_user_recommender(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
     stored, catalog = run_together(
         spark,
-        lambda: out.save("candidates", candidates(inputs)),
+        lambda: out.table("candidates", bucket_by="user_id").replace(candidates(inputs)),
         lambda: out.save("catalog", item_catalog(inputs.reviews)),
     )
     return _named(stored, catalog)
@@ -75,7 +82,12 @@ def padded_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user nearly their 20 user-based candidates, at a cost per rating that the catalogue doesn't raise."""
-    return nearly_best_unrated(user_based_scores(Inputs(spark, data_dir).train_cells))
+    return nearly_best_unrated(user_based_steps(Inputs(spark, data_dir).train_cells))
+
+
+def approx_item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every user nearly their 20 item-based candidates, from each product's most similar ones alone."""
+    return nearly_best_unrated(item_based_steps(Inputs(spark, data_dir).train_cells))
 
 
 def requested_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from starsift.operators import candidates, distribute, holdout, similarity
 from starsift.operators.candidates import best_unrated, nearly_best_unrated
-from starsift.operators.collaborative import item_based_scores, strongest_reasons, user_based_scores
+from starsift.operators.collaborative import item_based_scores, strongest_reasons, user_based_scores, user_based_steps
 from starsift.operators.components import rating_components
 from starsift.operators.ratings import item_catalog, pivot_matrix, rating_matrix
 from starsift.operators.reranking import item_sentiment, recommend
@@ -114,8 +114,9 @@ def test_reasons_count_paths_through_hubs(spark, with_hubs):
 
 
 def test_pruned_candidates_are_as_many_and_mostly_the_same(spark):
-    scores = user_based_scores(cells_of(spark, random_ratings(6)))
-    exact, pruned = rows(best_unrated(scores, 5)), rows(nearly_best_unrated(scores, 5, depth=20))
+    cells = cells_of(spark, random_ratings(6))
+    exact = rows(best_unrated(user_based_scores(cells), 5))
+    pruned = rows(nearly_best_unrated(user_based_steps(cells), 5, depth=20))
     assert [row[:2] for row in pruned] == [row[:2] for row in exact]
     assert len({row[::2] for row in pruned} & {row[::2] for row in exact}) >= 0.9 * len(exact)
 

@@ -2,14 +2,19 @@
 
 import re
 
+import pyarrow.parquet as pq
+import pytest
+
+from starsift.operators import candidates
 from starsift.plans import features, scoring, text
 from starsift.plans.inputs import Inputs
 from starsift.plans.ratings import centred_item_neighbours, rating_matrix
+from starsift.plans.recommenders import build_user_recommender
 from starsift.plans.release import Release
 from starsift.plans.serving import recommend_top_five
-from starsift.sources.tables import KeyedTable
+from starsift.sources.tables import KeyedTable, load_table, save_table
 from starsift.sources.workspace import Workspace
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, rows
 
 
 def operators(plan):
@@ -57,3 +62,29 @@ def test_a_small_batch_reads_only_the_partitions_of_its_keys(spark, tmp_path, ca
     assert re.search(r"PartitionFilters: \[.*_bucket#\d+ = \d", physical_plan(found, capsys))
     assert len(list(tmp_path.glob("*/_bucket=*"))) == 3
     assert found.collect() == [(7, 1)]
+
+
+@pytest.mark.parametrize("bound", [candidates.MAX_BROADCAST_ENTRIES, 0])
+def test_one_name_reads_one_bucket_whatever_the_catalogue(spark, odd_dir, tmp_path, monkeypatch, capsys, bound):
+    monkeypatch.setattr(candidates, "MAX_BROADCAST_ENTRIES", bound)
+    expected = rows(build_user_recommender(spark, odd_dir, str(tmp_path)).where("user_id = 'u3'").drop("item_name"))
+    files = list(tmp_path.glob("candidates/*/*.parquet"))
+    others = [file for file in files if "u3" not in pq.read_table(file)["user_id"].to_pylist()]
+    assert (len(files), len(others)) == (3, 2)
+    # The other buckets are damaged on purpose, so that opening one would fail.
+    for file in others:
+        file.write_bytes(b"damaged")
+
+    later = spark.newSession()
+    assert rows(load_table(later, f"{tmp_path}/candidates").where("user_id = 'u3'")) == expected
+    later.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    plan = physical_plan(load_table(later, f"{tmp_path}/candidates").where("user_id = 'u3'"), capsys)
+    assert "SelectedBucketsCount: 1 out of 3" in plan
+
+
+def test_a_bucketed_table_is_joined_where_it_lies_and_leaves_no_catalog_entry(spark, tmp_path, capsys):
+    stored = save_table(spark.range(100).selectExpr("id", "-id AS `a b`"), f"{tmp_path}/it's 100%", bucket_by="id")
+    joined = stored.join(spark.range(7, 9).hint("shuffle_merge"), "id")
+    assert operators(physical_plan(joined, capsys)).count("Exchange") == 1
+    assert rows(joined) == [(7, -7), (8, -8)]
+    assert spark.sql("SHOW TABLES LIKE 'starsift_*'").isEmpty()
