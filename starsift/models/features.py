@@ -44,21 +44,28 @@ class FeatureSpace:
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """Train and test rows of (review_id, label, clean_text, vector) in one feature space."""
+    """Train and test rows of (review_id, label, clean_text, vector) in one feature space.
+
+    With `exact_neighbours`, oversampling misses none of the nearest rows, at a cost that may approach quadratic.
+    """
 
     space: FeatureSpace
     train: DataFrame
     test: DataFrame
+    exact_neighbours: bool = False
 
     @classmethod
-    def prepare(cls, docs: DataFrame, analyzer: Analyzer, split: Split, fit_on: str = "all") -> "Dataset":
+    def prepare(
+        cls, docs: DataFrame, analyzer: Analyzer, split: Split, fit_on: str = "all", exact_neighbours: bool = False
+    ) -> "Dataset":
         """Vectorize and split `docs`.
 
         With `fit_on="all"` test texts, though never test labels, shape the vocabulary and its idf.
         `fit_on="train"` keeps them out.
         """
         space = FeatureSpace.fit({"all": docs, "train": split.apply(docs)[0]}[fit_on], analyzer)
-        return cls(space, *split.apply(space.vectorize(docs.select("review_id", "label", "clean_text"))))
+        train, test = split.apply(space.vectorize(docs.select("review_id", "label", "clean_text")))
+        return cls(space, train, test, exact_neighbours)
 
     @cached_property
     def sizes(self) -> ClassSizes:
@@ -85,4 +92,5 @@ class Dataset:
     def balanced(self) -> DataFrame:
         """The train rows and the synthetic ones, which are computed once. Test rows play no part in them."""
         with scratch_scope() as keep:
-            return with_synthetic_rows(self.train, keep(synthetic_rows(self.train, sizes=self.sizes)))
+            synthetic = keep(synthetic_rows(self.train, exact=self.exact_neighbours, sizes=self.sizes))
+        return with_synthetic_rows(self.train, synthetic)

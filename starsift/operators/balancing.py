@@ -17,6 +17,8 @@ from starsift.sources.scratch import materialize
 # The nearest rows that a synthetic row may lean towards, and the seed of its draws.
 NEIGHBOURS = 5
 OVERSAMPLING_SEED = 2
+# The recall that an approximate search must show on its sample; the margin keeps that of all rows above 0.9.
+MIN_RECALL = 0.94
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,7 @@ def nearest_reviews(rows: DataFrame, k: int = NEIGHBOURS, exact: bool = True) ->
     Vectors have length 1 or 0. Between unit vectors the squared distance is `2 - 2 * cosine`, so a cosine
     search finds the pairs that share a term. All other pairs tie at the sum of their two lengths, and
     then the smallest ids win: offering everyone the first `k + 1` ids of each length covers them.
+    Without `exact`, the search goes on until it measures a recall of `MIN_RECALL`.
     """
     lengths = rows.select("review_id", (F.size("vector") > 0).cast("double").alias("length"))
     firsts = top_k(lengths, ["length"], ["review_id"], k + 1).collect()
@@ -70,7 +73,7 @@ def nearest_reviews(rows: DataFrame, k: int = NEIGHBOURS, exact: bool = True) ->
     floor = 0.5 if sum(first.length == 0 for first in firsts) >= k else 0.0
 
     entries = rows.select(F.col("review_id").alias("id"), F.explode("vector").alias("feature", "weight"))
-    similar = nearest_neighbours(entries, k, exact, floor, scale=2 * RANK_SCALE)
+    similar = nearest_neighbours(entries, k, exact, floor, scale=2 * RANK_SCALE, min_recall=MIN_RECALL)
     pairs = similar.selectExpr("id AS review_id", "neighbour_id", "2 - 2 * similarity AS distance")
     if firsts:
         offers = [F.struct(F.lit(first.review_id), F.col("length") + first.length) for first in firsts]
@@ -87,19 +90,23 @@ def nearest_reviews(rows: DataFrame, k: int = NEIGHBOURS, exact: bool = True) ->
 
 
 def synthetic_rows(
-    train: DataFrame, k: int = NEIGHBOURS, seed: int = OVERSAMPLING_SEED, sizes: ClassSizes | None = None
+    train: DataFrame,
+    k: int = NEIGHBOURS,
+    seed: int = OVERSAMPLING_SEED,
+    exact: bool = False,
+    sizes: ClassSizes | None = None,
 ) -> DataFrame:
     """The synthetic minority rows that make the classes of (review_id, label, vector) equal.
 
     Each has a `synthetic_id` from 1 up, and lies a uniform `gap` of the way from a uniformly drawn minority
     row `base_id` to `neighbour_id`, one of its `k` nearest (Chawla et al., JAIR 2002). Neighbours come from
-    the linear-time search.
+    `nearest_reviews`, and are all truly nearest only with `exact`.
     """
     sizes = sizes or ClassSizes.of(train)
     minority = materialize(train.where(F.col("label") == sizes.minority_label).select("review_id", "vector"))
     nearest, places = run_together(
         train.sparkSession,
-        lambda: nearest_reviews(minority, k, exact=False),
+        lambda: nearest_reviews(minority, k, exact),
         lambda: number_rows(minority.select("review_id"), "review_id", "place"),
     )
     draws = train.sparkSession.range(1, sizes.shortfall + 1).select(
@@ -130,6 +137,6 @@ def with_synthetic_rows(train: DataFrame, synthetic: DataFrame) -> DataFrame:
     return rows.withColumn("row_key", F.expr("coalesce('review:' || review_id, 'synthetic:' || synthetic_id)"))
 
 
-def smote(train: DataFrame, k: int = NEIGHBOURS, seed: int = OVERSAMPLING_SEED) -> DataFrame:
+def smote(train: DataFrame, k: int = NEIGHBOURS, seed: int = OVERSAMPLING_SEED, exact: bool = False) -> DataFrame:
     """The unchanged rows (review_id, label, vector) plus their `synthetic_rows`."""
-    return with_synthetic_rows(train, synthetic_rows(train, k, seed))
+    return with_synthetic_rows(train, synthetic_rows(train, k, seed, exact))

@@ -9,13 +9,17 @@ remains of them from that feature on (Anastasiu and Karypis, "L2Knng", CIKM 2015
 2. Each vector's k-th similarity so far becomes its *bar*. It meets the remaining holders of a popular
    feature only where the bounds allow one of them to clear that bar. This makes the result exact.
 
+In place of the second pass, an approximate search can *descend* (Dong et al., WWW 2011): pass by pass, every
+vector meets the neighbours of its neighbours, until a sample of exact lists shows that few enough are missed.
+
 Meetings take place in *tiles* of bounded size. Some of a tile's vectors *seek* neighbours and some are
 *offered* as neighbours, and the tile reports `k` rows per seeker. A popular feature has a grid of tiles: its
 seekers are dealt into *slices* and its offered holders into *chunks*.
 """
 
+import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -24,9 +28,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import RANK_SCALE, rank_key
 from starsift.kernels.ranking import nearest_in_tile
-from starsift.operators.distribute import pair_up, spread, top_k, with_group_totals
+from starsift.operators.distribute import pair_up, pin, spread, top_k, with_group_totals
 from starsift.session import run_together
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import Relay, materialize
 
 # Vectors offered in one tile, which is also the number of leaders per feature, and vectors seeking in it.
 TILE_OFFERS = 512
@@ -37,13 +41,25 @@ WIDE_FEATURES = (256, 16_384)
 # The approximate search copies a vector only for its rarest features: this many entries, or this many times.
 APPROXIMATE_ENTRIES = 1536
 APPROXIMATE_COPIES = 8
+# Vectors whose exact lists measure the recall, and the least number of neighbours that each keeps while descending.
+PROBES = 200
+POOL = 12
+# Descent gives way to the exact search once a pass closes less than this share of the gap to the wanted recall.
+MIN_PROGRESS = 0.25
 
 _WEIGHT_SCALE = 1e10
 _MAX_BANDS = 8
 
+log = logging.getLogger(__name__)
+
 
 def nearest_neighbours(
-    entries: DataFrame, k: int, exact: bool = True, floor: float = 0.0, scale: float = RANK_SCALE
+    entries: DataFrame,
+    k: int,
+    exact: bool = True,
+    floor: float = 0.0,
+    scale: float = RANK_SCALE,
+    min_recall: float = 0.0,
 ) -> DataFrame:
     """(id, rank, neighbour_id, similarity): each vector's `k` most similar others.
 
@@ -53,14 +69,20 @@ def nearest_neighbours(
 
     Without `exact` the second pass is left out, and long vectors meet others only at their rarest features.
     Similarities are still true and, without a floor, each vector still gets as many neighbours, but a closer
-    one may be missed.
+    one may be missed. It then descends until `min_recall` of the places in the probes' lists are filled as well as
+    they can be. If descent stalls short of that, the search is done exactly.
     """
     search = _Search(materialize(_with_reach(entries, exact)), k, floor, scale)
     found, leaders, all_seated = search.meet_leaders()
     if exact:
         found = materialize(search.best(found) if all_seated else search.best(found, search.match_wide()))
         return search.best(found, search.meet_the_rest(found, leaders))
-    found = search.best(found)
+    if min_recall and not (all_seated and leaders.where(F.col("holders") > TILE_OFFERS).isEmpty()):
+        found = search.descend(found, min_recall)
+        if found is None:
+            return nearest_neighbours(entries, k, True, floor, scale)
+    else:
+        found = search.best(found)
     return found if all_seated or floor else search.complete(materialize(found))
 
 
@@ -143,13 +165,61 @@ class _Search:
             self.members.where(F.col("holders") <= TILE_OFFERS).count,
             self.entries.where("NOT seated").isEmpty,
         )
-        # Rare features are packed together, since a tile apiece would be mostly overhead.
-        pack = F.pmod(F.xxhash64("feature"), F.lit(1 + math.ceil(2 * n_members / TILE_OFFERS)))
-        tile = F.when(F.col("holders") <= TILE_OFFERS, pack).otherwise(F.xxhash64("feature", "slice"))
-        slices = F.ceil(F.col("holders") / TILE_SEEKERS)
-        seeking = self.members.withColumns({"slice": _share(slices), "bar": F.lit(self.floor - self.slack)})
-        offered = leaders.withColumn("slices", slices).withColumn("slice", _each("slices"))
-        return self._meet(seeking, offered, tile), leaders, all_seated
+        seeking = self.members.withColumn("bar", F.lit(self.floor - self.slack))
+        return self._meet_at_features(seeking, leaders, n_members), leaders, all_seated
+
+    def descend(self, found: DataFrame, min_recall: float) -> DataFrame | None:
+        """The ranked neighbours, improved until their measured recall is `min_recall`; None if that stalls."""
+        spark, pooling, pools = found.sparkSession, replace(self, k=max(POOL, self.k)), Relay()
+        pool, probes = run_together(spark, lambda: pools.advance(pooling.best, found), self.probe)
+        recall = self.recall(pool, probes)
+        while recall < min_recall:
+            pool = pools.advance(pooling.meet_neighbours, pool)
+            before, recall = recall, self.recall(pool, probes)
+            if recall - before < MIN_PROGRESS * (min_recall - before):
+                return None
+        return pool.where(F.col("rank") <= self.k)
+
+    def probe(self) -> DataFrame:
+        """(id, n_true, least): the length of the exact list, and its last similarity, for `PROBES` vectors.
+
+        None of them is wide, which bounds their broadcast.
+        """
+        ids = pin(self.entries.where("NOT wide").select("id").distinct().orderBy(F.xxhash64("id")).limit(PROBES))
+        others = self.entries.selectExpr("feature", "id AS neighbour_id", "weight AS other_weight")
+        pairs = (
+            others.join(F.broadcast(self.entries.join(ids, "id").select("id", "feature", "weight")), "feature")
+            .where("id <> neighbour_id")
+            .groupBy("id", "neighbour_id")
+            .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
+        )
+        lists = ids.join(self._first_k(pairs.where(F.col("similarity") > self.floor - self.slack)), "id", "left")
+        return pin(lists.groupBy("id").agg(F.count("rank").alias("n_true"), F.min("similarity").alias("least")))
+
+    def recall(self, ranked: DataFrame, probes: DataFrame) -> float:
+        """The share of the probes' `k` places that `ranked` fills as well as the exact search would."""
+        good = ranked.join(probes, "id").where(F.col("similarity") >= F.col("least") - self.slack)
+        lengths = [probe.n_true for probe in probes.collect()]
+        recall = 1 - (sum(lengths) - good.where(F.col("rank") <= self.k).count()) / max(self.k * len(lengths), 1)
+        log.info("recall of %d probes: %.3f", len(lengths), recall)
+        return recall
+
+    def meet_neighbours(self, ranked: DataFrame) -> DataFrame:
+        """Stored `ranked` lists after one pass of descent, in which each listed neighbour acts as a feature.
+
+        All who list a vector seek among those linked to it in either direction. Only the `k` closest links into
+        any vector are offered, so one that is in everybody's list is still copied to few tiles.
+        """
+        centre = F.xxhash64("neighbour_id").alias("feature")
+        bars = ranked.where(F.col("rank") == self.k).select("id", F.col("similarity").alias("last"))
+        sizes = materialize(ranked.groupBy(centre).agg(F.count("*").alias("holders")))
+        bar = (F.greatest("last", F.lit(self.floor)) - self.slack).alias("bar")
+        seeking = ranked.join(bars, "id", "left").select(centre, "id", bar).join(sizes, "feature")
+
+        links = top_k(ranked, ["neighbour_id"], [rank_key("similarity", self.scale).desc(), "id"], self.k)
+        both_ways = links.selectExpr("stack(2, id, neighbour_id, neighbour_id, id) AS (id, neighbour_id)")
+        offered = both_ways.select(centre, "id").join(sizes, "feature")
+        return self.best(ranked, self._meet_at_features(seeking, offered, ranked.count() // 2))
 
     def meet_the_rest(self, found: DataFrame, leaders: DataFrame) -> DataFrame:
         """The second pass: pairs with holders that are not leaders, where such a pair could matter.
@@ -202,6 +272,15 @@ class _Search:
         ranked = top_k(pairs, ["id"], [rank_key("similarity", self.scale).desc(), "neighbour_id"], self.k)
         return ranked.select("id", "rank", "neighbour_id", "similarity")
 
+    def _meet_at_features(self, seeking: DataFrame, offered: DataFrame, n_packed: int) -> DataFrame:
+        """Let all `holders` of each feature seek among the few vectors offered there."""
+        # Rare features are packed together, since a tile apiece would be mostly overhead.
+        pack = F.pmod(F.xxhash64("feature"), F.lit(1 + math.ceil(2 * n_packed / TILE_OFFERS)))
+        tile = F.when(F.col("holders") <= TILE_OFFERS, pack).otherwise(F.xxhash64("feature", "slice"))
+        slices = F.ceil(F.col("holders") / TILE_SEEKERS)
+        copied = offered.withColumn("slices", slices).withColumn("slice", _each("slices"))
+        return self._meet(seeking.withColumn("slice", _share(slices)), copied, tile)
+
     def _meet(self, seeking: DataFrame, offered: DataFrame, tile: Column) -> DataFrame:
         """Bring the whole vectors of these entries to their tiles, each once per tile, and compare them there."""
         seekers = seeking.select(tile.alias("tile"), "id", "bar", F.lit(False).alias("offered"))

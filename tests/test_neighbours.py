@@ -6,13 +6,24 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starsift.operators import neighbours
+from starsift.cli import JOBS
+from starsift.operators import balancing, neighbours
 from starsift.operators.balancing import ClassSizes, nearest_reviews, smote
 from starsift.operators.similarity import similar_users
 from starsift.plans.features import approx_minority_neighbours, minority_neighbours, oversample_minority
 from starsift.plans.ratings import approx_user_neighbours
 from starsift.sources.workspace import Workspace
-from tests.helpers import assert_rows, best_of_each_row, cells_of, random_ratings, rows, run_sql, unit_rows, vectors_of
+from tests.helpers import (
+    assert_rows,
+    best_of_each_row,
+    cells_of,
+    random_ratings,
+    rows,
+    run_sql,
+    side_by_side,
+    unit_rows,
+    vectors_of,
+)
 
 
 @pytest.fixture
@@ -67,6 +78,26 @@ def test_nearest_reviews_include_empty_and_unrelated_ones(spark, tiny_tiles, n,
     assert_rows(nearest_reviews(vectors_of(spark, matrix)), nearest_by_brute_force(matrix))
 
 
+def test_a_descent_that_stalls_gives_way_to_the_exact_search(spark, tiny_tiles, monkeypatch):
+    passes, matrix = [], sparse_vectors(3, 120, 0)
+    monkeypatch.setattr(balancing, "MIN_RECALL", 1.0)
+    monkeypatch.setattr(neighbours._Search, "meet_neighbours", lambda _, ranked: passes.append(ranked) or ranked)
+    assert_rows(nearest_reviews(vectors_of(spark, matrix), exact=False), nearest_by_brute_force(matrix))
+    assert len(passes) == 1
+
+
+def test_jobs_can_ask_for_exact_neighbours(spark, subtests, odd_dir, monkeypatch):
+    def search(_rows, _k, exact):
+        raise InterruptedError(f"exact={exact}")
+
+    def check(session, name):
+        with pytest.raises(InterruptedError, match="exact=True"):
+            JOBS[name](session, odd_dir, exact_neighbours=True)
+
+    monkeypatch.setattr(balancing, "nearest_reviews", search)
+    side_by_side(spark, subtests, ["oversample_minority", "train_sentiment_model", "train_naive_bayes"], check)
+
+
 def test_synthetic_rows_lie_between_near_minority_rows(spark):
     matrix = np.vstack([sparse_vectors(0, 12, 1), sparse_vectors(1, 400, 0)])
     train = vectors_of(spark, matrix, np.arange(412) < 12)
@@ -119,8 +150,8 @@ def test_approximate_neighbours_keep_their_bounds_where_the_budgets_bind(spark,
 
     found = approx_minority_neighbours(spark, medium_dir).toPandas()
     assert len(found) == 5 * len(farthest)
-    assert 0.75 <= (found.squared_distance <= found.review_id.map(farthest)).mean() < 1
+    assert 0.9 <= (found.squared_distance <= found.review_id.map(farthest)).mean() < 1
 
     near = exact[exact.squared_distance <= exact.review_id.map(farthest)].rename(columns={"review_id": "base_id"})
     synthetic = oversample_minority(spark, medium_dir).toPandas()
-    assert 0.7 <= len(synthetic.merge(near, on=["base_id", "neighbour_id"])) / len(synthetic) < 1
+    assert 0.9 <= len(synthetic.merge(near, on=["base_id", "neighbour_id"])) / len(synthetic) < 1
