@@ -52,13 +52,26 @@ class Blocks:
         cores = spark.sparkContext.defaultParallelism
         return cls(cores * max(1, math.ceil(load / per_block / cores)))
 
+    @classmethod
+    def for_iteration(cls, spark: SparkSession, n_rows: int, load: int, per_block: int) -> "Blocks":
+        """Enough blocks to keep each under `per_block`, and otherwise as many as `iteration_partitions`."""
+        return cls(max(math.ceil(load / per_block), iteration_partitions(spark, n_rows)))
+
     def deal(self, df: DataFrame, key: str) -> DataFrame:
         """Add the `_block` that each row's `key` falls into."""
         return df.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int"))
 
+    def deal_evenly(self, df: DataFrame) -> DataFrame:
+        """Store rows that have no key with a `_block` each; once stored, no retried task can change it."""
+        return materialize(self.deal(df.withColumn("_block", F.monotonically_increasing_id()), "_block"))
+
+    def place(self, df: DataFrame) -> DataFrame:
+        """Rows partitioned by their `_block`. Blocks go to the tasks in turn, which is more even than by hash."""
+        return df.repartitionById(min(self.count, task_count(df.sparkSession)), "_block")
+
     def group(self, df: DataFrame) -> GroupedData:
-        """Rows grouped by their `_block`. Blocks go to the tasks in turn, which is more even than by hash."""
-        return df.repartitionById(min(self.count, task_count(df.sparkSession)), "_block").groupBy("_block")
+        """Rows grouped by their `_block`."""
+        return self.place(df).groupBy("_block")
 
 
 def collect_bounded(df: DataFrame, max_rows: int) -> pa.Table | None:

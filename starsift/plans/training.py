@@ -5,7 +5,7 @@ of their own. If the train set lacks a class there is nothing to learn, and a jo
 
 Logistic regression and trees are fitted on at most `max_train_rows` train reviews, drawn repeatably within
 each class, which bounds the size of the model. Vocabulary and idf come from all reviews, and every test
-review is scored.
+review is scored. Oversampling finds over nine in ten of the nearest neighbours, or all with `exact_neighbours`.
 """
 
 from collections.abc import Callable, Mapping
@@ -35,6 +35,7 @@ from starsift.sources.workspace import Workspace
 __all__ = [
     "train_sentiment_model",
     "train_logistic_weighted",
+    "train_logistic_partitioned",
     "train_logistic_unbalanced",
     "train_logistic_oversampled",
     "train_naive_bayes",
@@ -53,14 +54,15 @@ _PREDICTIONS = "review_id bigint, label int, probability double, prediction int"
 _FOLD_SCORES = "penalty int, fold int, n_valid bigint, log_loss double, minority_recall double, chosen boolean"
 
 
-def production_data(inputs: Inputs, cleaned: DataFrame | None = None) -> Dataset:
+def production_data(inputs: Inputs, exact_neighbours: bool = False, cleaned: DataFrame | None = None) -> Dataset:
     """Word and word-pair vectors, split for the classifier that is served; `cleaned` saves cleaning again."""
-    return Dataset.prepare(inputs.documents if cleaned is None else cleaned, inputs.words_and_pairs, SENTIMENT_SPLIT)
+    docs = inputs.documents if cleaned is None else cleaned
+    return Dataset.prepare(docs, inputs.words_and_pairs, SENTIMENT_SPLIT, exact_neighbours=exact_neighbours)
 
 
-def study_data(inputs: Inputs) -> Dataset:
+def study_data(inputs: Inputs, exact_neighbours: bool = False) -> Dataset:
     """Single-word vectors, split for comparing classifiers."""
-    return Dataset.prepare(inputs.documents, inputs.single_words, STUDY_SPLIT)
+    return Dataset.prepare(inputs.documents, inputs.single_words, STUDY_SPLIT, exact_neighbours=exact_neighbours)
 
 
 def assess(classifier: Classifier, data: Dataset, out: Workspace) -> DataFrame:
@@ -105,14 +107,18 @@ def _fit_forests(data: Dataset) -> dict[str, Classifier]:
 
 
 def train_sentiment_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
 ) -> DataFrame:
     """Train the production classifier, logistic regression on oversampled vectors, and score the test reviews.
 
     `output_dir` becomes a model folder that any job can take as its `model_dir`. The returned predictions
     come from the saved copy, and the evaluation tables and class counts are stored beside it.
     """
-    data = production_data(Inputs(spark, data_dir)).limited(max_train_rows)
+    data = production_data(Inputs(spark, data_dir), exact_neighbours).limited(max_train_rows)
     if not data.sizes.minority:
         return no_rows(spark, _PREDICTIONS)
     return train_production_model(data, Workspace(spark, output_dir))[1]
@@ -132,6 +138,21 @@ def train_logistic_weighted(
     return _train_and_assess(production_data(Inputs(spark, data_dir)).limited(max_train_rows), out, fit)
 
 
+def train_logistic_partitioned(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save that class-weighted classifier on every train review, without a bound on rows or terms.
+
+    The coefficients stay in a partitioned table throughout; no process ever holds all of them.
+    """
+    out = Workspace(spark, output_dir)
+
+    def fit(data: Dataset) -> Classifier:
+        weights, name = data.sizes.row_weight(), "logistic_partitioned"
+        fitted = fit_logistic(data.train, data.space, row_weight=weights, name=name, max_gathered_terms=0)
+        return save_model(fitted, data.space, out).classifier
+
+    return _train_and_assess(production_data(Inputs(spark, data_dir)), out, fit)
+
+
 def train_logistic_unbalanced(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
 ) -> DataFrame:
@@ -141,16 +162,23 @@ def train_logistic_unbalanced(
 
 
 def train_logistic_oversampled(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
 ) -> DataFrame:
     """Train the baseline again on oversampled vectors, to see what balancing alone does for the test reviews."""
-    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
+    data = study_data(Inputs(spark, data_dir), exact_neighbours).limited(max_train_rows)
+    out = Workspace(spark, output_dir)
     return _train_and_assess(data, out, _fit_oversampled_logistic)
 
 
-def train_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_naive_bayes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exact_neighbours: bool = False
+) -> DataFrame:
     """Train multinomial naive Bayes on oversampled vectors, and score the test reviews."""
-    data, out = study_data(Inputs(spark, data_dir)), Workspace(spark, output_dir)
+    data, out = study_data(Inputs(spark, data_dir), exact_neighbours), Workspace(spark, output_dir)
     return _train_and_assess(data, out, lambda data: fit_naive_bayes(data.balanced, data.space))
 
 
@@ -161,31 +189,45 @@ def naive_bayes_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
 ) -> DataFrame:
     """Train gradient-boosted trees on oversampled vectors, and score the test reviews."""
-    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
+    data = study_data(Inputs(spark, data_dir), exact_neighbours).limited(max_train_rows)
+    out = Workspace(spark, output_dir)
     return _train_and_assess(data, out, lambda data: fit_boosted_trees(data.balanced))
 
 
 def train_random_forests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
 ) -> DataFrame:
     """Grow the default and the tuned random forest on oversampled vectors, and score the test reviews."""
-    data = study_data(Inputs(spark, data_dir)).limited(max_train_rows)
+    data = study_data(Inputs(spark, data_dir), exact_neighbours).limited(max_train_rows)
     if not data.sizes.minority:
         return no_rows(spark, f"model string, {_PREDICTIONS}")
     return metrics.stack(_assess_all(_fit_forests(data), data, Workspace(spark, output_dir)), "model")
 
 
 def select_sentiment_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
 ) -> DataFrame:
     """Train six classifiers on one split, rank them by minority-class recall, and save the best in `winner`.
 
     Each model's test predictions and reports go to a subfolder of its name.
     """
-    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
+    data = study_data(Inputs(spark, data_dir), exact_neighbours).limited(max_train_rows)
+    out = Workspace(spark, output_dir)
     if not data.sizes.minority:
         return metrics.compare_classifiers({"none": no_rows(spark, _PREDICTIONS)}).limit(0)
     balanced, space = data.balanced, data.space
@@ -245,13 +287,15 @@ def forest_grid_search(
     output_dir: str | None = None,
     label: int = 1,
     max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
 ) -> DataFrame:
     """Rank all 216 forest settings by three-fold recall of one class, and save the best, refitted.
 
     The folds are dealt from the oversampled train set. A synthetic row may thus be validated on a forest
     that saw its parents, which flatters the recall of the minority class, though not that of the other.
     """
-    data, out = study_data(Inputs(spark, data_dir)).limited(max_train_rows), Workspace(spark, output_dir)
+    data = study_data(Inputs(spark, data_dir), exact_neighbours).limited(max_train_rows)
+    out = Workspace(spark, output_dir)
     columns = {**dict.fromkeys(FOREST_GRID, "int"), "mean_recall": "double", "std_recall": "double", "rank": "int"}
     if data.sizes.minority + data.sizes.shortfall < FOLDS:
         return no_rows(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
