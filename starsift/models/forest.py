@@ -7,14 +7,14 @@ The nodes on one level of a tree try the same random words. Any single review st
 draw at every split on its path, so its prediction is distributed as if every node drew for itself.
 
 A tree depends only on the seed, its number and the rows. So trees are grown, stored and applied in groups of
-whatever size fits in memory, and the forest is the same.
+whatever size fits in memory, and the forest is the same. A group that gets too large stores half of its trees
+with their frontier, and they go on from that level later.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,8 @@ GROUP_BRANCHES = 2_000_000
 NO_FOLD = -1
 
 _MIN_TASK_ROWS = 5_000
+# In a stored group, the present label counts of a branch that may still split, and zeros otherwise.
+_FRONTIER = ["open0", "open1"]
 # Per open branch, the cut "feature at least in this bin" that lowers Gini impurity most. The running sums are
 # the label counts that a cut takes away from all0 and all1, and a cut lies midway between two filled bins.
 _BEST_SPLITS = """
@@ -163,19 +165,20 @@ class Forest:
 class _Growth:
     """A group of trees under way: its branches so far, their present label counts, and which may split."""
 
-    def __init__(self, settings: ForestSettings, held_out: int, first_tree: int, roots: np.ndarray):
-        self.settings, self.held_out, self.first_tree = settings, held_out, first_tree
-        trees = np.arange(len(roots))
-        self.newest = self.branches = pd.DataFrame(
-            {"tree": trees, "level": -1, "parent": trees, "feature": -1, "bin": 0, "n0": roots[:, 0], "n1": roots[:, 1]}
-        )
-        self.open_sizes = self._splittable(roots)
+    def __init__(self, settings: ForestSettings, held_out: int, state: pd.DataFrame):
+        self.settings, self.held_out, self.first_tree = settings, held_out, int(state.first_tree.iloc[0])
+        self.newest = self.branches = state.drop(columns=["first_tree", *_FRONTIER]).reset_index(drop=True)
+        self.open_sizes = self._splittable(state[_FRONTIER].to_numpy())
 
     @property
     def most_branches_after_split(self) -> int:
         """The number of branches if every open one splits."""
         return len(self.branches) + np.count_nonzero(self.open_sizes[:, 0])
 
+    def state(self) -> pd.DataFrame:
+        """The branches with their frontier, from which growth can go on."""
+        return self.branches.assign(first_tree=self.first_tree, **dict(zip(_FRONTIER, self.open_sizes.T)))
+
     def _splittable(self, sizes: np.ndarray) -> np.ndarray:
         smallest = max(self.settings.min_split, 2 * self.settings.min_leaf)
         return sizes * ((sizes.min(axis=1) > 0) & (sizes.sum(axis=1) >= smallest))[:, None]
@@ -229,49 +232,77 @@ def fit_forests(
     held_out = held_out or [NO_FOLD] * len(settings)
     roots = _root_sizes(rows, max(each.n_trees for each in settings), sorted(set(held_out)))
 
-    waiting = [(forest, tree) for forest, each in enumerate(settings) for tree in range(each.n_trees)]
-    at_once, stored = len(waiting), []
-    while waiting:
-        growths = {}
-        for forest, members in groupby(waiting[:at_once], key=lambda member: member[0]):
-            trees, fold = [tree for _, tree in members], held_out[forest]
-            growths[forest] = _Growth(settings[forest], fold, trees[0], roots[fold][trees])
-        if _grow(rows, growths, n_features, seed, GROUP_BRANCHES if at_once > 1 else math.inf):
-            stored.append(materialize(rows.sparkSession.createDataFrame(_branch_table(growths))))
-            waiting = waiting[at_once:]
-        else:
-            at_once = math.ceil(at_once / 3)
-    branches = reduce(DataFrame.union, stored)
+    def resume(group: pd.DataFrame) -> dict[int, _Growth]:
+        return {n: _Growth(settings[n], held_out[n], state) for n, state in group.groupby("forest")}
+
+    def store(group: pd.DataFrame) -> DataFrame:
+        return materialize(rows.sparkSession.createDataFrame(pa.Table.from_pandas(group.reset_index())))
+
+    group = _as_group({n: _saplings(roots[held_out[n]][: each.n_trees]) for n, each in enumerate(settings)})
+    level, parked, finished = 0, [], []
+    while True:
+        growths = resume(group)
+        level = _grow(rows, growths, level, n_features, seed)
+        group = _as_group({n: growth.state() for n, growth in growths.items()})
+        if level is not None:
+            group, later = _halves(group)
+            parked.append((level, store(later)))
+            continue
+        finished.append(store(group.drop(columns=_FRONTIER)))
+        if not parked:
+            break
+        level, stored = parked.pop()
+        group = stored.toArrow().to_pandas().set_index(["forest", "branch"]).sort_index()
+    branches = reduce(DataFrame.union, finished)
     return [Forest(branches.where(F.col("forest") == forest).drop("forest")) for forest in range(len(settings))]
 
 
-def _grow(rows: DataFrame, growths: dict[int, _Growth], n_features: int, seed: int, max_branches: float) -> bool:
-    """Grow groups of trees to the end, unless they might outgrow `max_branches`; return whether they did end."""
-    levels = []
+def _saplings(roots: np.ndarray) -> pd.DataFrame:
+    """The state of trees that are only roots with these label counts."""
+    trees, counts = np.arange(len(roots)), dict(zip(("n0", "n1"), roots.T))
+    branches = pd.DataFrame({"tree": trees, "level": -1, "parent": trees, "feature": -1, "bin": 0, **counts})
+    return branches.assign(first_tree=0, **dict(zip(_FRONTIER, roots.T)))
+
+
+def _as_group(states: dict[int, pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(states, names=["forest", "branch"])
+
+
+def _halves(group: pd.DataFrame) -> list[pd.DataFrame]:
+    """Two groups with half of the trees each, in which trees and branches are numbered from 0 again."""
+
+    def renumbered(state: pd.DataFrame) -> pd.DataFrame:
+        skipped, parents = state.tree.iloc[0], state.index.get_level_values("branch").get_indexer(state.parent)
+        moved = state.assign(tree=state.tree - skipped, first_tree=state.first_tree + skipped, parent=parents)
+        return moved.reset_index(drop=True)
+
+    places = group.groupby(["forest", "tree"]).ngroup()
+    halves = (half for _, half in group.groupby(places > places.max() // 2))
+    return [_as_group({n: renumbered(state) for n, state in half.groupby("forest")}) for half in halves]
+
+
+def _grow(rows: DataFrame, growths: dict[int, _Growth], first_level: int, n_features: int, seed: int) -> int | None:
+    """Grow a group of trees to the end, or else return the level on which it might outgrow `GROUP_BRANCHES`."""
+    n_trees, levels = sum(growth.branches.tree.max() + 1 for growth in growths.values()), []
     try:
-        for level in range(max(growth.settings.max_depth for growth in growths.values())):
+        for level in range(first_level, max(growth.settings.max_depth for growth in growths.values())):
             draws = {number: growth.tried(level, n_features, seed) for number, growth in growths.items()}
             tried = {number: draw for number, draw in draws.items() if len(draw)}
             if not tried:
                 break
-            if sum(growth.most_branches_after_split for growth in growths.values()) > max_branches:
-                return False
+            if n_trees > 1 and sum(growth.most_branches_after_split for growth in growths.values()) > GROUP_BRANCHES:
+                return level
             # Each level's branches are sent once, and stay on the executors until the trees are done.
             levels.append(rows.sparkSession.sparkContext.broadcast({n: routing(growths[n].newest) for n in tried}))
             splits = _best_splits(rows, levels, {number: growths[number].task(draw) for number, draw in tried.items()})
             for number in tried:
                 growths[number].split(level, splits[splits.forest == number])
-        return True
+        return None
     finally:
         for sent in levels:
             sent.destroy()
 
 
-def _branch_table(growths: dict[int, _Growth]) -> pa.Table:
-    groups = [growth.branches.assign(forest=number, first_tree=growth.first_tree) for number, growth in growths.items()]
-    return pa.Table.from_pandas(pd.concat(groups).reset_index(names="branch"))
-
-
 def fit_random_forest(train: DataFrame, n_features: int, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
     """Grow one forest; see `fit_forests`."""
     return fit_forests(train, n_features, [settings])[0]
