@@ -1,13 +1,14 @@
 """Gradient-boosted trees for log loss over the whole vocabulary.
 
-MLlib's trees expand every row to the width of the vocabulary, which text cannot afford. Here the sparse
-weights are divided by word into groups. For each new tree, every group's task grows the best tree that its
-words allow, and the one that lowers the loss most is added. So every word, however rare, competes for every
-tree, and a tree costs one Spark job.
+MLlib's trees expand every row to the width of the vocabulary, which text cannot afford. Here the rows lie in
+bounded blocks, with their margins beside them. For each level of a tree, every block tallies gradients per
+branch, word and bin; a shuffle adds up the tallies by stripes of words; and each stripe offers its best cut per
+branch. So every split chooses among all words, and only those offers reach the calling process.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,13 +18,29 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import predicted_label
 from starsift.functions.numeric import sigmoid
-from starsift.kernels.boosting import Entries, Tree, grow_tree
-from starsift.kernels.forest import weight_bins
+from starsift.kernels.arrays import pack_arrays, unpack_arrays
+from starsift.kernels.boosting import (
+    CUT,
+    Block,
+    Tree,
+    add_tallies,
+    add_trees,
+    best_cuts,
+    grow_tree,
+    index_rows,
+    stripes_of,
+    tally,
+)
 from starsift.models.forest import leaf_sums, routing
-from starsift.operators.distribute import Blocks, number_rows
-from starsift.sources.scratch import materialize, scratch_scope
+from starsift.operators.distribute import Blocks
+from starsift.sources.scratch import Relay, scratch_scope
 from starsift.sources.workspace import Workspace
 
+# Non-zero weights in one block of rows.
+BLOCK_ENTRIES = 1_000_000
+# Margins are stored anew after this many trees. Until then, tasks add the newer trees as they go.
+TREES_PER_STORE = 20
+
 
 @dataclass(frozen=True, eq=False)
 class BoostedTrees:
@@ -52,43 +69,76 @@ class BoostedTrees:
         return BoostedTrees(folder.load("boosted_trees").toArrow().sort_by("branch").drop_columns("branch").to_pandas())
 
 
-def _by_word_group(rows: DataFrame, n_groups: int) -> DataFrame:
-    """A stored table with one row per group of words, which holds the bytes of their `Entries`."""
+def _each_block(blocks: DataFrame, work: Callable[[Block], list[bytes]]) -> DataFrame:
+    """(_block, place, arrays): each of the values that `work` makes of each block, with its place among them."""
+
+    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed in zip(batch["_block"], batch["arrays"]):
+                made = work(Block(*unpack_arrays(packed.as_py())))
+                places = np.arange(len(made), dtype=np.int32)
+                yield pa.record_batch({"_block": pa.repeat(number, len(made)), "place": places, "arrays": made})
+
+    return blocks.mapInArrow(over_blocks, "_block int, place int, arrays binary")
+
+
+def _offer_cuts(
+    blocks: DataFrame, stripes: Blocks, newer: Sequence[Tree], min_leaf_weight: float, branches: np.ndarray
+) -> np.ndarray:
+    """One pass: each stripe's best cut of each of `branches`, under the stored margins plus the `newer` trees."""
+    n_stripes = stripes.count
+
+    def count(block: Block) -> list[bytes]:
+        return [stripe.tobytes() for stripe in stripes_of(tally(add_trees(block, newer), branches), n_stripes)]
+
+    def choose(stripe: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part, np.int64).reshape(4, -1) for part in stripe["arrays"].to_pylist()]
+        return pa.table({"cuts": [best_cuts(add_tallies(parts), min_leaf_weight).tobytes()]})
+
+    by_stripe = stripes.group(_each_block(blocks, count).selectExpr("place AS _block", "arrays"))
+    return np.frombuffer(b"".join(cuts for (cuts,) in by_stripe.applyInArrow(choose, "cuts binary").collect()), CUT)
 
-    def pack(group: pa.Table) -> pa.Table:
-        features, rows = group["feature"].to_numpy(), group["row"].to_numpy().astype(np.int32)
-        bins = weight_bins(group["weight"].to_numpy())
-        order = np.lexsort((rows, -bins, features))
-        return pa.table([[column[order].tobytes()] for column in (features, bins, rows)], Entries._fields)
 
-    entries = Blocks(n_groups).deal(rows.select("row", F.explode("vector").alias("feature", "weight")), "feature")
-    groups = entries.repartitionById(n_groups, "_block").groupBy("_block")
-    return materialize(groups.applyInArrow(pack, "features binary, bins binary, rows binary"))
+def _with_trees(blocks: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    return _each_block(blocks, lambda block: [pack_arrays(add_trees(block, trees))]).drop("place")
 
 
-def _best_tree(groups: DataFrame, errors: np.ndarray, max_depth: int, min_leaf_weight: float) -> Tree:
-    shared = groups.sparkSession.sparkContext.broadcast(errors)
+def _boost(blocks: DataFrame, layout: Blocks, grow: Callable, n_trees: int, min_leaf_weight: float) -> list[Tree]:
+    """Grow the trees with a pass per level. Stripes are as many as blocks, so each gets one block's worth."""
+    states, trees, newer = Relay(), [], []
+    while len(trees) < n_trees:
+        blocks, newer = states.advance(_with_trees, blocks, newer), []
+        resident = layout.place(blocks).persist()
+        try:
+            for _ in range(min(TREES_PER_STORE, n_trees - len(trees))):
+                newer.append(grow(partial(_offer_cuts, resident, layout, newer, min_leaf_weight)))
+        finally:
+            resident.unpersist()
+        trees += newer
+    return trees
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in (row for batch in batches for row in batch.to_pylist()):
-            entries = Entries(*map(np.frombuffer, group.values(), (np.int64, np.int8, np.int32)))
-            gain, *arrays = grow_tree(entries, shared.value, max_depth, min_leaf_weight)
-            yield pa.record_batch([[gain], *([array.tobytes()] for array in arrays)], Tree._fields)
 
-    grown = groups.mapInArrow(grow, "gain double, branches binary, values binary, places binary")
-    try:
-        best = grown.orderBy(F.desc("gain"), "branches").first()
-    finally:
-        shared.destroy()
-    if best is None:
-        return grow_tree(Entries(*np.empty((3, 0), int)), errors, max_depth, min_leaf_weight)
-    branches = np.frombuffer(best.branches, np.int64).reshape(-1, 4)
-    return Tree(best.gain, branches, np.frombuffer(best.values), np.frombuffer(best.places, np.int16))
+def _boost_one_block(blocks: DataFrame, grow: Callable, n_trees: int, min_leaf_weight: float) -> list[Tree]:
+    """The same trees where one block holds all rows. Its tallies need no adding up, so its task goes straight on."""
 
+    def offer_cuts(block: Block, branches: np.ndarray) -> np.ndarray:
+        return best_cuts(tally(block, branches), min_leaf_weight)
 
-def _in_level_order(trees: list[pd.DataFrame]) -> pd.DataFrame:
+    def boost(block: Block) -> list[bytes]:
+        trees = []
+        for _ in range(n_trees):
+            trees.append(grow(partial(offer_cuts, block)))
+            block = add_trees(block, trees[-1:])
+        return [pack_arrays(tree) for tree in trees]
+
+    return [Tree(*unpack_arrays(tree.arrays)) for tree in sorted(_each_block(blocks, boost).collect())]
+
+
+def _in_level_order(trees: Sequence[Tree]) -> pd.DataFrame:
     """The branches of all trees as one table, numbered in the order that routing expects."""
-    joined = pd.concat(trees, keys=range(len(trees)), names=["tree", "own"]).reset_index()
+    columns = ["level", "parent", "feature", "bin"]
+    tables = [pd.DataFrame(tree.branches, columns=columns).assign(value=tree.values) for tree in trees]
+    joined = pd.concat(tables, keys=range(len(trees)), names=["tree", "own"]).reset_index()
     joined = joined.sort_values(["level", "tree", "feature"], ignore_index=True)
     numbers = pd.MultiIndex.from_frame(joined[["tree", "own"]])
     parents = numbers.get_indexer(pd.MultiIndex.from_frame(joined[["tree", "parent"]]))
@@ -96,26 +146,22 @@ def _in_level_order(trees: list[pd.DataFrame]) -> pd.DataFrame:
 
 
 def fit_boosted_trees(
-    train: DataFrame,
-    n_trees: int = 100,
-    max_depth: int = 6,
-    step: float = 0.3,
-    min_leaf_weight: float = 1.0,
-    word_groups: int = 8,
+    train: DataFrame, n_trees: int = 100, max_depth: int = 6, step: float = 0.3, min_leaf_weight: float = 1.0
 ) -> BoostedTrees:
-    """Boost on (row_key, label, vector). The result does not depend on how the rows are partitioned.
+    """Boost on (row_key, label, vector). The trees do not depend on the number of partitions, tasks or blocks.
 
-    A leaf's rows must have a summed p * (1 - p) of `min_leaf_weight`, which at the start is four rows. Their
-    labels and errors are held in one place, so the rows must be bounded, as `Dataset.limited` does.
+    A leaf's rows must have a summed p * (1 - p) of `min_leaf_weight`, which at the start is four rows.
     """
+    rows = train.select("row_key", "label", "vector")
+    n_rows, n_entries = rows.agg(F.count("*"), F.sum(F.size("vector") + 1)).first()
+    layout = Blocks.for_iteration(train.sparkSession, n_rows, n_entries, BLOCK_ENTRIES)
+
+    def pack(block: pa.Table) -> pa.Table:
+        return pa.table({"_block": block["_block"][:1], "arrays": [pack_arrays(index_rows(block))]})
+
+    blocks = layout.group(layout.deal(rows, "row_key").drop("row_key")).applyInArrow(pack, "_block int, arrays binary")
+    grow = partial(grow_tree, max_depth=max_depth, step=step)
+    if layout.count == 1:
+        return BoostedTrees(_in_level_order(_boost_one_block(blocks, grow, n_trees, min_leaf_weight)))
     with scratch_scope():
-        rows = materialize(number_rows(train.select("row_key", "label", "vector"), "row_key", "row"))
-        labels = rows.select("row", "label").toArrow().sort_by("row")["label"].to_numpy()
-        groups, margins, trees = _by_word_group(rows, word_groups), np.zeros(len(labels)), []
-        for _ in range(n_trees):
-            errors = (labels - 1 / (1 + np.exp(-margins))).astype(np.float32)
-            tree = _best_tree(groups, errors, max_depth, min_leaf_weight)
-            margins += step * tree.values[tree.places]
-            branches = pd.DataFrame(tree.branches, columns=["level", "parent", "feature", "bin"])
-            trees.append(branches.assign(value=step * tree.values))
-    return BoostedTrees(_in_level_order(trees))
+        return BoostedTrees(_in_level_order(_boost(blocks, layout, grow, n_trees, min_leaf_weight)))

@@ -1,16 +1,18 @@
 """The sentiment classifiers on small rows: against exact solutions, and through saving and loading."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from starsift.errors import MissingModelError
 from starsift.functions.text import WORDS
 from starsift.kernels.forest import BINS, bag_counts
-from starsift.models import forest
+from starsift.models import boosting, forest, logistic, partitioned_logistic
 from starsift.models.boosting import fit_boosted_trees
 from starsift.models.features import Dataset
 from starsift.models.forest import ForestSettings, fit_forests, fit_random_forest
@@ -71,7 +73,8 @@ def test_naive_bayes_matches_its_formula(separable):
     assert_rows(predicted.select("review_id", "probability"), list(enumerate(joint[:, 1] / joint.sum(axis=1))))
 
 
-def test_the_oversampled_fit_gives_every_term_its_optimal_coefficient(spark, odd_dir):
+@pytest.mark.parametrize("gathered", [logistic.MAX_GATHERED_TERMS, 0])
+def test_the_oversampled_fit_gives_every_term_its_optimal_coefficient(spark, odd_dir, gathered):
     data = production_data(Inputs(spark, odd_dir))
 
     def dense(table):
@@ -79,7 +82,8 @@ def test_the_oversampled_fit_gives_every_term_its_optimal_coefficient(spark, odd
         return pd.DataFrame(list(vectors), columns=range(data.space.size)).fillna(0).to_numpy(float), np.array(labels)
 
     (x, y), test = dense(data.balanced), data.test.orderBy("review_id")
-    model, exact = fit_logistic(data.balanced, data.space), newton_logistic(x, y, np.ones(len(y)))
+    model = fit_logistic(data.balanced, data.space, max_gathered_terms=gathered)
+    exact = newton_logistic(x, y, np.ones(len(y)))
     found = [probability for _, probability in rows(model.predict(test), "review_id", "probability")]
     assert found == pytest.approx(exact(dense(test)[0]), abs=1e-4)
 
@@ -89,6 +93,23 @@ def test_the_oversampled_fit_gives_every_term_its_optimal_coefficient(spark, odd
     assert not x.any(axis=0).all()
 
 
+def test_coefficients_in_several_blocks_reach_the_optimum_without_being_gathered(spark, noisy, monkeypatch):
+    (matrix, labels), train = noisy, vectors_of(spark, *noisy).selectExpr("label", "1D + label AS weight", "vector")
+    monkeypatch.setattr(partitioned_logistic, "BLOCK_ENTRIES", 200)
+    sizes, collect = [], type(train).collect
+
+    def counted(table):
+        sizes.append(len(found := collect(table)))
+        return found
+
+    monkeypatch.setattr(SparkContext, "broadcast", None)
+    with mock.patch.multiple(type(train), collect=counted, toArrow=None):
+        intercept, table = partitioned_logistic.fit_coefficients(train, 3.0, 100)
+    assert set(sizes) == {1}
+    found = 1 / (1 + np.exp(-intercept - matrix @ np.array(rows(table))[:, 1]))
+    assert found == pytest.approx(newton_logistic(matrix, labels, 1.0 + labels, 3.0)(matrix), abs=1e-4)
+
+
 def test_a_row_limit_keeps_the_class_shares_and_draws_the_same_rows_again(separable):
     limited = separable.limited(10)
     assert (limited.sizes.negative, limited.sizes.positive) == (2, 8)
@@ -118,10 +139,24 @@ def test_a_boosted_tree_takes_the_best_cuts_and_newton_steps(spark, noisy):
         leaves = [part for own in allowed for part in max(own, key=lambda parts: sum(map(worth, parts)))]
     margins = sum(leaf * 0.3 * (labels[leaf] - 0.5).sum() / (leaf.sum() / 4 + 1) for leaf in leaves)
 
-    predicted = fit_boosted_trees(train.repartition(5), n_trees=1, max_depth=2, word_groups=1).predict(train)
+    predicted = fit_boosted_trees(train.repartition(5), n_trees=1, max_depth=2).predict(train)
     assert_rows(predicted.select("review_id", "probability"), list(enumerate(1 / (1 + np.exp(-margins)))))
 
 
+def test_boosting_learns_a_label_that_two_words_decide_together(spark):
+    first, second = np.random.default_rng(0).random((2, 800)) < 0.5
+    train = vectors_of(spark, np.column_stack([first, second, np.ones(800)]) / 2, first ^ second)
+    assert fit_boosted_trees(train, n_trees=12).predict(train).where("prediction <> label").isEmpty()
+
+
+def test_boosted_trees_are_the_same_however_many_blocks_hold_the_rows(spark, noisy, monkeypatch):
+    train = vectors_of(spark, *noisy)
+    in_one_block = fit_boosted_trees(train, n_trees=3, max_depth=3).branches
+    monkeypatch.setattr(boosting, "BLOCK_ENTRIES", 200)
+    monkeypatch.setattr(boosting, "TREES_PER_STORE", 2)
+    assert fit_boosted_trees(train, n_trees=3, max_depth=3).branches.equals(in_one_block)
+
+
 def test_a_model_goes_live_only_when_it_is_saved_in_full(spark, separable, tmp_path):
     folder, model = Workspace(spark, tmp_path), fit_naive_bayes(separable.train, separable.space)
     assert model.save(folder).model_id == 1
@@ -190,12 +225,21 @@ def test_the_shared_forest_search_equals_fitting_each_setting(spark, noisy):
     assert_rows(shared, one_by_one.select(*shared.columns))
 
 
-def test_forests_grown_in_groups_that_fit_in_memory_are_the_same(spark, noisy, monkeypatch, tmp_path):
+def test_forests_grown_in_groups_are_the_same_and_no_level_is_grown_twice(spark, noisy, monkeypatch, tmp_path):
     train, settings = vectors_of(spark, *noisy), [ForestSettings(n_trees=4, max_depth=3), ForestSettings(2, 2)]
     together = fit_forests(train, 9, settings)
     monkeypatch.setattr(forest, "GROUP_BRANCHES", 20)
+    grown, split = [], forest._Growth.split
+
+    def noted(growth, level, splits):
+        grown.extend((growth.settings, growth.first_tree + tree, level) for tree in growth.branches.tree.unique())
+        split(growth, level, splits)
+
+    monkeypatch.setattr(forest._Growth, "split", noted)
     in_groups = fit_forests(train, 9, settings)
 
-    assert rows(in_groups[0].branches.select("first_tree").distinct()) == [(0,), (2,)]
+    assert len(grown) == len(set(grown)) == 4 * 3 + 2 * 2
+    sizes = [size for _, size in in_groups[0].branches.groupBy("first_tree").count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 20
     for whole, grouped in zip(together, in_groups):
         assert_rows(grouped.save(Workspace(spark, tmp_path)).predict(train), whole.predict(train), tolerance=1e-12)
