@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import MAX_STARS, NEGATIVE, POSITIVE
-from starsift.operators import profiling
+from starsift.operators import phrases, profiling
+from starsift.operators.distribute import top_k
 from starsift.operators.metrics import stack
 from starsift.operators.prepare import reviews_with_sentiment
 from starsift.plans.inputs import Inputs
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.workspace import Workspace
 
 __all__ = [
@@ -17,6 +18,8 @@ __all__ = [
     "length_histogram",
     "value_shares",
     "top_words_by_sentiment",
+    "word_cloud_terms",
+    "sentiment_phrases",
     "matrix_shapes",
     "approx_review_profile",
     "approx_frequent_terms",
@@ -83,6 +86,28 @@ def top_words_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_words(inputs.clean(inputs.reviews))
 
 
+def _counts_by_sentiment(inputs: Inputs) -> DataFrame:
+    cleaned = reviews_with_sentiment(inputs.clean(inputs.reviews), POSITIVE, NEGATIVE)
+    with scratch_scope() as keep:
+        return keep(phrases.count_words_and_pairs(cleaned, inputs.stop_words, "sentiment"))
+
+
+def word_cloud_terms(
+    spark: SparkSession, data_dir: str, k: int = 100, min_score: float = phrases.MIN_PHRASE_SCORE
+) -> DataFrame:
+    """List the largest terms of the positive and of the negative word cloud, with plurals folded and phrases found."""
+    counts = _counts_by_sentiment(Inputs(spark, data_dir))
+    terms = phrases.cloud_terms(counts, phrases.find_phrases(counts, "sentiment", min_score), "sentiment")
+    return top_k(terms, ["sentiment"], [F.desc("n"), "term"], k).select("sentiment", "rank", "term", "n")
+
+
+def sentiment_phrases(spark: SparkSession, data_dir: str, min_score: float = phrases.MIN_PHRASE_SCORE) -> DataFrame:
+    """List every word pair that positive or negative reviews use more than chance explains, with the evidence."""
+    found = phrases.find_phrases(_counts_by_sentiment(Inputs(spark, data_dir)), "sentiment", min_score)
+    phrase = F.concat_ws(" ", "first", "second").alias("phrase")
+    return found.where("n > expected").select("sentiment", phrase, "n", "expected", "score")
+
+
 def matrix_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report size and density of the train and test rating matrices and of the review-term matrix."""
     inputs = Inputs(spark, data_dir)
