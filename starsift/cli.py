@@ -47,6 +47,8 @@ _OPTION_HELP = {
     "requests_dir": "folder where Parquet files of requests land (default: replay the table)",
     "changes_dir": "folder where Parquet files of changes land (default: replay the table)",
     "max_train_rows": "most labelled reviews to fit on; all are scored (default: %(default)s)",
+    "exact_neighbours": "oversample towards the true nearest neighbours, whatever the search costs",
+    "tagger_dir": "output folder of an earlier run, whose tagger to apply",
     "keep_running": "wait for more files instead of stopping when all have been handled",
     "user": "answer for this one name only",
     "csv_file": "the file to import (default: reviews.csv in the data folder)",

@@ -1,5 +1,6 @@
 """Tokens, word classes and terms of review text."""
 
+import re
 import string
 from collections.abc import Callable, Collection
 
@@ -13,6 +14,7 @@ WORDS, WORDS_AND_PAIRS = (1, 1), (1, 2)
 # Word classes by the first letter of a Penn Treebank tag; every other tag counts as a noun.
 DEFAULT_TAG = "NN"
 NOUN = "n"
+WORD_CLASSES = ("a", "n", "r", "v")
 POS_BY_TAG_INITIAL = {"J": "a", "V": "v", "R": "r"}
 
 # WordNet's regular inflections per word class, as (ending, ending of the base form).
@@ -33,6 +35,12 @@ SUFFIX_REWRITES = {
     "r": (),
 }
 
+# Marks that are words of their own wherever they stand, the endings of English contractions, and the fused
+# words that part after their third letter.
+MARKS = ',:;@#$%&?!*()[]{}<>"«»“”‘’„'
+CONTRACTED_ENDINGS = ("n't", "'s", "'m", "'d", "'ll", "'re", "'ve")
+FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
+
 
 def combine_title_text(title: Column, text: Column) -> Column:
     """Title, one space, then the body, with nulls read as empty."""
@@ -64,6 +72,23 @@ def content_tokens(text: Column, stop_words: Collection[str]) -> Column:
     return drop_numeric_tokens(drop_short_tokens(remove_stop_words(tokenize(text), stop_words), 1))
 
 
+def treebank_words(text: Column) -> Column:
+    """The words of a lower-case text, with punctuation and the parts of contractions as words of their own.
+
+    Besides `MARKS`, that is a run of full stops, a double hyphen, and a full stop that ends a word. So `can't,really`
+    gives `ca`, `n't`, `,` and `really`, while `well-made`, `and/or` and `a.m` stay whole.
+    """
+    cuts = {
+        r"\p{IsWhite_Space}": " ",
+        rf"[{re.escape(MARKS)}]|\.\.+|--|\.(?![^ ])": " $0 ",
+        rf"(?:{'|'.join(CONTRACTED_ENDINGS)})(?![^ ])": " $0",
+        rf"(?<![^ ])(?=(?:{'|'.join(FUSED_WORDS)})(?![^ ]))...": "$0 ",
+    }
+    for pattern, spaced in cuts.items():
+        text = F.regexp_replace(text, pattern, spaced)
+    return F.array_remove(F.split(text, " "), "")
+
+
 def coarse_pos(tag: Column) -> Column:
     """The word class of a tag: `a` (adjective), `v` (verb), `r` (adverb) or `n` (noun)."""
     classes = [F.when(tag.startswith(initial), pos) for initial, pos in POS_BY_TAG_INITIAL.items()]

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.text import DEFAULT_TAG, coarse_pos, suffix_rewrites
+from starsift.functions.text import DEFAULT_TAG, WORD_CLASSES, coarse_pos, suffix_rewrites
 from starsift.operators.distribute import collect_bounded
 
 # Rows of the three dictionaries together up to which they are broadcast; WordNet has about 160,000.
@@ -46,7 +46,7 @@ class Lexicon:
 
 
 def tag_tokens(tokens: DataFrame, tags: DataFrame, default: str = DEFAULT_TAG) -> DataFrame:
-    """Add each `token`'s usual `tag` and its word class `pos`. Context plays no role."""
+    """Add each `token`'s usual `tag` and its word class `pos`. For classes by context, see `models.tagger`."""
     tagged = tokens.join(tags.select("token", "tag"), "token", "left").fillna({"tag": default})
     return tagged.withColumn("pos", coarse_pos(F.col("tag")))
 
@@ -58,6 +58,10 @@ def lemmatize(tagged: DataFrame, lemmas: DataFrame, exceptions: DataFrame) -> Da
     rewrites. The shortest that is known for the word class wins, ties in code point order. Without a known
     candidate the token stands.
     """
+    return _with_known_lemma(tagged, lemmas, exceptions).withColumn("lemma", F.coalesce("lemma", "token"))
+
+
+def _with_known_lemma(tagged: DataFrame, lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
     irregular = exceptions.groupBy("token", "pos").agg(F.collect_set("lemma").alias("irregular"))
     forms = F.coalesce("irregular", suffix_rewrites(F.col("token"), F.col("pos")))
     known = lemmas.select(F.col("lemma").alias("form"), "pos", F.struct(F.length("lemma"), "lemma").alias("known"))
@@ -66,5 +70,21 @@ def lemmatize(tagged: DataFrame, lemmas: DataFrame, exceptions: DataFrame) -> Da
         .withColumn("form", F.explode(F.array_append(forms, F.col("token"))))
         .join(known, ["form", "pos"], "left")
         .groupBy(*tagged.columns)
-        .agg(F.coalesce(F.min("known").lemma, "token").alias("lemma"))
+        .agg(F.min("known").lemma.alias("lemma"))
+    )
+
+
+def possible_classes(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """(token, pos, lemma): every word class that each distinct `token` can have, with its base form under it.
+
+    Those are the class of its listed tag and the classes that know a base form for it; failing both, all classes.
+    """
+    usual = tokens.join(lexicon.tags.select("token", coarse_pos(F.col("tag")).alias("usual")), "token", "left")
+    each = usual.withColumn("pos", F.explode(F.lit(list(WORD_CLASSES))))
+    attested = F.expr("lemma IS NOT NULL OR pos <=> usual")
+    return (
+        _with_known_lemma(each, lexicon.lemmas, lexicon.exceptions)
+        .withColumn("possible", attested == F.max(attested).over(Window.partitionBy("token")))
+        .where("possible")
+        .select("token", "pos", F.coalesce("lemma", "token").alias("lemma"))
     )

@@ -66,7 +66,8 @@ class TermLookup:
     @cached_property
     def broadcast(self) -> Broadcast | None:
         """The whole table on every executor, or None if it is too large."""
-        size = self.table.agg(F.sum(F.octet_length("term") + 8 * len(self.table.columns))).first()[0] or 0
+        texts = F.concat_ws("", *(name for name, kind in self.table.dtypes if kind == "string"))
+        size = self.table.agg(F.sum(F.octet_length(texts) + 8 * len(self.table.columns))).first()[0] or 0
         if size > MAX_BROADCAST_BYTES:
             return None
         return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().sort_by(self.table.columns[0]))

@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.text import combine_title_text, word_count
+from starsift.functions.text import combine_title_text, remove_stop_words, treebank_words, word_count
+from starsift.models.tagger import Tagger, fit_tagger, token_readings
 from starsift.operators.cleaning import token_text
 from starsift.operators.distribute import widen
 from starsift.operators.lemmas import lemmatize, tag_tokens
 from starsift.operators.profiling import preview
+from starsift.operators.tfidf import apply_tfidf, fit_tfidf
 from starsift.plans.inputs import Inputs
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.workspace import Workspace
 
-__all__ = ["clean_reviews", "review_tokens", "token_lemmas", "preview_reviews"]
+__all__ = [
+    "clean_reviews",
+    "review_tokens",
+    "token_lemmas",
+    "preview_reviews",
+    "tag_reviews_in_context",
+    "split_contractions",
+]
 
 
 def _full_text() -> Column:
@@ -53,3 +62,36 @@ def preview_reviews(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     first = materialize(preview(inputs.labelled.select("sentiment", "review_id"), "review_id", n, by=["sentiment"]))
     shown = inputs.clean(inputs.reviews.join(first.drop("sentiment"), "review_id"))
     return shown.select("sentiment", "position", "review_id", "item_id", "user_id", "rating", "full_text", "clean_text")
+
+
+def tag_reviews_in_context(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tagger_dir: str | None = None
+) -> DataFrame:
+    """Tag and lemmatize every review by each word's context, and store the result as `cleaned_reviews`.
+
+    The tagger is learned from all reviews and the dictionaries, stored as `tagger`, and applied as read back.
+    With `tagger_dir`, the one that an earlier run stored there is applied instead.
+    """
+    inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    reviews = widen(inputs.reviews, "review_id").withColumn("tokens", token_text(_full_text(), inputs.stop_words))
+    with scratch_scope():
+        tokenized = materialize(reviews.select("review_id", "item_id", "sentiment", "tokens"))
+        readings = token_readings(tokenized, inputs.lexicon)
+        tagger = Tagger.load(Workspace(spark, tagger_dir)) if tagger_dir else fit_tagger(tokenized, readings).save(out)
+        return out.save("cleaned_reviews", tagger.tag(tokenized, readings)).drop("item_id", "sentiment")
+
+
+def split_contractions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cut contractions and inner punctuation of the cleaned reviews into words, and weigh terms made of those.
+
+    Stores the `review_words`, the `vocabulary` of their words and word pairs, and each review's `term_weights`.
+    """
+    inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    pieces = remove_stop_words(treebank_words(F.col("clean_text")), inputs.stop_words).alias("pieces")
+    cut = inputs.clean(inputs.labelled).select("review_id", pieces)
+    joined = cut.selectExpr("review_id", "array_join(pieces, ' ') AS words", "size(pieces) AS n_words")
+    split = out.save("review_words", joined)
+    docs = split.select("review_id", F.col("words").alias("clean_text"))
+    vocabulary = out.save("vocabulary", fit_tfidf(docs, inputs.words_and_pairs))
+    out.save("term_weights", apply_tfidf(docs, vocabulary, inputs.words_and_pairs))
+    return split
