@@ -72,6 +72,12 @@ def verify_products(left: DataFrame, right: DataFrame, pairs: DataFrame) -> Data
     return terms.groupBy(*ITEM_PAIR).agg(F.count("*").alias("n_common"), F.expr("sum(value * other_value) AS dot"))
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row of (item_id, other_item_id, ...) as it is, and with the two items swapped."""
+    directions = "stack(2, item_id, other_item_id, other_item_id, item_id) AS (item_id, other_item_id)"
+    return pairs.selectExpr(directions, *pairs.drop(*ITEM_PAIR).columns)
+
+
 def strongest_products(left: DataFrame, right: DataFrame, depth: int, draws: int) -> DataFrame:
     """The `verify_products` of about each item's `depth` greatest dot products with other items.
 
@@ -100,8 +106,5 @@ def similar_item_pairs(cells: DataFrame, min_similarity: float) -> DataFrame:
     estimates = estimate_products(units.withColumn("rate", F.lit(OVERSAMPLING / min_similarity)), units)
     survivors = estimates.where("item_id < other_item_id").where(F.col("estimate") >= SURVIVAL_SHARE * min_similarity)
     verified = verify_products(units, units, materialize(survivors))
-    return verified.where(rank_key("dot") >= rank_key(F.lit(min_similarity))).selectExpr(
-        "stack(2, item_id, other_item_id, other_item_id, item_id) AS (item_id, other_item_id)",
-        "n_common",
-        "least(dot, 1D) AS similarity",
-    )
+    similar = both_ways(verified.where(rank_key("dot") >= rank_key(F.lit(min_similarity))))
+    return similar.selectExpr(*ITEM_PAIR, "n_common", "least(dot, 1D) AS similarity")
