@@ -1,21 +1,22 @@
-"""Factor models of ratings, fitted by MLlib's alternating least squares."""
+"""Factor models of ratings, fitted by alternating least squares.
+
+MLlib's solver gathers all cells of a user or an item in one task, which a best-seller would swamp. Here each key's
+normal equations are an ordinary aggregate, summed in the map tasks, so that a key of any size is solved exactly.
+"""
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import MAX_STARS, MIN_STARS
 from starsift.functions.numeric import array_sum
 from starsift.operators.candidates import CANDIDATES, multiply_and_rank
-from starsift.operators.distribute import iteration_partitions, number_rows, pin, spread, top_k
+from starsift.operators.distribute import spread, top_k
 from starsift.operators.ratings import CELL
-from starsift.session import run_together
-from starsift.sources.scratch import enable_checkpoints, materialize
+from starsift.sources.scratch import Relay, materialize
 from starsift.sources.workspace import Workspace
 
 FACTORS = 10
@@ -26,9 +27,10 @@ RATING_PENALTY = 0.5
 CHOICE_PENALTY = 0.5
 # Items whose factors are broadcast at a time.
 ITEM_BLOCK = 1 << 16
-# Cells of one user or item that a single task fits.
-SHARD_CELLS = 1 << 20
+# Times that the users' factors, and then the items', are solved for.
+SWEEPS = 5
 
+_TRIANGLE = np.triu_indices(FACTORS)
 _MIDDLE = (MIN_STARS + MAX_STARS) / 2
 
 
@@ -104,44 +106,44 @@ class FactorModel:
         return FactorModel(mean, folder.load("user_factors"), folder.load("item_factors"))
 
 
-def _numbered_shards(cells: DataFrame, key: str) -> DataFrame:
-    """(key, shards, shard, number): one numbered row per key, or several for a key with very many cells."""
-    sizes = cells.groupBy(key).agg(F.ceil(F.count("*") / SHARD_CELLS).alias("shards"))
-    shards = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    keyed = materialize(shards).withColumn("both", F.struct(key, "shard"))
-    return materialize(number_rows(keyed, "both", "number").drop("both"))
+def _summed_squares(weight: str) -> Column:
+    """The upper triangle of the sum of `weight` times the outer product of `factors` with itself."""
+    sums = (f"sum({weight} * factors[{row}] * factors[{column}])" for row, column in zip(*_TRIANGLE))
+    return F.expr(f"array({', '.join(sums)})")
 
 
-def _with_number(cells: DataFrame, shards: DataFrame, key: str) -> DataFrame:
-    """Add `<key>_number`, the number of the shard that each cell is dealt to."""
-    crowded = pin(shards.where("shards > 1 AND shard = 0").select(key, "shards"))
-    shard = F.pmod(F.xxhash64(*CELL), F.coalesce("shards", F.lit(1)))
-    dealt = cells.join(crowded, key, "left").select(*cells.columns, shard.alias("shard"))
-    return dealt.join(shards, [key, "shard"]).select(*cells.columns, F.col("number").alias(f"{key}_number"))
+def _solve_for(key: str, cells: DataFrame, others: DataFrame, penalty: float, implicit: bool) -> DataFrame:
+    """(key, factors) that fit the `target` of the cells best, given the factors of the `others`.
 
+    If `implicit`, every pair is to be predicted, as 1 with a cell and as 0 without, and the target adds to a cell's
+    weight. The penalty counts once per cell. Single precision hides the order in which tasks added things up.
+    """
+    everywhere, (rows, columns) = others.agg(_summed_squares("1D")).first()[0] if implicit else 0.0, _TRIANGLE
 
-def _factorize(cells: DataFrame, learner: ALS) -> list[DataFrame]:
-    """(user_id, factors) and (item_id, factors) for cells with a `target`.
+    @F.arrow_udf("array<float>")
+    def solve(squares: pa.Array, pulls: pa.Array, n_cells: pa.Array) -> pa.Array:
+        sums, matrices = squares.flatten().to_numpy().reshape(-1, len(rows)), np.empty((len(pulls), FACTORS, FACTORS))
+        ridges = np.outer(penalty * n_cells.to_numpy(), rows == columns)
+        matrices[:, rows, columns] = matrices[:, columns, rows] = sums + everywhere + ridges
+        solved = np.linalg.solve(matrices, pulls.flatten().to_numpy().reshape(-1, FACTORS, 1)).astype(np.float32)
+        return pa.ListArray.from_arrays(np.arange(len(pulls) + 1, dtype=np.int32) * FACTORS, solved.ravel())
+
+    weight, wanted = ("target", "(1 + target)") if implicit else ("1D", "target")
+    pulls = F.expr(f"array({', '.join(f'sum({wanted} * factors[{n}])' for n in range(FACTORS))})")
+    equations = cells.join(others, others.columns[0]).groupBy(key).agg(_summed_squares(weight), pulls, F.count("*"))
+    return equations.toDF(key, "squares", "pulls", "n").select(key, solve("squares", "pulls", "n").alias("factors"))
 
-    MLlib solves for each user and item in a single task, so one with very many cells takes part as several
-    shards. Shards each predict the same stars but only their share of the choices, so their factors are
-    then averaged or added.
-    """
-    spark, n_cells = cells.sparkSession, cells.count()
-    if not n_cells:
-        return [cells.select(key, F.array().cast("array<double>").alias("factors")) for key in CELL]
-    enable_checkpoints(spark)
-    users, items = run_together(spark, *(partial(_numbered_shards, cells, key) for key in CELL))
-    numbered = _with_number(_with_number(cells, users, "user_id"), items, "item_id")
-    learner.setParams(rank=FACTORS, userCol="user_id_number", itemCol="item_id_number", ratingCol="target")
-    fitted = learner.setNumBlocks(iteration_partitions(spark, n_cells)).fit(materialize(numbered.drop(*CELL)))
 
-    combine = F.sum if learner.getImplicitPrefs() else F.avg
-    merged = F.array(*(combine(F.col("features")[place]) for place in range(FACTORS))).alias("factors")
-    return [
-        shards.join(factors.withColumnRenamed("id", "number"), "number").groupBy(key).agg(merged)
-        for key, shards, factors in zip(CELL, (users, items), (fitted.userFactors, fitted.itemFactors))
-    ]
+def _factorize(cells: DataFrame, penalty: float, implicit: bool, seed: int) -> list[DataFrame]:
+    """(user_id, factors) and (item_id, factors) for stored cells with a `target`."""
+    if cells.isEmpty():
+        return [cells.select(key, F.array().cast("array<double>").alias("factors")) for key in CELL]
+    start = F.expr(f"transform(sequence(1, {FACTORS}), n -> xxhash64({seed}, n, item_id) / pow(2, 64)) AS factors")
+    items, sides = cells.select("item_id").distinct().select("item_id", start), Relay(n_kept=2)
+    for _ in range(SWEEPS):
+        users = sides.advance(_solve_for, "user_id", cells, items, penalty, implicit)
+        items = sides.advance(_solve_for, "item_id", cells, users, penalty, implicit)
+    return [side.withColumn("factors", F.col("factors").cast("array<double>")) for side in (users, items)]
 
 
 def _offsets(cells: DataFrame, mean: float) -> dict[str, DataFrame]:
@@ -163,12 +165,11 @@ def fit_rating_factors(cells: DataFrame, seed: int = 0) -> FactorModel:
         .join(offsets["item_id"].toDF("item_id", "item_offset"), "item_id")
         .select(*CELL, (F.expr("rating - user_offset - item_offset") - mean).alias("target"))
     )
-    factors = _factorize(materialize(residuals), ALS(regParam=RATING_PENALTY, seed=seed))
+    factors = _factorize(materialize(residuals), RATING_PENALTY, implicit=False, seed=seed)
     return FactorModel(mean, *(offsets[key].join(side, key) for key, side in zip(CELL, factors)))
 
 
 def fit_choice_factors(cells: DataFrame, seed: int = 0) -> FactorModel:
     """Predict which items a user rates at all, with stars as confidence (Hu, Koren and Volinsky, ICDM 2008)."""
-    learner = ALS(implicitPrefs=True, regParam=CHOICE_PENALTY, seed=seed)
-    factors = _factorize(cells.selectExpr(*CELL, "rating AS target"), learner)
+    factors = _factorize(cells.selectExpr(*CELL, "rating AS target"), CHOICE_PENALTY, implicit=True, seed=seed)
     return FactorModel(0.0, *(side.selectExpr(key, "0d AS offset", "factors") for key, side in zip(CELL, factors)))

@@ -32,13 +32,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterative learners cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def unused_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other call returns."""
     return f"{shared_folder(spark)}/starsift-{purpose}-{uuid.uuid4().hex}"

@@ -29,28 +29,22 @@ def test_the_best_unrated_items_are_exact_for_any_block_size(spark, monkeypatch,
     assert_rows(found, [(*place, score / 1e9) for *place, score in expected])
 
 
-def test_a_best_seller_fitted_in_shards_predicts_as_it_does_whole(spark, monkeypatch):
+def test_a_best_seller_spread_over_many_tasks_predicts_as_it_does_in_one(spark, monkeypatch):
+    monkeypatch.setattr(factors, "SWEEPS", 2)
     cells = cells_of(spark, random_ratings(1, n_users=400))
-    whole = fit_rating_factors(cells).predict(cells).toPandas()
-    monkeypatch.setattr(factors, "SHARD_CELLS", 100)
-    sharded = fit_rating_factors(cells).predict(cells).toPandas()
-
-    assert len(sharded) == len(whole) and not sharded.cold.any()
-    errors = [np.linalg.norm(fit.prediction - fit.rating) for fit in (whole, sharded)]
-    assert errors[1] == pytest.approx(errors[0], rel=0.2)
-
-
-def test_the_shards_of_a_best_seller_add_up_to_its_whole_appeal(spark, monkeypatch):
-    cells = cells_of(spark, random_ratings(1, n_users=400))
-
-    def appeal():
-        model = fit_choice_factors(cells)
-        users = np.array([row.factors for row in model.users.collect()])
-        return (users @ model.items.where("item_id = 'p0'").first().factors).mean()
-
-    whole = appeal()
-    monkeypatch.setattr(factors, "SHARD_CELLS", 100)
-    assert 0.7 * whole < appeal() < 2 * whole
+    whole, scattered = (fit_rating_factors(cells.repartition(n)).predict(cells) for n in (1, 7))
+    assert_rows(scattered, whole)
+    assert whole.where("cold").isEmpty()
+
+
+def test_a_best_seller_s_factors_solve_its_whole_least_squares_problem(spark, monkeypatch):
+    monkeypatch.setattr(factors, "SWEEPS", 2)
+    ratings = random_ratings(1, n_users=400)
+    model = fit_choice_factors(cells_of(spark, ratings).repartition(7))
+    users, stars = pd.DataFrame(dict(model.users.drop("offset").collect()))[ratings.index].to_numpy(), ratings.p0.values
+    ridge = factors.CHOICE_PENALTY * np.count_nonzero(stars) * np.eye(FACTORS)
+    exact = np.linalg.solve(users * (1 + stars) @ users.T + ridge, users @ ((1 + stars) * (stars > 0)))
+    assert model.items.where("item_id = 'p0'").first().factors == pytest.approx(exact, abs=1e-6)
 
 
 def test_every_test_cell_gets_the_same_prediction_on_each_run(spark, odd_dir):
