@@ -47,8 +47,13 @@ def lookup_top_five(
     if lists_dir is None:
         run_together(spark, lambda: inputs.train_cells, lambda: stored.save("catalog", item_catalog(inputs.reviews)))
         run_together(spark, *(partial(store_lists, name) for name in SCORERS))
-    lists = stack({name: stored.load(f"{name}_lists") for name in SCORERS if method in (None, name)}, "method")
-    answers = inputs.requests(user).join(lists if user is None else scores_for_users(lists, user), "user_id")
+    requests = inputs.requests(user)
+
+    def answer(name: str) -> DataFrame:
+        lists = stored.load(f"{name}_lists")
+        return requests.join(lists if user is None else scores_for_users(lists, user), "user_id")
+
+    answers = stack({name: answer(name) for name in SCORERS if method in (None, name)}, "method")
     named = attach_item_names(answers, stored.load("catalog"))
     return named.select("request_id", "user_id", "method", "rank", "item_id", "item_name", "score")
 

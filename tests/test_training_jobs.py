@@ -37,6 +37,7 @@ def area_under_curve(scored):
     [
         (training.train_logistic_unbalanced, 1, "study_split", False),
         (training.train_logistic_weighted, 2, "sentiment_split", True),
+        (training.train_logistic_partitioned, 2, "sentiment_split", True),
     ],
 )
 def test_logistic_regression_reaches_the_optimum(spark, odd_dir, job, longest, split, weighted):

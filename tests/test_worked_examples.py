@@ -40,6 +40,29 @@ BAD_LID = math.hypot(COMMON_IDF, RARE_IDF, RARE_IDF)
 FIRST_WEEK, SECOND_WEEK = date(2024, 1, 1), date(2024, 1, 8)
 
 EXPECTED = {
+    "preview_reviews": [
+        ("Negative", 1, TRAIN[2], "A", "bob", 4, " bad", "bad"),
+        ("Negative", 2, TRAIN[5], "D", "cat", 4, " bad lid", "bad lid"),
+        ("Positive", 1, TRAIN[0], "A", "ann", 3, " good", "good"),
+        ("Positive", 2, TRAIN[1], "B", "ann", 4, " good", "good"),
+        ("Positive", 3, TRAIN[3], "C", "bob", 3, " good", "good"),
+        ("Positive", 4, TRAIN[4], "B", "cat", 3, " bad", "bad"),
+        ("Positive", 5, TEST[6], "C", "ann", 5, " good", "good"),
+    ],
+    "matrix_shapes": [
+        ("train_ratings", 3, 4, 6, 0.5),
+        ("test_ratings", 3, 3, 4, 4 / 9),
+        ("review_terms", 10, 4, 12, 0.3),
+    ],
+    # The model study holds out "bad lid" and one "good". That leaves one negative review and seven positive ones.
+    "naive_bayes_likelihoods": [
+        (term, label, weight, math.log((weight + 1) / (n_reviews + 3)), math.log(n_reviews / 8))
+        for label, n_reviews, weights in ((0, 1, (0.0, 1.0, 0.0)), (1, 7, (6.0, 1.0, 0.0)))
+        for term, weight in zip(("good", "bad", "lid"), weights)
+    ],
+    "approx_item_similarity": [
+        (*pair, 1, cosine) for two, cosine in (("AB", 0.48), ("AC", 0.8), ("BD", 0.6)) for pair in (two, two[::-1])
+    ],
     "backtest_recommendations": [("ann", 2, 1, 1, 1), ("bob", 1, 1, 0, None)],
     "recommend_with_fallback": [
         ("ann", 1, "C", "personal", 1.0),
