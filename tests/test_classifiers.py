@@ -104,7 +104,7 @@ def test_coefficients_in_several_blocks_reach_the_optimum_without_being_gathered
 
     monkeypatch.setattr(SparkContext, "broadcast", None)
     with mock.patch.multiple(type(train), collect=counted, toArrow=None):
-        intercept, table = partitioned_logistic.fit_coefficients(train, 3.0, 100)
+        intercept, table = partitioned_logistic.fit_coefficients(train, 3.0, logistic.TOLERANCE, 100)
     assert set(sizes) == {1}
     found = 1 / (1 + np.exp(-intercept - matrix @ np.array(rows(table))[:, 1]))
     assert found == pytest.approx(newton_logistic(matrix, labels, 1.0 + labels, 3.0)(matrix), abs=1e-4)
