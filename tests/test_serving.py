@@ -141,7 +141,7 @@ def test_newcomers_change_neither_the_recommender_nor_each_other(
 
 
 def test_a_winner_made_of_trees_is_deployed_and_served(spark, odd_dir, tmp_path, monkeypatch):
-    def study_that_a_forest_wins(spark, data_dir, output_dir, max_train_rows):
+    def study_that_a_forest_wins(spark, data_dir, output_dir, max_train_rows, exact_neighbours):
         data = study_data(Inputs(spark, data_dir))
         forest = fit_random_forest(data.balanced, data.space.size, ForestSettings(9, 3, max_features=200))
         save_model(forest, data.space, Workspace(spark, output_dir).child("winner"))

@@ -1,5 +1,7 @@
 """Stored tables, scratch space and schema checks."""
 
+import os
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,7 +13,7 @@ from starsift.errors import ConfigurationError, MissingTableError, SchemaError
 from starsift.session import default_settings
 from starsift.sources import filesystem, tables
 from starsift.sources.schemas import read_input
-from starsift.sources.scratch import materialize, scratch_scope, shared_folder
+from starsift.sources.scratch import Relay, materialize, scratch_scope, shared_folder
 from starsift.sources.tables import KeyedTable, Table, few_rows, load_table, save_table
 from starsift.sources.workspace import fingerprint
 from tests.helpers import rows
@@ -116,3 +118,28 @@ def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
     with default_settings(spark, {chosen: "99", untouched: "7"}):
         assert (spark.conf.get(chosen), spark.conf.get(untouched)) == ("3", "7")
     assert spark.conf.get(untouched, None) is None
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.limit.scaleUpFactor"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(default_settings(spark, {name: "7"}))
+    first.close()
+    assert spark.conf.get(name) == "7"
+    second.close()
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_relay_keeps_only_its_last_state_and_none_of_the_working_tables(spark):
+    def doubled(state):
+        return materialize(state).selectExpr("2 * id AS id")
+
+    before = set(os.listdir(shared_folder(spark)))
+    with scratch_scope():
+        relay, state = Relay(), spark.range(1, 2)
+        for _ in range(3):
+            state = relay.advance(doubled, state)
+        assert rows(state) == [(8,)]
+        assert len(set(os.listdir(shared_folder(spark))) - before) == 1
+    assert set(os.listdir(shared_folder(spark))) == before
