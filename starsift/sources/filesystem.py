@@ -96,8 +96,8 @@ class TemporaryFolder:
         self._storage.delete(self._location, True)
         self._storage.cancelDeleteOnExit(self._location)
 
-    def publish_partitions(self, column: str, folder: str) -> int:
-        """Move the one file of each partition into `folder`, named by its value; then go, and say how many."""
+    def publish_partitions(self, column: str, folder: str) -> None:
+        """Move the one file of each partition into `folder`, named by its value, and remove what is left."""
         parts = self._storage.globStatus(self._path_type(f"{literal(self.path)}/{column}=*/part-*")) or ()
         for part in parts:
             source = part.getPath()
@@ -105,4 +105,3 @@ class TemporaryFolder:
             if not self._storage.rename(source, self._path_type(f"{folder}/{name}")):
                 raise OSError(f"cannot move {name} into {folder}")
         self.remove()
-        return len(parts)
