@@ -66,13 +66,6 @@ class Vocabulary:
         self._whole = PerfectHash(self.tokens.take(self._ids))
         self._merged = self._merged_ids = pa.array([], pa.binary())
 
-    @classmethod
-    def from_file(cls, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read lines of a base64 token and its rank; by default from `DEFAULT_RANKS` in the folder TOKENIZER_DIR."""
-        lines = Path(rank_file or tokenizer_path(DEFAULT_RANKS)).read_bytes().splitlines()
-        entries = map(bytes.split, filter(None, lines))
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
-
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
         return dict(zip(self.tokens.take(self._ids).to_pylist(), self._ids.tolist()))
@@ -104,6 +97,12 @@ class Vocabulary:
         return cut_bytes(ids, offsets[split.offsets.to_numpy()])
 
 
+def read_vocabulary(rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    """Read lines of a base64 token and its rank; by default from `DEFAULT_RANKS` in the folder TOKENIZER_DIR."""
+    lines = filter(None, Path(rank_file or tokenizer_path(DEFAULT_RANKS)).read_bytes().splitlines())
+    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
+
+
 def _spell_out(encoded: pa.Array, tokens: pa.Array) -> pa.Array:
     """The tokens of each value's ids laid end to end, or null if it is not a sequence of ids of `tokens`."""
     is_whole = pc.equal(pc.bit_wise_and(pc.binary_length(encoded), ID_TYPE.itemsize - 1), 0).fill_null(False)

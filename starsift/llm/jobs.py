@@ -236,7 +236,7 @@ def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, rank_file: str | None = None, split_pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again: the number of ids, and digests of both forms."""
-    vocabulary = byte_bpe.Vocabulary.from_file(rank_file, split_pattern)
+    vocabulary = byte_bpe.read_vocabulary(rank_file, split_pattern)
     encoded = byte_bpe.encode_texts(read_documents(spark, data_dir), vocabulary)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return byte_bpe.decode_ids(encoded, vocabulary).select("doc_id", "n_tokens", *digests)

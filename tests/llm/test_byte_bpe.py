@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import subprocess
 import sys
 from functools import cache
 from pathlib import Path
@@ -13,9 +14,10 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from starsift.llm import byte_bpe, jobs
-from starsift.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from starsift.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, read_vocabulary
 from starsift.llm.perfect_hash import PerfectHash
 from starsift.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from starsift.llm.tokens import tokenizer_path
@@ -34,7 +36,7 @@ def ranks():
 
 @cache
 def vocabulary():
-    return Vocabulary.from_file()
+    return read_vocabulary()
 
 
 def library(mergeable, pattern=SPLIT_PATTERN):
@@ -121,6 +123,12 @@ def test_only_pre_tokens_outside_the_vocabulary_are_merged_and_each_once(monkeyp
     assert merged == [b" cat"]
 
 
+def test_a_vocabulary_works_where_this_library_is_not_installed():
+    script = "import pickle, pyarrow, sys; sys.modules['starsift'] = None; "
+    script += "pickle.load(sys.stdin.buffer).encode(pyarrow.array(['some unheardof words']))"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(vocabulary()), check=True)
+
+
 def test_unusable_rank_files_are_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary({b"a": 0})

@@ -211,9 +211,9 @@ def test_each_of_many_streams_in_a_row_has_its_own_span():
     assert scan_text(harmless * 5000 + leak + harmless) == [expected]
 
 
-@pytest.mark.parametrize("sign", ["%" + "26#37;" * 170_000 + "3D", "%" + "%3" * 20_000 + "3D"], ids=["outer", "inner"])
-def test_a_long_chain_in_which_each_escape_uncovers_the_next_takes_few_layers(sign):
-    text = SECRET.replace("=", sign)
+@pytest.mark.parametrize(("link", "length"), [("26#37;", 170_000), ("%3", 20_000)])
+def test_a_long_chain_in_which_each_escape_uncovers_the_next_takes_few_layers(link, length):
+    text = SECRET.replace("=", f"%{link * length}3D")
     layers = list(decoding.unwrap(text))
     assert len(layers) == decoding.MAX_SEPARATE_LAYERS + 2
     assert (layers[-1].text, layers[-1].locate(0, len(SECRET))) == (SECRET, (0, len(text)))
