@@ -11,24 +11,38 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from starsift.errors import MissingModelError
 from starsift.functions.numeric import rank_key, sigmoid
 from starsift.kernels.terms import evidence_and_coverage, evidence_per_model, linear_evidence
+from starsift.models.tagger import Tagger
 from starsift.operators.metrics import stack
 from starsift.operators.terms import Analyzer, TermLookup
 from starsift.operators.tfidf import with_weights
 from starsift.session import run_together
+from starsift.sources import filesystem
 from starsift.sources.schemas import read_input
 from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
 
+# The subfolder of a model folder where a model that reads context keeps its tagger, under the model's id.
+_TAGGERS = "taggers"
+
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """margin = intercept + the review's unit TF-IDF vector over `terms` (term, idf, coef) times their coef."""
+    """margin = intercept + the review's unit TF-IDF vector over `terms` (term, idf, coef) times their coef.
+
+    A model that was trained on base forms by context has a `tagger_dir`, and texts must be cleaned by its `tagger`.
+    """
 
     name: str
     intercept: float
     terms: DataFrame
     stop_words: Collection[str]
     model_id: int | None = None
+    tagger_dir: str | None = None
+
+    @cached_property
+    def tagger(self) -> Tagger | None:
+        """The tagger that cleaned the training texts, or None if the dictionary gave their word classes."""
+        return Tagger.load(Workspace(self.terms.sparkSession, self.tagger_dir)) if self.tagger_dir else None
 
     @cached_property
     def lookup(self) -> TermLookup:
@@ -65,12 +79,15 @@ class LinearModel:
     def save(self, folder: Workspace) -> "LinearModel":
         """Add this model to a model folder as its newest, and return the stored copy.
 
-        The terms are written first. The model goes live only with its row in `saved_models`, and an id
-        that a stopped save used up is not given out again.
+        The terms and the model's own copy of its tagger are written first. It goes live only with its row in
+        `saved_models`, and an id that a stopped save used up is not given out again.
         """
         terms, models = folder.table("model_terms"), folder.table("saved_models")
-        model_id = F.lit(len(terms.versions()) + 1).cast("bigint").alias("model_id")
+        number = len(terms.versions()) + 1
+        model_id = F.lit(number).cast("bigint").alias("model_id")
         terms.append(self.terms.select(model_id, "term", "idf", "coef"))
+        if self.tagger:
+            self.tagger.save(folder.child(f"{_TAGGERS}/{number}"))
         models.append(
             folder.spark.range(1, numPartitions=1).select(
                 model_id,
@@ -110,10 +127,13 @@ def saved_models(spark: SparkSession, folder: str, stop_words: Collection[str])
         lambda: read_input(spark, folder, "saved_models").select("model_id", "model_name", "intercept").collect(),
         lambda: read_input(spark, folder, "model_terms"),
     )
-    return [
-        LinearModel(name, intercept, terms.where(terms.model_id == key).select("term", "idf", "coef"), stop_words, key)
-        for key, name, intercept in sorted(entries, reverse=True)
-    ]
+    taggers = {key: f"{folder}/{_TAGGERS}/{key}" for key in filesystem.list_folder(spark, f"{folder}/{_TAGGERS}")}
+
+    def open_model(key: int, name: str, intercept: float) -> LinearModel:
+        own_terms = terms.where(terms.model_id == key).select("term", "idf", "coef")
+        return LinearModel(name, intercept, own_terms, stop_words, key, taggers.get(str(key)))
+
+    return [open_model(*entry) for entry in sorted(entries, reverse=True)]
 
 
 def load_linear_model(

@@ -10,6 +10,7 @@ from starsift.models.boosting import BoostedTrees
 from starsift.models.features import FeatureSpace
 from starsift.models.forest import Forest
 from starsift.models.linear import LinearModel, load_linear_model
+from starsift.models.tagger import Tagger
 from starsift.operators.terms import Analyzer
 from starsift.session import run_together
 from starsift.sources.workspace import Workspace
@@ -32,6 +33,11 @@ class SentimentModel:
     classifier: Classifier
     space: FeatureSpace
 
+    @property
+    def tagger(self) -> Tagger | None:
+        """The tagger that texts must be cleaned by. Trees always take word classes from the dictionary."""
+        return self.classifier.tagger if isinstance(self.classifier, LinearModel) else None
+
     def prepare(self) -> None:
         """Broadcast ahead of time what can be."""
         if isinstance(self.classifier, LinearModel):

@@ -5,7 +5,7 @@ which classes follow which (Merialdo, 1994). In each pass, every block of review
 own tokens and reports their expected counts. The vocabulary stays a table throughout.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.functions.text import MIN_WORD_LENGTH, WORD_CLASSES
+from starsift.functions.text import MIN_WORD_LENGTH, WORD_CLASSES, remove_stop_words, treebank_words
 from starsift.kernels.sequences import best_paths, expected_counts, in_lockstep, split_tokens
 from starsift.kernels.terms import Terms
 from starsift.kernels.vectors import row_offsets
@@ -97,6 +97,15 @@ class Tagger:
         tagged = TermLookup(materialize(table), _Tokens(())).add_column(texts, "_tagged", result, decode)
         return tagged.drop("clean_text").select("*", "_tagged.*").drop("_tagged")
 
+    def clean(self, tokenized: DataFrame, readings: DataFrame, stop_words: Collection[str]) -> DataFrame:
+        """Replace the `tokens` of reviews by the `clean_text` that a classifier in context reads.
+
+        That is the base forms of `tag`, with contractions and inner punctuation cut into words of their own.
+        """
+        words = remove_stop_words(treebank_words(F.col("clean_text")), stop_words)
+        tagged = self.tag(tokenized, readings).drop("tags", "log_probability")
+        return tagged.withColumn("clean_text", F.array_join(words, " "))
+
     def save(self, folder: Workspace) -> "Tagger":
         """Store the tagger as the one table `tagger`, and return the stored copy."""
         moves = [(origin, *row) for origin, row in zip(_ORIGINS, self.transitions.tolist())]

@@ -40,6 +40,12 @@ def token_text(text: Column, stop_words: Collection[str]) -> Column:
     return _rewrite(text, lambda: partial(content_token, skipped))
 
 
+def with_tokens(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Replace the `title` and `text` of reviews by the `token_text` of both, as `tokens`."""
+    tokens = token_text(combine_title_text(F.col("title"), F.col("text")), stop_words)
+    return reviews.withColumn("tokens", tokens).drop("title", "text")
+
+
 def _tokens(stop_words: Collection[str]) -> Column:
     """The tokens of `full_text`. Every way of cleaning gets them from Python, as the JVM knows fewer digits."""
     return F.split(token_text(F.col("full_text"), stop_words), " ")

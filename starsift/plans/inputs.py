@@ -13,7 +13,8 @@ from starsift.errors import MissingTableError, SchemaError
 from starsift.functions.text import WORDS, word_count
 from starsift.models.linear import LinearModel, load_linear_model
 from starsift.models.store import SentimentModel, holds_trees, load_model
-from starsift.operators.cleaning import clean_text
+from starsift.models.tagger import Tagger, token_readings
+from starsift.operators.cleaning import clean_text, with_tokens
 from starsift.operators.distribute import collect_bounded, widen
 from starsift.operators.lemmas import Lexicon
 from starsift.operators.prepare import drop_unlabelled, with_label
@@ -142,10 +143,21 @@ class Inputs:
         cleaned = clean_text(widen(reviews, "review_id"), stop_words, self.lexicon)
         return cleaned.withColumn("n_words", word_count(F.col("clean_text")))
 
+    def tokenize(self, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What a tagger works on, computed once: any reviews with `tokens` for their raw text, and their readings."""
+        tokenized = materialize(with_tokens(widen(reviews, "review_id"), self.stop_words))
+        return tokenized, token_readings(tokenized, self.lexicon)
+
+    def model_input(self, reviews: DataFrame, tagger: Tagger | None) -> DataFrame:
+        """Any reviews with `clean_text` for their raw text, cleaned as for the model whose `tagger` this is."""
+        if tagger is None:
+            return self.clean(reviews).drop(*RAW_TEXT)
+        return tagger.clean(*self.tokenize(reviews), self.stop_words)
+
     def classify(self, reviews: DataFrame) -> DataFrame:
         """Any reviews with `clean_text` for their raw text, and the live model's `probability` and `prediction`."""
         run_together(self.spark, lambda: self.classifier.prepare(), lambda: self.lexicon.broadcast)
-        return self.classifier.predict(self.clean(reviews).drop(*RAW_TEXT))
+        return self.classifier.predict(self.model_input(reviews, self.classifier.tagger))
 
     @cached_property
     def documents(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """Applying saved sentiment classifiers, and watching how well they do."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +46,17 @@ def _named(sentiment: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def _scored_by_each(models: list[LinearModel], inputs: Inputs) -> DataFrame:
-    cleaned = inputs.clean(inputs.labelled).select("review_id", "item_id", "label", "clean_text")
-    return predict_with_each(models, cleaned)
+    """The labelled reviews with `prediction_<position>` per model. Models that clean alike share one pass."""
+    keys, alike = ["review_id", "item_id", "label"], defaultdict(list)
+    for position, model in enumerate(models):
+        alike[model.tagger_dir].append(position)
+
+    def score(positions: list[int]) -> DataFrame:
+        cleaned = inputs.model_input(inputs.labelled.select(*keys, "title", "text"), models[positions[0]].tagger)
+        scored = predict_with_each([models[position] for position in positions], cleaned.select(*keys, "clean_text"))
+        return scored.drop("clean_text").toDF(*keys, *(f"prediction_{position}" for position in positions))
+
+    return reduce(lambda left, right: left.join(right, keys), map(score, alike.values()))
 
 
 def predict_sentiment(
@@ -95,7 +107,7 @@ def rating_sentiment_agreement(spark: SparkSession, data_dir: str, model_dir: st
 def monthly_model_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tell when to retrain: the live model's accuracy, positive rate and share of unknown words by UTC month."""
     inputs = Inputs(spark, data_dir, model_dir)
-    cleaned = inputs.clean(with_label(inputs.dated_reviews))
+    cleaned = inputs.model_input(with_label(inputs.dated_reviews), inputs.model.tagger)
     inspected = inputs.model.inspect(cleaned.select("review_id", "reviewed_at", "sentiment", "label", "clean_text"))
     month = F.coalesce(utc_month(F.col("reviewed_at")), F.lit("unknown"))
     return inspected.groupBy(month.alias("month")).agg(

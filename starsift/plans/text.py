@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.text import combine_title_text, remove_stop_words, treebank_words, word_count
-from starsift.models.tagger import Tagger, fit_tagger, token_readings
+from starsift.models.tagger import Tagger, fit_tagger
 from starsift.operators.cleaning import token_text
 from starsift.operators.distribute import widen
 from starsift.operators.lemmas import lemmatize, tag_tokens
@@ -73,10 +73,9 @@ def tag_reviews_in_context(
     With `tagger_dir`, the one that an earlier run stored there is applied instead.
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    reviews = widen(inputs.reviews, "review_id").withColumn("tokens", token_text(_full_text(), inputs.stop_words))
+    reviews = inputs.reviews.select("review_id", "item_id", "sentiment", "title", "text")
     with scratch_scope():
-        tokenized = materialize(reviews.select("review_id", "item_id", "sentiment", "tokens"))
-        readings = token_readings(tokenized, inputs.lexicon)
+        tokenized, readings = inputs.tokenize(reviews)
         tagger = Tagger.load(Workspace(spark, tagger_dir)) if tagger_dir else fit_tagger(tokenized, readings).save(out)
         return out.save("cleaned_reviews", tagger.tag(tokenized, readings)).drop("item_id", "sentiment")
 

@@ -9,6 +9,7 @@ review is scored. Oversampling finds over nine in ten of the nearest neighbours,
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,22 @@ from starsift.models.linear import LinearModel
 from starsift.models.logistic import fit_logistic
 from starsift.models.naive_bayes import fit_naive_bayes, word_likelihoods
 from starsift.models.store import Classifier, save_model
+from starsift.models.tagger import Tagger, fit_tagger
 from starsift.models.tuning import FOREST_GRID, best_point, cross_validate_forests, grid_search, rank_settings
 from starsift.operators import metrics
 from starsift.operators.balancing import ClassSizes
+from starsift.operators.prepare import drop_unlabelled, with_label
 from starsift.operators.splits import FOLDS, SENTIMENT_SPLIT, STUDY_SPLIT, stratified_folds
 from starsift.plans.features import balance_report, split_exact_size
 from starsift.plans.inputs import Inputs
 from starsift.session import run_together
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.tables import no_rows
 from starsift.sources.workspace import Workspace
 
 __all__ = [
     "train_sentiment_model",
+    "train_sentiment_in_context",
     "train_logistic_weighted",
     "train_logistic_partitioned",
     "train_logistic_unbalanced",
@@ -124,6 +128,32 @@ def train_sentiment_model(
     return train_production_model(data, Workspace(spark, output_dir))[1]
 
 
+def train_sentiment_in_context(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tagger_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
+) -> DataFrame:
+    """Train the production classifier on base forms by context and split contractions, and score the test reviews.
+
+    The tagger is learned from the texts of all reviews, or taken from an earlier run's `tagger_dir`. It is saved
+    with the classifier, so every job that gets `output_dir` as its `model_dir` cleans reviews the same way.
+    """
+    inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    with scratch_scope() as keep:
+        tokenized, readings = inputs.tokenize(inputs.reviews.select("review_id", "sentiment", "title", "text"))
+        tagger = Tagger.load(Workspace(spark, tagger_dir)) if tagger_dir else fit_tagger(tokenized, readings).save(out)
+        cleaned = keep(tagger.clean(with_label(drop_unlabelled(tokenized)), readings, inputs.stop_words))
+
+    def fit(data: Dataset) -> Classifier:
+        fitted = fit_logistic(data.balanced, data.space, name="logistic_in_context")
+        return save_model(replace(fitted, tagger_dir=tagger_dir or out.folder), data.space, out).classifier
+
+    return _train_and_assess(production_data(inputs, exact_neighbours, cleaned).limited(max_train_rows), out, fit)
+
+
 def train_logistic_weighted(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
 ) -> DataFrame:
