@@ -8,7 +8,7 @@ each class, which bounds the size of the model. Vocabulary and idf come from all
 review is scored. Oversampling finds over nine in ten of the nearest neighbours, or all with `exact_neighbours`.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -48,14 +48,17 @@ __all__ = [
     "train_boosted_trees",
     "select_sentiment_model",
     "cross_validate_logistic",
+    "cross_validate_balancing",
     "forest_grid_search",
 ]
 
 PENALTIES = (1, 10, 100)
+# The ways to even out the classes, cheapest first.
+BALANCINGS = ("none", "weights", "oversampling")
 FORESTS = {"forest": DEFAULT_FOREST, "tuned_forest": TUNED_FOREST}
 
 _PREDICTIONS = "review_id bigint, label int, probability double, prediction int"
-_FOLD_SCORES = "penalty int, fold int, n_valid bigint, log_loss double, minority_recall double, chosen boolean"
+_FOLD_SCORES = "fold int, n_valid bigint, log_loss double, minority_recall double, chosen boolean"
 
 
 def production_data(inputs: Inputs, exact_neighbours: bool = False, cleaned: DataFrame | None = None) -> Dataset:
@@ -277,40 +280,76 @@ def select_sentiment_model(
     return ranking
 
 
-def cross_validate_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+def _choose_by_folds(
+    inputs: Inputs, out: Workspace, fit: Callable[..., Classifier], setting: str, kind: str, values: Sequence
 ) -> DataFrame:
-    """Choose the penalty of class-weighted logistic regression by three-fold minority-class recall.
-
-    Returns one row per penalty and fold. The chosen penalty is refitted on all train reviews and saved.
-    """
-    inputs = Inputs(spark, data_dir)
+    """Score `fit(data, value)` per fold for all `values` of one setting, and save the best, fitted on all folds."""
+    spark = inputs.spark
     space, folds = run_together(
         spark,
         lambda: FeatureSpace.fit(inputs.documents, inputs.single_words),
-        lambda: materialize(split_exact_size(spark, data_dir).where("split = 'train'")),
+        lambda: materialize(split_exact_size(spark, inputs.data_dir).where("split = 'train'")),
     )
     sizes = ClassSizes.of(folds)
     if sizes.minority < FOLDS:
-        return no_rows(spark, _FOLD_SCORES)
+        return no_rows(spark, f"{setting} {kind}, {_FOLD_SCORES}")
 
-    def fit(rows: DataFrame, penalty: int) -> Classifier:
-        data = Dataset(space, rows, rows.limit(0)).limited(max_train_rows)
-        return fit_logistic(data.train, space, penalty, data.sizes.row_weight(), name=f"logistic_penalty_{penalty}")
+    def fit_rows(rows: DataFrame, **point) -> Classifier:
+        return fit(Dataset(space, rows, rows.limit(0)), point[setting])
 
     folded = space.vectorize(inputs.documents.join(folds.select("review_id", "fold"), "review_id"))
-    scores, best, model = grid_search(folded, fit, {"penalty": PENALTIES}, sizes.minority_label)
-    save_model(model, space, Workspace(spark, output_dir))
+    scores, best, model = grid_search(folded, fit_rows, {setting: values}, sizes.minority_label)
+    save_model(model, space, out)
     return scores.select(
-        F.col("penalty").cast("int"),
+        F.col(setting).cast(kind),
         "fold",
         "n_valid",
         "log_loss",
         F.col("recall").alias("minority_recall"),
-        (F.col("penalty") == best["penalty"]).alias("chosen"),
+        (F.col(setting) == best[setting]).alias("chosen"),
     )
 
 
+def cross_validate_logistic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
+    """Choose the penalty of class-weighted logistic regression by three-fold minority-class recall.
+
+    Returns one row per penalty and fold. The chosen penalty is refitted on all train reviews and saved.
+    """
+
+    def fit(whole: Dataset, penalty: int) -> Classifier:
+        data = whole.limited(max_train_rows)
+        weights, name = data.sizes.row_weight(), f"logistic_penalty_{penalty}"
+        return fit_logistic(data.train, data.space, penalty, weights, name=name)
+
+    return _choose_by_folds(Inputs(spark, data_dir), Workspace(spark, output_dir), fit, "penalty", "int", PENALTIES)
+
+
+def cross_validate_balancing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+    exact_neighbours: bool = False,
+) -> DataFrame:
+    """Tell whether oversampling is worth its cost: compare it with class weights and with no balancing at all.
+
+    Synthetic rows are made anew from each fold's train rows, so no review is validated on a model that saw its
+    offspring. Returns one row per way and fold. The way with the best minority-class recall, on a tie the
+    cheaper, is refitted on all train reviews and saved.
+    """
+
+    def fit(whole: Dataset, balancing: str) -> Classifier:
+        data = replace(whole, exact_neighbours=exact_neighbours).limited(max_train_rows)
+        rows = data.balanced if balancing == "oversampling" else data.train
+        weights = data.sizes.row_weight() if balancing == "weights" else None
+        return fit_logistic(rows, data.space, row_weight=weights, name=f"logistic_balancing_{balancing}")
+
+    inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    return _choose_by_folds(inputs, out, fit, "balancing", "string", BALANCINGS)
+
+
 def forest_grid_search(
     spark: SparkSession,
     data_dir: str,

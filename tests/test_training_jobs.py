@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.models import features
 from starsift.models.store import load_model
 from starsift.operators import terms
 from starsift.plans import training
 from starsift.plans.complaints import complaint_topics
 from starsift.plans.scoring import predict_sentiment
+from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
 from tests import shop
 from tests.helpers import assert_rows, dense_tfidf, newton_logistic, rows, run_sql, side_by_side
@@ -62,6 +64,41 @@ def test_cross_validation_scores_each_fold_by_the_other_two(spark, odd_dir, tmp_
     assert load_model(Workspace(spark, tmp_path)).classifier.name == f"logistic_penalty_{best}"
 
 
+def test_each_fold_is_balanced_from_its_own_train_rows(spark, odd_dir, tmp_path, monkeypatch):
+    vectors, facts = dense_reviews(odd_dir, 1)
+    train, parents, oversample = facts[facts.split == "train"], {}, features.synthetic_rows
+
+    def noting_parents(given, **options):
+        made = materialize(oversample(given, **options))
+        parents[frozenset(key for (key,) in rows(given, "review_id"))] = rows(made, "base_id", "neighbour_id", "gap")
+        return made
+
+    def oversampled_optimum(fitted):
+        drawn = parents[frozenset(fitted.index)]
+        assert {key for *pair, _ in drawn for key in pair} <= set(fitted.index[fitted.label == 0])
+        between = [(1 - gap) * vectors.loc[base] + gap * vectors.loc[other] for base, other, gap in drawn]
+        labels = np.append(fitted.label, np.zeros(len(drawn)))
+        assert labels.mean() == 0.5
+        return newton_logistic(np.vstack([vectors.loc[fitted.index], *between]), labels, np.ones(len(labels)))
+
+    monkeypatch.setattr(features, "synthetic_rows", noting_parents)
+    scores = training.cross_validate_balancing(spark, odd_dir, str(tmp_path)).toPandas()
+    for balancing, fold, n_valid, log_loss, recall, _ in scores.itertuples(index=False):
+        valid, fitted = train[train.fold == fold], train[train.fold != fold]
+        if balancing == "oversampling":
+            model = oversampled_optimum(fitted)
+        else:
+            model = optimum(vectors, fitted, balancing == "weights")
+        exact = model(vectors.loc[valid.index].to_numpy())
+        assert n_valid == len(valid)
+        assert log_loss == pytest.approx(-np.log(np.where(valid.label, exact, 1 - exact)).mean(), abs=1e-4)
+        assert recall == pytest.approx((exact[valid.label == 0] <= 0.5).mean())
+
+    best = scores.groupby("balancing").minority_recall.mean().round(12)[list(training.BALANCINGS)].idxmax()
+    assert len(scores) == 9 and scores.balancing[scores.chosen].tolist() == [best] * 3
+    assert load_model(Workspace(spark, tmp_path)).classifier.name == f"logistic_balancing_{best}"
+
+
 def test_test_labels_never_reach_the_model(spark, odd_dir, tmp_path):
     held_out = set(run_sql(odd_dir, "split_reviews").filter("study_split = 'test'").df().review_id)
     relabelled = [{**row, "sentiment": "Negative"} if row["review_id"] in held_out else row for row in shop.reviews()]
