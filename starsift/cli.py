@@ -43,6 +43,7 @@ _OPTION_HELP = {
     "model_dir": "folder with saved_models and model_terms (default: the data folder)",
     "release_dir": "output folder of a job that published a release",
     "csv_dir": "folder of CSV files (default: the table review_files, laid out as files)",
+    "fallback_encoding": "single-byte encoding of the files that are not UTF-8, such as cp1252",
     "reviews_dir": "folder where Parquet files of reviews land (default: replay the table)",
     "requests_dir": "folder where Parquet files of requests land (default: replay the table)",
     "changes_dir": "folder where Parquet files of changes land (default: replay the table)",
