@@ -10,12 +10,12 @@ No text is shuffled to weigh it: tasks send one row per frequent feature, and th
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import map_texts, share, slices, struct_array, text_or_empty
@@ -23,6 +23,7 @@ from starsift.llm.frames import unused_name, with_fields
 from starsift.llm.hashed_features import FeatureHasher, frequent_features
 from starsift.session import BATCH_BYTES, run_together
 from starsift.sources.scratch import materialize, scratch_scope
+from starsift.sources.workspace import Workspace
 
 N_BUCKETS = 10_000
 SEED = 2024
@@ -34,6 +35,7 @@ HEAD_SIZE = 200_000
 HEAD_WORD_BYTES = 32
 
 _THOUSANDTHS = 1000
+_SAVED_AS = "importance_model"
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,41 @@ def fit_importance(
     return ImportanceModel(hasher, *totals)
 
 
+def with_more_raw(model: ImportanceModel, raw: DataFrame) -> ImportanceModel:
+    """The model of a raw corpus that has grown by these rows. Its counts are those of fitting on all rows at once."""
+    return replace(model, raw_counts=model.raw_counts + bucket_totals(raw, model.hasher))
+
+
+def divergence_reduction(model: ImportanceModel, drawn: DataFrame) -> float:
+    """How much closer to the target the `drawn` texts are than the raw corpus; above 0, the draw did its work.
+
+    That is KL(target, raw) - KL(target, drawn) in nats, over the smoothed shares of the buckets. Odd rows and an
+    empty table count as in `fit_importance`.
+    """
+    all_counts = model.target_counts, model.raw_counts, bucket_totals(drawn, model.hasher)
+    target, raw, chosen = ((counts + 1) / (counts + 1).sum() for counts in all_counts)
+    return float(target @ np.log(chosen / raw))
+
+
+def save_importance_model(spark: SparkSession, model: ImportanceModel, folder: str) -> None:
+    """Store the head and the counts in `folder` as one row, whose size the head and the buckets bound."""
+
+    def cell(value: int | np.ndarray | pa.Array) -> pa.Array:
+        return pa.array([value]) if np.isscalar(value) else pa.ListArray.from_arrays([0, len(value)], value)
+
+    fields = {**vars(model.hasher), "raw_counts": model.raw_counts, "target_counts": model.target_counts}
+    row = pa.table({name: cell(value) for name, value in fields.items()})
+    Workspace(spark, folder).save(_SAVED_AS, spark.createDataFrame(row))
+
+
+def load_importance_model(spark: SparkSession, folder: str) -> ImportanceModel:
+    """Read what `save_importance_model` stored."""
+    n_buckets, with_pairs, *lists = (column[0] for column in Workspace(spark, folder).load(_SAVED_AS).toArrow())
+    words, states, pair_keys, pair_buckets, *counts = (listed.values for listed in lists)
+    head = words, states.to_numpy(), pair_keys, pair_buckets.to_numpy()
+    return ImportanceModel(FeatureHasher(n_buckets.as_py(), with_pairs.as_py(), *head), *map(np.asarray, counts))
+
+
 def gumbel_noise(seed: int) -> Column:
     """Standard Gumbel noise in thousandths, rounded down, from the SHA-256 of `<seed>:<doc_id>`."""
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)

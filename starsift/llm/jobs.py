@@ -223,12 +223,22 @@ def importance_sample(
     percent: int = importance.PERCENT,
     min_words: int = importance.MIN_WORDS,
     seed: int = importance.SEED,
+    output_dir: str | None = None,
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """How much each document resembles the texts of a target table, and its rank if it is drawn for that."""
+    """How much each document resembles the texts of a target table, and its rank if it is drawn for that.
+
+    The counts are stored in `output_dir`. Given that folder as `saved_model`, a run needs no target table.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    target = require_columns(load_table(spark, f"{data_dir}/{target_table}"), {"text": TEXT}, target_table)
-    scored = importance.score_documents(docs, importance.fit_importance(docs, target, n_buckets, max_words), seed)
-    ranked = importance.rank_drawn(scored.drop("text"), percent, min_words)
+    if saved_model:
+        model = importance.load_importance_model(spark, saved_model)
+    else:
+        target = require_columns(load_table(spark, f"{data_dir}/{target_table}"), {"text": TEXT}, target_table)
+        model = importance.fit_importance(docs, target, n_buckets, max_words)
+    if output_dir:
+        importance.save_importance_model(spark, model, output_dir)
+    ranked = importance.rank_drawn(importance.score_documents(docs, model, seed).drop("text"), percent, min_words)
     return ranked.select(F.col("doc_id").cast("bigint"), "n_features", "weight", "score", "rank")
 
 

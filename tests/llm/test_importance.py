@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from starsift.llm import importance, jobs
 from starsift.llm.hashed_features import FeatureHasher
 from tests.helpers import assert_rows, rows
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashes
+from tests.llm.corpus import data_folder, documents, odd_rows, prose, sample_rows, with_clashes
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
 
@@ -102,9 +102,28 @@ def test_the_drawn_documents_lean_towards_the_target_and_keep_their_columns(spar
     assert languages["de", "mine"] >= 8
 
 
-def test_empty_tables_give_even_gains_and_no_rows(spark):
+def test_a_saved_model_that_takes_in_more_rows_draws_as_if_fitted_on_all(spark, tmp_path):
+    first, later = [(n, prose(n % 9, 30)) for n in range(60)], odd_rows()
+    targets, folder = [prose(1), None], str(tmp_path / "model")
+    model = importance.fit_importance(documents(spark, first), texts_table(spark, targets))
+    importance.save_importance_model(spark, importance.with_more_raw(model, documents(spark, later)), folder)
+    result = jobs.importance_sample(spark, data_folder(tmp_path, [*first, *later]), saved_model=folder)
+    assert_rows(result, one_by_one([*first, *later], targets, 2))
+
+
+def test_the_divergence_falls_for_a_draw_like_the_target_and_rises_for_one_unlike_it(spark):
+    # These two words fall into different buckets of two, so the smoothed target is 3/4 and 1/4.
+    raw, like, unlike = (texts_table(spark, texts) for texts in (["a a", "d d", None], ["a a"], ["d d"]))
+    model = importance.fit_importance(raw, like, n_buckets=2, max_words=1)
+    reductions = [importance.divergence_reduction(model, drawn) for drawn in (raw, like, unlike)]
+    up, down = math.log(3 / 2), math.log(1 / 2)
+    assert reductions == pytest.approx([0, (3 * up + down) / 4, (3 * down + up) / 4])
+
+
+def test_empty_tables_give_even_gains_and_no_rows(spark, tmp_path):
     empty = documents(spark, [])
-    model = importance.fit_importance(empty, empty)
+    importance.save_importance_model(spark, importance.fit_importance(empty, empty), str(tmp_path))
+    model = importance.load_importance_model(spark, str(tmp_path))
     assert not model.gains.any()
     assert importance.resample(empty, model).count() == 0
     with pytest.raises(ValueError, match="max_words"):
