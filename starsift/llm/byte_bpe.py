@@ -10,6 +10,8 @@ values, four little-endian bytes each.
 """
 
 import base64
+import re
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -18,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import cut_bytes, map_texts, places_in, raw_bytes, share, slices
@@ -52,16 +54,24 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Vocabulary:
-    """Tokens with their ranks, which are also their ids. Every single byte must be a token."""
+    """Tokens with their ranks, which are also their ids. Every single byte must be a token.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    `specials` are strings such as an end-of-text mark, with ids of their own. No merge ever leads to one.
+    """
+
+    def __init__(
+        self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, specials: Mapping[str, int] | None = None
+    ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold each of the 256 bytes")
         by_id = {rank: token for token, rank in ranks.items()}
         if len(by_id) < len(ranks):
             raise ValueError("no two tokens may share a rank")
-        self.pattern = pattern
-        self.tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.binary())
+        self.pattern, self.specials = pattern, dict(specials or {})
+        spellings = by_id | {number: name.encode() for name, number in self.specials.items() if name and number >= 0}
+        if len(spellings) < len(by_id) + len(self.specials):
+            raise ValueError("each special token needs a name, and an id from 0 up that no other token has")
+        self.tokens = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
         self._ids = np.array([number for number, token in by_id.items() if token], ID_TYPE)
         self._whole = PerfectHash(self.tokens.take(self._ids))
         self._merged = self._merged_ids = pa.array([], pa.binary())
@@ -87,7 +97,7 @@ class Vocabulary:
         return self._merged_ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
+        """The ids of each text, in which the names of special tokens are ordinary text."""
         split = split_texts(texts, self.pattern)
         pieces = split.flatten().dictionary_encode()
         places = self._whole.find(pieces.dictionary)
@@ -96,11 +106,26 @@ class Vocabulary:
         ids, offsets = raw_bytes(by_piece.take(pieces.indices))
         return cut_bytes(ids, offsets[split.offsets.to_numpy()])
 
-
-def read_vocabulary(rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def encode_with_specials(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, in which a special token's name, the leftmost and longest, becomes its id."""
+        if not self.specials:
+            return self.encode(texts)
+        names = sorted(self.specials, key=len, reverse=True)
+        any_name = re.compile(f"({'|'.join(map(re.escape, names))})")
+        cut = pa.array([any_name.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        own_ids = pa.array([np.array(self.specials[name], ID_TYPE).tobytes() for name in names])
+        special = own_ids.take(pc.index_in(cut.flatten(), pa.array(names)))
+        ordinary = self.encode(pc.if_else(special.is_null(), cut.flatten(), ""))
+        return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, pc.coalesce(special, ordinary)), b"")
+
+
+def read_vocabulary(
+    rank_file: str | None = None, pattern: str = SPLIT_PATTERN, specials: Mapping[str, int] | None = None
+) -> Vocabulary:
     """Read lines of a base64 token and its rank; by default from `DEFAULT_RANKS` in the folder TOKENIZER_DIR."""
     lines = filter(None, Path(rank_file or tokenizer_path(DEFAULT_RANKS)).read_bytes().splitlines())
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return Vocabulary(ranks, pattern, specials)
 
 
 def _spell_out(encoded: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -115,27 +140,59 @@ def _spell_out(encoded: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.if_else(is_sound, cut_bytes(text, starts[offsets]), None)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _character_offsets(encoded: pa.Array, tokens: pa.Array) -> pa.Array:
+    """For each value that `_spell_out` accepts, the code point in which the first byte of each of its tokens lies."""
+    decoded = _spell_out(encoded, tokens)
+    data, offsets = raw_bytes(pc.if_else(decoded.is_valid(), encoded, b""))
+    text, starts = raw_bytes(tokens.take(data.view(ID_TYPE)))
+    n_opened = np.cumulative_sum(text >> 6 != 0b10, dtype=np.int32, include_initial=True)
+    firsts = (offsets // ID_TYPE.itemsize).astype(np.int32)
+    places = n_opened[starts[:-1] + 1] - 1 - n_opened[starts[firsts[:-1]]].repeat(np.diff(firsts))
+    return pa.ListArray.from_arrays(firsts, np.maximum(places, 0), mask=decoded.is_null())
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, allow_specials: bool = False) -> DataFrame:
     """Add the `ids` of each whole `text` and their number `n_tokens`, in place of columns of those names.
 
-    A null or empty text has no ids, and one of any length is encoded whole. Nothing is a special token, and bytes
-    that are not UTF-8 are read as U+FFFD. Repeated rows stay, and an empty table stays empty.
+    A null or empty text has no ids, and one of any length is encoded whole. Bytes that are not UTF-8 are read
+    as U+FFFD. Repeated rows stay, and an empty table stays empty. The name of a special token becomes its id only
+    with `allow_specials`, so that a crawled text cannot forge one.
     """
     shared = share(docs.sparkSession, vocabulary)
-    ids = map_texts(lambda texts: shared.value.encode(texts), "binary", F.make_valid_utf8("text"))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return shared.value.encode_with_specials(texts) if allow_specials else shared.value.encode(texts)
+
+    ids = map_texts(encode, "binary", F.make_valid_utf8("text"))
     return docs.withColumn("ids", ids).withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
 
 
+def _map_ids(
+    encoded: DataFrame, vocabulary: Vocabulary, compute: Callable[[pa.Array, pa.Array], pa.Array], result_type: str
+) -> Column:
+    """A column of `compute` over slices of `ids` and the vocabulary's tokens."""
+    shared = share(encoded.sparkSession, vocabulary.tokens)
+
+    @F.arrow_udf(result_type)
+    def over_slices(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(ids[part], shared.value) for part in slices(ids.fill_null(b""))])
+
+    return over_slices("ids")
+
+
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that each row's `ids` stand for, in place of a column of that name.
 
     They are bytes because a sequence that was cut may end inside a character. No ids give no bytes; null, a
     broken length or an id outside the vocabulary gives null. Repeated rows stay, and an empty table stays empty.
     """
-    shared = share(encoded.sparkSession, vocabulary.tokens)
+    return encoded.withColumn("decoded", _map_ids(encoded, vocabulary, _spell_out, "binary"))
+
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_spell_out(ids[part], shared.value) for part in slices(ids.fill_null(b""))])
+def locate_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `token_starts`, the code point of the decoded text at which each of a row's `ids` starts.
 
-    return encoded.withColumn("decoded", decode("ids"))
+    This carries spans found in a text over to its tokens. A token that starts inside a character has that
+    character's place. Odd rows fare as in `decode_ids`, and a column of the same name is replaced.
+    """
+    return encoded.withColumn("token_starts", _map_ids(encoded, vocabulary, _character_offsets, "array<int>"))

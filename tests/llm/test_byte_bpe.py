@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from starsift.llm import byte_bpe, jobs
-from starsift.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, read_vocabulary
+from starsift.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, locate_tokens, read_vocabulary
 from starsift.llm.perfect_hash import PerfectHash
 from starsift.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from starsift.llm.tokens import tokenizer_path
@@ -25,6 +25,7 @@ from tests.helpers import assert_rows, physical_plan, rows
 from tests.llm.corpus import data_folder, documents, odd_rows, prose, sample_rows, with_clashes
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+SPECIALS = {"<|end|>": 50_256, "<é>": 50_300}
 TRICKY = st.lists(st.text("''  \n\tstrevmldS1.é½\xa0 \x1c\x85漢😀", max_size=14), min_size=1, max_size=4)
 
 
@@ -150,3 +151,39 @@ def test_clashing_columns_invalid_bytes_and_empty_tables_need_no_shuffle(spark,
     assert rows(result, "decoded", "`a.b`") == [("a�b".encode(), "mine")]
     assert "Exchange" not in physical_plan(result, capsys)
     assert decode_ids(encode_texts(documents(spark, []), vocabulary()), vocabulary()).collect() == []
+
+
+def test_special_tokens_count_only_where_allowed_and_decode_to_their_names(spark):
+    own = Vocabulary(ranks(), specials=SPECIALS)
+    other = tiktoken.Encoding("marked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(), special_tokens=SPECIALS)
+    marked = ["<|end|>", "a  <|end|><|end|>'s <é> b<|end|", "<<é>>\n<|end|>" * 5000]
+    data = [*enumerate(marked), *odd_rows()]
+    for allowed in (set(), set(SPECIALS)):
+        result = decode_ids(encode_texts(documents(spark, data), own, allow_specials=bool(allowed)), own)
+        texts = [text or "" for _, text, *_ in data]
+        ids = [packed(other.encode(text, allowed_special=allowed, disallowed_special=())) for text in texts]
+        assert sorted(rows(result, "ids", "decoded")) == sorted(zip(ids, map(str.encode, texts)))
+
+
+def test_the_longest_special_name_wins_and_ids_may_not_clash():
+    own = Vocabulary(BYTES, specials={"<a": 300, "<a>": 301})
+    assert own.encode_with_specials(pa.array(["<a><a<", ""])).to_pylist() == [packed([301, 300, ord("<")]), b""]
+    for specials in ({"<a>": 7}, {"<a>": 300, "<b>": 300}, {"": 300}, {"<a>": -1}):
+        with pytest.raises(ValueError, match="special"):
+            Vocabulary(BYTES, specials=specials)
+
+
+def test_tokens_are_located_as_by_the_library(spark):
+    data = [(1, "漢字 𝒳😀 naïve"), *odd_rows()]
+    encoded = encode_texts(with_clashes(documents(spark, data), "token_starts"), vocabulary())
+    located = locate_tokens(encoded, vocabulary())
+    expected = [usual_library().decode_with_offsets(usual_library().encode_ordinary(row[1] or ""))[1] for row in data]
+    assert sorted(row.token_starts for row in located.collect()) == sorted(expected)
+    assert locate_tokens(encoded.limit(0), vocabulary()).collect() == []
+
+
+def test_ids_that_do_not_decode_are_not_located(spark):
+    values = [None, b"", b"odd", packed([97, 999]), packed([0xA9, 0xC3, 0xA9, 97])]
+    table = spark.createDataFrame(enumerate(values), "doc_id bigint, ids binary").coalesce(1)
+    located = locate_tokens(table, Vocabulary(BYTES)).orderBy("doc_id").collect()
+    assert [row.token_starts for row in located] == [None, [], None, None, [0, 0, 0, 1]]
