@@ -106,6 +106,14 @@ def _by_order(steps: DataFrame, n_filters: int) -> DataFrame:
     )
 
 
+def _letters(rules: Mapping[str, str], copy_letter: str) -> str:
+    """The filters' letters in the order of their bits."""
+    letters = [*rules, copy_letter]
+    if len(letters) > MAX_FILTERS or copy_letter in rules or any(len(letter) != 1 for letter in letters):
+        raise ValueError(f"name at most {MAX_FILTERS} filters, each by a letter of its own")
+    return "".join(letters)
+
+
 def audit_filters(
     docs: DataFrame,
     labels: DataFrame,
@@ -125,9 +133,42 @@ def audit_filters(
     others and has no label. A document with several labels is good or toxic if any says so. Other columns are
     ignored, and an empty table gives no rows.
     """
-    letters = [*rules, copy_letter]
-    if len(letters) > MAX_FILTERS or copy_letter in rules or any(len(letter) != 1 for letter in letters):
-        raise ValueError(f"name at most {MAX_FILTERS} filters, each by a letter of its own")
+    letters = _letters(rules, copy_letter)
     with scratch_scope() as keep:
-        steps = keep(prefix_steps(mask_cells(failure_masks(docs, rules, part), labels), "".join(letters)))
+        steps = keep(prefix_steps(mask_cells(failure_masks(docs, rules, part), labels), letters))
     return _by_order(steps, len(letters))
+
+
+def order_costs(audit: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """(part, filter_order, cost, rank) from `audit_filters`: what each order costs to run, cheapest first.
+
+    All orders keep the same documents, but a filter is only paid for those that reach it. `costs` holds its price
+    per document in whole units, such as microseconds; a filter left out is free. Ties go to the order that sorts
+    first, and an empty audit gives no rows.
+    """
+    letter = F.substr("filter_order", "step", F.lit(1))
+    price = F.coalesce(*(F.when(letter == name, cost) for name, cost in costs.items()), F.lit(0))
+    totals = audit.groupBy("part", "filter_order").agg(F.sum((F.col("kept") + F.col("removed")) * price).alias("cost"))
+    return totals.withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order")))
+
+
+def trace_documents(
+    docs: DataFrame,
+    order: str,
+    rules: Mapping[str, str] = RULES,
+    copy_letter: str = COPY_LETTER,
+    part: str = "source",
+) -> DataFrame:
+    """(doc_id, part, fails, removed_by, step) per row: the documents behind the audit's figures for one `order`.
+
+    `fails` lists the letters of all filters that the document fails, in that order. The first of them removes it at
+    `step`; both are null for a document that is kept. The order may leave filters out. Odd rows, other columns and
+    an empty table fare as in `audit_filters`.
+    """
+    letters = _letters(rules, copy_letter)
+    if not order or len(set(order) & set(letters)) < len(order):
+        raise ValueError(f"an order holds some of the letters {letters}, each once, unlike {order!r}")
+    failed = (F.when(F.col("mask").bitwiseAND(1 << letters.index(letter)) > 0, letter) for letter in order)
+    traced = failure_masks(docs, rules, part).select("doc_id", "part", F.concat_ws("", *failed).alias("fails"))
+    first = F.nullif(F.left("fails", F.lit(1)), F.lit(""))
+    return traced.withColumns({"removed_by": first, "step": F.position(first, F.lit(order))})

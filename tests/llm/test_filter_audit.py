@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from starsift.llm import jobs
-from starsift.llm.filter_audit import audit_filters
+from starsift.llm.filter_audit import audit_filters, order_costs, trace_documents
 from tests.helpers import assert_rows, rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
 
@@ -90,3 +90,35 @@ def test_an_empty_table_gives_no_rows_and_letters_must_differ(spark):
     assert audit_filters(docs, labels).collect() == []
     with pytest.raises(ValueError, match="letter"):
         audit_filters(docs, labels, copy_letter="A")
+
+
+@pytest.mark.parametrize("order", ["EDCBA", "DB"])
+def test_each_document_is_traced_to_the_first_filter_that_it_fails(spark, order):
+    texts = [prose(1), prose(1), prose(2).upper() + " #", "a " * 60, "$"]
+    data, expected = [*((n, text, "en", "web") for n, text in enumerate(texts)), *odd_rows()], []
+    for doc_id, text, _, source in data:
+        fails = "".join(letter for letter in order if letter in failed_by(doc_id, text, data))
+        expected.append((doc_id, source or "", fails, fails[:1] or None, order.index(fails[0]) + 1 if fails else None))
+    assert_rows(trace_documents(with_clashes(documents(spark, data), "fails", "step", "mask"), order), expected)
+    assert trace_documents(documents(spark, []), order).collect() == []
+
+
+@pytest.mark.parametrize("order", ["", "AA", "AZ"])
+def test_an_order_names_known_filters_once(spark, order):
+    with pytest.raises(ValueError, match="each once"):
+        trace_documents(documents(spark, []), order)
+
+
+def test_the_cheapest_order_runs_a_cheap_filter_before_a_dear_one_that_removes_more(spark):
+    docs = documents(spark, list(enumerate(["x", "xx", "xy", "z"])))
+    audit = audit_filters(docs, labels_table(spark, []), {"X": "text LIKE '%x%'", "Y": "text LIKE '%y%'"})
+    # X removes three of the four and Y one; the free filter of copies removes none.
+    assert rows(order_costs(audit, {"X": 10, "Y": 1}), "rank", "filter_order", "cost") == [
+        (1, "EYX", 34),
+        (2, "YEX", 34),
+        (3, "YXE", 34),
+        (4, "EXY", 41),
+        (5, "XEY", 41),
+        (6, "XYE", 41),
+    ]
+    assert order_costs(audit.limit(0), {}).collect() == []
