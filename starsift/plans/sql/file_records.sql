@@ -1,25 +1,15 @@
 -- Every record of every delivery, typed, with the reason for rejecting it if there is one.
-WITH lines AS (
-    SELECT file_id, unnest(records) AS record, generate_subscripts(records, 1) AS place
-    FROM (SELECT file_id, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') AS records FROM review_files)
-), fields AS (
-    SELECT file_id, place, list_transform(
-        regexp_extract_all(',' || record, ',((?:"[^"]*"|[^",])*)', 1),
-        lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-    ) AS fields
-    FROM lines
-), records AS (
-    SELECT file_id, head.fields AS names, list_transform(
-        body.fields,
+WITH records AS (
+    SELECT file_id, position, names, list_transform(
+        fields,
         lambda field: CASE WHEN field NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan') THEN field END
     ) AS cells
-    FROM fields AS body JOIN fields AS head USING (file_id)
-    WHERE head.place = 1 AND body.place > 1
+    FROM ${file_fields}
 ), named AS (
     SELECT *, cells[list_position(names, 'id')] AS item_id, cells[list_position(names, 'reviews_rating')] AS stars
     FROM records
 )
-SELECT file_id, item_id,
+SELECT file_id, position, item_id,
        cells[list_position(names, 'name')] AS item_name,
        cells[list_position(names, 'reviews_username')] AS user_id,
        try_cast(left(stars, 1) AS INT) AS rating,
