@@ -4,6 +4,7 @@ The dot product of two items adds up one term per common rater. As in DIMSUM (Za
 is drawn with a chance in proportion to its size and scaled up by that chance. A pair whose dot product is d at the
 rate r is then missed with a chance below exp(-r * d), and the number of terms drawn does not depend on the number
 of users. The pairs that survive are verified, so what comes out is true, and only weak pairs may be absent.
+Terms may be negative, as those of centred ratings are: they are drawn by their magnitude and added with their sign.
 
 Terms are drawn before they are formed. A user's cells of similar size are hashed into as many slots as there are
 such cells, each cell on the other side picks a run of slots, and a join on the slot makes just those pairs.
@@ -15,12 +16,18 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import rank_key
 from starsift.operators.distribute import pair_up, top_k, with_group_totals
 from starsift.operators.ratings import CELL, with_unit_ratings
-from starsift.operators.similarity import ITEM_PAIR
+from starsift.operators.similarity import ITEM_PAIR, MIN_LENGTH, best_other_items
 from starsift.sources.scratch import materialize
 
 # Terms expected to be drawn of a pair that is just similar enough, and the share of that which lets it survive.
 OVERSAMPLING = 16
 SURVIVAL_SHARE = 0.25
+# In a search for each item's neighbours: the terms that it draws, and the pairs verified for each place in its list.
+NEIGHBOUR_DRAWS = 8192
+VERIFIED_PER_PLACE = 4
+
+# Values below this are the rounding noise of a zero, and make no terms.
+_NEGLIGIBLE = 1e-12
 
 
 def _as_others(right: DataFrame) -> DataFrame:
@@ -34,16 +41,16 @@ def _hashed(purpose: str, item: str, modulus: Column) -> Column:
 def estimate_products(left: DataFrame, right: DataFrame) -> DataFrame:
     """(item_id, other_item_id, n_drawn, estimate): unbiased dot products of the different items that are drawn.
 
-    Both sides hold distinct cells (user_id, item_id) with a positive `value`; `left` also holds the `rate`. Draws
+    Both sides hold distinct cells (user_id, item_id) with a non-zero `value`; `left` also holds the `rate`. Draws
     are hashes of the cells, so reruns and retried tasks repeat them.
     """
-    banded = _as_others(right).withColumn("ceiling", F.pow(2.0, F.ceil(F.log2("other_value") - 1e-9)))
+    banded = _as_others(right).withColumn("ceiling", F.pow(2.0, F.ceil(F.log2(F.abs("other_value")) - 1e-9)))
     bands = materialize(banded.groupBy("user_id", "ceiling").agg(F.count("*").alias("n_slots")))
     n_slots = F.col("n_slots")
     slotted = banded.join(bands, ["user_id", "ceiling"]).withColumn("slot", _hashed("slot", "other_item_id", n_slots))
 
     # Rounding the length of the run at random gives every slot exactly this chance.
-    chance = F.least(F.col("rate") * F.col("value") * F.col("ceiling"), F.lit(1.0))
+    chance = F.least(F.col("rate") * F.abs("value") * F.col("ceiling"), F.lit(1.0))
     length = F.floor(F.col("chance") * n_slots + _hashed("rounding", "item_id", F.lit(2**30)) / 2**30)
     runs = left.join(bands, "user_id").withColumn("chance", chance).withColumn("length", length).where("length > 0")
     slot = (_hashed("run", "item_id", n_slots) + F.col("along")) % n_slots
@@ -84,13 +91,13 @@ def strongest_products(left: DataFrame, right: DataFrame, depth: int, draws: int
     An item draws from `draws` to twice as many terms, so a pair with the share s of all its dot products is missed
     with a chance below exp(-s * draws). An item that has no more terms than that takes them all.
     """
-    baskets = with_group_totals(right, "user_id", n_rated=F.count("value"), total=F.sum("value"))
-    rest = baskets.where("n_rated > 1").selectExpr(*CELL, "n_rated - 1 AS n_others", "total - value AS others")
-    cells = with_group_totals(
-        materialize(left.join(rest, CELL)), "item_id", n_terms=F.sum("n_others"), mass=F.expr("sum(value * others)")
-    )
+    drawable = right.where(F.abs("value") >= _NEGLIGIBLE)
+    baskets = with_group_totals(drawable, "user_id", n_rated=F.count("value"), total=F.sum(F.abs("value")))
+    rest = baskets.where("n_rated > 1").selectExpr(*CELL, "n_rated - 1 AS n_others", "total - abs(value) AS others")
+    totals = {"n_terms": F.sum("n_others"), "mass": F.expr("sum(abs(value) * others)")}
+    cells = with_group_totals(materialize(left.join(rest, CELL)), "item_id", **totals)
     rate = F.when(F.col("n_terms") > draws, draws / F.col("mass")).otherwise(float("inf"))
-    estimates = estimate_products(cells.select(*CELL, "value", rate.alias("rate")), right)
+    estimates = estimate_products(cells.select(*CELL, "value", rate.alias("rate")), drawable)
     survivors = top_k(estimates, ["item_id"], [rank_key("estimate").desc(), "other_item_id"], depth)
     return verify_products(left, right, materialize(survivors.select(*ITEM_PAIR)))
 
@@ -108,3 +115,14 @@ def similar_item_pairs(cells: DataFrame, min_similarity: float) -> DataFrame:
     verified = verify_products(units, units, materialize(survivors))
     similar = both_ways(verified.where(rank_key("dot") >= rank_key(F.lit(min_similarity))))
     return similar.selectExpr(*ITEM_PAIR, "n_common", "least(dot, 1D) AS similarity")
+
+
+def nearly_similar_items(cells: DataFrame, k: int, draws: int = NEIGHBOUR_DRAWS) -> DataFrame:
+    """Nearly the rows of `similar_items`, for ratings of either sign, at a cost of about `draws` terms per item.
+
+    Similarities are true, and a pair that either of its items finds is offered to both.
+    """
+    sized = with_group_totals(cells, "item_id", length=F.expr("sqrt(sum(rating * rating))"))
+    units = materialize(sized.where(F.col("length") >= MIN_LENGTH).selectExpr(*CELL, "rating / length AS value"))
+    found = both_ways(strongest_products(units, units, VERIFIED_PER_PLACE * k, draws)).groupBy(*ITEM_PAIR)
+    return best_other_items(found.agg(F.max("n_common").alias("n_common"), F.expr("least(max(dot), 1) similarity")), k)

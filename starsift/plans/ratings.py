@@ -7,7 +7,7 @@ from starsift.functions.numeric import rank_key
 from starsift.operators import ratings, similarity
 from starsift.operators.components import rating_components
 from starsift.operators.distribute import top_k
-from starsift.operators.sampled_pairs import similar_item_pairs
+from starsift.operators.sampled_pairs import NEIGHBOUR_DRAWS, nearly_similar_items, similar_item_pairs
 from starsift.plans.inputs import Inputs
 from starsift.sources.scratch import materialize
 from starsift.sources.workspace import Workspace
@@ -19,6 +19,7 @@ __all__ = [
     "item_similarity",
     "approx_item_similarity",
     "centred_item_neighbours",
+    "approx_centred_item_neighbours",
     "user_neighbours",
     "approx_user_neighbours",
     "rating_graph_components",
@@ -72,6 +73,16 @@ def centred_item_neighbours(spark: SparkSession, data_dir: str, k: int = 20) ->
     return similarity.similar_items(materialize(similarity.centre_by_user(Inputs(spark, data_dir).train_cells)), k)
 
 
+def approx_centred_item_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, draws: int = NEIGHBOUR_DRAWS
+) -> DataFrame:
+    """Find nearly the neighbours of `centred_item_neighbours`, by sampling pairs of ratings. Cosines are true.
+
+    The exact job pairs all that a user has rated. Here each product draws about `draws` such pairs at most.
+    """
+    return nearly_similar_items(materialize(similarity.centre_by_user(Inputs(spark, data_dir).train_cells)), k, draws)
+
+
 def user_neighbours(spark: SparkSession, data_dir: str, k: int = 10, user: str | None = None) -> DataFrame:
     """Find exactly the users whose ratings are most similar to each user's, or to those of one `user`."""
     inputs = Inputs(spark, data_dir)
