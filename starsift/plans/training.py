@@ -19,13 +19,14 @@ from starsift.models.boosting import fit_boosted_trees
 from starsift.models.features import MAX_TRAIN_ROWS, Dataset, FeatureSpace
 from starsift.models.forest import DEFAULT_FOREST, TUNED_FOREST, ForestSettings, fit_forests, fit_random_forest
 from starsift.models.linear import LinearModel
-from starsift.models.logistic import fit_logistic
+from starsift.models.logistic import adapt_logistic, fit_logistic
 from starsift.models.naive_bayes import fit_naive_bayes, word_likelihoods
 from starsift.models.store import Classifier, save_model
 from starsift.models.tagger import Tagger, fit_tagger
 from starsift.models.tuning import FOREST_GRID, best_point, cross_validate_forests, grid_search, rank_settings
 from starsift.operators import metrics
 from starsift.operators.balancing import ClassSizes
+from starsift.operators.distribute import number_rows
 from starsift.operators.prepare import drop_unlabelled, with_label
 from starsift.operators.splits import FOLDS, SENTIMENT_SPLIT, STUDY_SPLIT, stratified_folds
 from starsift.plans.features import balance_report, split_exact_size
@@ -40,6 +41,7 @@ __all__ = [
     "train_sentiment_in_context",
     "train_logistic_weighted",
     "train_logistic_partitioned",
+    "adapt_sentiment_model",
     "train_logistic_unbalanced",
     "train_logistic_oversampled",
     "train_naive_bayes",
@@ -186,6 +188,35 @@ def train_logistic_partitioned(spark: SparkSession, data_dir: str, output_dir: s
     return _train_and_assess(production_data(Inputs(spark, data_dir)), out, fit)
 
 
+def adapt_sentiment_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    penalty: float = 1.0,
+) -> DataFrame:
+    """Adapt the live classifier to these reviews instead of training anew, save it, and score the test reviews.
+
+    It keeps its terms, their idf and its tagger, and learns from every train review, with class weights. The higher
+    the `penalty`, the less its coefficients move. The test figures of the model as it was are stored under `before`.
+    """
+    inputs, out = Inputs(spark, data_dir, model_dir), Workspace(spark, output_dir)
+    live = inputs.model
+    numbered = number_rows(live.terms.select("term", "idf"), "term", "feature")
+    space = FeatureSpace(inputs.words_and_pairs, materialize(numbered))
+    docs = inputs.model_input(inputs.labelled, live.tagger).select("review_id", "label", "clean_text")
+
+    def fit(data: Dataset) -> Classifier:
+        adapted, _ = run_together(
+            spark,
+            lambda: adapt_logistic(live, data.train, space, penalty, data.sizes.row_weight()),
+            lambda: assess(live, data, out.child("before")),
+        )
+        return save_model(adapted, space, out).classifier
+
+    return _train_and_assess(Dataset(space, *SENTIMENT_SPLIT.apply(space.vectorize(docs))), out, fit)
+
+
 def train_logistic_unbalanced(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
 ) -> DataFrame:

@@ -106,14 +106,15 @@ def best_of_each_row(scores: pd.DataFrame, k: int) -> list[tuple]:
     return ranked
 
 
-def newton_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float = 1.0):
-    """The exact optimum of penalised logistic regression, as a function from vectors to probabilities."""
+def newton_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float = 1.0, prior=0.0):
+    """The exact optimum of logistic regression penalised around `prior`, as a map from vectors to probabilities."""
+    centre = np.append(np.zeros(x.shape[1]) + prior, 0.0)
     x, ridge = np.column_stack([x, np.ones(len(x))]), np.append(np.full(x.shape[1], float(penalty)), 0.0)
     beta = np.zeros(len(ridge))
     for _ in range(12):
         p = 1 / (1 + np.exp(-x @ beta))
         hessian = x.T @ (x * (weights * p * (1 - p))[:, None]) + np.diag(ridge)
-        beta -= np.linalg.solve(hessian, x.T @ (weights * (p - y)) + ridge * beta)
+        beta -= np.linalg.solve(hessian, x.T @ (weights * (p - y)) + ridge * (beta - centre))
     return lambda vectors: 1 / (1 + np.exp(-(vectors @ beta[:-1] + beta[-1])))
 
 
