@@ -88,6 +88,12 @@ def test_learning_and_tagging_equal_an_exhaustive_search(spark, lexicon, tmp_pat
     assert (found[2][1:3], found[5][1:3]) == (("a n", "green leaf"), ("r v", "often leave"))
 
 
+def test_one_pass_shares_each_class_among_the_tokens_that_can_have_it(spark, lexicon):
+    reviews = tokenized(spark, ["green tea", "often went", "often smells", "often went"])
+    emissions = fit_tagger(reviews, token_readings(reviews, lexicon), passes=1).emissions
+    assert_rows(emissions.where("v > 0").select("token", "v"), [("smells", 1 / 3), ("went", 2 / 3)])
+
+
 def test_unseen_tokens_and_moves_and_a_very_long_review_are_tagged(spark, lexicon):
     emissions = few_rows(spark, [("green", 1.0, 0.0, 0.0, 0.0)], "token string, a double, n double, r double, v double")
     adjective_then_noun = Tagger(np.eye(4)[[0, 1, 0, 0, 0]], emissions)
