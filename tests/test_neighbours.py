@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from starsift.cli import JOBS
-from starsift.operators import balancing, neighbours
+from starsift.operators import balancing, neighbours, sweep
 from starsift.operators.balancing import ClassSizes, nearest_reviews, smote
 from starsift.operators.similarity import similar_users
 from starsift.plans.features import approx_minority_neighbours, minority_neighbours, oversample_minority
@@ -78,6 +78,15 @@ def test_nearest_reviews_include_empty_and_unrelated_ones(spark, tiny_tiles, n,
     assert_rows(nearest_reviews(vectors_of(spark, matrix)), nearest_by_brute_force(matrix))
 
 
+@pytest.mark.parametrize(("n", "n_empty", "exact"), [(300, 0, True), (300, 8, True), (300, 2, False), (5, 1, True)])
+def test_many_long_vectors_are_compared_without_a_copy_per_feature(spark, monkeypatch, n, n_empty, exact):
+    monkeypatch.setattr(sweep, "MAX_COPIED_ENTRIES", 0)
+    monkeypatch.delattr(neighbours._Search, "_meet")
+    matrix = sparse_vectors(n_empty, n, n_empty)
+    matrix[20:200:9] = matrix[0]
+    assert_rows(nearest_reviews(vectors_of(spark, matrix), exact=exact), nearest_by_brute_force(matrix))
+
+
 def test_a_descent_that_stalls_gives_way_to_the_exact_search(spark, tiny_tiles, monkeypatch):
     passes, matrix = [], sparse_vectors(3, 120, 0)
     monkeypatch.setattr(balancing, "MIN_RECALL", 1.0)
