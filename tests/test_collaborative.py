@@ -94,6 +94,16 @@ def test_candidates_match_the_dense_product(spark, with_hubs, monkeypatch, metho
     assert_rows(best_unrated(scores, 3), best_of_each_row(dense.where((dense > 0) & (ratings == 0)), 3))
 
 
+@pytest.mark.parametrize(("method", "n_cells"), [("user", 400), ("item", 400), ("item", 100_000)])
+def test_a_large_catalogue_is_ranked_without_sending_links_to_users(spark, with_hubs, monkeypatch, method, n_cells):
+    monkeypatch.setattr(candidates, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(candidates, "MAX_BROADCAST_CELLS", n_cells)
+    monkeypatch.delattr(candidates, "_contenders")
+    ratings = random_ratings(3)
+    scores, dense = SCORERS[method](cells_of(spark, ratings)), dense_scores(ratings, method)
+    assert_rows(best_unrated(scores, 3), best_of_each_row(dense.where((dense > 0) & (ratings == 0)), 3))
+
+
 @pytest.mark.parametrize("method", SCORERS)
 def test_neighbour_means_match_the_dense_product(spark, with_hubs, method):
     ratings = random_ratings(4)
