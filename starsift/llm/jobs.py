@@ -25,7 +25,7 @@ from starsift.llm.secret_scan import GENERAL_KINDS, MAX_INFLATED, find_secrets
 from starsift.operators.distribute import widen
 from starsift.sources.filesystem import TemporaryFolder
 from starsift.sources.schemas import TEXT, WHOLE, require_columns
-from starsift.sources.scratch import unused_path
+from starsift.sources.scratch import materialize, unused_path
 from starsift.sources.tables import load_table
 
 __all__ = [
@@ -249,7 +249,8 @@ def byte_pair_round_trip(
     vocabulary = byte_bpe.read_vocabulary(rank_file, split_pattern)
     encoded = byte_bpe.encode_texts(read_documents(spark, data_dir), vocabulary)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
-    return byte_bpe.decode_ids(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+    # Texts, ids and decoded bytes are in flight at once, so they must travel in the library's small batches.
+    return materialize(byte_bpe.decode_ids(encoded, vocabulary).select("doc_id", "n_tokens", *digests))
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

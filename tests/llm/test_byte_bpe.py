@@ -15,12 +15,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from starsift.llm import byte_bpe, jobs
 from starsift.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, locate_tokens, read_vocabulary
 from starsift.llm.perfect_hash import PerfectHash
 from starsift.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from starsift.llm.tokens import tokenizer_path
+from starsift.session import BATCH_BYTES
 from tests.helpers import assert_rows, physical_plan, rows
 from tests.llm.corpus import data_folder, documents, odd_rows, prose, sample_rows, with_clashes
 
@@ -69,6 +71,19 @@ def test_the_job_gives_the_digests_of_the_library_for_sample_and_odd_rows(spark,
     assert_rows(result, expected)
 
 
+def test_the_job_hands_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def batch_sizes(docs, _vocabulary):
+        size = F.arrow_udf(lambda texts: pa.repeat(texts.nbytes, len(texts)), "bigint")
+        return docs.coalesce(1).withColumns({"n_tokens": size("text"), "ids": F.lit(b"")})
+
+    monkeypatch.setattr(byte_bpe, "encode_texts", batch_sizes)
+    data = [(doc_id, "a" * (BATCH_BYTES // 16)) for doc_id in range(48)]
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    sizes = jobs.byte_pair_round_trip(plain, data_folder(tmp_path, data))
+    assert max(size for (size,) in rows(sizes, "n_tokens")) < 2 * BATCH_BYTES
+
+
 @settings(max_examples=1000, deadline=None)
 @given(TRICKY)
 def test_texts_are_cut_at_the_matches_of_the_pattern(texts):
