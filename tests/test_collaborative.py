@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starsift.operators import candidates, distribute, holdout, similarity
+from starsift.operators import candidates, collaborative, distribute, holdout, similarity
 from starsift.operators.candidates import best_unrated, nearly_best_unrated
 from starsift.operators.collaborative import item_based_scores, strongest_reasons, user_based_scores, user_based_steps
 from starsift.operators.components import rating_components
@@ -104,6 +104,15 @@ def test_a_large_catalogue_is_ranked_without_sending_links_to_users(spark, with_
     assert_rows(best_unrated(scores, 3), best_of_each_row(dense.where((dense > 0) & (ratings == 0)), 3))
 
 
+@pytest.mark.parametrize("method", SCORERS)
+def test_many_pairs_of_ratings_are_summed_without_a_row_each(spark, monkeypatch, method):
+    cells = cells_of(spark, random_ratings(3))
+    joined = SCORERS[method](cells).affinity
+    monkeypatch.setattr(collaborative, "BLOCK_PAIRS", 200)
+    monkeypatch.delattr(collaborative, "pair_up")
+    assert_rows(SCORERS[method](cells).affinity, joined)
+
+
 @pytest.mark.parametrize("method", SCORERS)
 def test_neighbour_means_match_the_dense_product(spark, with_hubs, method):
     ratings = random_ratings(4)
