@@ -5,12 +5,14 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from starsift.errors import MissingModelError
 from starsift.functions.text import WORDS
+from starsift.kernels.boosting import index_rows, tally, without_children
 from starsift.kernels.forest import BINS, bag_counts
 from starsift.models import boosting, forest, logistic, partitioned_logistic
 from starsift.models.boosting import fit_boosted_trees
@@ -157,6 +159,21 @@ def test_boosted_trees_are_the_same_however_many_blocks_hold_the_rows(spark, noi
     assert fit_boosted_trees(train, n_trees=3, max_depth=3).branches.equals(in_one_block)
 
 
+def test_boosting_tallies_only_moved_rows_and_finds_the_others_by_subtraction(noisy):
+    matrix, labels = noisy
+    vectors = [[(feature, row[feature]) for feature in np.flatnonzero(row)] for row in matrix]
+    table = pa.table({"label": labels, "vector": pa.array(vectors, pa.map_(pa.int64(), pa.float64()))})
+    branches = np.array([(-1, 0, -1, 0), (0, 0, 4, 0), (1, 0, 5, 0), (1, 1, 6, 0)])
+    places = np.where(matrix[:, 4] > 0, np.where(matrix[:, 6] > 0, 3, 1), np.where(matrix[:, 5] > 0, 2, 0))
+
+    levels = [tally(index_rows(table), branches[:n_grown]) for n_grown in (1, 2, 4)]
+    assert [set(level[0]) for level in levels] == [{0}, {1}, {2, 3}]
+    held = without_children(levels, branches)
+    for branch in range(4):
+        alone = tally(index_rows(table.filter(places == branch)), branches[:1])
+        assert np.array_equal(held[1:, held[0] == branch], alone[1:])
+
+
 def test_a_model_goes_live_only_when_it_is_saved_in_full(spark, separable, tmp_path):
     folder, model = Workspace(spark, tmp_path), fit_naive_bayes(separable.train, separable.space)
     assert model.save(folder).model_id == 1
