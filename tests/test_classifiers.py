@@ -27,6 +27,7 @@ from starsift.operators.splits import Split
 from starsift.operators.terms import Analyzer
 from starsift.plans.inputs import Inputs
 from starsift.plans.training import production_data
+from starsift.sources.scratch import Relay
 from starsift.sources.tables import few_rows
 from starsift.sources.workspace import Workspace
 from tests import shop
@@ -112,6 +113,17 @@ def test_coefficients_in_several_blocks_reach_the_optimum_without_being_gathered
     assert found == pytest.approx(newton_logistic(matrix, labels, 1.0 + labels, 3.0)(matrix), abs=1e-4)
 
 
+def test_the_partitioned_fit_writes_its_state_only_now_and_then(spark, noisy, monkeypatch):
+    (matrix, labels), train = noisy, vectors_of(spark, *noisy).selectExpr("label", "1D AS weight", "vector")
+    monkeypatch.setattr(partitioned_logistic, "BLOCK_ENTRIES", 500)
+    monkeypatch.setattr(partitioned_logistic, "PASSES_PER_STORE", 6)
+    with mock.patch.object(Relay, "advance", autospec=True, side_effect=Relay.advance) as stores:
+        intercept, table = partitioned_logistic.fit_coefficients(train, 10.0, 0.0, 12)
+    assert stores.call_count == 2
+    found = 1 / (1 + np.exp(-intercept - matrix @ np.array(rows(table))[:, 1]))
+    assert found == pytest.approx(newton_logistic(matrix, labels, np.ones(len(labels)), 10.0)(matrix), abs=1e-4)
+
+
 def test_a_row_limit_keeps_the_class_shares_and_draws_the_same_rows_again(separable):
     limited = separable.limited(10)
     assert (limited.sizes.negative, limited.sizes.positive) == (2, 8)
