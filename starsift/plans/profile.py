@@ -122,7 +122,8 @@ def matrix_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.zeroifnull(F.sum("df")).alias("n_cells"),
         ),
     }
-    return profiling.with_density(stack(shapes, "matrix"))
+    # Computed here, the texts reach Python in the library's small batches and not in the caller's.
+    return materialize(profiling.with_density(stack(shapes, "matrix")))
 
 
 def approx_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -101,3 +102,11 @@ def test_only_nulls_count_as_missing_and_only_an_exact_match_as_positive(spark):
     kept = map_columns(with_label(drop_anonymous(drop_unlabelled(reviews))), {"review_id": "id", "label": "y"})
     assert kept.columns == ["id", "y"]
     assert rows(kept) == [(1, 1), (2, 0), (5, 0)]
+
+
+def test_a_large_batch_of_texts_is_split_a_slice_at_a_time(monkeypatch):
+    sizes, split = [], pc.split_pattern
+    monkeypatch.setattr(pc, "split_pattern", lambda texts, at: sizes.append(texts.nbytes) or split(texts, at))
+    texts = [f"soap {number % 7} " + "lid" * 100 for number in range(30_000)]
+    assert rewrite_pieces(pa.array(texts), str.upper).to_pylist() == [each.upper() for each in texts]
+    assert max(sizes) <= 2 << 20
