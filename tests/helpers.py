@@ -1,5 +1,6 @@
 """Comparing tables, and dense NumPy versions of what the library computes sparsely."""
 
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -60,6 +61,14 @@ def side_by_side(spark, subtests, names, check) -> None:
                 running.result()
 
 
+def eventually(holds, seconds: float = 10) -> bool:
+    """Whether `holds()` comes true in time, for what Spark does in the background."""
+    deadline = time.monotonic() + seconds
+    while not holds() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return holds()
+
+
 def physical_plan(df: DataFrame, capsys) -> str:
     df.explain("formatted")
     return capsys.readouterr().out
