@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starsift.models.naive_bayes import fit_naive_bayes
+from starsift.operators import terms
 from starsift.operators.balancing import ClassSizes, smote
+from starsift.plans.features import oversample_minority
 from starsift.plans.inputs import Inputs
-from starsift.plans.training import study_data, train_naive_bayes
+from starsift.plans.training import production_data, study_data, train_naive_bayes
 from starsift.session import RELEASE_SHUFFLES, default_settings
 from starsift.sources.scratch import materialize
+from starsift.sources.workspace import Workspace
 from tests.helpers import assert_rows, eventually, vectors_of
 
 
@@ -55,3 +58,14 @@ def test_naive_bayes_learns_from_synthetic_rows_without_storing_them(spark, odd_
     data = study_data(Inputs(spark, odd_dir))
     assert data.sizes.shortfall
     assert_rows(scored, fit_naive_bayes(data.balanced, data.space).predict(data.test).select(*scored.columns), 1e-12)
+
+
+def test_majority_vectors_are_stored_only_in_the_balanced_set(spark, odd_dir, tmp_path, stored_vectors, monkeypatch):
+    monkeypatch.setattr(terms, "MAX_BROADCAST_BYTES", 0)
+    oversample_minority(spark, odd_dir, str(tmp_path))
+    working = [labels for path, _, labels in stored_vectors if "balanced_train" not in path]
+
+    data = production_data(Inputs(spark, odd_dir))
+    assert working == [{data.sizes.minority_label}]
+    stored = Workspace(spark, tmp_path).load("balanced_train")
+    assert stored.orderBy("row_key").collect() == data.balanced.orderBy("row_key").collect()
