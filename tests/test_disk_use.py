@@ -9,11 +9,11 @@ from pyspark.sql import DataFrameWriter
 from starsift.models.naive_bayes import fit_naive_bayes
 from starsift.operators import terms
 from starsift.operators.balancing import ClassSizes, smote
-from starsift.plans.features import oversample_minority
+from starsift.plans.features import approx_minority_neighbours, oversample_minority
 from starsift.plans.inputs import Inputs
 from starsift.plans.training import production_data, study_data, train_naive_bayes
 from starsift.session import RELEASE_SHUFFLES, default_settings
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, shared_folder
 from starsift.sources.workspace import Workspace
 from tests.helpers import assert_rows, eventually, vectors_of
 
@@ -69,3 +69,12 @@ def test_majority_vectors_are_stored_only_in_the_balanced_set(spark, odd_dir, tm
     assert working == [{data.sizes.minority_label}]
     stored = Workspace(spark, tmp_path).load("balanced_train")
     assert stored.orderBy("row_key").collect() == data.balanced.orderBy("row_key").collect()
+
+
+def test_the_search_for_neighbours_leaves_only_its_result(spark, odd_dir):
+    folder = Path(shared_folder(spark))
+    tables, shuffled = set(folder.glob("starsift-*")), shuffle_files(spark)
+    found = approx_minority_neighbours(spark, odd_dir)
+    assert len(set(folder.glob("starsift-*")) - tables) == 1
+    assert eventually(lambda: shuffle_files(spark) <= shuffled)
+    assert not found.isEmpty()
