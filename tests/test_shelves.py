@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starsift.kernels.links import Links
 from starsift.operators import candidates, collaborative, distribute, shelves
@@ -42,3 +43,17 @@ def test_ranking_does_not_shelve_the_affinity_again(shelved, monkeypatch, method
     monkeypatch.delattr(candidates, "_contenders")
     assert rows(shelved[method].hubs) == [("u0",)]
     assert_rows(best_unrated(shelved[method], 3), best_three(method))
+
+
+def test_shelves_meet_few_blocks_and_what_they_find_is_not_stored(spark, shelved, monkeypatch):
+    write, stored = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: stored.extend(to._df.columns) or write(to, path))
+    monkeypatch.setattr(candidates, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(candidates, "task_count", lambda _: 200)
+    monkeypatch.setattr(distribute, "task_count", lambda _: 200)
+    lists = best_unrated(shelved["user"], 3)
+
+    assert_rows(lists, best_three("user"))
+    assert "bars" in stored and "piece" not in stored
+    assert lists.where("pmod(pmod(hash(user_id), 200), 4) <> spark_partition_id()").count() == 0
+    assert candidates._user_blocks(spark, 201 * candidates.BLOCK_USERS).count == 400
