@@ -1,5 +1,7 @@
 """An affinity that is summed straight into shelves, against dense products."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -57,3 +59,13 @@ def test_shelves_meet_few_blocks_and_what_they_find_is_not_stored(spark, shelved
     assert "bars" in stored and "piece" not in stored
     assert lists.where("pmod(pmod(hash(user_id), 200), 4) <> spark_partition_id()").count() == 0
     assert candidates._user_blocks(spark, 201 * candidates.BLOCK_USERS).count == 400
+
+
+@pytest.mark.parametrize("method", SCORERS)
+def test_chosen_cells_are_scored_without_joining_the_affinity(spark, shelved, method):
+    asked = RATINGS.reindex(index=[*RATINGS.index, "stranger"], columns=[*RATINGS.columns, "unsold"]).fillna(0) + 1
+    found = replace(shelved[method], affinity=None).at(cells_of(spark, asked))
+    assert_rows(found, [(*cell, score) for cell, score in dense_scores(RATINGS, method).stack().items() if score])
+
+    alone = shelved[method].at(few_rows(spark, [("u0", "p0")], "user_id string, item_id string"))
+    assert_rows(alone, [("u0", "p0", dense_scores(RATINGS, method).loc["u0", "p0"])])
