@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.operators import candidates
+from starsift.operators.reranking import fill_lists
 from starsift.plans import features, scoring, text
 from starsift.plans.inputs import Inputs
 from starsift.plans.ratings import centred_item_neighbours, rating_matrix
@@ -88,3 +89,10 @@ def test_a_bucketed_table_is_joined_where_it_lies_and_leaves_no_catalog_entry(sp
     assert operators(physical_plan(joined, capsys)).count("Exchange") == 1
     assert rows(joined) == [(7, -7), (8, -8)]
     assert spark.sql("SHOW TABLES LIKE 'starsift_*'").isEmpty()
+
+
+def test_full_lists_are_not_shuffled_to_fill_the_short_ones(spark, capsys):
+    lists = spark.range(7).selectExpr("string(id DIV 3) AS user_id", "int(id % 3 + 1) AS rank", "string(id) AS item_id")
+    filled = fill_lists(lists, lists.select("user_id").distinct(), ["6", "x", "y", "z"], 3)
+    assert rows(filled) == [(*row, False) for row in rows(lists)] + [("2", 2, "x", True), ("2", 3, "y", True)]
+    assert len(re.findall(r"\(\d+\) Range", physical_plan(filled.select("*"), capsys))) == 1
