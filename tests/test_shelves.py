@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 from starsift.kernels.links import Links
 from starsift.operators import candidates, collaborative, distribute, shelves
 from starsift.operators.candidates import best_unrated
+from starsift.operators.collaborative import strongest_reasons
 from starsift.plans.recommenders import SCORERS
+from starsift.sources.tables import few_rows
 from tests.helpers import assert_rows, best_of_each_row, cells_of, random_ratings, rows
 from tests.test_collaborative import dense_scores
 
@@ -69,3 +71,10 @@ def test_chosen_cells_are_scored_without_joining_the_affinity(spark, shelved, me
 
     alone = shelved[method].at(few_rows(spark, [("u0", "p0")], "user_id string, item_id string"))
     assert_rows(alone, [("u0", "p0", dense_scores(RATINGS, method).loc["u0", "p0"])])
+
+
+def test_reasons_are_found_without_joining_the_affinity(spark, shelved):
+    cells, scores = cells_of(spark, RATINGS), shelved["user"]
+    listed = few_rows(spark, best_three("user"), "user_id string, rank int, item_id string, score double")
+    found = strongest_reasons(listed, cells, replace(scores, affinity=None))
+    assert_rows(found, strongest_reasons(listed, cells, replace(scores, shelves=None)), 1e-12)
