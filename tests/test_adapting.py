@@ -1,5 +1,7 @@
 """Adapting a saved classifier to new reviews."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from starsift.models import partitioned_logistic
 from starsift.models.features import FeatureSpace
 from starsift.models.linear import LinearModel
-from starsift.models.logistic import adapt_logistic
+from starsift.models.logistic import TOLERANCE, adapt_logistic
 from starsift.operators.terms import Analyzer
 from starsift.plans.scoring import predict_sentiment
 from starsift.plans.training import adapt_sentiment_model
@@ -32,6 +34,19 @@ def test_the_optimum_around_the_old_model_is_reached_and_unseen_terms_stay(spark
     assert coefficients[-1] == prior[-1]
 
 
+def test_terms_that_stand_in_for_one_another_take_few_passes(spark):
+    draw = np.random.default_rng(0)
+    themes = (draw.random((3000, 12)) < 0.3).repeat(4, axis=1)
+    matrix = unit_rows(pd.DataFrame(themes * (1 + draw.random((3000, 48)) * np.geomspace(0.2, 2, 48)))).to_numpy()
+    labels = (matrix[:, 0] - matrix[:, 5] + draw.normal(0, 0.5, 3000) > 0).astype(int)
+    train = vectors_of(spark, matrix, labels).selectExpr("label", "100D AS weight", "vector")
+    with mock.patch.object(partitioned_logistic, "_evaluate", wraps=partitioned_logistic._evaluate) as passes:
+        intercept, table = partitioned_logistic.fit_coefficients(train, 1.0, TOLERANCE / 10, 30)
+    assert passes.call_count < 30
+    found = 1 / (1 + np.exp(-intercept - matrix @ np.array(rows(table))[:, 1]))
+    assert found == pytest.approx(newton_logistic(matrix, labels, np.full(3000, 100.0))(matrix), abs=1e-4)
+
+
 @pytest.mark.slow
 def test_the_adapted_model_does_better_on_held_out_reviews_and_is_served(spark, medium_dir, tmp_path):
     def balanced_loss(scored):
